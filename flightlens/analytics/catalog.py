@@ -7,12 +7,10 @@ from pyspark.sql import functions as F
 
 from flightlens.functions.columns import let
 from flightlens.functions.values import FRACTION, INTEGER, OTHER, TEXT, kind_of
-from flightlens.operators.measures import ACCELERATION, ATTITUDE, BATTERY, COMMAND, Measure
+from flightlens.operators.measures import CORE_MEASURES, Measure
 from flightlens.operators.runs import Total, of_pieces, of_rows, row_count
 from flightlens.plans.shaping import with_costly_column
 
-CORE_MEASURES = (ACCELERATION, ATTITUDE, COMMAND, BATTERY)
-
 
 def message_catalog(messages: DataFrame) -> DataFrame:
     """Every message type's fields, with their declared types against the kinds of value really sent."""

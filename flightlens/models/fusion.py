@@ -111,11 +111,17 @@ def fuse_attitude(
     ages = {side: F.abs(F.col(side)["at"] - F.col("at")) for side in ("before", "after")}
     gravity = _gravity_votes()
 
+    # The two attitudes share their weight in inverse proportion to the doubt accrued from each. That is
+    # a linear interpolation, in which a gyroscope's constant bias cancels out.
+    nearness = {
+        side: F.when(age <= reach_ms, 1 / (F.abs(F.col(side)["doubt"] - F.col("doubt")) + 1e-6)).otherwise(0.0)
+        for side, age in ages.items()
+    }
+    weights = {side: near * sum_of(nearness.values()) for side, near in nearness.items()}
+
     def estimate(angle: str) -> Column:
-        votes = [gravity[angle]] if angle in gravity else []
-        for side, age in ages.items():
-            weight = F.when(age <= reach_ms, 1 / (F.pow(F.col(side)["doubt"] - F.col("doubt"), 2) + 1e-9))
-            votes.append(_votes(F.col(side)[angle], weight))
+        votes = [_votes(F.col(side)[angle], weight) for side, weight in weights.items()]
+        votes += [gravity[angle]] if angle in gravity else []
         cos, sin = (sum_of(F.coalesce(part, F.lit(0.0)) for part in parts) for parts in zip(*votes, strict=True))
         return F.degrees(F.atan2(sin, cos)) + F.col(f"turned_{angle}")
 

@@ -179,6 +179,10 @@ BAROMETER = NamedFields(
 GYROSCOPE = NamedFields(message="GyroState", fields=tuple(Field(axis, axis, ("deg/s",)) for axis in AXES))
 FILTERED_ACCELERATION = NamedFields(message="AccelState", fields=tuple(Field(axis, axis, ("m/s^2",)) for axis in AXES))
 
+CORE_MEASURES = (ACCELERATION, ATTITUDE, COMMAND, BATTERY)
+EXTRA_MEASURES = (GYROSCOPE, FILTERED_ACCELERATION, BAROMETER)
+KNOWN_MEASURES = (*CORE_MEASURES, *EXTRA_MEASURES)
+
 
 def extract(entries: DataFrame, measure: Measure, *, strict_types: bool = False) -> DataFrame:
     """The series of one measure: a row for each entry that gives a whole reading within range."""

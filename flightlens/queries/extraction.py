@@ -7,13 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from flightlens.analytics import catalog
 from flightlens.operators import measures
 from flightlens.operators.decode import decode_lines, with_typed_values
-from flightlens.operators.measures import Measure
+from flightlens.operators.measures import CORE_MEASURES, EXTRA_MEASURES, Measure
 from flightlens.operators.rejects import OnError
 from flightlens.queries.common_sql import FIELDS, MESSAGES, READINGS, last_number_sql, readings_sql
 from flightlens.sources.fleet import Fleet
 
-EXTRA_MEASURES = (measures.GYROSCOPE, measures.FILTERED_ACCELERATION, measures.BAROMETER)
-
 
 def decode_entries(spark: SparkSession, folder: str, on_error: OnError = "label") -> DataFrame:
     """Every line as a typed, nested entry, or with the reason why it is none."""
@@ -90,7 +88,7 @@ FROM found WHERE COLUMNS(*) IS NOT NULL"""
 
 def extraction_yield(spark: SparkSession, folder: str) -> DataFrame:
     """Per drone, how many messages give a reading, and how many would if integer literals were refused."""
-    names = (measure.message for measure in catalog.CORE_MEASURES)
+    names = (measure.message for measure in CORE_MEASURES)
     return catalog.extraction_yield(Fleet(spark, folder).messages(*names))
 
 

@@ -74,4 +74,6 @@ def assert_matches_sql(actual: DataFrame, sql: str, folder: str) -> None:
     with connect(folder) as database:
         expected = database.sql(sql)
         assert actual.columns == expected.columns
-        assert_rows(actual, expected.fetchall())
+        rows = expected.fetchall()
+    assert rows, "an empty result would prove nothing"
+    assert_rows(actual, rows)
