@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightlens.functions.clock import elapsed, shifted
-from flightlens.operators.runs import Total, runs
+from flightlens.functions.totals import Total
+from flightlens.operators.runs import runs
 from flightlens.schemas import FLIGHT_GAP_MS
 
 # Volts per cell. The gap between the two keeps a warning from flapping as the load varies.

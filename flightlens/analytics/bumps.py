@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from flightlens.functions.angles import tilt
 from flightlens.functions.clock import HOUR_MS, elapsed, floor_to, utc_date
+from flightlens.functions.totals import Total, row_count
 from flightlens.operators.align import range_join
 from flightlens.operators.detect import (
     BUMP_RULE,
@@ -21,7 +22,7 @@ from flightlens.operators.detect import (
     upright_peaks,
 )
 from flightlens.operators.neighbours import nearest_foreign_points
-from flightlens.operators.runs import Total, row_count, runs
+from flightlens.operators.runs import runs
 from flightlens.operators.slices import BY_DRONE
 from flightlens.operators.windows import DRONE_WINDOW, WINDOW, sample_sd, tumble
 from flightlens.plans.joins import lookup_join

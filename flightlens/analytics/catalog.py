@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightlens.functions.columns import let
+from flightlens.functions.totals import Total, of_pieces, of_rows, row_count
 from flightlens.functions.values import FRACTION, INTEGER, OTHER, TEXT, kind_of
 from flightlens.operators.measures import CORE_MEASURES, Measure
-from flightlens.operators.runs import Total, of_pieces, of_rows, row_count
 from flightlens.plans.shaping import with_costly_column
 
 

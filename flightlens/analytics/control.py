@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from flightlens.functions.angles import separation
 from flightlens.functions.clock import elapsed, utc_date
+from flightlens.functions.columns import is_true
+from flightlens.functions.totals import Total, row_count
 from flightlens.operators.align import PAIRING_WINDOW_MS, last_other, pair_attitudes, timeline
-from flightlens.operators.slices import GUEST, SLICE, in_slices, slice_length
-from flightlens.plans.shaping import union_all
+from flightlens.operators.slices import GUEST, SLICE, in_slices, slice_length, with_trailing_totals
 from flightlens.schemas import ANGLES, SAMPLE_ID
 
 COMMAND_LOOKBACK_MS = 1000
@@ -86,13 +87,7 @@ def commanded_tilts(
     ``n_commands`` counts them, ``max_tilt`` is their steepest, and ``commanded`` says whether that
     alone could explain the alarm.
     """
-    slice_ms = slice_length(lookback_ms)
-    asked = in_slices(tilts.select("drone_id", "ts_ms", "tilt"), slice_ms, after_ms=lookback_ms)
-    recent = Window.partitionBy("drone_id", SLICE).orderBy(F.col("ts_ms") - F.col(SLICE)).rangeBetween(-lookback_ms, 0)
-    return (
-        union_all([in_slices(alarms, slice_ms), asked])
-        .withColumns({"n_commands": F.count("tilt").over(recent), "max_tilt": F.max("tilt").over(recent)})
-        .where(F.col("tilt").isNull())
-        .select(*alarms.columns, "n_commands", "max_tilt")
-        .withColumn("commanded", F.coalesce(F.col("max_tilt") >= steep, F.lit(False)))
+    totals = {"n_commands": row_count(), "max_tilt": Total(F.max, "tilt")}
+    return with_trailing_totals(alarms, tilts, totals, lookback_ms).withColumns(
+        {"n_commands": F.coalesce("n_commands", F.lit(0)), "commanded": is_true(F.col("max_tilt") >= steep)}
     )

@@ -7,7 +7,8 @@ from flightlens.functions.angles import FULL_TURN, MAX_ANGLE
 from flightlens.functions.clock import HOUR_MS, elapsed, floor_to
 from flightlens.functions.columns import is_true
 from flightlens.functions.geometry import Vector
-from flightlens.operators.runs import Total, flights, row_count
+from flightlens.functions.totals import Total, row_count
+from flightlens.operators.runs import flights
 from flightlens.operators.series import without_copies
 from flightlens.operators.slices import SLICE, with_previous
 from flightlens.plans.shaping import union_all

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from flightlens.functions.clock import elapsed, utc_date
 from flightlens.functions.columns import last_per_key
+from flightlens.functions.totals import row_count
 from flightlens.functions.values import as_integer, as_number, as_text
 from flightlens.operators.measures import numeric_fields
-from flightlens.operators.runs import row_count, runs
+from flightlens.operators.runs import runs
 from flightlens.operators.slices import with_previous
 from flightlens.schemas import FLIGHT_GAP_MS, SAMPLE_ID
 
@@ -24,7 +25,8 @@ COUNTER_MAX = 2**32 - 1
 
 def _every_value(fields: Column, describe: Callable[[Column, Column], Column]) -> Column:
     """``describe(field, value)`` for all the values of all the fields, in message order."""
-    return F.flatten(F.transform(fields, lambda field: F.transform(field["values"], lambda item: describe(field, item))))
+    per_field = F.transform(fields, lambda field: F.transform(field["values"], lambda item: describe(field, item)))
+    return F.flatten(per_field)
 
 
 def alarm_intervals(messages: DataFrame) -> DataFrame:

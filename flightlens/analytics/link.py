@@ -5,6 +5,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightlens.functions.clock import DAY_MS, HOUR_MS, elapsed, floor_to, utc_date
+from flightlens.operators.decode import Detail
 from flightlens.operators.decode import messages as well_formed
 from flightlens.operators.measures import ACCELERATION, ATTITUDE
 from flightlens.operators.slices import GUEST, SLICE, in_slices, slice_length, with_previous
@@ -22,7 +23,7 @@ def feed_loss(logged_lines: DataFrame, feed: DataFrame) -> DataFrame:
     Lines are compared by their SHA-256 digests, so their text is never shuffled.
     """
     digest = F.unhex(F.sha2("line", 256)).alias("digest")
-    logged = well_formed(logged_lines.where(F.col("drone_id").isNotNull()), with_fields=False)
+    logged = well_formed(logged_lines.where(F.col("drone_id").isNotNull()), detail=Detail.NONE)
     sightings = union_all(
         [
             logged.select("drone_id", digest, utc_date("ts_ms").alias("event_date"), F.lit(True).alias("in_log")),

@@ -11,12 +11,14 @@ from flightlens.functions.angles import wrap
 from flightlens.functions.clock import SECOND_MS, elapsed
 from flightlens.functions.columns import all_of, is_finite
 from flightlens.functions.geometry import Vector
+from flightlens.functions.totals import row_count
 from flightlens.operators.align import surrounding_join
 from flightlens.operators.median import exact_median
-from flightlens.operators.runs import row_count, runs
+from flightlens.operators.runs import runs
 from flightlens.operators.series import rotate, without_copies
 from flightlens.operators.slices import BY_DRONE
 from flightlens.operators.windows import DRONE_WINDOW, WINDOW, tumble
+from flightlens.plans.crowding import is_crowded
 from flightlens.plans.joins import lookup_join
 from flightlens.schemas import ANGLES, AXES, MOUNTING, SAMPLE_ID
 
@@ -88,10 +90,12 @@ def vibration_spectrum(
         return F.sum(z * wave) - F.avg(z) * F.sum(wave)
 
     amplitude = 2 * F.hypot(centred(F.cos(phase)), centred(F.sin(phase))) / F.count("*")
+    windowed = tumble(accelerations.select("drone_id", "ts_ms", "z"), window_ms)
+    if not is_crowded(DRONE_WINDOW, windowed):
+        # A normal window's samples take fewer bytes than its partial sums, so shuffle those instead.
+        windowed = windowed.repartition(*DRONE_WINDOW)
     spectra = (
-        tumble(accelerations.select("drone_id", "ts_ms", "z"), window_ms)
-        .repartition(*DRONE_WINDOW)
-        .withColumn("hz", F.explode(F.array(*(F.lit(float(hz)) for hz in frequencies_hz))))
+        windowed.withColumn("hz", F.explode(F.array(*(F.lit(float(hz)) for hz in frequencies_hz))))
         .groupBy(*DRONE_WINDOW, "hz")
         .agg(F.count("*").alias("n_samples"), (F.min(z) < F.max(z)).alias("varies"), amplitude.alias("amplitude"))
         .where((F.col("n_samples") >= min_samples) & F.col("varies"))

@@ -176,7 +176,7 @@ def build_parser() -> argparse.ArgumentParser:
     export.add_argument("--mode", choices=("error", "append"), default="error", help="keyed stores upsert on append")
     export.add_argument("--option", **options, help="an option for Spark's writer")
 
-    query = command("query", _query, "Answer a ready-made query.", f"queries:\n{_listing(dict(sorted(QUERIES.items())))}")
+    query = command("query", _query, "Answer a ready-made query.", f"queries:\n{_listing(QUERIES)}")
     query.add_argument("name", choices=QUERIES, metavar="name")
     query.add_argument("--tables", required=True, help="the folder of the fleet's tables")
     query.add_argument("--output", help="a new folder for the result as Parquet; without it, the first rows are shown")

@@ -3,14 +3,28 @@
 import operator
 import sys
 from collections.abc import Callable, Iterable
-from functools import reduce
+from functools import lru_cache, reduce, wraps
 
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
 
+def built_once(build: Callable[..., Column]) -> Callable[..., Column]:
+    """Remember a large expression for the life of the Spark context. Its arguments must be hashable.
+
+    Every node of an expression costs a call into the JVM, which adds up to seconds for the decoders.
+    """
+
+    @lru_cache(maxsize=256)
+    def remembered(_context: SparkContext, *args, **kwargs) -> Column:
+        return build(*args, **kwargs)
+
+    return wraps(build)(lambda *args, **kwargs: remembered(SparkContext.getOrCreate(), *args, **kwargs))
+
+
 def as_column(value: ColumnOrName) -> Column:
     """The column itself, or the column of that name."""
     return F.col(value) if isinstance(value, str) else value

@@ -57,5 +57,7 @@ def kind_of(value: Column) -> Column:
 
 def as_number(value: Column, *, integers: bool = True) -> Column:
     """A JSON number that fits a DOUBLE. With ``integers=False`` an integer literal is no number."""
-    kinds = (FRACTION, INTEGER) if integers else (FRACTION,)
-    return F.when(kind_of(value).isin(*kinds), value.try_cast("double"))
+    if not integers:
+        return F.when(kind_of(value) == FRACTION, value.try_cast("double"))
+    is_number = ~F.schema_of_variant(value).isin("STRING", "BOOLEAN")
+    return F.when(is_number, let(value.try_cast("double"), lambda number: F.when(is_finite(number), number)))

@@ -44,7 +44,10 @@ class LogReprocessor:
         has_drone = F.col("drone_id").isNotNull()
         lines = log_lines(logs.where(has_drone)).withColumn("digest", F.unhex(F.sha2("line", 256)))
         strays = logs.where(~has_drone).select(
-            "log_id", F.lit(0).alias("line_no"), F.col("file_path").alias("line"), F.lit(NO_DRONE).alias("reject_reason")
+            "log_id",
+            F.lit(0).alias("line_no"),
+            F.col("file_path").alias("line"),
+            F.lit(NO_DRONE).alias("reject_reason"),
         )
         with cached(read_lines(lines, self.measures)) as read:
             bad_lines = read.where(F.col("reject_reason").isNotNull())

@@ -80,11 +80,19 @@ def _votes(angle: Column, weight: Column) -> tuple[Column, Column]:
 def _gravity_votes() -> dict[str, tuple[Column, Column]]:
     """What the accelerations nearby say about roll and pitch, less the turn. Bumps get almost no say."""
     x, y, z = load = Vector.of()
-    calm = 1 / (1 + F.pow((load.length() - GRAVITY) / 1.5, 4))
+    calm = 1e-4 + 1 / (1 + F.pow((load.length() - GRAVITY) / 1.5, 4))
     seen = {"roll": F.degrees(F.atan2(-y, -z)), "pitch": F.degrees(F.atan2(x, F.hypot(y, z)))}
-    nearby = Window.partitionBy("drone_id", SLICE).orderBy("at").rangeBetween(-GRAVITY_SPAN_MS, GRAVITY_SPAN_MS)
+    by_time = Window.partitionBy("drone_id", SLICE).orderBy("at")
+    upto = by_time.rangeBetween(Window.unboundedPreceding, GRAVITY_SPAN_MS)
+    before = by_time.rangeBetween(Window.unboundedPreceding, -GRAVITY_SPAN_MS)
+
+    def nearby(value: Column) -> Column:
+        """A sliding sum as the difference of two running sums, whose cost does not grow with the rate."""
+        return F.sum(value).over(upto) - F.coalesce(F.sum(value).over(before), F.lit(0))
+
     votes = {angle: _votes(value - F.col(f"turned_{angle}"), calm / GRAVITY_ERROR**2) for angle, value in seen.items()}
-    return {angle: (F.avg(cos).over(nearby), F.avg(sin).over(nearby)) for angle, (cos, sin) in votes.items()}
+    count = nearby(F.lit(1))
+    return {angle: (nearby(cos) / count, nearby(sin) / count) for angle, (cos, sin) in votes.items()}
 
 
 def fuse_attitude(

@@ -2,15 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightlens.analytics.battery import cell_voltages
 from flightlens.functions.clock import HOUR_MS, SECOND_MS
+from flightlens.functions.totals import Total, row_count
 from flightlens.models.holdout import is_held_out
 from flightlens.operators.align import surrounding_join
 from flightlens.operators.series import without_copies
-from flightlens.operators.slices import BY_DRONE, GUEST, SLICE, in_slices, slice_length
+from flightlens.operators.slices import BY_DRONE, with_trailing_totals
 from flightlens.plans.joins import lookup_join, salted_join
 from flightlens.plans.staging import materialize
 from flightlens.schemas import SAMPLE_ID
@@ -48,7 +49,8 @@ def fit_planes(rows: DataFrame, by: Sequence[str], y: Column, u: Column, v: Colu
 def battery_health(battery: DataFrame) -> DataFrame:
     """Per drone, split the fall of cell voltage into sag under load (``resistance``) and discharge."""
     sound = cell_voltages(battery).where(F.col("consumed_energy") > 0)
-    planes = fit_planes(sound, BY_DRONE, F.col("cell_voltage"), F.col("instant_current"), F.col("consumed_energy") / 1000)
+    used_ah = F.col("consumed_energy") / 1000
+    planes = fit_planes(sound, BY_DRONE, F.col("cell_voltage"), F.col("instant_current"), used_ah)
     return planes.select(
         "drone_id",
         "n_samples",
@@ -153,12 +155,11 @@ def remaining_flight_time(
     # Where no command is known, a draw above one ampere shows that the motors run.
     current = F.col("instant_current")
     in_flight = F.coalesce(F.col("thrust") > 0, current > 1) & (current > 0)
-    lately = Window.partitionBy("drone_id", SLICE).orderBy(F.col("ts_ms") - F.col(SLICE)).rangeBetween(-memory_ms, 0)
-    recent = (
-        in_slices(samples, slice_length(memory_ms), after_ms=memory_ms)
-        .withColumn("recent_current", F.when(in_flight, F.avg(F.when(in_flight, current)).over(lately)))
-        .where(~F.col(GUEST))
-        .select(*SAMPLE_ID, "consumed_energy", "recent_current")
+    drawn = {"current_sum": Total(F.sum, current), "n_drawn": row_count()}
+    recent = with_trailing_totals(samples, samples.where(in_flight), drawn, memory_ms).select(
+        *SAMPLE_ID,
+        "consumed_energy",
+        F.when(in_flight, F.col("current_sum") / F.col("n_drawn")).alias("recent_current"),
     )
 
     expected = (F.col("usual_current") + F.coalesce("recent_current", "usual_current")) / 2

@@ -14,8 +14,11 @@ from pyspark.sql import functions as F
 from flightlens.functions.angles import wrap
 from flightlens.functions.clock import elapsed, floor_to, intervals_around
 from flightlens.functions.geometry import Vector
+from flightlens.operators.series import latest_per_key
 from flightlens.operators.slices import GUEST, SLICE, in_slices, slice_length
 from flightlens.operators.windows import WINDOW, tumble, value_columns
+from flightlens.plans.crowding import is_crowded
+from flightlens.plans.joins import splittable_join
 from flightlens.plans.shaping import union_all
 from flightlens.schemas import ANGLES, SAMPLE_ID
 
@@ -41,8 +44,24 @@ def last_other(group: str) -> Column:
     return F.last("_other", ignorenulls=True).over(_in_order(group).rowsBetween(Window.unboundedPreceding, 0))
 
 
-def _neighbours(samples: DataFrame, others: DataFrame, group: str) -> DataFrame:
-    """The samples with their group's ``before``, ``after`` and ``_first`` row of the other series."""
+def _ends_of_instants(others: DataFrame, group: str) -> DataFrame:
+    """Of the rows with one time, only the first and the last can be anyone's neighbour."""
+    row = F.struct("seq", *value_columns(others.drop(group, GUEST)))
+    instants = others.groupBy("drone_id", group, "ts_ms").agg(F.array(F.min(row), F.max(row)).alias("_ends"))
+    return instants.select("drone_id", group, "ts_ms", F.inline(F.array_distinct("_ends")))
+
+
+def _neighbours(samples: DataFrame, others: DataFrame, group: str, crowded: bool | None = None) -> DataFrame:
+    """The samples with their group's ``before``, ``after`` and ``_first`` row of the other series.
+
+    If a group is crowded, only its distinct milliseconds are sorted, and the samples are joined to those.
+    """
+    if crowded is None:
+        crowded = is_crowded(["drone_id", group], samples, others)
+    if crowded:
+        instant = ["drone_id", group, "ts_ms"]
+        found = _neighbours(samples.select(instant).distinct(), _ends_of_instants(others, group), group, crowded=False)
+        return splittable_join(samples, found, instant)
     ordered = _in_order(group)
     found = {
         "before": last_other(group),
@@ -62,11 +81,14 @@ def bracket_join(samples: DataFrame, others: DataFrame) -> DataFrame:
     return found.where(F.col("before").isNotNull() | F.col("after").isNotNull())
 
 
-def nearest_join(samples: DataFrame, others: DataFrame, *, tail: Tail = "nearest") -> DataFrame:
+def nearest_join(
+    samples: DataFrame, others: DataFrame, *, tail: Tail = "nearest", crowded: bool | None = None
+) -> DataFrame:
     """Add ``nearest``, the closer of ``bracket_join``'s two rows; a tie goes to the earlier.
 
     With ``tail="first"``, a sample that no row of the window follows takes the window's very first
     row instead. That is only useful for comparing with results that were computed this way.
+    ``crowded`` saves the check of ``plans.crowding`` if its answer is known.
     """
     if tail not in ("nearest", "first"):
         raise ValueError(f"tail must be 'nearest' or 'first', not {tail!r}")
@@ -76,7 +98,7 @@ def nearest_join(samples: DataFrame, others: DataFrame, *, tail: Tail = "nearest
         .when(elapsed(before["ts_ms"], "ts_ms") <= elapsed("ts_ms", after["ts_ms"]), before)
         .otherwise(after)
     )
-    found = _neighbours(samples, others, WINDOW).select(*samples.columns, nearest.alias("nearest"))
+    found = _neighbours(samples, others, WINDOW, crowded).select(*samples.columns, nearest.alias("nearest"))
     return found.where(F.col("nearest").isNotNull())
 
 
@@ -112,10 +134,13 @@ def range_join(samples: DataFrame, others: DataFrame, *, before_ms: int, after_m
     return seeking.join(offered, matches, "left").select(*samples.columns, "other")
 
 
-def to_earth_frame(accelerations: DataFrame, attitudes: DataFrame, *, tail: Tail = "nearest") -> DataFrame:
+def to_earth_frame(
+    accelerations: DataFrame, attitudes: DataFrame, *, tail: Tail = "nearest", crowded: bool | None = None
+) -> DataFrame:
     """Rotate ``x``, ``y`` and ``z`` of a windowed series by the nearest attitude. Gravity stays in."""
     upright = Vector.of().rotated(*(F.col("nearest")[angle] for angle in ANGLES))
-    return nearest_join(accelerations, attitudes, tail=tail).withColumns(upright.named()).drop("nearest")
+    matched = nearest_join(accelerations, attitudes, tail=tail, crowded=crowded)
+    return matched.withColumns(upright.named()).drop("nearest")
 
 
 def pair_attitudes(desired: DataFrame, actual: DataFrame, window_ms: int = PAIRING_WINDOW_MS) -> DataFrame:
@@ -149,13 +174,16 @@ def merge_states(series: Mapping[str, DataFrame], max_age_ms: int = 2000) -> Dat
 
     The series must not share value columns. Values older than ``max_age_ms`` are null.
     """
+    slice_ms = slice_length(max_age_ms)
+    if is_crowded(["drone_id", SLICE], *(in_slices(rows, slice_ms) for rows in series.values())):
+        series = {name: latest_per_key(rows, ["drone_id", "ts_ms"]) for name, rows in series.items()}
     values = {name: value_columns(rows) for name, rows in series.items()}
     stacked = union_all(
         rows.select(*SAMPLE_ID, F.struct("ts_ms", *values[name]).alias(name)) for name, rows in series.items()
     )
     ordered = Window.partitionBy("drone_id", SLICE).orderBy("ts_ms", "seq")
     so_far = ordered.rowsBetween(Window.unboundedPreceding, 0)
-    known = in_slices(stacked, slice_length(max_age_ms), after_ms=max_age_ms).select(
+    known = in_slices(stacked, slice_ms, after_ms=max_age_ms).select(
         "drone_id",
         "ts_ms",
         (F.col(GUEST) | F.lead("ts_ms").over(ordered).eqNullSafe(F.col("ts_ms"))).alias("_surplus"),

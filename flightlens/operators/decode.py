@@ -11,12 +11,14 @@ Key order, extra keys, escapes and white space mean nothing. A ``value`` may be
 absent, and is kept as a VARIANT, so that ``1``, ``1.0`` and ``"1"`` stay apart.
 """
 
+import re
 from collections.abc import Sequence
+from enum import Enum
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flightlens.functions.columns import all_of, any_of, is_true, let
+from flightlens.functions.columns import all_of, built_once, is_true, let
 from flightlens.functions.values import as_flag, as_number, as_text, has_type
 from flightlens.operators.rejects import OnError, enforce
 from flightlens.plans.shaping import with_costly_column
@@ -35,6 +37,7 @@ _ENVELOPE = {
     "setting": ("BOOLEAN", "setting"),
 }
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_ENDING_BYTES = 64
 
 
 def _fields_schema(text: str) -> str:
@@ -42,6 +45,14 @@ def _fields_schema(text: str) -> str:
     return f"fields ARRAY<STRUCT<name {text}, type {text}, unit {text}, values {values}>>"
 
 
+class Detail(Enum):
+    """How much of the ``fields`` to build. They are always checked in full; building is what costs."""
+
+    NONE = ""
+    VALUES = "fields ARRAY<STRUCT<name STRING, unit STRING, values ARRAY<STRUCT<value VARIANT>>>>"
+    FULL = _fields_schema("STRING")
+
+
 def _usual_layout() -> str:
     """A pattern for messages as ground stations write them: compact, keys in order, no escapes."""
 
@@ -79,12 +90,14 @@ def _has_sound_fields(line: Column) -> Column:
     return each(F.from_json(line, _fields_schema("VARIANT"), _STRICT_JSON)["fields"], sound)
 
 
-def reject_reason(line: Column) -> Column:
-    """Why the line is no well-formed message, or null if it is one.
+@built_once
+def reject_reason(column: str = "line") -> Column:
+    """Why the line in a column is no well-formed message, or null if it is one.
 
     Nearly every line has the usual layout, which one pattern match proves well-formed. Only the
     others pay for a type check of every key.
     """
+    line = F.col(column)
 
     def fault(envelope: Column) -> Column:
         typed = {key: has_type(envelope[key], sql_type) for key, (sql_type, _) in _ENVELOPE.items()}
@@ -100,50 +113,63 @@ def reject_reason(line: Column) -> Column:
     )
 
 
-def decode_lines(lines: DataFrame, *, with_fields: bool = True, on_error: OnError = "label") -> DataFrame:
+def decode_lines(
+    lines: DataFrame, *, detail: Detail = Detail.FULL, only: Sequence[str] = (), on_error: OnError = "label"
+) -> DataFrame:
     """Add ``reject_reason`` and the entry's columns to a frame with a ``line`` column.
 
     The entry is ``ts_ms``, ``message_id``, ``instance``, ``message``, ``setting`` and ``fields``,
-    all null for a rejected line. ``with_fields=False`` still checks the fields but does not build
-    them, which halves the cost.
+    all null for a rejected line. If ``only`` some message types are wanted, every line is still
+    checked, but the entry may be null for other types too.
     """
     schema = [f"{key} {sql_type}" for key, (sql_type, _) in _ENVELOPE.items()]
-    columns = {column: F.col("_entry")[key] for key, (_, column) in _ENVELOPE.items()}
-    if with_fields:
-        schema.append(_fields_schema("STRING"))
-        columns["fields"] = F.col("_entry")["fields"]
-    checked = enforce(with_costly_column(lines, "reject_reason", reject_reason(F.col("line"))), on_error)
-    entry = F.when(F.col("reject_reason").isNull(), F.from_json("line", ", ".join(schema)))
-    return with_costly_column(checked, "_entry", entry).withColumns(columns).drop("_entry")
-
+    columns = [f"_entry.{key} AS {column}" for key, (_, column) in _ENVELOPE.items()]
+    if detail is not Detail.NONE:
+        schema.append(detail.value)
+        columns.append("_entry.fields AS fields")
+    checked = enforce(with_costly_column(lines, "reject_reason", reject_reason()), on_error)
+    wanted = F.col("reject_reason").isNull()
+    if only:
+        wanted &= may_be_named(only)
+    entry = F.when(wanted, F.from_json("line", ", ".join(schema)))
+    return with_costly_column(checked, "_entry", entry).selectExpr("*", *columns).drop("_entry")
+
+
+def may_be_named(names: Sequence[str]) -> Column:
+    """False only for lines that are certainly no message of these types, at a fraction of a parse's cost.
+
+    In the usual layout a line ends with its name, so the last few bytes are enough to rule it out.
+    """
+    ending = F.substring(F.col("line").cast("binary"), -_ENDING_BYTES, _ENDING_BYTES).cast("string")
+    wanted = "|".join(map(re.escape, names))
+    return ~ending.rlike(rf',"name":"(?!(?:{wanted})")[^"\\]*+","setting":(?:true|false)\}}\z')
 
-def may_mention(line: Column, names: Sequence[str]) -> Column:
-    """False only if none of the names can be a string in the line, which is far cheaper than parsing.
 
-    A JSON string either stands in the text as it is or is spelled with a backslash escape.
-    """
-    return any_of(line.contains(f'{name}"') for name in names) | line.contains("\\")
+def may_be_setting() -> Column:
+    """False only for lines that certainly have no true ``setting`` flag."""
+    return ~F.col("line").endswith(',"setting":false}')
 
 
-def messages(lines: DataFrame, *names: str, with_fields: bool = True) -> DataFrame:
+def messages(lines: DataFrame, *names: str, detail: Detail = Detail.FULL) -> DataFrame:
     """The well-formed messages among the lines: of the given types, or of all if none is given."""
-    if names:
-        entries = decode_lines(lines.where(may_mention(F.col("line"), names)), with_fields=with_fields)
-        return entries.where(F.col("message").isin(*names)).drop("reject_reason")
-    return decode_lines(lines, with_fields=with_fields).where(F.col("reject_reason").isNull()).drop("reject_reason")
+    candidates = lines.where(may_be_named(names)) if names else lines
+    wanted = F.col("message").isin(*names) if names else F.col("reject_reason").isNull()
+    return decode_lines(candidates, detail=detail).where(wanted).drop("reject_reason")
 
 
 def with_typed_values(entries: DataFrame) -> DataFrame:
     """Spell each VARIANT value out as ``number``, ``text`` and ``flag``, for tools without the type."""
 
     def typed(item: Column) -> Column:
-        value = item["value"]
-        return F.struct(
-            item["name"].alias("name"),
-            as_number(value).alias("number"),
-            as_text(value).alias("text"),
-            as_flag(value).alias("flag"),
-        )
+        def spelled_out(number: Column) -> Column:
+            return F.struct(
+                item["name"].alias("name"),
+                number.alias("number"),
+                F.when(number.isNull(), as_text(item["value"])).alias("text"),
+                F.when(number.isNull(), as_flag(item["value"])).alias("flag"),
+            )
+
+        return let(as_number(item["value"]), spelled_out)
 
     fields = F.transform("fields", lambda field: field.withField("values", F.transform(field["values"], typed)))
     return entries.withColumn("fields", fields)

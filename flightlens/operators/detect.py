@@ -3,15 +3,18 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from flightlens.functions.clock import floor_to
 from flightlens.operators.align import Tail, to_earth_frame
+from flightlens.operators.median import exact_median
 from flightlens.operators.series import axis_series
 from flightlens.operators.slices import BY_DRONE
 from flightlens.operators.windows import DRONE_WINDOW, WINDOW, sample_sd, tumble
-from flightlens.plans.joins import salted_join
+from flightlens.plans.crowding import is_crowded
+from flightlens.plans.joins import salted_join, splittable_join
+from flightlens.plans.staging import materialize
 
 
 @dataclass(frozen=True)
@@ -39,6 +42,7 @@ class OutlierRule:
 
 # The tuned settings. Vertical acceleration rests near -9.8 m/s², so the inside of the band is the bump.
 BAND = (-5.0, 5.0)
+DEFAULT_RULE = OutlierRule()
 RAW_ALERT_RULE = OutlierRule(window_ms=2000, ratio=5.0, deviations=1.0)
 UPRIGHT_ALERT_RULE = OutlierRule(window_ms=5000, ratio=0.75, deviations=2.5)
 BUMP_RULE = OutlierRule(window_ms=2000, ratio=0.75, deviations=2.5)
@@ -53,15 +57,27 @@ def band_bumps(series: DataFrame, value: str = "z", band: tuple[float, float] =
     return series.where(F.col(value).between(*band))
 
 
-def _windowed_outliers(windowed: DataFrame, value: str, rule: OutlierRule) -> DataFrame:
-    window = Window.partitionBy(*DRONE_WINDOW)
-    described = windowed.withColumns({"mean": F.avg(value).over(window), "sd": F.stddev_samp(value).over(window)})
+def _firing_windows(windows: GroupedData, value: str, rule: OutlierRule, *extra: Column) -> DataFrame:
+    """The ``mean`` and ``sd`` of those windows that hold an outlier, by plain aggregation."""
+    mean, sd = F.avg(value), sample_sd(value)
+    fires = rule.fires(F.min(value), F.max(value), mean, sd)
+    return windows.agg(mean.alias("mean"), sd.alias("sd"), *extra, fires.alias("_fires")).where("_fires").drop("_fires")
+
+
+def _windowed_outliers(windowed: DataFrame, value: str, rule: OutlierRule, crowded: bool) -> DataFrame:
+    if crowded:
+        firing = _firing_windows(windowed.groupBy(*DRONE_WINDOW), value, rule)
+        described = splittable_join(windowed, firing, DRONE_WINDOW)
+    else:
+        window = Window.partitionBy(*DRONE_WINDOW)
+        described = windowed.withColumns({"mean": F.avg(value).over(window), "sd": F.stddev_samp(value).over(window)})
     return described.where(rule.flags(F.col(value), F.col("mean"), F.col("sd")))
 
 
-def outliers(series: DataFrame, value: str = "z", rule: OutlierRule = OutlierRule()) -> DataFrame:
+def outliers(series: DataFrame, value: str = "z", rule: OutlierRule = DEFAULT_RULE) -> DataFrame:
     """The samples that stand out in their drone's window, with its ``window_start``, ``mean`` and ``sd``."""
-    return _windowed_outliers(tumble(series, rule.window_ms), value, rule)
+    windowed = tumble(series, rule.window_ms)
+    return _windowed_outliers(windowed, value, rule, is_crowded(DRONE_WINDOW, windowed))
 
 
 def pooled_outliers(windowed: DataFrame, value: str = "z", rule: OutlierRule = BUMP_RULE) -> DataFrame:
@@ -69,9 +85,7 @@ def pooled_outliers(windowed: DataFrame, value: str = "z", rule: OutlierRule = B
 
     A window holds every flying drone, so its statistics are aggregated and joined back with a salt.
     """
-    fleet = windowed.groupBy(WINDOW).agg(
-        F.avg(value).alias("mean"), sample_sd(value).alias("sd"), F.count_distinct("drone_id").alias("n_drones")
-    )
+    fleet = _firing_windows(windowed.groupBy(WINDOW), value, rule, F.count_distinct("drone_id").alias("n_drones"))
     return salted_join(windowed, fleet, [WINDOW]).where(rule.flags(F.col(value), F.col("mean"), F.col("sd")))
 
 
@@ -81,16 +95,20 @@ def robust_outliers(series: DataFrame, value: str = "z", rule: OutlierRule = BUM
     Unlike mean and deviation, these are not dragged along by the spike itself, so the test works
     from three samples up and beside a larger spike.
     """
-    window = Window.partitionBy(*DRONE_WINDOW)
+    windowed = tumble(series, rule.window_ms)
+    crowded = is_crowded(DRONE_WINDOW, windowed)
+
+    def with_median(rows: DataFrame, of: str, name: str) -> DataFrame:
+        if crowded:
+            medians = exact_median(rows, DRONE_WINDOW, of).withColumnRenamed("median", name)
+            return materialize(splittable_join(rows.drop("n_samples"), medians, DRONE_WINDOW), name)
+        window = Window.partitionBy(*DRONE_WINDOW)
+        return rows.withColumns({name: F.median(of).over(window), "n_samples": F.count("*").over(window)})
+
     distance = F.abs(F.col(value) - F.col("median"))
+    described = with_median(with_median(windowed, value, "median").withColumn("distance", distance), "distance", "mad")
     limit = F.greatest(rule.ratio * F.abs("median"), rule.deviations * MAD_TO_SD * F.col("mad"))
-    return (
-        tumble(series, rule.window_ms)
-        .withColumns({"median": F.median(value).over(window), "_count": F.count("*").over(window)})
-        .withColumn("mad", F.median(distance).over(window))
-        .where((F.col("_count") >= 3) & (distance > limit))
-        .drop("_count")
-    )
+    return described.where((F.col("n_samples") >= 3) & (distance > limit)).select(*windowed.columns, "median", "mad")
 
 
 def upright_peaks(
@@ -100,8 +118,10 @@ def upright_peaks(
 
     Matching attitudes and testing share their windows, and so one shuffle and one sort.
     """
-    upright = to_earth_frame(tumble(accelerations, rule.window_ms), tumble(attitudes, rule.window_ms), tail=tail)
-    return axis_series(_windowed_outliers(upright, "z", rule), "z", "axis_accel")
+    windowed = tumble(accelerations, rule.window_ms), tumble(attitudes, rule.window_ms)
+    crowded = is_crowded(DRONE_WINDOW, *windowed)
+    upright = to_earth_frame(*windowed, tail=tail, crowded=crowded)
+    return axis_series(_windowed_outliers(upright, "z", rule, crowded), "z", "axis_accel")
 
 
 def strongest(value: str, *others: str) -> Column:

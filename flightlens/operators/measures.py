@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightlens.functions.angles import command_to_degrees, in_range
-from flightlens.functions.columns import all_of, let
+from flightlens.functions.columns import all_of, built_once, let
 from flightlens.functions.values import as_integer, as_number
 from flightlens.plans.shaping import with_costly_column
 from flightlens.schemas import ANGLES, AXES, SAMPLE_ID
@@ -76,6 +76,7 @@ class Measure(ABC):
     def _from_fields(self, fields: Column, integers: bool) -> Column:
         """The reading as a struct; null if the fields do not make a whole one."""
 
+    @built_once
     def reading(self, *, strict_types: bool = False) -> Column:
         """An entry's reading, not yet range-checked; null for another message or an incomplete one.
 

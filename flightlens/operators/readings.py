@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightlens.functions.columns import any_of
-from flightlens.operators.decode import decode_lines
+from flightlens.operators.decode import Detail, decode_lines
 from flightlens.operators.measures import Measure
 from flightlens.plans.shaping import with_costly_column
 from flightlens.schemas import SAMPLE_ID
@@ -21,14 +21,16 @@ def read_lines(lines: DataFrame, measures: Sequence[Measure], *, strict_types: b
     line, or one with an angle out of range, has a ``reject_reason`` instead and alone keeps its text.
     """
     found = F.struct(*(measure.reading(strict_types=strict_types).alias(measure.message) for measure in measures))
-    entries = with_costly_column(decode_lines(lines), "_found", found)
+    decoded = decode_lines(lines, detail=Detail.VALUES, only=[measure.message for measure in measures])
+    entries = with_costly_column(decoded, "_found", found)
     readings = {measure: F.col("_found")[measure.message] for measure in measures}
     complete = any_of(reading.isNotNull() for reading in readings.values())
-    accepted = any_of(measure.accepts(reading) for measure, reading in readings.items())
+    in_range = {measure: measure.accepts(reading) for measure, reading in readings.items()}
+    accepted = any_of(in_range.values())
     return entries.where(complete | F.col("reject_reason").isNotNull()).select(
         *lines.drop("line").columns,
         "ts_ms",
-        *(F.when(measure.accepts(reading), reading).alias(measure.message) for measure, reading in readings.items()),
+        *(F.when(in_range[measure], reading).alias(measure.message) for measure, reading in readings.items()),
         F.when(~accepted, F.coalesce("reject_reason", F.lit(OUT_OF_RANGE))).alias("reject_reason"),
         F.when(~accepted, F.col("line")).alias("line"),
     )

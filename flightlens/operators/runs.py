@@ -5,39 +5,17 @@ slice, are then ordered per key and joined up. No task sees more of a key's rows
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightlens.functions.clock import elapsed, floor_to
-from flightlens.functions.columns import ColumnOrName, is_true
+from flightlens.functions.columns import is_true
+from flightlens.functions.totals import Total, of_pieces, of_rows
 from flightlens.operators.slices import BY_DRONE, LONG_SLICE_MS, SLICE
 from flightlens.schemas import FLIGHT_GAP_MS
 
 
-class Total(NamedTuple):
-    """An aggregate that also merges its own partial results, as ``sum``, ``min`` and ``max`` do."""
-
-    combine: Callable[[ColumnOrName], Column]
-    value: ColumnOrName
-
-
-def row_count() -> Total:
-    """The number of rows."""
-    return Total(F.sum, F.lit(1))
-
-
-def of_rows(totals: Mapping[str, Total]) -> list[Column]:
-    """The aggregates that compute the totals from single rows."""
-    return [total.combine(total.value).alias(name) for name, total in totals.items()]
-
-
-def of_pieces(totals: Mapping[str, Total]) -> list[Column]:
-    """The aggregates that merge partial totals."""
-    return [total.combine(name).alias(name) for name, total in totals.items()]
-
-
 def _numbered(rows: DataFrame, goes_on: Column, ordered: Window, name: str) -> DataFrame:
     """Number the stretches of an ordered partition; one starts at each row where ``goes_on`` is not true."""
     marked = rows.withColumn("_starts", (~is_true(goes_on)).cast("int"))

@@ -41,7 +41,9 @@ def snap_to_grid(series: DataFrame, step_ms: int, name: str = "grid_ms") -> Data
     return series.withColumn(name, floor_to("ts_ms", step_ms))
 
 
-def rotate(vectors: DataFrame, roll: ColumnOrName, pitch: ColumnOrName, yaw: ColumnOrName, prefix: str = "") -> DataFrame:
+def rotate(
+    vectors: DataFrame, roll: ColumnOrName, pitch: ColumnOrName, yaw: ColumnOrName, prefix: str = ""
+) -> DataFrame:
     """Turn ``x``, ``y`` and ``z`` about X, then Y, then Z, by angles in degrees."""
     return vectors.withColumns(Vector.of().rotated(roll, pitch, yaw).named(prefix))
 

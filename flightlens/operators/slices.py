@@ -5,12 +5,14 @@ here sort by drone and *time slice* instead. A row near a slice's edge is also c
 into the neighbouring slice, so that the rows there see the same neighbours as in a full sort.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightlens.functions.clock import MINUTE_MS, elapsed, floor_to, intervals_around
+from flightlens.functions.totals import Total, of_rows
+from flightlens.plans.shaping import union_all
 
 SLICE = "_slice"
 GUEST = "_guest"
@@ -63,3 +65,25 @@ def with_previous(
         sliced = in_slices(rows, slice_length(reach_ms), after_ms=reach_ms)
         linked = sliced.withColumn("previous", previous).withColumn("previous", F.when(near, F.col("previous")))
     return linked.where(~F.col(GUEST)).drop(SLICE, GUEST)
+
+
+def with_trailing_totals(probes: DataFrame, rows: DataFrame, totals: Mapping[str, Total], span_ms: int) -> DataFrame:
+    """Add to each probe the totals of its drone's rows from ``span_ms`` before its time up to it, or null.
+
+    A sliding frame would be added up afresh for every row. With slices as long as the span, a probe's
+    range is the tail of one slice plus the head of the next, and both are running totals.
+    """
+    merge = {F.sum: lambda a, b: F.coalesce(a + b, a, b), F.min: F.least, F.max: F.greatest}
+    moments = rows.groupBy("drone_id", "ts_ms").agg(*of_rows(totals))
+    timeline = union_all(
+        [in_slices(probes, span_ms).withColumn("_probe", F.lit(True)), in_slices(moments, span_ms, after_ms=span_ms)]
+    )
+    in_slice, offset = Window.partitionBy("drone_id", SLICE), F.pmod("ts_ms", F.lit(span_ms))
+
+    def trailing(name: str, combine: Callable[[Column], Column]) -> Column:
+        tail = combine(F.when(F.col(GUEST), F.col(name))).over(in_slice.orderBy(offset.desc()))
+        head = combine(F.when(~F.col(GUEST), F.col(name))).over(in_slice.orderBy(offset))
+        return merge[combine](tail, head)
+
+    found = {name: trailing(name, total.combine) for name, total in totals.items()}
+    return timeline.withColumns(found).where("_probe").select(*probes.columns, *totals)

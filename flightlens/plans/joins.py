@@ -15,15 +15,19 @@ SALTS = 16
 Join = Callable[..., DataFrame]
 
 
-def _join_on(rows: DataFrame, facts: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    """Join on equal keys, where null is a key like any other."""
+def splittable_join(rows: DataFrame, facts: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on equal keys, where null is a key like any other, such that a hot key can be split at run time.
+
+    Adaptive execution splits a skewed partition only if no neighbouring operator shares the join's
+    partitioning. Null-safe keys hash differently from plain ones, which ensures just that.
+    """
     twins = {key: f"_facts_{key}" for key in on}
     same = all_of(F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items())
     return rows.join(facts.withColumnsRenamed(twins), same, how).drop(*twins.values())
 
 
 def _broadcast_join(rows: DataFrame, facts: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    return _join_on(rows, F.broadcast(facts), on, how)
+    return splittable_join(rows, F.broadcast(facts), on, how)
 
 
 def salted_join(rows: DataFrame, facts: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -35,7 +39,7 @@ def salted_join(rows: DataFrame, facts: DataFrame, on: Sequence[str], how: str =
     hashable = [field.name for field in rows.schema if isinstance(field.dataType, NumericType | StringType)]
     dealt = rows.withColumn("_salt", F.pmod(F.hash(*hashable), F.lit(SALTS)))
     copies = facts.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return _join_on(dealt, copies, [*on, "_salt"], how).drop("_salt")
+    return splittable_join(dealt, copies, [*on, "_salt"], how).drop("_salt")
 
 
 def join_for(facts: DataFrame) -> Join:

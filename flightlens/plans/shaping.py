@@ -20,8 +20,8 @@ def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
 
 
 def leaves_cores_idle(scan: DataFrame) -> bool:
-    """Whether a file scan has too few splits to keep half of the cluster's cores busy."""
-    return 2 * scan.rdd.getNumPartitions() < scan.sparkSession.sparkContext.defaultParallelism
+    """Whether a file scan has fewer splits than the cluster has cores."""
+    return scan.rdd.getNumPartitions() < scan.sparkSession.sparkContext.defaultParallelism
 
 
 def over_all_cores(rows: DataFrame) -> DataFrame:

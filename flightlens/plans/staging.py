@@ -48,9 +48,13 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache the rows for the length of a block. Lost blocks are recomputed from the lineage."""
+    """Cache the rows for the length of a block. Lost partitions are recomputed from the lineage.
+
+    The cache is filled on entry; concurrent actions would otherwise each compute it on some executor.
+    """
     rows = rows.persist()
     try:
+        rows.select().write.format("noop").mode("append").save()
         yield rows
     finally:
         rows.unpersist()

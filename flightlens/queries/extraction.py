@@ -6,13 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flightlens.analytics import catalog
 from flightlens.operators import measures
-from flightlens.operators.decode import decode_lines, with_typed_values
+from flightlens.operators.decode import Detail, decode_lines, with_typed_values
 from flightlens.operators.measures import CORE_MEASURES, EXTRA_MEASURES, Measure
 from flightlens.operators.rejects import OnError
 from flightlens.queries.common_sql import FIELDS, MESSAGES, READINGS, last_number_sql, readings_sql
 from flightlens.sources.fleet import Fleet
 
 
+def _entries(spark: SparkSession, folder: str, *wanted: Measure) -> DataFrame:
+    return Fleet(spark, folder).messages(*(measure.message for measure in wanted), detail=Detail.VALUES)
+
+
 def decode_entries(spark: SparkSession, folder: str, on_error: OnError = "label") -> DataFrame:
     """Every line as a typed, nested entry, or with the reason why it is none."""
     entries = decode_lines(Fleet(spark, folder).lines(), on_error=on_error)
@@ -29,7 +33,7 @@ FROM checked c LEFT JOIN messages USING (seq)"""
 
 def attitude_series(spark: SparkSession, folder: str) -> DataFrame:
     """Measured roll, pitch and yaw from the feed."""
-    return measures.attitudes(Fleet(spark, folder).messages(measures.ATTITUDE.message))
+    return measures.attitudes(_entries(spark, folder, measures.ATTITUDE))
 
 
 ATTITUDE_SERIES_SQL = f"WITH {READINGS} FROM attitude"
@@ -37,7 +41,7 @@ ATTITUDE_SERIES_SQL = f"WITH {READINGS} FROM attitude"
 
 def acceleration_series(spark: SparkSession, folder: str) -> DataFrame:
     """Three-axis acceleration from the feed."""
-    return measures.accelerations(Fleet(spark, folder).messages(measures.ACCELERATION.message))
+    return measures.accelerations(_entries(spark, folder, measures.ACCELERATION))
 
 
 ACCELERATION_SERIES_SQL = f"WITH {READINGS} FROM accel"
@@ -45,7 +49,7 @@ ACCELERATION_SERIES_SQL = f"WITH {READINGS} FROM accel"
 
 def desired_commands(spark: SparkSession, folder: str) -> DataFrame:
     """Commanded attitude in degrees, with thrust, from the feed."""
-    return measures.commands(Fleet(spark, folder).messages(measures.COMMAND.message))
+    return measures.commands(_entries(spark, folder, measures.COMMAND))
 
 
 DESIRED_COMMANDS_SQL = f"WITH {READINGS} FROM command"
@@ -53,7 +57,7 @@ DESIRED_COMMANDS_SQL = f"WITH {READINGS} FROM command"
 
 def desired_attitude(spark: SparkSession, folder: str) -> DataFrame:
     """The angles of every whole command in the feed, in degrees."""
-    return measures.desired_attitudes(Fleet(spark, folder).messages(measures.COMMAND.message))
+    return measures.desired_attitudes(_entries(spark, folder, measures.COMMAND))
 
 
 DESIRED_ATTITUDE_SQL = f"WITH {READINGS} SELECT * EXCLUDE (thrust) FROM command"
@@ -61,7 +65,7 @@ DESIRED_ATTITUDE_SQL = f"WITH {READINGS} SELECT * EXCLUDE (thrust) FROM command"
 
 def battery_state(spark: SparkSession, folder: str) -> DataFrame:
     """Voltage, currents, consumed charge and cell count from the feed."""
-    return measures.battery_states(Fleet(spark, folder).messages(measures.BATTERY.message))
+    return measures.battery_states(_entries(spark, folder, measures.BATTERY))
 
 
 BATTERY_STATE_SQL = f"WITH {READINGS} FROM battery"
@@ -69,8 +73,7 @@ BATTERY_STATE_SQL = f"WITH {READINGS} FROM battery"
 
 def extract_measure(spark: SparkSession, folder: str, specifications: Sequence[Measure] = EXTRA_MEASURES) -> DataFrame:
     """Any measures by their specifications: by default gyroscope, filtered acceleration and barometer."""
-    entries = Fleet(spark, folder).messages(*(measure.message for measure in specifications))
-    return measures.extract_many(entries, specifications)
+    return measures.extract_many(_entries(spark, folder, *specifications), specifications)
 
 
 EXTRACT_MEASURE_SQL = f"""WITH {MESSAGES}, {FIELDS},
@@ -88,8 +91,7 @@ FROM found WHERE COLUMNS(*) IS NOT NULL"""
 
 def extraction_yield(spark: SparkSession, folder: str) -> DataFrame:
     """Per drone, how many messages give a reading, and how many would if integer literals were refused."""
-    names = (measure.message for measure in CORE_MEASURES)
-    return catalog.extraction_yield(Fleet(spark, folder).messages(*names))
+    return catalog.extraction_yield(_entries(spark, folder, *CORE_MEASURES))
 
 
 EXTRACTION_YIELD_SQL = f"""WITH {READINGS}, {readings_sql("strict_", "whole IS NULL")},

@@ -1,17 +1,16 @@
 """Reports on the radio link and on the controller's status messages."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from flightlens.analytics import housekeeping, link
-from flightlens.operators.decode import messages
+from flightlens.operators.decode import Detail, may_be_setting, messages
 from flightlens.queries.common_sql import DATE, FIELDS, MESSAGES, SAME_FLIGHT, runs_sql
 from flightlens.sources.fleet import Fleet
 
 
 def sampling_cadence(spark: SparkSession, folder: str) -> DataFrame:
     """How often each drone sends each message type, and how often it drops out."""
-    return link.sampling_cadence(Fleet(spark, folder).messages(with_fields=False))
+    return link.sampling_cadence(Fleet(spark, folder).messages(detail=Detail.NONE))
 
 
 SAMPLING_CADENCE_SQL = f"""WITH {MESSAGES},
@@ -26,7 +25,7 @@ FROM (SELECT *, median(gap) OVER (PARTITION BY drone_id, message) AS usual FROM
 
 def late_line_audit(spark: SparkSession, folder: str) -> DataFrame:
     """The messages that a stream waiting two seconds would lose, by each drone's clock and by the fleet's."""
-    return link.late_messages(Fleet(spark, folder).messages(with_fields=False))
+    return link.late_messages(Fleet(spark, folder).messages(detail=Detail.NONE))
 
 
 LATE_LINE_AUDIT_SQL = f"""WITH {MESSAGES}
@@ -82,9 +81,7 @@ FROM steps GROUP BY ALL"""
 
 def settings_history(spark: SparkSession, folder: str) -> DataFrame:
     """The history of each drone's settings, to match any flight with the tuning that it flew with."""
-    # JSON has one way to spell true, so a line without the word is no setting and need not be parsed.
-    candidates = Fleet(spark, folder).lines().where(F.col("line").contains("true"))
-    return housekeeping.settings_history(messages(candidates))
+    return housekeeping.settings_history(messages(Fleet(spark, folder).lines().where(may_be_setting())))
 
 
 SETTINGS_HISTORY_SQL = f"""WITH {MESSAGES}, {FIELDS},
@@ -95,7 +92,8 @@ reports AS (
     QUALIFY 1 = row_number() OVER (PARTITION BY seq, field.name, item.name ORDER BY field_no DESC, item_no DESC)),
 changes AS (
     FROM reports WINDOW w AS (PARTITION BY drone_id, message, instance, field_name, element ORDER BY valid_from, seq)
-    QUALIFY number_value IS DISTINCT FROM lag(number_value) OVER w OR text_value IS DISTINCT FROM lag(text_value) OVER w)
+    QUALIFY number_value IS DISTINCT FROM lag(number_value) OVER w
+         OR text_value IS DISTINCT FROM lag(text_value) OVER w)
 SELECT *, lead(valid_from) OVER (PARTITION BY drone_id, message, instance, field_name, element
                                  ORDER BY valid_from, seq) AS valid_to
 FROM changes"""

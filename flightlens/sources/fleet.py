@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from flightlens.functions.angles import in_range
-from flightlens.operators.decode import messages
+from flightlens.operators.decode import Detail, messages
 from flightlens.operators.series import commands_to_degrees, complete_samples
 from flightlens.plans.shaping import leaves_cores_idle, over_all_cores, spread
 from flightlens.schemas import ANGLES, TABLES
@@ -41,9 +41,9 @@ class Fleet:
         stream = self.stream("telemetry_lines")
         return over_all_cores(stream) if leaves_cores_idle(self.table("telemetry_lines")) else stream
 
-    def messages(self, *names: str, with_fields: bool = True) -> DataFrame:
+    def messages(self, *names: str, detail: Detail = Detail.FULL) -> DataFrame:
         """The feed's well-formed messages: of the given types, or of all if none is given."""
-        return messages(self.lines(), *names, with_fields=with_fields)
+        return messages(self.lines(), *names, detail=detail)
 
     def logs(self) -> DataFrame:
         """The uploaded flight logs, each with its drone."""

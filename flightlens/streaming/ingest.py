@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from flightlens.functions.clock import HOUR_MS, floor_to, utc_date
 from flightlens.functions.columns import all_of
-from flightlens.operators.decode import decode_lines, messages
+from flightlens.operators.decode import Detail, decode_lines, messages
 from flightlens.operators.measures import Measure, extract
 from flightlens.plans.staging import cached
 from flightlens.schemas import FEED
@@ -84,7 +84,7 @@ class SeriesExport(StreamJob):
         self.columns = columns
 
     def writer(self, feed: DataFrame) -> DataStreamWriter:
-        series = extract(messages(feed, self.measure.message), self.measure).select(*self.columns)
+        series = extract(messages(feed, self.measure.message, detail=Detail.VALUES), self.measure).select(*self.columns)
         return series.writeStream.format("parquet").option("path", self.path("series"))
 
     def result(self) -> DataFrame:
@@ -116,7 +116,7 @@ class ResendFilter(BatchWritingJob):
         self.table = KeyedTable(spark, self.path("messages"), ["drone_id", "digest"], "ts_ms", HOUR_MS)
 
     def plan(self, feed: DataFrame) -> DataFrame:
-        return messages(feed, with_fields=False).select("seq", "drone_id", "ts_ms", "message", "line")
+        return messages(feed, detail=Detail.NONE).select("seq", "drone_id", "ts_ms", "message", "line")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         firsts = batch.groupBy("drone_id", "ts_ms", "message", "line").agg(F.min("seq").alias("seq"))

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from flightlens.analytics.link import attitude_outages
 from flightlens.functions.clock import elapsed
-from flightlens.operators.decode import messages
+from flightlens.functions.totals import Total, row_count
+from flightlens.operators.decode import Detail, messages
 from flightlens.operators.measures import ACCELERATION, ATTITUDE
-from flightlens.operators.runs import Total, merge_spans, row_count, spans
+from flightlens.operators.runs import merge_spans, spans
 from flightlens.operators.slices import BY_DRONE
 from flightlens.operators.windows import tumble
 from flightlens.plans.joins import lookup_join
@@ -29,7 +30,7 @@ class MessageRates(WindowTotalsJob):
         self.window_ms = window_ms
 
     def windowed(self, feed: DataFrame) -> DataFrame:
-        return tumble(messages(feed, with_fields=False), self.window_ms)
+        return tumble(messages(feed, detail=Detail.NONE), self.window_ms)
 
     def totals(self) -> Mapping[str, Total]:
         return {"n_messages": row_count(), "n_bytes": Total(F.sum, F.octet_length("line"))}
@@ -50,7 +51,7 @@ class LatestState(BatchWritingJob):
 
     def plan(self, feed: DataFrame) -> DataFrame:
         return (
-            messages(feed, with_fields=False)
+            messages(feed, detail=Detail.NONE)
             .groupBy(*self.keys)
             .agg(F.max(F.struct("ts_ms", "seq", "line")).alias("newest"), F.count("*").alias("n_messages"))
             .select(*self.keys, "newest.*", "n_messages")
@@ -89,7 +90,7 @@ class DelayQuantiles(BatchWritingJob):
 
     def plan(self, feed: DataFrame) -> DataFrame:
         delay = elapsed("ts_ms", F.unix_millis("received_at")).alias("delay_ms")
-        delays = messages(feed, with_fields=False).select("drone_id", "received_at", delay)
+        delays = messages(feed, detail=Detail.NONE).select("drone_id", "received_at", delay)
         located = lookup_join(delays, self.sites, BY_DRONE, "left")
         if self.retention:
             located = located.withWatermark("received_at", self.retention)
@@ -122,7 +123,7 @@ class FlightSessions(BatchWritingJob):
         self.table = KeyedTable(spark, self.path("flights"), ["drone_id", "end_ms"], "end_ms")
 
     def plan(self, feed: DataFrame) -> DataFrame:
-        return messages(feed, with_fields=False).select("drone_id", "ts_ms", "message")
+        return messages(feed, detail=Detail.NONE).select("drone_id", "ts_ms", "message")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         is_acceleration = (F.col("message") == ACCELERATION.message).cast("int")
@@ -154,4 +155,4 @@ class AttitudeOutages(HistoryJob):
         self.history = SpanHistory(spark, self.path("messages"), outputs, FLIGHT_GAP_MS, lookahead_ms=FLIGHT_GAP_MS)
 
     def plan(self, feed: DataFrame) -> DataFrame:
-        return messages(feed, ATTITUDE.message, ACCELERATION.message, with_fields=False).select(*SAMPLE_ID, "message")
+        return messages(feed, ATTITUDE.message, ACCELERATION.message, detail=Detail.NONE).select(*SAMPLE_ID, "message")

@@ -10,9 +10,9 @@ from flightlens.analytics.control import COMMAND_LOOKBACK_MS, commanded_tilts
 from flightlens.functions.angles import COMMAND_AT_MAX_ANGLE, MAX_ANGLE, command_to_degrees, in_range, tilt
 from flightlens.functions.clock import intervals_around, shifted
 from flightlens.functions.geometry import GRAVITY, Vector
+from flightlens.functions.totals import Total, row_count
 from flightlens.operators.cooldown import cooldown
 from flightlens.operators.detect import band_bumps
-from flightlens.operators.runs import Total, row_count
 from flightlens.operators.series import complete_samples
 from flightlens.operators.slices import BY_DRONE
 from flightlens.operators.windows import WINDOW

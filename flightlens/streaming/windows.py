@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightlens.operators.runs import Total, of_pieces, of_rows
+from flightlens.functions.totals import Total, of_pieces, of_rows
 from flightlens.operators.windows import WINDOW
 from flightlens.sinks.tables import KeyedTable
 from flightlens.streaming.job import BatchWritingJob

@@ -74,8 +74,8 @@ def _line(rng: random.Random, time: int) -> str:
     def number(value: float):
         return rng.choice((round(value), str(value), None, True)) if rng.random() < 0.02 else value
 
-    def state():
-        return rng.choice(("OK", "Warning", "Warning", "Warning", "Warning", "ok", 3))
+    def alarm() -> dict:
+        return field("Alarm", "", Radio=rng.choice(("OK", "Warning", "Warning", "Warning", "Warning", "ok", 3)))
 
     def tuning():
         return rng.choice((1, 1.0, 1, 1.0, 1.5, "1", None))
@@ -89,7 +89,7 @@ def _line(rng: random.Random, time: int) -> str:
         (3, lambda: builders.command(time, _stick(rng), number(_stick(rng)), _stick(rng), rng.choice((-1, 0.4)))),
         (1, lambda: builders.battery(time, number(rng.uniform(9, 13)), rng.choice((3, 3, 3, 4.0, "3")))),
         (1, lambda: builders.acceleration(time, number(-9.5), name=rng.choice(("AccelState", "accelsensor", "")))),
-        (2, lambda: message("SystemAlarms", time, field("Alarm", "", Radio=state()), field("Alarm", "", Radio=state()))),
+        (2, lambda: message("SystemAlarms", time, alarm(), alarm())),
         (2, lambda: message("FlightTelemetryStats", time, counter("TxBytes"), counter("RxBytes"), counter("TxBytes"))),
         (1, lambda: message("Tuning", time, field("Gain", "", tuning(), Yaw=2), setting=True, instance=time % 2)),
     )

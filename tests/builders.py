@@ -53,8 +53,8 @@ def command(ts_ms: int, roll=0.0, pitch=0.0, yaw=0.0, thrust=0.5) -> str:
 def battery(ts_ms: int, voltage=11.1, cells=3, *extra: dict) -> str:
     """A battery message."""
     currents = (field(name, "A", 2.5) for name in ("Current", "AvgCurrent", "PeakCurrent"))
-    fields = field("Voltage", "V", voltage), *currents, field("ConsumedEnergy", "mAh", 80.0), field("NbCells", "", cells)
-    return message("FlightBatteryState", ts_ms, *fields, *extra)
+    fields = field("Voltage", "V", voltage), *currents, field("ConsumedEnergy", "mAh", 80.0)
+    return message("FlightBatteryState", ts_ms, *fields, field("NbCells", "", cells), *extra)
 
 
 def bumpy_window(start_ms: int, bump_after_ms: int, z: float) -> list[str]:
@@ -76,7 +76,7 @@ def feed(spark: SparkSession, *lines: str | None) -> DataFrame:
 def series(spark: SparkSession, columns: str, rows: Iterable[Sequence], drone_id: str = "a") -> DataFrame:
     """One drone's series from rows of a time and the named values; ``seq`` is their position."""
     names = columns.split()
-    schema = pa.schema({"seq": pa.int64(), "drone_id": pa.string(), "ts_ms": pa.int64()} | dict.fromkeys(names, "double"))
+    schema = pa.schema({"seq": "int64", "drone_id": "string", "ts_ms": "int64"} | dict.fromkeys(names, "double"))
     records = [dict(zip(schema.names, (seq, drone_id, *row), strict=True)) for seq, row in enumerate(rows)]
     return spark.createDataFrame(pa.Table.from_pylist(records, schema))
 

@@ -22,7 +22,7 @@ def lines_in(folder, pattern="*.txt"):
 
 
 def test_bare_lines_take_their_drone_from_the_path_or_the_command_line(tmp_path):
-    write_log(tmp_path / "feed/drone=uav 7/today/1.jsons", acceleration(6, 1.5, name="AccelState"), acceleration(7, 1.5))
+    write_log(tmp_path / "feed/drone=uav 7/am/1.jsons", acceleration(6, 1.5, name="AccelState"), acceleration(7, 1.5))
     write_log(tmp_path / "feed/2.jsons", acceleration(8, -2, name="AccelState"))
     command = f"stream band-alerts --source {tmp_path}/feed --format text --output {tmp_path}/out --once"
     main(f"{command} --drone-id spare --message AccelState --option maxFilesPerTrigger=1".split())

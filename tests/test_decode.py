@@ -85,8 +85,10 @@ def test_values_keep_the_type_that_was_sent(spark):
 
 
 def test_a_message_name_is_found_however_it_is_spelled(spark):
-    lines = feed(spark, GOOD, GOOD.replace("AccelSensor", "\\u0041ccelSensor"), attitude(1), message("A", 1, id="AccelSensor"))
-    assert sorted(row.seq for row in messages(lines, "AccelSensor").collect()) == [0, 1]
+    escaped = GOOD.replace("AccelSensor", "\\u0041ccelSensor")
+    relayed = message("AccelSensor", 1, relay={"id": "1", "name": "Mast", "setting": False})
+    lines = feed(spark, GOOD, escaped, relayed, attitude(1), message("A", 1, id="AccelSensor"))
+    assert sorted(row.seq for row in messages(lines, "AccelSensor").collect()) == [0, 1, 2]
 
 
 def test_failing_mode_stops_at_a_rejected_line_whatever_is_selected(spark):
@@ -125,7 +127,9 @@ def _model(line: str) -> tuple:
     if not (has(entry, id=str, name=str, setting=bool, fields=list) and is_long(entry.get("instance"))):
         return "bad_shape", None
     fields = entry["fields"]
-    if not all(has(f, name=str, type=str, unit=str, values=list) and all(has(v, name=str) for v in f["values"]) for f in fields):
+    if not all(has(f, name=str, type=str, unit=str, values=list) for f in fields):
+        return "bad_shape", None
+    if not all(has(item, name=str) for f in fields for item in f["values"]):
         return "bad_shape", None
     return None, [(f["name"], f["type"], f["unit"], list(map(typed, f["values"]))) for f in fields]
 
@@ -138,7 +142,8 @@ _anything = _scalars | st.lists(_scalars, max_size=2) | st.dictionaries(st.just(
 @st.composite
 def _lines(draw) -> str:
     """A message, perhaps with one member swapped for anything, perhaps with one character changed."""
-    fields = [field("f", "u", *draw(st.lists(_numbers | _anything, max_size=2))) for _ in range(draw(st.integers(0, 2)))]
+    values = st.lists(_numbers | _anything, max_size=2)
+    fields = [field("f", "u", *draw(values)) for _ in range(draw(st.integers(0, 2)))]
     entry = json.loads(message("A", 5, *fields))
     holders = [entry, entry["fields"], *entry["fields"], *(f["values"] for f in entry["fields"])]
     places = [(h, key) for h in holders for key in (h if isinstance(h, dict) else range(len(h)))]

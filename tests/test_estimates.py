@@ -62,18 +62,22 @@ def test_active_fleet(spark, awkward_fleet):
 
 def fewest_points(times, altitudes):
     """The size of the smallest choice, by trying every pair of points as neighbours."""
+
+    def fits(start, end):
+        line = np.interp(times[start:end], times[[start, end]], altitudes[[start, end]])
+        return np.abs(line - altitudes[start:end]).max() <= 0.5
+
     fewest = [1]
     for end in range(1, len(times)):
         starts = sorted(range(end), key=fewest.__getitem__)
-        fitting = (s for s in starts if np.abs(np.interp(times[s:end], times[[s, end]], altitudes[[s, end]]) - altitudes[s:end]).max() <= 0.5)
-        fewest.append(fewest[next(fitting)] + 1)
+        fewest.append(next(fewest[start] + 1 for start in starts if fits(start, end)))
     return fewest[-1]
 
 
 def test_compression_keeps_the_fewest_points_within_half_a_metre(spark, awkward_fleet):
     sql = f"""WITH {BARO}, {runs_sql(one_per_instant_sql("baro"), SAME_FLIGHT)}
     SELECT drone_id, list(ts_ms ORDER BY ts_ms), list(altitude ORDER BY ts_ms) FROM numbered GROUP BY drone_id, run"""
-    kept = {(row.drone_id, row.ts_ms): row.altitude for row in flights.altitude_compression(spark, awkward_fleet).collect()}
+    kept = {row[:2]: row.altitude for row in flights.altitude_compression(spark, awkward_fleet).collect()}
     for drone, *trace in connect(awkward_fleet).sql(sql).fetchall():
         times, altitudes = map(np.array, trace)
         chosen = np.array([(drone, time) in kept for time in times])

@@ -1,4 +1,7 @@
-"""How the jobs behave in operation: live, after failures, with late lines and when run twice."""
+"""How the jobs behave in operation: live, after failures, with late lines and when run twice.
+
+All lines, the broken ones too, are made up for the tests.
+"""
 
 import datetime
 import time
@@ -60,7 +63,8 @@ def test_a_started_job_follows_the_feed_and_sets_bad_lines_aside(spark, receiver
 
 
 def test_a_late_line_overturns_an_alert(spark, receiver):
-    job = NormalizedAlerts(spark).catch_up(receiver.receive(*bumpy_window(0, 900, -30.0), *bumpy_window(HOUR, 5, -31.0)))
+    job = NormalizedAlerts(spark)
+    job.catch_up(receiver.receive(*bumpy_window(0, 900, -30.0), *bumpy_window(HOUR, 5, -31.0)))
     job.catch_up(receiver.receive(attitude(900, 70.0)))
     assert_rows(job.result().select("ts_ms", "axis_accel"), [(HOUR + 5, -31.0)])
     assert sorted(row.alert for row in job.feed.lines().collect()) == [
@@ -145,11 +149,13 @@ def test_an_open_warning_outlasts_a_restart(spark, receiver):
     drones = spark.createDataFrame([("a", "north")], ["drone_id", "site"])
     job = LowBattery(spark, drones=drones).catch_up(volts((0, 3.4), (HOUR - 70_000, 3.45), (HOUR - 10_000, 3.55)))
     job.catch_up(volts((HOUR + 50_000, 3.3), (HOUR + 51_000, 3.6)))
-    assert_rows(job.result().drop("first_seq"), [("a", 0, None, 3.4, "north"), ("a", HOUR - 70_000, HOUR + 51_000, 3.3, "north")])
+    warnings = [("a", 0, None, 3.4, "north"), ("a", HOUR - 70_000, HOUR + 51_000, 3.3, "north")]
+    assert_rows(job.result().drop("first_seq"), warnings)
 
 
 def test_landed_entries_are_read_by_message_and_date_without_decoding_again(spark, receiver):
-    lines = attitude(5, 1.5), attitude(24 * HOUR, 2), attitude(6).replace("AttitudeState", "attitudestate"), battery(7), ""
+    look_alike = attitude(6).replace("AttitudeState", "attitudestate")
+    lines = attitude(5, 1.5), attitude(24 * HOUR, 2), look_alike, battery(7), ""
     job = Ingest(spark).catch_up(receiver.receive(*lines))
     assert_rows(job.entries("AttitudeState", datetime.date(1970, 1, 1)).select("seq"), [(0,)])
     assert_rows(measures.attitudes(job.entries()).select("roll"), [(1.5,), (2.0,)])
@@ -165,7 +171,11 @@ def uploads(spark, *files):
 def test_reprocessing_twice_leaves_the_same_output(spark, tmp_path):
     flight = bumpy_window(0, 900, -30.0)
     logs = uploads(
-        spark, ("x/drone=a/1", flight[:8]), ("x/drone=a/2", [*flight, "cut {"]), ("x/drone=a/2", flight[-1:] * 9), ("x/3", flight)
+        spark,
+        ("x/drone=a/1", flight[:8]),
+        ("x/drone=a/2", [*flight, "cut {"]),
+        ("x/drone=a/2", flight[-1:] * 9),
+        ("x/3", flight),
     )
 
     def run():

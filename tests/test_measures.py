@@ -1,4 +1,4 @@
-"""Extracting typed series from entries."""
+"""Extracting typed series from entries. All lines, the broken ones too, are made up for the tests."""
 
 from flightlens.operators import measures
 from flightlens.operators.decode import messages
@@ -38,10 +38,11 @@ def test_filtered_acceleration_counts_only_on_request(spark):
 
 
 def test_attitude_needs_just_its_three_names_within_range(spark):
+    repeats = field("Roll", "degrees", 7.0), field("Roll", "degrees", None), field("Yaw", "degrees")
     found = entries(
         spark,
         attitude(1, 180.0, -180, 3.0),
-        attitude(1, 1.0, 2.0, 3.0, field("Roll", "degrees", 7.0), field("Roll", "degrees", None), field("Yaw", "degrees")),
+        attitude(1, 1.0, 2.0, 3.0, *repeats),
         attitude(1, 180.1),
         attitude(1, 1.0, 2.0, 3.0, field("Trim", "degrees", 0.5)),
         attitude(1, True),
@@ -63,7 +64,8 @@ def test_strict_types_refuse_integer_literals(spark):
 
 def test_cell_count_must_be_an_integer_literal(spark):
     found = entries(spark, battery(1, 12, 3), battery(1, 12.5, 4.0), battery(1, 12.5, 4, field("NbCells", "", 3.5)))
-    assert_rows(measures.battery_states(found).select("seq", "instant_voltage", "n_cells"), [(0, 12.0, 3), (2, 12.5, 4)])
+    states = measures.battery_states(found).select("seq", "instant_voltage", "n_cells")
+    assert_rows(states, [(0, 12.0, 3), (2, 12.5, 4)])
     assert_rows(measures.battery_states(found, strict_types=True).select("seq"), [(2,)])
 
 

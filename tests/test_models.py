@@ -158,13 +158,15 @@ def test_current_draw_beats_straight_lines_on_unseen_samples(spark, sample_fleet
         seen = group[~group.held_out]
         rows.loc[group.index, "line"] = np.polyval(np.polyfit(seen.thrust, seen.instant_current, 1), group.thrust)
     unseen = rows[rows.held_out]
-    assert (unseen.predicted_current - unseen.instant_current).abs().mean() < (unseen.line - unseen.instant_current).abs().mean()
+    errors = unseen[["predicted_current", "line"]].sub(unseen.instant_current, axis=0).abs().mean()
+    assert errors.predicted_current < errors.line
 
 
 def test_held_out_currents_never_reach_the_current_model(spark, awkward_fleet):
     fleet = Fleet(spark, awkward_fleet)
     battery = fleet.samples("battery_samples")
-    distorted = battery.withColumn("instant_current", F.when(is_held_out("ts_ms"), 999.0).otherwise(battery.instant_current))
+    wrong_if_held_out = F.when(is_held_out("ts_ms"), 999.0).otherwise(battery.instant_current)
+    distorted = battery.withColumn("instant_current", wrong_if_held_out)
     honest, misled = (
         power.current_draw(samples, fleet.samples("command_samples"), fleet.drones()).drop("instant_current")
         for samples in (battery, distorted)
@@ -211,19 +213,20 @@ def test_fusion_rebuilds_attitudes_that_were_hidden_from_it(spark, sample_fleet)
 
     def beside(estimates, attitudes, suffix, **reach):
         others = attitudes.drop("seq").toPandas().sort_values("ts_ms")
-        return pd.merge_asof(estimates, others, "ts_ms", by="drone_id", suffixes=("", suffix), direction="nearest", **reach)
+        nearest = {"by": "drone_id", "direction": "nearest", **reach}
+        return pd.merge_asof(estimates, others, "ts_ms", suffixes=("", suffix), **nearest)
 
     judged = beside(rows[rows.source == "fused"], fleet.attitudes().where(hidden), "_true", tolerance=15)
     judged = beside(judged, fleet.attitudes().where(~hidden), "_held").dropna()
     assert len(judged) > 500
     for angle in ("roll", "pitch", "yaw"):
-        fused_error, held_error = (
-            ((judged[name] - judged[f"{angle}_true"] + 180) % 360 - 180).abs().mean() for name in (angle, f"{angle}_held")
-        )
+        errors = judged[[angle, f"{angle}_held"]].sub(judged[f"{angle}_true"], axis=0)
+        fused_error, held_error = ((errors + 180) % 360 - 180).abs().mean()
         assert fused_error < min(2.0, held_error / 3)
 
 
 def test_fusion_falls_back_on_gravity_alone(spark):
     leaning = series(spark, "x y z", [(time, 0, -9.81 / 2, -9.81 * math.sqrt(3) / 2) for time in range(0, 500, 50)])
-    fused = fusion.fuse_attitude(leaning, series(spark, "roll_rate pitch_rate yaw_rate", []), series(spark, "roll pitch yaw", []))
+    silent = series(spark, "roll_rate pitch_rate yaw_rate", []), series(spark, "roll pitch yaw", [])
+    fused = fusion.fuse_attitude(leaning, *silent)
     assert_rows(fused.drop("seq", "drone_id", "ts_ms"), [(30.0, 0.0, 0.0, "gravity", 0.0, 0.0, -9.81)] * 10)

@@ -5,7 +5,9 @@ import sys
 import pytest
 
 from flightlens.cli import QUERIES
+from flightlens.plans.crowding import GROUP_LIMIT_SETTING
 from flightlens.queries import storage
+from tests.builders import configured
 from tests.compare import assert_matches_sql
 
 
@@ -23,3 +25,20 @@ def test_query_matches_its_sql(spark, awkward_fleet, name):
 @pytest.mark.parametrize("name", ["rotate_frame", "hardest_bumps", "pooled_outlier_bumps", "gyro_bias_check"])
 def test_results_are_the_same_when_nothing_can_be_broadcast(spark, sample_fleet, without_broadcasts, name):
     assert_matches_sql(QUERIES[name](spark, sample_fleet), _sql_of(name), sample_fleet)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "aggregated_state",
+        "bracket_join",
+        "interpolated_attitude",
+        "outlier_bumps",
+        "recorded_bump_history",
+        "robust_outlier_bumps",
+        "vibration_spectrum",
+    ],
+)
+def test_results_are_the_same_by_the_plans_for_crowded_windows(spark, awkward_fleet, name):
+    with configured(spark, {GROUP_LIMIT_SETTING: "10"}):
+        assert_matches_sql(QUERIES[name](spark, awkward_fleet), _sql_of(name), awkward_fleet)

@@ -10,9 +10,11 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from flightlens.analytics.link import late_messages
+from flightlens.functions.totals import row_count
 from flightlens.operators.cooldown import cooldown
+from flightlens.operators.decode import Detail
 from flightlens.operators.median import exact_median
-from flightlens.operators.runs import flights, row_count, runs
+from flightlens.operators.runs import flights, runs
 from flightlens.operators.series import rate_of_change, validate_attitudes
 from flightlens.queries.link import LATE_LINE_AUDIT_SQL
 from flightlens.sources.fleet import Fleet
@@ -27,11 +29,14 @@ def test_rate_of_change_is_per_millisecond_and_spans_any_gap(spark):
 
 
 def test_validation_names_the_first_unsound_angle_or_fails(spark):
-    attitudes = series(spark, "roll pitch yaw", [(0, 180, -180, 0), (0, 0, None, 200), (0, math.nan, 0, 0), (0, 0, 0, 180.1)])
-    assert_rows(
-        validate_attitudes(attitudes).select("is_valid", "bad_axis", "reject_reason"),
-        [(True, None, None), (False, "pitch", "missing"), (False, "roll", "not_finite"), (False, "yaw", "out_of_range")],
-    )
+    labels = {
+        (180, -180, 0): (True, None, None),
+        (0, None, 200): (False, "pitch", "missing"),
+        (math.nan, 0, 0): (False, "roll", "not_finite"),
+        (0, 0, 180.1): (False, "yaw", "out_of_range"),
+    }
+    attitudes = series(spark, "roll pitch yaw", [(0, *angles) for angles in labels])
+    assert_rows(validate_attitudes(attitudes).select("is_valid", "bad_axis", "reject_reason"), labels.values())
     assert validate_attitudes(series(spark, "roll pitch yaw", [(0, 1, 2, 3)]), "fail").count() == 1
     with pytest.raises(SparkRuntimeException, match="rejected"):
         validate_attitudes(attitudes, "fail").count()
@@ -87,5 +92,5 @@ def test_the_median_is_exact_however_coarse_its_sketch(spark, accuracy):
 
 
 def test_lateness_does_not_depend_on_the_blocks(spark, sample_fleet):
-    audit = late_messages(Fleet(spark, sample_fleet).messages(with_fields=False), block_rows=40)
+    audit = late_messages(Fleet(spark, sample_fleet).messages(detail=Detail.NONE), block_rows=40)
     assert_matches_sql(audit, LATE_LINE_AUDIT_SQL, sample_fleet)

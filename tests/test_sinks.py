@@ -40,8 +40,9 @@ def test_the_first_write_creates_the_table_even_without_rows(spark, table):
 def test_a_failed_write_raises_and_leaves_the_table_as_it_was(spark, table):
     table.upsert(series(spark, "v", [(0, 1.0)]), [0])
     batch = series(spark, "v", [(0, 2.0), (DAY_MS, 3.0)])
-    with pytest.raises(PySparkException, match="disk on fire"):
-        table.upsert(batch.repartition(2).withColumn("v", F.when(batch.v < 3, batch.v).otherwise(F.raise_error("disk on fire"))), [1])
+    failing = F.when(batch.v < 3, batch.v).otherwise(F.raise_error("made-up failure"))
+    with pytest.raises(PySparkException, match="made-up failure"):
+        table.upsert(batch.repartition(2).withColumn("v", failing), [1])
     assert_rows(content(table.read()), [(0, 1.0)])
     table.upsert(batch, [1])
     assert_rows(content(table.read()), [(0, 2.0), (DAY_MS, 3.0)])
