@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightlens.operators.decode import Detail, messages
-from flightlens.operators.measures import extract
+from flightlens.operators.readings import read_series
 from flightlens.operators.series import latest_per_key
 from flightlens.sinks.results import ACTUAL_ATTITUDE, FROM_LOGS, KEY, ResultTable
 from flightlens.sinks.tables import KeyedTable
@@ -21,8 +20,7 @@ def merge_logs(table: KeyedTable, logs: DataFrame, layout: ResultTable = ACTUAL_
         raise ValueError(f"{layout.name} is derived from many readings and cannot be repaired row by row")
     (measure,) = layout.measures
     lines = log_lines(logs.where(F.col("drone_id").isNotNull())).withColumn("seq", F.struct("log_id", "line_no"))
-    entries = messages(lines, measure.message, detail=Detail.VALUES)
-    readings = extract(entries, measure).withColumnRenamed("ts_ms", "event_time")
+    readings = read_series(lines, measure).withColumnRenamed("ts_ms", "event_time")
     table.upsert(latest_per_key(readings, KEY), [FROM_LOGS, "seq.log_id", "seq.line_no"], layout.columns)
 
 

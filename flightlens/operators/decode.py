@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from flightlens.functions.columns import all_of, built_once, is_true, let
 from flightlens.functions.values import as_flag, as_number, as_text, has_type
+from flightlens.operators import layout
 from flightlens.operators.rejects import OnError, enforce
 from flightlens.plans.shaping import with_costly_column
 
@@ -53,21 +54,6 @@ class Detail(Enum):
     FULL = _fields_schema("STRING")
 
 
-def _usual_layout() -> str:
-    """A pattern for messages as ground stations write them: compact, keys in order, no escapes."""
-
-    def list_of(item: str) -> str:
-        return rf"\[(?:{item}(?:,{item})*+)?+\]"
-
-    text = r'"[^"\\\x00-\x1f]*+"'
-    whole = r"-?+(?:0|[1-9][0-9]{0,17}+)"
-    number = whole + r"(?:\.[0-9]{1,40}+)?+(?:[eE][+-]?+[0-9]{1,3}+)?+"
-    value = rf'\{{"name":{text},"value":(?:{number}|{text})\}}'
-    field = rf'\{{"name":{text},"type":{text},"unit":{text},"values":{list_of(value)}\}}'
-    envelope = f'"gcs_timestamp_ms":{whole},"id":{text},"instance":{whole},"name":{text},"setting":(?:true|false)'
-    return rf'\A\{{"fields":{list_of(field)},{envelope}\}}\z'
-
-
 def _is_one_object(line: Column) -> Column:
     """Whether the line is one JSON object and nothing more.
 
@@ -94,7 +80,7 @@ def _has_sound_fields(line: Column) -> Column:
 def reject_reason(column: str = "line") -> Column:
     """Why the line in a column is no well-formed message, or null if it is one.
 
-    Nearly every line has the usual layout, which one pattern match proves well-formed. Only the
+    Nearly every line has the usual ``layout``, which one pattern match proves well-formed. Only the
     others pay for a type check of every key.
     """
     line = F.col(column)
@@ -106,7 +92,7 @@ def reject_reason(column: str = "line") -> Column:
 
     untyped = F.from_json(line, ", ".join(f"{key} VARIANT" for key in _ENVELOPE), _STRICT_JSON)
     return (
-        F.when(line.rlike(_usual_layout()), F.lit(None).cast("string"))
+        F.when(line.rlike(layout.message()), F.lit(None).cast("string"))
         .when(~is_true(line.rlike(r"[^ \t\r\n]")), EMPTY)
         .when(~_is_one_object(line), NOT_OBJECT)
         .otherwise(let(untyped, fault))

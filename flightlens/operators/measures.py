@@ -4,7 +4,6 @@ A measure looks only at the message's name and at each field's name, unit and fi
 types are ignored, because senders write whole floats without a fraction.
 """
 
-from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
@@ -14,6 +13,7 @@ from pyspark.sql import functions as F
 from flightlens.functions.angles import command_to_degrees, in_range
 from flightlens.functions.columns import all_of, built_once, let
 from flightlens.functions.values import as_integer, as_number
+from flightlens.operators import layout
 from flightlens.plans.shaping import with_costly_column
 from flightlens.schemas import ANGLES, AXES, SAMPLE_ID
 
@@ -46,35 +46,50 @@ class Field:
     name: str
     units: tuple[str, ...]
     integer: bool = False
-    convert: Callable[[Column], Column] | None = None
+    convert: Callable[[Column], Column] = lambda number: number
 
-    def read(self, fields: Column, integers: bool) -> Column:
+    def read(self, fields: Column, strict_types: bool) -> Column:
         """The number in the last field that has this name, one of these units and a number."""
 
         def number(field: Column) -> Column:
             value = first_value(field)
-            return as_integer(value) if self.integer else as_number(value, integers=integers)
+            return as_integer(value) if self.integer else as_number(value, integers=not strict_types)
 
         named = F.filter(fields, lambda field: (field["name"] == self.name) & field["unit"].isin(*self.units))
-        last = F.try_element_at(F.array_compact(F.transform(named, number)), F.lit(-1))
-        return self.convert(last) if self.convert else last
+        return self.convert(F.try_element_at(F.array_compact(F.transform(named, number)), F.lit(-1)))
+
+    def pattern(self, strict_types: bool) -> str:
+        """This field in the usual layout, with its number captured."""
+        number = layout.WHOLE if self.integer else layout.NOT_WHOLE if strict_types else layout.NUMBER
+        return layout.field(layout.one_of([self.name]), layout.one_of(self.units), number)
+
+    def parse(self, number: Column) -> Column:
+        """The value of the text that ``pattern`` captured."""
+        return self.convert(number.try_cast("bigint" if self.integer else "double"))
 
 
 @dataclass(frozen=True, kw_only=True)
-class Measure(ABC):
-    """How to get a reading out of one type of message. ``angles`` must lie within ±180."""
+class Measure:
+    """How to get a reading out of one type of message.
+
+    Every one of the ``fields`` must be there. If ``exclusive``, no other name may use their units.
+    The columns in ``angles`` must lie within ±180.
+    """
 
     message: str
+    fields: tuple[Field, ...]
+    exclusive: bool = False
     angles: tuple[str, ...] = ()
 
     @property
-    @abstractmethod
     def columns(self) -> tuple[str, ...]:
         """The names of the reading's values."""
+        return tuple(field.column for field in self.fields)
 
-    @abstractmethod
-    def _from_fields(self, fields: Column, integers: bool) -> Column:
-        """The reading as a struct; null if the fields do not make a whole one."""
+    @property
+    def units(self) -> list[str]:
+        """All the units that the fields may have."""
+        return sorted({unit for field in self.fields for unit in field.units})
 
     @built_once
     def reading(self, *, strict_types: bool = False) -> Column:
@@ -82,63 +97,65 @@ class Measure(ABC):
 
         With ``strict_types``, an integer literal does not count where a float is expected.
         """
-        return F.when(F.col("message") == self.message, self._from_fields(F.col("fields"), not strict_types))
-
-    def accepts(self, reading: Column) -> Column:
-        """Whether there is a reading and its angles are in range."""
-        return all_of([reading.isNotNull(), *(in_range(reading[angle]) for angle in self.angles)])
+        return F.when(F.col("message") == self.message, self._from_fields(F.col("fields"), strict_types))
 
+    @built_once
+    def usual_reading(self, *, strict_types: bool = False) -> Column:
+        """A line's ``ts_ms`` and accepted ``reading``, taken straight from its text; null if that is not certain.
 
-@dataclass(frozen=True, kw_only=True)
-class NamedFields(Measure):
-    """A measure whose fields go by name. If ``exclusive``, no other name may use their units."""
+        It is certain if the line has the usual layout, with each field once and in order and no other
+        in their units. One pattern then both checks the line and finds its numbers, three times as
+        fast as decoding it.
+        """
 
-    fields: tuple[Field, ...]
-    exclusive: bool = False
+        def parsed(texts: Column) -> Column:
+            values = F.struct(*(field.parse(texts[i]).alias(field.column) for i, field in enumerate(self.fields)))
+            return F.struct(texts[len(self.fields)].try_cast("bigint").alias("ts_ms"), values.alias("reading"))
 
-    @property
-    def columns(self) -> tuple[str, ...]:
-        return tuple(field.column for field in self.fields)
+        fields = layout.among_others([field.pattern(strict_types) for field in self.fields], self.units)
+        pattern = layout.message(layout.one_of([self.message]), fields)
+        groups = " ".join(f"${group + 1}" for group in range(len(self.fields) + 1))
+        captured = F.split(F.regexp_replace("line", f"{pattern}|(?s:.+)", groups), " ")
+        found = let(captured, lambda texts: F.when(texts[0] != "", parsed(texts)))
+        accepted = let(found, lambda sample: F.when(self.accepts(sample["reading"]), sample))
+        return F.when(F.col("line").endswith(f'"{self.message}","setting":false}}'), accepted)
 
-    def _from_fields(self, fields: Column, integers: bool) -> Column:
-        found = F.struct(*(field.read(fields, integers).alias(field.column) for field in self.fields))
-        whole = let(found, lambda values: F.when(all_of(values[name].isNotNull() for name in self.columns), values))
-        return F.when(~self._has_intruder(fields, integers), whole) if self.exclusive else whole
+    def accepts(self, reading: Column) -> Column:
+        """Whether there is a reading and its angles are in range."""
+        return all_of([reading.isNotNull(), *(in_range(reading[angle]) for angle in self.angles)])
 
-    def _has_intruder(self, fields: Column, integers: bool) -> Column:
-        names = [field.name for field in self.fields]
-        units = sorted({unit for field in self.fields for unit in field.units})
+    def _from_fields(self, fields: Column, strict_types: bool) -> Column:
+        """The reading as a struct; null if the fields do not make a whole one."""
 
         def intrudes(field: Column) -> Column:
-            number = as_number(first_value(field), integers=integers)
-            return field["unit"].isin(units) & ~field["name"].isin(names) & number.isNotNull()
+            is_unknown = field["unit"].isin(self.units) & ~field["name"].isin([own.name for own in self.fields])
+            return is_unknown & as_number(first_value(field), integers=not strict_types).isNotNull()
 
-        return F.exists(fields, intrudes)
+        found = F.struct(*(field.read(fields, strict_types).alias(field.column) for field in self.fields))
+        whole = let(found, lambda values: F.when(all_of(values[name].isNotNull() for name in self.columns), values))
+        return F.when(~F.exists(fields, intrudes), whole) if self.exclusive else whole
 
 
-@dataclass(frozen=True, kw_only=True)
-class ThreeAxes(Measure):
-    """A vector sent as exactly three fields of one unit. Whatever their names, they sort as x, y, z."""
+class MeasureInNameOrder(Measure):
+    """A measure that needs exactly as many fields in its units as it has columns, whatever they are called.
 
-    unit: str
-
-    @property
-    def columns(self) -> tuple[str, ...]:
-        return AXES
+    Sorted by name, they fill the columns. The measure's own field names are merely the usual ones,
+    and must be listed in that order.
+    """
 
-    def _from_fields(self, fields: Column, integers: bool) -> Column:
-        def vector(axes: Column) -> Column:
-            components = (axes[i]["number"].alias(axis) for i, axis in enumerate(AXES))
-            return F.when(F.size(axes) == len(AXES), F.struct(*components))
+    def _from_fields(self, fields: Column, strict_types: bool) -> Column:
+        def filled(found: Column) -> Column:
+            values = (field.convert(found[i]["number"]).alias(field.column) for i, field in enumerate(self.fields))
+            return F.when(F.size(found) == len(self.fields), F.struct(*values))
 
-        axes = numeric_fields(fields, [self.unit], lambda value: as_number(value, integers=integers))
-        return let(F.sort_array(axes), vector)
+        numbers = numeric_fields(fields, self.units, lambda value: as_number(value, integers=not strict_types))
+        return let(F.sort_array(numbers), filled)
 
 
 # Message names, field names and units, as the flight controller sends them.
 _ELECTRICAL = ("V", "A", "mAh")
-ACCELERATION = ThreeAxes(message="AccelSensor", unit="m/s^2")
-ATTITUDE = NamedFields(
+ACCELERATION = MeasureInNameOrder(message="AccelSensor", fields=tuple(Field(axis, axis, ("m/s^2",)) for axis in AXES))
+ATTITUDE = Measure(
     message="AttitudeState",
     fields=(
         Field("roll", "Roll", ("degrees",)),
@@ -148,7 +165,7 @@ ATTITUDE = NamedFields(
     exclusive=True,
     angles=ANGLES,
 )
-COMMAND = NamedFields(
+COMMAND = Measure(
     message="ActuatorDesired",
     fields=(
         Field("roll", "Roll", ("%",), convert=command_to_degrees),
@@ -158,7 +175,7 @@ COMMAND = NamedFields(
     ),
     angles=ANGLES,
 )
-BATTERY = NamedFields(
+BATTERY = Measure(
     message="FlightBatteryState",
     fields=(
         Field("instant_voltage", "Voltage", _ELECTRICAL),
@@ -169,7 +186,7 @@ BATTERY = NamedFields(
         Field("n_cells", "NbCells", ("",), integer=True),
     ),
 )
-BAROMETER = NamedFields(
+BAROMETER = Measure(
     message="BaroSensor",
     fields=(
         Field("altitude", "Altitude", ("m",)),
@@ -177,8 +194,8 @@ BAROMETER = NamedFields(
         Field("pressure", "Pressure", ("kPa",)),
     ),
 )
-GYROSCOPE = NamedFields(message="GyroState", fields=tuple(Field(axis, axis, ("deg/s",)) for axis in AXES))
-FILTERED_ACCELERATION = NamedFields(message="AccelState", fields=tuple(Field(axis, axis, ("m/s^2",)) for axis in AXES))
+GYROSCOPE = Measure(message="GyroState", fields=tuple(Field(axis, axis, ("deg/s",)) for axis in AXES))
+FILTERED_ACCELERATION = Measure(message="AccelState", fields=tuple(Field(axis, axis, ("m/s^2",)) for axis in AXES))
 
 CORE_MEASURES = (ACCELERATION, ATTITUDE, COMMAND, BATTERY)
 EXTRA_MEASURES = (GYROSCOPE, FILTERED_ACCELERATION, BAROMETER)

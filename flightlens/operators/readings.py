@@ -1,12 +1,12 @@
-"""Decode lines once for a job that needs several measures, and tell the bad lines apart."""
+"""From lines to readings in one pass, telling the bad lines apart. Works on batches and streams."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flightlens.functions.columns import any_of
-from flightlens.operators.decode import Detail, decode_lines
+from flightlens.functions.columns import all_of, any_of, built_once, let
+from flightlens.operators.decode import Detail, decode_lines, may_be_named
 from flightlens.operators.measures import Measure
 from flightlens.plans.shaping import with_costly_column
 from flightlens.schemas import SAMPLE_ID
@@ -14,26 +14,42 @@ from flightlens.schemas import SAMPLE_ID
 OUT_OF_RANGE = "out_of_range"
 
 
+@built_once
+def _judged(measures: tuple[Measure, ...], strict_types: bool) -> Column:
+    """What a decoded line amounts to, as a struct of the result's columns; null if it is of no interest."""
+
+    def judge(found: Column) -> Column:
+        in_range = {measure.message: measure.accepts(found[measure.message]) for measure in measures}
+        accepted, complete = any_of(in_range.values()), any_of(found[name].isNotNull() for name in in_range)
+        verdict = F.struct(
+            F.coalesce(*(F.col("_usual")[name]["ts_ms"] for name in in_range), "ts_ms").alias("ts_ms"),
+            *(F.when(sound, found[name]).alias(name) for name, sound in in_range.items()),
+            F.when(~accepted, F.coalesce("reject_reason", F.lit(OUT_OF_RANGE))).alias("reject_reason"),
+            F.when(~accepted, F.col("line")).alias("line"),
+        )
+        return F.when(complete | F.col("reject_reason").isNotNull(), verdict)
+
+    def reading(measure: Measure) -> Column:
+        decoded = measure.reading(strict_types=strict_types)
+        return F.coalesce(F.col("_usual")[measure.message]["reading"], decoded).alias(measure.message)
+
+    return let(F.struct(*map(reading, measures)), judge)
+
+
 def read_lines(lines: DataFrame, measures: Sequence[Measure], *, strict_types: bool = False) -> DataFrame:
     """The lines that give a reading or must be set aside, in a form small enough to cache.
 
     Each measure gets a struct column named after its message, null in all other rows. A malformed
     line, or one with an angle out of range, has a ``reject_reason`` instead and alone keeps its text.
+    Only the lines that give no ``Measure.usual_reading`` are decoded.
     """
-    found = F.struct(*(measure.reading(strict_types=strict_types).alias(measure.message) for measure in measures))
-    decoded = decode_lines(lines, detail=Detail.VALUES, only=[measure.message for measure in measures])
-    entries = with_costly_column(decoded, "_found", found)
-    readings = {measure: F.col("_found")[measure.message] for measure in measures}
-    complete = any_of(reading.isNotNull() for reading in readings.values())
-    in_range = {measure: measure.accepts(reading) for measure, reading in readings.items()}
-    accepted = any_of(in_range.values())
-    return entries.where(complete | F.col("reject_reason").isNotNull()).select(
-        *lines.drop("line").columns,
-        "ts_ms",
-        *(F.when(in_range[measure], reading).alias(measure.message) for measure, reading in readings.items()),
-        F.when(~accepted, F.coalesce("reject_reason", F.lit(OUT_OF_RANGE))).alias("reject_reason"),
-        F.when(~accepted, F.col("line")).alias("line"),
-    )
+    names = [measure.message for measure in measures]
+    usual = (measure.usual_reading(strict_types=strict_types).alias(measure.message) for measure in measures)
+    is_unusual = all_of(F.col("_usual")[name].isNull() for name in names)
+    sifted = with_costly_column(lines, "_usual", F.struct(*usual)).withColumn("line", F.when(is_unusual, F.col("line")))
+    decoded = decode_lines(sifted, detail=Detail.VALUES, only=names)
+    judged = with_costly_column(decoded, "_verdict", _judged(tuple(measures), strict_types))
+    return judged.where(F.col("_verdict").isNotNull()).select(*lines.drop("line").columns, "_verdict.*")
 
 
 def accepted_readings(read: DataFrame) -> DataFrame:
@@ -46,3 +62,9 @@ def series_of(readings: DataFrame, measure: Measure, *extra: str) -> DataFrame:
     reading = F.col(f"`{measure.message}`")
     values = (reading[column].alias(column) for column in measure.columns)
     return readings.where(reading.isNotNull()).select(*SAMPLE_ID, *values, *extra)
+
+
+def read_series(lines: DataFrame, measure: Measure, *, strict_types: bool = False) -> DataFrame:
+    """One measure's series straight from lines: ``measures.extract`` without decoding them first."""
+    candidates = lines.where(may_be_named([measure.message]))
+    return series_of(read_lines(candidates, [measure], strict_types=strict_types), measure)

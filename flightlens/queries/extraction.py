@@ -8,6 +8,7 @@ from flightlens.analytics import catalog
 from flightlens.operators import measures
 from flightlens.operators.decode import Detail, decode_lines, with_typed_values
 from flightlens.operators.measures import CORE_MEASURES, EXTRA_MEASURES, Measure
+from flightlens.operators.readings import read_series
 from flightlens.operators.rejects import OnError
 from flightlens.queries.common_sql import FIELDS, MESSAGES, READINGS, last_number_sql, readings_sql
 from flightlens.sources.fleet import Fleet
@@ -33,7 +34,7 @@ FROM checked c LEFT JOIN messages USING (seq)"""
 
 def attitude_series(spark: SparkSession, folder: str) -> DataFrame:
     """Measured roll, pitch and yaw from the feed."""
-    return measures.attitudes(_entries(spark, folder, measures.ATTITUDE))
+    return read_series(Fleet(spark, folder).lines(), measures.ATTITUDE)
 
 
 ATTITUDE_SERIES_SQL = f"WITH {READINGS} FROM attitude"
@@ -41,7 +42,7 @@ ATTITUDE_SERIES_SQL = f"WITH {READINGS} FROM attitude"
 
 def acceleration_series(spark: SparkSession, folder: str) -> DataFrame:
     """Three-axis acceleration from the feed."""
-    return measures.accelerations(_entries(spark, folder, measures.ACCELERATION))
+    return read_series(Fleet(spark, folder).lines(), measures.ACCELERATION)
 
 
 ACCELERATION_SERIES_SQL = f"WITH {READINGS} FROM accel"
@@ -49,7 +50,7 @@ ACCELERATION_SERIES_SQL = f"WITH {READINGS} FROM accel"
 
 def desired_commands(spark: SparkSession, folder: str) -> DataFrame:
     """Commanded attitude in degrees, with thrust, from the feed."""
-    return measures.commands(_entries(spark, folder, measures.COMMAND))
+    return read_series(Fleet(spark, folder).lines(), measures.COMMAND)
 
 
 DESIRED_COMMANDS_SQL = f"WITH {READINGS} FROM command"
@@ -57,7 +58,7 @@ DESIRED_COMMANDS_SQL = f"WITH {READINGS} FROM command"
 
 def desired_attitude(spark: SparkSession, folder: str) -> DataFrame:
     """The angles of every whole command in the feed, in degrees."""
-    return measures.desired_attitudes(_entries(spark, folder, measures.COMMAND))
+    return desired_commands(spark, folder).drop("thrust")
 
 
 DESIRED_ATTITUDE_SQL = f"WITH {READINGS} SELECT * EXCLUDE (thrust) FROM command"
@@ -65,7 +66,7 @@ DESIRED_ATTITUDE_SQL = f"WITH {READINGS} SELECT * EXCLUDE (thrust) FROM command"
 
 def battery_state(spark: SparkSession, folder: str) -> DataFrame:
     """Voltage, currents, consumed charge and cell count from the feed."""
-    return measures.battery_states(_entries(spark, folder, measures.BATTERY))
+    return read_series(Fleet(spark, folder).lines(), measures.BATTERY)
 
 
 BATTERY_STATE_SQL = f"WITH {READINGS} FROM battery"

@@ -45,8 +45,8 @@ class Output:
             self.table.replace(old, new, batch_id)
             return
         with cached(new) as alerts:
-            self.feed.publish(alerts, batch_id, superseded=old)
-            self.table.replace(old, alerts, batch_id)
+            publish = partial(self.feed.publish, alerts, batch_id, superseded=old)
+            run_together(new.sparkSession, [publish, partial(self.table.replace, old, alerts, batch_id)])
 
 
 class History(ABC):
@@ -68,9 +68,11 @@ class History(ABC):
             self.rows.append(new)
             self._revise(new, batch_id)
             return
-        rows = without_copies(new)
-        first_results = (partial(output.replace, None, output.compute(rows), batch_id) for output in self.outputs)
-        run_together(self.spark, [*first_results, lambda: self.rows.append(new)])
+
+        def begin(output: Output) -> None:
+            output.replace(None, output.compute(without_copies(new)), batch_id)
+
+        run_together(self.spark, [partial(self.rows.append, new), *(partial(begin, output) for output in self.outputs)])
 
 
 class SpanHistory(History):

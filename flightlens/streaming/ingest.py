@@ -11,7 +11,8 @@ from pyspark.sql.types import StructType
 from flightlens.functions.clock import HOUR_MS, floor_to, utc_date
 from flightlens.functions.columns import all_of
 from flightlens.operators.decode import Detail, decode_lines, messages
-from flightlens.operators.measures import Measure, extract
+from flightlens.operators.measures import Measure
+from flightlens.operators.readings import read_series
 from flightlens.plans.staging import cached
 from flightlens.schemas import FEED
 from flightlens.sinks.documents import as_documents, read_documents
@@ -84,7 +85,7 @@ class SeriesExport(StreamJob):
         self.columns = columns
 
     def writer(self, feed: DataFrame) -> DataStreamWriter:
-        series = extract(messages(feed, self.measure.message, detail=Detail.VALUES), self.measure).select(*self.columns)
+        series = read_series(feed, self.measure).select(*self.columns)
         return series.writeStream.format("parquet").option("path", self.path("series"))
 
     def result(self) -> DataFrame:

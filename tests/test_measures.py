@@ -1,9 +1,12 @@
 """Extracting typed series from entries. All lines, the broken ones too, are made up for the tests."""
 
+import pytest
+
 from flightlens.operators import measures
 from flightlens.operators.decode import messages
-from flightlens.operators.measures import ATTITUDE, BAROMETER, COMMAND, Field, NamedFields
-from flightlens.operators.readings import read_lines
+from flightlens.operators.measures import ATTITUDE, BAROMETER, COMMAND, Field, Measure
+from flightlens.operators.readings import read_lines, read_series
+from flightlens.sources.fleet import Fleet
 from tests.builders import acceleration, attitude, battery, command, feed, field, message
 from tests.compare import assert_rows
 
@@ -70,7 +73,7 @@ def test_cell_count_must_be_an_integer_literal(spark):
 
 
 def test_any_measure_can_be_specified(spark):
-    quality = NamedFields(message="ReceiverStatus", fields=(Field("quality", "Quality", ("%",), integer=True),))
+    quality = Measure(message="ReceiverStatus", fields=(Field("quality", "Quality", ("%",), integer=True),))
     weather = field("Pressure", "kPa", 94.7), field("Temperature", "C", 21), field("Altitude", "m", 566.5)
     found = entries(
         spark,
@@ -91,3 +94,27 @@ def test_only_malformed_lines_and_wild_angles_are_set_aside(spark):
         read.select("seq", "reject_reason", "line"),
         [(0, None, None), (1, "not_object", lines[1]), (2, "out_of_range", lines[2]), (3, "out_of_range", lines[3])],
     )
+
+
+@pytest.mark.parametrize("strict_types", [False, True])
+@pytest.mark.parametrize("measure", measures.CORE_MEASURES, ids=lambda measure: measure.message)
+def test_reading_lines_directly_equals_decoding_them_first(spark, awkward_fleet, measure, strict_types):
+    plain = [acceleration(1, 7.5), attitude(1, 7.5), command(1, thrust=7.5), battery(1, 7.5)]
+    respelled = [line.replace("7.5", n) for line in plain for n in ("7", "75E-1", "1e999", "07.5", "7.", '"7.5"')]
+    near_misses = feed(
+        spark,
+        *respelled,
+        attitude(1, 1.0, 2.0, 3.0, field("Roll", "degrees", 4.0)),
+        attitude(1, 1.0, 2.0, 3.0, field("Trim", "degrees", 4.0)),
+        attitude(1, 1.0, 2.0, 3.0, field("Trim", "degrees ", 4.0), field("Note", "", "fine")),
+        battery(1, 12.0, 3, field("Voltage", "mAh", 5.0), field("NbCells", "", 4)),
+    )
+    lines = Fleet(spark, awkward_fleet).table("telemetry_lines").union(near_misses)
+    decoded = measures.extract(messages(lines), measure, strict_types=strict_types)
+    assert_rows(read_series(lines, measure, strict_types=strict_types), decoded, tolerance=0)
+
+
+def test_nearly_all_readings_of_a_normal_feed_need_no_decoding(spark, sample_fleet):
+    lines = Fleet(spark, sample_fleet).table("telemetry_lines")
+    for measure in measures.CORE_MEASURES:
+        assert lines.where(measure.usual_reading().isNotNull()).count() > 0.95 * read_series(lines, measure).count()
