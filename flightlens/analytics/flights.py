@@ -1,6 +1,6 @@
 """Reports per flight. A flight is a stretch of a drone's samples without a gap of over a minute."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from flightlens.functions.angles import FULL_TURN, MAX_ANGLE
@@ -62,7 +62,7 @@ def unwrap_heading(attitudes: DataFrame) -> DataFrame:
     def wraps(earlier: Column, later: Column) -> Column:
         return F.when(later - earlier < -MAX_ANGLE, 1).when(later - earlier > MAX_ANGLE, -1).otherwise(0)
 
-    def so_far(ordered: Window) -> Window:
+    def so_far(ordered: WindowSpec) -> WindowSpec:
         return ordered.rowsBetween(Window.unboundedPreceding, 0)
 
     in_slice = Window.partitionBy("drone_id", SLICE).orderBy("ts_ms", "seq")

@@ -7,12 +7,12 @@ They are averaged by the inverse of their variances, which for an attitude grows
 was carried. This is a complementary filter in closed form, made of window sums with no recursion.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from flightlens.functions.angles import wrap
 from flightlens.functions.clock import SECOND_MS
-from flightlens.functions.columns import is_true, sum_of
+from flightlens.functions.columns import sum_of
 from flightlens.functions.geometry import GRAVITY, Vector
 from flightlens.operators.series import without_copies
 from flightlens.operators.slices import GUEST, SLICE, in_slices, slice_length
@@ -24,6 +24,10 @@ GYRO_DRIFT = 2.0
 BLIND_DRIFT = 40.0
 MAX_GYRO_GAP_MS = 1000
 
+# Heading changes slowly enough for its rate to bridge a longer gap. Faster turns than this are glitches.
+MAX_HEADING_GAP_MS = 5000
+MAX_HEADING_RATE = 360.0
+
 # The error of an angle read from gravity, in degrees, when averaged over this long either side.
 GRAVITY_ERROR = 2.0
 GRAVITY_SPAN_MS = 400
@@ -32,44 +36,66 @@ GRAVITY_SPAN_MS = 400
 MEASURED_WITHIN_MS = 150
 
 
-def _ordered() -> Window:
+def _ordered() -> WindowSpec:
     return Window.partitionBy("drone_id", SLICE).orderBy("at", "sensor", "seq")
 
 
-def _so_far() -> Window:
-    return _ordered().rowsBetween(Window.unboundedPreceding, 0)
+def _so_far(end: int = 0) -> WindowSpec:
+    return _ordered().rowsBetween(Window.unboundedPreceding, end)
+
+
+def _around(name: str) -> Column:
+    """A column's last value at or ``before`` each row, and its next one ``after`` it."""
+    return F.struct(
+        F.last(name, ignorenulls=True).over(_so_far()).alias("before"),
+        F.expr(f"lead({name}) IGNORE NULLS").over(_ordered()).alias("after"),
+    )
+
 
+def _with_rates(timeline: DataFrame) -> DataFrame:
+    """Mark what is known of the rates: all three in ``rates``, and that of yaw in ``heading_rate``.
 
-def _around(name: str) -> dict[str, Column]:
-    """The last value of a column up to each row, and the next one after it."""
-    return {
-        "before": F.last(name, ignorenulls=True).over(_so_far()),
-        "after": F.expr(f"lead({name}) IGNORE NULLS").over(_ordered()),
-    }
+    A gyroscope sample that repeats the one before comes from a frozen sensor and is left out. Two
+    attitudes in close succession also give a heading rate.
+    """
+    rates = F.when(F.col("roll_rate").isNotNull(), F.struct(*RATES))
+    heading = F.when(F.col("yaw").isNotNull(), F.struct("at", "yaw"))
+    earlier = {"earlier_rates": rates, "earlier_heading": heading}
+    linked = timeline.withColumns({name: F.last(own, True).over(_so_far(-1)) for name, own in earlier.items()})
+
+    is_live = rates.isNotNull() & ~rates.eqNullSafe(F.col("earlier_rates"))
+    interval = F.col("at") - F.col("earlier_heading.at")
+    swing = F.try_divide(wrap(F.col("yaw") - F.col("earlier_heading.yaw")), interval / SECOND_MS)
+    credible = F.when((interval <= MAX_GYRO_GAP_MS) & (F.abs(swing) <= MAX_HEADING_RATE), swing)
+    heading_rate = F.when(is_live, F.col("yaw_rate")).otherwise(credible).alias("yaw_rate")
+    return linked.withColumns(
+        {
+            "rates": F.when(is_live, F.struct("at", *RATES)),
+            "heading_rate": F.when(heading_rate.isNotNull(), F.struct("at", heading_rate)),
+        }
+    )
 
 
 def _integrated(timeline: DataFrame) -> DataFrame:
     """Add each angle's ``turned_`` since the start of the slice, and the ``doubt`` accrued on the way."""
-    gap = F.col("after.at") - F.col("before.at")
-    has_rate = is_true(gap <= MAX_GYRO_GAP_MS)
-    step_ms = F.coalesce(F.col("next_at") - F.col("at"), F.lit(0))
-    midway = F.try_divide(F.col("at") + step_ms / 2 - F.col("before.at"), gap)
 
-    def rate(name: str) -> Column:
-        earlier, later = F.col("before")[name], F.col("after")[name]
-        return F.coalesce(F.when(has_rate, earlier + (later - earlier) * midway), F.lit(0.0))
+    def rate(source: str, name: str, max_gap_ms: int) -> Column:
+        """The rate midway to the next row, interpolated between two known ones that lie close enough."""
+        before, after = F.col(source)["before"], F.col(source)["after"]
+        gap = after["at"] - before["at"]
+        share = F.try_divide(F.col("at") + F.col("step_ms") / 2 - before["at"], gap)
+        return F.when(gap <= max_gap_ms, before[name] + (after[name] - before[name]) * share)
 
     def accrued(per_second: Column) -> Column:
-        earlier_rows = _ordered().rowsBetween(Window.unboundedPreceding, -1)
-        return F.coalesce(F.sum(per_second * step_ms / SECOND_MS).over(earlier_rows), F.lit(0.0))
-
-    totals = {f"turned_{angle}": accrued(rate(name)) for angle, name in zip(ANGLES, RATES, strict=True)}
-    totals["doubt"] = accrued(F.when(has_rate, GYRO_DRIFT).otherwise(BLIND_DRIFT))
-    return (
-        timeline.withColumn("rates", F.when(F.col("roll_rate").isNotNull(), F.struct("at", *RATES)))
-        .withColumns({**_around("rates"), "next_at": F.lead("at").over(_ordered())})
-        .withColumns(totals)
-    )
+        return F.coalesce(F.sum(per_second * F.col("step_ms") / SECOND_MS).over(_so_far(-1)), F.lit(0.0))
+
+    steps = {name: rate("rates", name, MAX_GYRO_GAP_MS) for name in RATES}
+    steps["yaw_rate"] = F.coalesce(steps["yaw_rate"], rate("heading_rate", "yaw_rate", MAX_HEADING_GAP_MS))
+    totals = {f"turned_{angle}": accrued(F.col(name)) for angle, name in zip(ANGLES, RATES, strict=True)}
+    totals["doubt"] = accrued(F.when(F.col("roll_rate").isNotNull(), GYRO_DRIFT).otherwise(BLIND_DRIFT))
+    neighbours = {name: _around(name) for name in ("rates", "heading_rate")}
+    neighbours["step_ms"] = F.lead("at").over(_ordered()) - F.col("at")
+    return _with_rates(timeline).withColumns(neighbours).withColumns(steps).withColumns(totals)
 
 
 def _votes(angle: Column, weight: Column) -> tuple[Column, Column]:
@@ -112,24 +138,26 @@ def fuse_attitude(
     unturned = ((F.col(angle) - F.col(f"turned_{angle}")).alias(angle) for angle in ANGLES)
     anchored = (
         timeline.withColumn("anchor", F.when(F.col("roll").isNotNull(), F.struct("at", "doubt", *unturned)))
-        .withColumns(_around("anchor"))
+        .withColumn("anchor", _around("anchor"))
+        .select("*", "anchor.*")
         .where(F.col("z").isNotNull())
     )
 
     ages = {side: F.abs(F.col(side)["at"] - F.col("at")) for side in ("before", "after")}
     gravity = _gravity_votes()
 
-    # The two attitudes share their weight in inverse proportion to the doubt accrued from each. That is
-    # a linear interpolation, in which a gyroscope's constant bias cancels out.
-    nearness = {
-        side: F.when(age <= reach_ms, 1 / (F.abs(F.col(side)["doubt"] - F.col("doubt")) + 1e-6)).otherwise(0.0)
+    # Between two attitudes, interpolate linearly in the doubt accrued from each. A gyroscope's constant
+    # bias then cancels out.
+    near_before, near_after = (
+        F.when(age <= reach_ms, 1 / (F.abs(F.col(side)["doubt"] - F.col("doubt")) + 1e-6)).otherwise(0.0)
         for side, age in ages.items()
-    }
-    weights = {side: near * sum_of(nearness.values()) for side, near in nearness.items()}
+    )
+    nearness = near_before + near_after
 
     def estimate(angle: str) -> Column:
-        votes = [_votes(F.col(side)[angle], weight) for side, weight in weights.items()]
-        votes += [gravity[angle]] if angle in gravity else []
+        before, after = F.col("before")[angle], F.col("after")[angle]
+        carried = F.coalesce(before + wrap(after - before) * F.try_divide(near_after, nearness), before, after)
+        votes = [_votes(carried, nearness * nearness), *([gravity[angle]] if angle in gravity else [])]
         cos, sin = (sum_of(F.coalesce(part, F.lit(0.0)) for part in parts) for parts in zip(*votes, strict=True))
         return F.degrees(F.atan2(sin, cos)) + F.col(f"turned_{angle}")
 

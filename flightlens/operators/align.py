@@ -8,7 +8,7 @@ partitioned by drone and window (or time slice), which spreads even one long fli
 from collections.abc import Mapping
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from flightlens.functions.angles import wrap
@@ -34,7 +34,7 @@ def timeline(samples: DataFrame, others: DataFrame, group: str) -> DataFrame:
     return union_all([samples, others.select("drone_id", group, "ts_ms", packed)])
 
 
-def _in_order(group: str) -> Window:
+def _in_order(group: str) -> WindowSpec:
     """A timeline's order: at equal times the other series comes first, by rising ``seq``."""
     return Window.partitionBy("drone_id", group).orderBy("ts_ms", F.col("_other").asc_nulls_last())
 

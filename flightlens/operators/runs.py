@@ -6,7 +6,7 @@ slice, are then ordered per key and joined up. No task sees more of a key's rows
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from flightlens.functions.clock import elapsed, floor_to
@@ -16,7 +16,7 @@ from flightlens.operators.slices import BY_DRONE, LONG_SLICE_MS, SLICE
 from flightlens.schemas import FLIGHT_GAP_MS
 
 
-def _numbered(rows: DataFrame, goes_on: Column, ordered: Window, name: str) -> DataFrame:
+def _numbered(rows: DataFrame, goes_on: Column, ordered: WindowSpec, name: str) -> DataFrame:
     """Number the stretches of an ordered partition; one starts at each row where ``goes_on`` is not true."""
     marked = rows.withColumn("_starts", (~is_true(goes_on)).cast("int"))
     return marked.withColumn(name, F.sum("_starts").over(ordered.rowsBetween(Window.unboundedPreceding, 0)))

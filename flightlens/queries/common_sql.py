@@ -11,6 +11,11 @@ def wrap_sql(angle: str) -> str:
     return f"(({angle}) + CASE WHEN ({angle}) >= 180 THEN -360 WHEN ({angle}) < -180 THEN 360 ELSE 0 END)"
 
 
+def within_sql(limit: int, *columns: str) -> str:
+    """Whether the columns lie within the limit. DuckDB may skip a bare range check by statistics that omit NaN."""
+    return " AND ".join(f"isfinite({column}) AND abs({column}) <= {limit}" for column in columns)
+
+
 DATE = "epoch_ms(ts_ms)::DATE"
 IN_ORDER = "(PARTITION BY drone_id ORDER BY ts_ms, seq)"
 ALERT_LINE = (
@@ -18,12 +23,12 @@ ALERT_LINE = (
 )
 
 ACCEL = "accel AS (FROM accel_samples WHERE isfinite(x) AND isfinite(y) AND isfinite(z))"
-ATTITUDE = "attitude AS (FROM attitude_samples WHERE abs(roll) <= 180 AND abs(pitch) <= 180 AND abs(yaw) <= 180)"
+ATTITUDE = f"attitude AS (FROM attitude_samples WHERE {within_sql(180, 'roll', 'pitch', 'yaw')})"
 GYRO = "gyro AS (FROM gyro_samples WHERE isfinite(roll_rate) AND isfinite(pitch_rate) AND isfinite(yaw_rate))"
 BARO = "baro AS (FROM baro_samples WHERE isfinite(altitude) AND isfinite(temperature) AND isfinite(pressure))"
-COMMAND = """command AS (
+COMMAND = f"""command AS (
     SELECT seq, drone_id, ts_ms, roll * -90 AS roll, pitch * -90 AS pitch, yaw * -90 AS yaw, thrust
-    FROM command_samples WHERE abs(roll) <= 2 AND abs(pitch) <= 2 AND abs(yaw) <= 2 AND isfinite(thrust))"""
+    FROM command_samples WHERE {within_sql(2, "roll", "pitch", "yaw")} AND isfinite(thrust))"""
 BATTERY = """battery AS (
     FROM battery_samples
     WHERE isfinite(instant_voltage) AND isfinite(instant_current) AND isfinite(average_current)

@@ -21,6 +21,7 @@ from flightlens.queries.common_sql import (
     floor_sql,
     nearest_sql,
     one_per_instant_sql,
+    within_sql,
     wrap_sql,
 )
 from flightlens.schemas import ANGLES, AXES, RATES, SAMPLE_ID
@@ -32,9 +33,10 @@ def validate_attitude(spark: SparkSession, folder: str, on_error: OnError = "lab
     return series.validate_attitudes(Fleet(spark, folder).table("attitude_samples"), on_error).drop(*ANGLES)
 
 
-VALIDATE_ATTITUDE_SQL = """WITH judged AS (
-    SELECT *, CASE WHEN (abs(roll) <= 180) IS NOT TRUE THEN 'roll' WHEN (abs(pitch) <= 180) IS NOT TRUE THEN 'pitch'
-                   WHEN (abs(yaw) <= 180) IS NOT TRUE THEN 'yaw' END AS bad_axis,
+VALIDATE_ATTITUDE_SQL = f"""WITH judged AS (
+    SELECT *, CASE WHEN ({within_sql(180, "roll")}) IS NOT TRUE THEN 'roll'
+                   WHEN ({within_sql(180, "pitch")}) IS NOT TRUE THEN 'pitch'
+                   WHEN ({within_sql(180, "yaw")}) IS NOT TRUE THEN 'yaw' END AS bad_axis,
            CASE bad_axis WHEN 'roll' THEN roll WHEN 'pitch' THEN pitch ELSE yaw END AS angle
     FROM attitude_samples)
 SELECT seq, drone_id, ts_ms, bad_axis IS NULL AS is_valid, bad_axis,
