@@ -12,15 +12,15 @@ from flightlens.functions.clock import MINUTE_MS, SECOND_MS, elapsed, floor_to
 from flightlens.functions.columns import is_true
 from flightlens.operators.carry import carry_across_slices
 from flightlens.operators.series import latest_per_key, without_copies
-from flightlens.operators.slices import SLICE
+from flightlens.operators.slices import SLICE, has_crowded_slice, in_ordered_slices
 from flightlens.schemas import FLIGHT_GAP_MS, SAMPLE_ID
 
 
-def _minutes(barometer: DataFrame) -> DataFrame:
+def _minutes(barometer: DataFrame, crowded: bool = False) -> DataFrame:
     """Each drone's samples as one ordered ``trace`` per minute, within which no flight can end."""
-    sliced = barometer.groupBy("drone_id", floor_to("ts_ms", FLIGHT_GAP_MS).alias(SLICE))
-    traces = sliced.agg(F.sort_array(F.collect_list(F.struct("ts_ms", "seq", "altitude"))).alias("trace"))
-    return traces.dropna(subset=["drone_id", SLICE])
+    sliced = in_ordered_slices(barometer, FLIGHT_GAP_MS, crowded).where(F.col(SLICE).isNotNull())
+    trace = F.sort_array(F.collect_list(F.struct("ts_ms", "seq", "altitude")))
+    return sliced.groupBy("drone_id", SLICE).agg(trace.alias("trace"))
 
 
 def _response(trace: Column, noise: float, drift: float) -> Column:
@@ -91,7 +91,8 @@ def filter_altitude(barometer: DataFrame, noise: float = 0.25, drift: float = 1.
     second. Altitudes of exactly 0 are glitches. The whole flight so far counts, and yet each minute is
     filtered by itself: see ``operators.carry``.
     """
-    minutes = _minutes(without_copies(barometer.where(F.col("altitude") != 0).select(*SAMPLE_ID, "altitude")))
+    samples = without_copies(barometer.where(F.col("altitude") != 0).select(*SAMPLE_ID, "altitude"))
+    minutes = _minutes(samples, has_crowded_slice(barometer, FLIGHT_GAP_MS))
     responses = minutes.select("drone_id", SLICE, _response(F.col("trace"), noise, drift).alias("response"))
     priors = carry_across_slices(responses, partial(_enter_minute, drift=drift), "prior DOUBLE, prior_weight DOUBLE")
     return minutes.join(priors, ["drone_id", SLICE]).mapInArrow(

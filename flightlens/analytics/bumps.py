@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from flightlens.functions.angles import tilt
 from flightlens.functions.clock import HOUR_MS, elapsed, floor_to, utc_date
-from flightlens.functions.totals import Total, row_count
+from flightlens.functions.totals import Total, of_rows, row_count
 from flightlens.operators.align import range_join
 from flightlens.operators.detect import (
     BUMP_RULE,
@@ -104,11 +104,15 @@ def detector_sweep(
 
 def bump_episodes(accelerations: DataFrame, gap_ms: int = 2000, rule: OutlierRule = BUMP_RULE) -> DataFrame:
     """Merge a drone's bumps that lie at most ``gap_ms`` apart into incidents, each with its strongest."""
+    totals = {"n_bumps": row_count(), "peak": Total(F.min, by_strength("z"))}
+    # With one row per millisecond at most, no slice can be crowded.
+    instants = outliers(accelerations, "z", rule).groupBy(*DRONE_WINDOW, "ts_ms").agg(*of_rows(totals))
     episodes = runs(
-        outliers(accelerations, "z", rule).select(*SAMPLE_ID, "z"),
+        instants.withColumn("seq", F.col("peak.seq")),
         [],
         lambda previous, current: elapsed(previous["ts_ms"], current["ts_ms"]) <= gap_ms,
-        totals={"n_bumps": row_count(), "peak": Total(F.min, by_strength("z"))},
+        totals={name: Total(total.combine, name) for name, total in totals.items()},
+        crowded=False,
     )
     return episodes.select(
         "drone_id",

@@ -43,11 +43,11 @@ def _sharing_two_windows(bumps: DataFrame) -> DataFrame:
     steps = salted_join(bumps, crowds, [WINDOW]).select(F.inline(both_ways))
 
     uphill = steps.where(F.col("end") > F.col("via")).withColumnRenamed("end", "top")
-    walks = materialize(uphill.join(steps, "via").where(F.col("end") < F.col("top")), "walks")
+    walks = materialize(salted_join(steps, uphill, ["via"]).where(F.col("end") < F.col("top")), "walks")
     from_drone = F.col("top.drone_id").isNotNull()
     drone_on_top = walks.where(from_drone).groupBy("top", "end").count().where(F.col("count") >= 2)
     from_window = walks.where(~from_drone)
-    window_on_top = from_window.join(from_window.withColumnRenamed("via", "other"), ["top", "end"])
+    window_on_top = salted_join(from_window, from_window.withColumnRenamed("via", "other"), ["top", "end"])
     return (
         drone_on_top.select("end.drone_id", F.col("top.drone_id").alias("other_id"))
         .union(window_on_top.where(F.col("via") < F.col("other")).select("via.drone_id", "other.drone_id"))

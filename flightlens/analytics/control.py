@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightlens.functions.angles import separation
-from flightlens.functions.clock import elapsed, utc_date
+from flightlens.functions.clock import utc_date
 from flightlens.functions.columns import is_true
 from flightlens.functions.totals import Total, row_count
-from flightlens.operators.align import PAIRING_WINDOW_MS, last_other, pair_attitudes, timeline
-from flightlens.operators.slices import GUEST, SLICE, in_slices, slice_length, with_trailing_totals
+from flightlens.operators.align import PAIRING_WINDOW_MS, delayed_join, pair_attitudes
+from flightlens.operators.slices import with_trailing_totals
 from flightlens.schemas import ANGLES, SAMPLE_ID
 
 COMMAND_LOOKBACK_MS = 1000
@@ -51,21 +51,11 @@ def control_lag(
     """Per drone, the delay after which its attitude best matches its commands; ties go to the shortest.
 
     For each lag, a command is compared with the last attitude at or before its time plus the lag, if
-    that is at most ``max_age_ms`` old. Commands are multiplied by the lags only after the shuffle.
+    that is at most ``max_age_ms`` old.
     """
-    longest = max(lags_ms)
-    slice_ms = slice_length(longest + max_age_ms)
-    asked = in_slices(commands.select("drone_id", "ts_ms", axis), slice_ms).drop(GUEST)
-    flown = in_slices(attitudes.select(*SAMPLE_ID, axis), slice_ms, before_ms=longest, after_ms=max_age_ms)
-    lags = F.when(F.col("_other").isNull(), F.array(*map(F.lit, lags_ms))).otherwise(F.array(F.lit(0)))
-    error = separation(axis, F.col("reached")[axis])
+    error = separation(axis, F.col("before")[axis])
     fits = (
-        timeline(asked, flown, SLICE)
-        .repartition("drone_id", SLICE)
-        .withColumn("lag_ms", F.explode(lags))
-        .withColumn("ts_ms", F.try_add("ts_ms", "lag_ms"))
-        .withColumn("reached", last_other(SLICE))
-        .where(F.col("_other").isNull() & (elapsed("reached.ts_ms", "ts_ms") <= max_age_ms))
+        delayed_join(commands.select(*SAMPLE_ID, axis), attitudes.select(*SAMPLE_ID, axis), lags_ms, max_age_ms)
         .groupBy("drone_id", "lag_ms")
         .agg(F.count("*").alias("n_pairs"), F.sqrt(F.avg(error * error)).alias("rms_error"))
         .where(F.col("n_pairs") >= min_pairs)

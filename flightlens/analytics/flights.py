@@ -4,13 +4,13 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from flightlens.functions.angles import FULL_TURN, MAX_ANGLE
-from flightlens.functions.clock import HOUR_MS, elapsed, floor_to
+from flightlens.functions.clock import HOUR_MS, elapsed
 from flightlens.functions.columns import is_true
 from flightlens.functions.geometry import Vector
 from flightlens.functions.totals import Total, row_count
 from flightlens.operators.runs import flights
 from flightlens.operators.series import without_copies
-from flightlens.operators.slices import SLICE, with_previous
+from flightlens.operators.slices import SLICE, has_crowded_slice, in_ordered_slices, with_previous
 from flightlens.plans.shaping import union_all
 from flightlens.schemas import FLIGHT_GAP_MS, SAMPLE_ID
 
@@ -48,7 +48,9 @@ def flight_energy(battery: DataFrame) -> DataFrame:
         "first": Total(F.min, meter),
         "last": Total(F.max, meter),
     }
-    energy = flights(with_previous(samples, ["instant_current", "watts"], reach_ms=FLIGHT_GAP_MS), totals)
+    crowded = has_crowded_slice(battery)
+    steps = with_previous(samples, ["instant_current", "watts"], reach_ms=FLIGHT_GAP_MS, crowded=crowded)
+    energy = flights(steps, totals)
     reported = F.col("last.consumed_energy") - F.col("first.consumed_energy")
     return energy.withColumn("reported_mah", reported).drop("first", "last")
 
@@ -66,10 +68,10 @@ def unwrap_heading(attitudes: DataFrame) -> DataFrame:
         return ordered.rowsBetween(Window.unboundedPreceding, 0)
 
     in_slice = Window.partitionBy("drone_id", SLICE).orderBy("ts_ms", "seq")
+    yaws = without_copies(attitudes.select(*SAMPLE_ID, "yaw"))
     samples = (
-        without_copies(attitudes.select(*SAMPLE_ID, "yaw"))
-        .withColumn(SLICE, floor_to("ts_ms", FLIGHT_GAP_MS))
-        .dropna(subset=["drone_id", SLICE])
+        in_ordered_slices(yaws, FLIGHT_GAP_MS, has_crowded_slice(attitudes, FLIGHT_GAP_MS))
+        .where(F.col(SLICE).isNotNull())
         .withColumn("wrap", wraps(F.lag("yaw").over(in_slice), F.col("yaw")))
         .withColumn("turns_inside", F.sum("wrap").over(so_far(in_slice)))
     )

@@ -12,6 +12,8 @@ from flightlens.functions.values import as_integer, as_number, as_text
 from flightlens.operators.measures import numeric_fields
 from flightlens.operators.runs import runs
 from flightlens.operators.slices import with_previous
+from flightlens.plans.crowding import could_crowd
+from flightlens.plans.staging import materialize
 from flightlens.schemas import FLIGHT_GAP_MS, SAMPLE_ID
 
 # Names, units and limits, as the flight controller sends them.
@@ -29,6 +31,12 @@ def _every_value(fields: Column, describe: Callable[[Column, Column], Column]) -
     return F.flatten(per_field)
 
 
+def _one_row_each(messages: DataFrame, reports: Column, *extra: str) -> DataFrame:
+    """The messages' reports as rows. Many are stored, so that checking them for crowding decodes nothing again."""
+    rows = messages.select(*SAMPLE_ID, *extra, F.inline(reports))
+    return materialize(rows, "reports") if could_crowd(rows) else rows
+
+
 def alarm_intervals(messages: DataFrame) -> DataFrame:
     """The intervals in which a drone's subsystem kept reporting one state other than OK."""
 
@@ -41,7 +49,7 @@ def alarm_intervals(messages: DataFrame) -> DataFrame:
     found = _every_value(F.filter("fields", lambda field: field["name"] == ALARM_FIELD), report)
     reports = last_per_key(F.filter(found, lambda r: r["state"].isNotNull()), lambda r: r["subsystem"])
     intervals = runs(
-        messages.where(F.col("message") == ALARM_MESSAGE).select(*SAMPLE_ID, F.inline(reports)),
+        _one_row_each(messages.where(F.col("message") == ALARM_MESSAGE), reports),
         ["state"],
         lambda previous, current: follows(previous, current) & (previous["state"] == current["state"]),
         by=["drone_id", "subsystem"],
@@ -64,7 +72,7 @@ def link_counter_totals(messages: DataFrame) -> DataFrame:
     """Per drone, counter and UTC date, how much the running counter rose within flights, across resets."""
     numbers = numeric_fields(F.col("fields"), COUNTER_UNITS, as_integer)
     counters = last_per_key(F.filter(numbers, lambda c: c["number"].between(0, COUNTER_MAX)), lambda c: c["name"])
-    readings = messages.where(F.col("message") == COUNTER_MESSAGE).select(*SAMPLE_ID, F.inline(counters))
+    readings = _one_row_each(messages.where(F.col("message") == COUNTER_MESSAGE), counters)
     now, before = F.col("number"), F.col("previous.number")
     return (
         with_previous(readings, ["number"], by=["drone_id", "name"], reach_ms=FLIGHT_GAP_MS)
@@ -96,7 +104,7 @@ def settings_history(messages: DataFrame) -> DataFrame:
     reports = last_per_key(stated, lambda r: F.array(r["field_name"], r["element"]))
     setting = ["drone_id", "message", "instance", "field_name", "element"]
     spells = runs(
-        messages.where("setting").select(*SAMPLE_ID, "message", "instance", F.inline(reports)),
+        _one_row_each(messages.where("setting"), reports, "message", "instance"),
         ["number_value", "text_value"],
         unchanged,
         by=setting,

@@ -47,7 +47,8 @@ def sampling_cadence(messages: DataFrame, dropout_factor: float = 3.0) -> DataFr
     of any drone comes from at most 60,000 rows.
     """
     sender = ["drone_id", "message"]
-    times = with_previous(messages.select(*sender, "ts_ms").distinct(), by=sender, ties=(), reach_ms=FLIGHT_GAP_MS)
+    instants = messages.select(*sender, "ts_ms").distinct()
+    times = with_previous(instants, by=sender, ties=(), reach_ms=FLIGHT_GAP_MS, crowded=False)
     gap, count = F.col("gap_ms"), F.col("count")
     return (
         times.groupBy(*sender, elapsed("previous.ts_ms", "ts_ms").alias("gap_ms"))

@@ -16,7 +16,7 @@ from flightlens.operators.align import surrounding_join
 from flightlens.operators.median import exact_median
 from flightlens.operators.runs import runs
 from flightlens.operators.series import rotate, without_copies
-from flightlens.operators.slices import BY_DRONE
+from flightlens.operators.slices import BY_DRONE, has_crowded_slice
 from flightlens.operators.windows import DRONE_WINDOW, WINDOW, tumble
 from flightlens.plans.crowding import is_crowded
 from flightlens.plans.joins import lookup_join
@@ -45,6 +45,7 @@ def stuck_runs(series: DataFrame, values: Sequence[str] = AXES, gap_ms: int = 10
         repeats,
         totals={"n_samples": row_count()},
         keep=elapsed("first.ts_ms", "last.ts_ms") >= min_ms,
+        crowded=has_crowded_slice(series),
     )
     return frozen.select(
         "drone_id",

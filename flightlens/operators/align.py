@@ -5,7 +5,7 @@ linear in its input; no sample is ever compared with more than its two neighbour
 partitioned by drone and window (or time slice), which spreads even one long flight over the cluster.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -28,7 +28,7 @@ Tail = Literal["nearest", "first"]
 PAIRING_WINDOW_MS = 250
 
 
-def timeline(samples: DataFrame, others: DataFrame, group: str) -> DataFrame:
+def _timeline(samples: DataFrame, others: DataFrame, group: str) -> DataFrame:
     """Stack two series that share the column ``group``; rows of ``others`` are packed in ``_other``."""
     packed = F.struct("ts_ms", "seq", *value_columns(others.drop(group, GUEST))).alias("_other")
     return union_all([samples, others.select("drone_id", group, "ts_ms", packed)])
@@ -39,7 +39,7 @@ def _in_order(group: str) -> WindowSpec:
     return Window.partitionBy("drone_id", group).orderBy("ts_ms", F.col("_other").asc_nulls_last())
 
 
-def last_other(group: str) -> Column:
+def _last_other(group: str) -> Column:
     """On a timeline, the other series' last row at or before this row's time."""
     return F.last("_other", ignorenulls=True).over(_in_order(group).rowsBetween(Window.unboundedPreceding, 0))
 
@@ -64,11 +64,11 @@ def _neighbours(samples: DataFrame, others: DataFrame, group: str, crowded: bool
         return splittable_join(samples, found, instant)
     ordered = _in_order(group)
     found = {
-        "before": last_other(group),
+        "before": _last_other(group),
         "after": F.expr("lead(_other) IGNORE NULLS").over(ordered),
         "_first": F.first("_other", ignorenulls=True).over(ordered.rowsBetween(Window.unboundedPreceding, 0)),
     }
-    return timeline(samples, others, group).withColumns(found).where(F.col("_other").isNull()).drop("_other")
+    return _timeline(samples, others, group).withColumns(found).where(F.col("_other").isNull()).drop("_other")
 
 
 def bracket_join(samples: DataFrame, others: DataFrame) -> DataFrame:
@@ -113,6 +113,29 @@ def surrounding_join(samples: DataFrame, others: DataFrame, reach_ms: int) -> Da
     return found.withColumns(within_reach).drop("_first", SLICE, GUEST)
 
 
+def delayed_join(samples: DataFrame, others: DataFrame, lags_ms: Sequence[int], max_age_ms: int) -> DataFrame:
+    """Each sample once per ``lag_ms``, moved that much later, with the other series' last row ``before`` it.
+
+    Pairs whose row is more than ``max_age_ms`` old are dropped. Unless a slice is crowded, the samples
+    are multiplied by the lags only after the shuffle.
+    """
+
+    def delayed(rows: DataFrame, lags: Column) -> DataFrame:
+        return rows.withColumn("lag_ms", F.explode(lags)).withColumn("ts_ms", F.try_add("ts_ms", "lag_ms"))
+
+    all_lags, longest = F.lit(list(lags_ms)), max(lags_ms)
+    slice_ms = slice_length(longest + max_age_ms)
+    sliced = in_slices(samples, slice_ms), in_slices(others, slice_ms, before_ms=longest, after_ms=max_age_ms)
+    if is_crowded(["drone_id", SLICE], *sliced):
+        found = surrounding_join(delayed(samples, all_lags), others, max_age_ms)
+    else:
+        is_sample = F.col("_other").isNull()
+        shuffled = _timeline(*sliced, SLICE).repartition("drone_id", SLICE)
+        timeline = delayed(shuffled, F.when(is_sample, all_lags).otherwise(F.lit([0])))
+        found = timeline.withColumn("before", _last_other(SLICE)).where(is_sample)
+    return found.where(elapsed("before.ts_ms", "ts_ms") <= max_age_ms).select(*samples.columns, "lag_ms", "before")
+
+
 def range_join(samples: DataFrame, others: DataFrame, *, before_ms: int, after_ms: int) -> DataFrame:
     """Pair each sample with every ``other`` row of its drone in the range around it, limits included.
 

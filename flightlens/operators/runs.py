@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from flightlens.functions.clock import elapsed, floor_to
 from flightlens.functions.columns import is_true
 from flightlens.functions.totals import Total, of_pieces, of_rows
-from flightlens.operators.slices import BY_DRONE, LONG_SLICE_MS, SLICE
+from flightlens.operators.slices import BY_DRONE, LONG_SLICE_MS, SLICE, has_crowded_slice, in_ordered_slices
 from flightlens.schemas import FLIGHT_GAP_MS
 
 
@@ -54,14 +54,17 @@ def runs(
     totals: Mapping[str, Total] | None = None,
     keep: Column | None = None,
     slice_ms: int = LONG_SLICE_MS,
+    crowded: bool | None = None,
 ) -> DataFrame:
     """One row per longest stretch in which ``continues(previous, current)`` holds for all neighbours.
 
     Rows are ordered by time, then ``seq``, and seen as structs of those two and ``values``. A run has
     its key, its ``first`` and ``last`` row, the key's ``following`` row if there is one, and the
     totals. ``keep`` selects runs by their first row, last row and totals, and is applied before the
-    second shuffle to the runs that cannot grow.
+    second shuffle to the runs that cannot grow. ``crowded`` saves the check of ``has_crowded_slice``.
     """
+    if crowded is None:
+        crowded = has_crowded_slice(rows, slice_ms, by)
     keep = F.lit(True) if keep is None else keep
     totals = {
         "first": Total(F.min, "_row"),
@@ -72,7 +75,7 @@ def runs(
     }
 
     in_slice = Window.partitionBy(*by, SLICE).orderBy("ts_ms", "seq")
-    sliced = rows.withColumns({SLICE: floor_to("ts_ms", slice_ms), "_row": F.struct("ts_ms", "seq", *values)})
+    sliced = in_ordered_slices(rows, slice_ms, crowded, by).withColumn("_row", F.struct("ts_ms", "seq", *values))
     linked = sliced.withColumns({"_previous": F.lag("_row").over(in_slice), "_next": F.lead("_row").over(in_slice)})
     numbered = _numbered(linked, continues(F.col("_previous"), F.col("_row")), in_slice, "_piece")
     pieces = numbered.groupBy(*by, SLICE, "_piece").agg(*of_rows(totals))

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from flightlens.functions.clock import MINUTE_MS, elapsed, floor_to, intervals_around
 from flightlens.functions.totals import Total, of_rows
+from flightlens.plans.crowding import is_crowded
 from flightlens.plans.shaping import union_all
+from flightlens.plans.staging import materialize
 
 SLICE = "_slice"
 GUEST = "_guest"
@@ -34,13 +36,33 @@ def in_slices(rows: DataFrame, slice_ms: int, *, before_ms: int = 0, after_ms: i
     return placed.withColumn(GUEST, F.col(SLICE) != home)
 
 
-def _with_last_of_earlier_slice(rows: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
+def has_crowded_slice(rows: DataFrame, slice_ms: int = LONG_SLICE_MS, by: Sequence[str] = BY_DRONE) -> bool:
+    """Whether some key's slice is too large for one task. See ``plans.crowding``."""
+    return is_crowded([*by, SLICE], in_slices(rows, slice_ms))
+
+
+def in_ordered_slices(rows: DataFrame, slice_ms: int, crowded: bool, by: Sequence[str] = BY_DRONE) -> DataFrame:
+    """Put each row in a slice, such that a key's slices rise with its rows' time and ``seq``.
+
+    If ``crowded``, the time slices are cut further at the bounds of equally large ranges of all rows.
+    A stored row number decides between copies, so even those are shared out.
+    """
+    if not crowded:
+        return rows.withColumn(SLICE, floor_to("ts_ms", slice_ms))
+    spark = rows.sparkSession
+    n_ranges = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    numbered = materialize(rows.withColumn("_number", F.monotonically_increasing_id()), "numbered")
+    ranged = numbered.repartitionByRange(n_ranges, *by, "ts_ms", "seq", "_number").drop("_number")
+    part = F.struct(floor_to("ts_ms", slice_ms).alias("start"), F.spark_partition_id().alias("range"))
+    return materialize(ranged.withColumn(SLICE, part), "slices")
+
+
+def _with_last_of_earlier_slice(sliced: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
     """Give each slice one guest: the last row of the nearest earlier slice, however far back."""
-    sliced = in_slices(rows, LONG_SLICE_MS)
     lasts = sliced.groupBy(*by, SLICE).agg(F.max(F.struct(*columns)).alias("last"))
     next_slice = F.lead(SLICE).over(Window.partitionBy(*by).orderBy(SLICE))
     guests = lasts.select(*by, "last.*", next_slice.alias(SLICE), F.lit(True).alias(GUEST))
-    return sliced.unionByName(guests.where(F.col(SLICE).isNotNull()), allowMissingColumns=True)
+    return union_all([sliced.withColumn(GUEST, F.lit(False)), guests.where(F.col(SLICE).isNotNull())])
 
 
 def with_previous(
@@ -50,20 +72,28 @@ def with_previous(
     by: Sequence[str] = BY_DRONE,
     ties: Sequence[str] = ("seq",),
     reach_ms: int | None = None,
+    crowded: bool | None = None,
 ) -> DataFrame:
     """Add ``previous``: the time, ``ties`` and ``values`` of the key's preceding row, or null.
 
     Rows are ordered by ``ts_ms``, then ``ties``. A predecessor more than ``reach_ms`` back does not
-    count; without a reach, one counts however old it is, at the price of a second scan.
+    count; without a reach, one counts however old it is, at the price of a second scan. ``crowded``
+    saves the check of ``has_crowded_slice`` if its answer is known.
     """
     columns = ["ts_ms", *ties, *values]
-    previous = F.lag(F.struct(*columns)).over(Window.partitionBy(*by, SLICE).orderBy("ts_ms", *ties))
-    if reach_ms is None:
-        linked = _with_last_of_earlier_slice(rows, columns, by).withColumn("previous", previous)
+    slice_ms = LONG_SLICE_MS if reach_ms is None else slice_length(reach_ms)
+    if crowded is None:
+        crowded = has_crowded_slice(rows, slice_ms, by)
+    if reach_ms is None or crowded:
+        sliced = _with_last_of_earlier_slice(in_ordered_slices(rows, slice_ms, crowded, by), columns, by)
     else:
+        sliced = in_slices(rows, slice_ms, after_ms=reach_ms)
+
+    ordered = Window.partitionBy(*by, SLICE).orderBy("ts_ms", *ties, F.desc(GUEST))
+    linked = sliced.withColumn("previous", F.lag(F.struct(*columns)).over(ordered))
+    if reach_ms is not None:
         near = elapsed("previous.ts_ms", "ts_ms") <= reach_ms
-        sliced = in_slices(rows, slice_length(reach_ms), after_ms=reach_ms)
-        linked = sliced.withColumn("previous", previous).withColumn("previous", F.when(near, F.col("previous")))
+        linked = linked.withColumn("previous", F.when(near, F.col("previous")))
     return linked.where(~F.col(GUEST)).drop(SLICE, GUEST)
 
 

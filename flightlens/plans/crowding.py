@@ -18,12 +18,18 @@ DEFAULT_GROUP_LIMIT = 2_000_000
 # How many rows of a group at the limit the check expects to see.
 SIGHTINGS = 100
 
-# Less than a row of a series takes, even compressed.
-MIN_ROW_BYTES = 8
+# Less than the optimizer reckons for the key columns of a compressed row.
+MIN_ROW_BYTES = 4
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+def _group_limit(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
+
+
+def could_crowd(rows: DataFrame) -> bool:
+    """Whether all the rows together may exceed the limit, by the optimizer's estimate. Runs no job."""
+    estimated_bytes = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return estimated_bytes > _group_limit(rows) * MIN_ROW_BYTES
 
 
 def is_crowded(keys: Sequence[str], *frames: DataFrame) -> bool:
@@ -32,9 +38,9 @@ def is_crowded(keys: Sequence[str], *frames: DataFrame) -> bool:
     The answer only chooses between plans with the same result, so it is estimated from a thin sample
     of the key columns. An input that is smaller than the limit as a whole is not even scanned.
     """
-    limit = int(frames[0].sparkSession.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
     rows = union_all(frame.select(*keys) for frame in frames)
-    if _estimated_bytes(rows) <= limit * MIN_ROW_BYTES:
+    if not could_crowd(rows):
         return False
+    limit = _group_limit(rows)
     share = SIGHTINGS / max(limit, SIGHTINGS)
     return not rows.sample(share, seed=0).groupBy(*keys).count().where(F.col("count") > share * limit).isEmpty()

@@ -4,7 +4,6 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType
 
 from flightlens.functions.columns import all_of
 
@@ -36,7 +35,7 @@ def salted_join(rows: DataFrame, facts: DataFrame, on: Sequence[str], how: str =
     The salt is a hash of the row, so a retried task deals the same way. Adaptive execution may
     split a salted partition further, or broadcast the facts if it measures them to be small.
     """
-    hashable = [field.name for field in rows.schema if isinstance(field.dataType, NumericType | StringType)]
+    hashable = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
     dealt = rows.withColumn("_salt", F.pmod(F.hash(*hashable), F.lit(SALTS)))
     copies = facts.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     return splittable_join(dealt, copies, [*on, "_salt"], how).drop("_salt")

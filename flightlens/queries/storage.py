@@ -1,7 +1,6 @@
 """The jobs that keep tables, each run over its whole input and read back from what it wrote."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from flightlens.operators.measures import COMMAND
 from flightlens.operators.readings import accepted_readings, read_lines
@@ -146,9 +145,8 @@ def keyed_upsert(spark: SparkSession, folder: str, n_batches: int = 3) -> DataFr
     """Load all recorded accelerations, in several batches, into a table keyed by drone and time."""
     table = KeyedTable(spark, fresh_folder(spark, "accelerations"))
     rows = Fleet(spark, folder).accelerations().withColumnRenamed("ts_ms", "event_time").select(*KEY, "seq", *AXES)
-    batch = F.pmod(F.hash("seq"), F.lit(n_batches))
-    for number in range(n_batches):
-        table.upsert(rows.where(batch == number), version=["seq"])
+    for batch in rows.randomSplit([1.0] * n_batches, seed=0):
+        table.upsert(batch, version=["seq"])
     return table.read()
 
 

@@ -11,6 +11,11 @@ DEFAULTS = {
     "spark.sql.files.openCostInBytes": "256k",
     # A micro-batch plans dozens of stages; with room for them all, none is compiled twice.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Streaming state goes to the executors' disks instead of their heaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the Python call site of every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

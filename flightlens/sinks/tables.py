@@ -1,4 +1,4 @@
-"""Parquet tables that are partitioned by time and only ever appended to.
+"""File tables, Parquet by default, that are partitioned by time and only ever appended to.
 
 An upsert appends rows together with a version, and a reader keeps the highest version of each key.
 So a write costs as much as its batch however large the table is, nothing stored is at risk when a
@@ -38,11 +38,14 @@ def _version(parts: Version) -> Column:
 class PeriodTable:
     """Rows in one folder per period of ``time``, which is in epoch milliseconds."""
 
-    def __init__(self, spark: SparkSession, path: str, time: ColumnOrName, period_ms: int = DAY_MS):
+    def __init__(
+        self, spark: SparkSession, path: str, time: ColumnOrName, period_ms: int = DAY_MS, file_format: str = "parquet"
+    ):
         self.spark = spark
         self.folder = Location(spark, path)
         self.time = time
         self.period_ms = period_ms
+        self.file_format = file_format
 
     def exists(self) -> bool:
         """Whether a write, even of no rows, has created the table."""
@@ -61,7 +64,7 @@ class PeriodTable:
         if stored != given:
             raise ValueError(f"{self.folder.path} has the columns {stored}, not {given}")
         dated = rows.withColumn(PERIOD, floor_to(self.time, self.period_ms))
-        in_few_files(dated, PERIOD).write.mode("append").partitionBy(PERIOD).parquet(self.folder.path)
+        in_few_files(dated, PERIOD).write.save(self.folder.path, self.file_format, mode="append", partitionBy=PERIOD)
 
     def scan(self, *, covering: Collection[int] | None = None, since_ms: int | None = None) -> DataFrame:
         """The stored rows: all, or those of the periods that cover some times or reach past one.
@@ -76,7 +79,7 @@ class PeriodTable:
             names = [n for n, start in starts.items() if start[-1].isdigit() and int(start) + self.period_ms > since_ms]
         if not names:
             return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
-        return self.spark.read.schema(schema).parquet(*(f"{self.folder.path}/{name}" for name in names))
+        return self.spark.read.schema(schema).load([f"{self.folder.path}/{name}" for name in names], self.file_format)
 
 
 class KeyedTable:
@@ -89,10 +92,11 @@ class KeyedTable:
         keys: Sequence[str] = ("drone_id", "event_time"),
         time: ColumnOrName = "event_time",
         period_ms: int = DAY_MS,
+        file_format: str = "parquet",
     ):
         self.keys = tuple(keys)
         self.time = time
-        self.versions = PeriodTable(spark, path, time, period_ms)
+        self.versions = PeriodTable(spark, path, time, period_ms, file_format)
 
     def exists(self) -> bool:
         """Whether a write, even of no rows, has created the table."""
@@ -127,6 +131,7 @@ class KeyedTable:
 
     def compact_to(self, path: str) -> "KeyedTable":
         """Copy the table without its superseded versions, in few files. This one is left as it is."""
-        copy = KeyedTable(self.versions.spark, path, self.keys, self.time, self.versions.period_ms)
-        copy.versions.append(self._current(self.versions.scan()))
+        stored = self.versions
+        copy = KeyedTable(stored.spark, path, self.keys, self.time, stored.period_ms, stored.file_format)
+        copy.versions.append(self._current(stored.scan()))
         return copy

@@ -13,6 +13,7 @@ from flightlens.schemas import FEED
 from flightlens.sources.logs import drone_of_file
 
 UNKNOWN_DRONE = "unknown"
+BATCH_BYTES_PER_CORE = 128 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -20,9 +21,9 @@ class StreamSource:
     """Where a stream comes from.
 
     ``location`` is a file or folder for the formats ``parquet``, ``orc``, ``json`` and ``text``, or
-    ``host:port`` for ``socket``. ``options`` go to Spark's reader; set ``maxFilesPerTrigger`` or
-    ``maxBytesPerTrigger`` there to work off a backlog in steps. ``drone_id`` names the sender of bare
-    lines whose path names none.
+    ``host:port`` for ``socket``. ``options`` go to Spark's reader. Unless they set ``maxFilesPerTrigger``
+    or ``maxBytesPerTrigger``, a backlog of files is worked off in batches that suit the cluster's size.
+    ``drone_id`` names the sender of bare lines whose path names none.
     """
 
     location: str
@@ -31,7 +32,10 @@ class StreamSource:
     drone_id: str = UNKNOWN_DRONE
 
     def _reader(self, spark: SparkSession) -> DataStreamReader:
-        return spark.readStream.format(self.format).options(**self.options)
+        reader = spark.readStream.format(self.format).options(**self.options)
+        if self.format == "socket" or any(key.lower().endswith("pertrigger") for key in self.options):
+            return reader
+        return reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
 
     def _pattern(self) -> str:
         """The location as a glob, because a file stream refuses a plain path to a single file."""

@@ -1,44 +1,67 @@
-"""Every ready-made query that has SQL beside it returns what that SQL does."""
+"""Every ready-made query that has SQL beside it returns what that SQL does, whichever plan it takes."""
 
 import sys
+from functools import partial
 
 import pytest
 
 from flightlens.cli import QUERIES
 from flightlens.plans.crowding import GROUP_LIMIT_SETTING
 from flightlens.queries import storage
-from tests.builders import configured
+from flightlens.schemas import TABLES
+from tests.builders import configured, deliver
 from tests.compare import assert_matches_sql
+from tests.overlap import run_overlapped
 
+WITH_PLANS_FOR_CROWDS = [
+    "aggregated_state",
+    "alarm_intervals",
+    "altitude_filter",
+    "bracket_join",
+    "control_lag",
+    "flight_energy",
+    "heading_unwrap",
+    "interpolated_attitude",
+    "outlier_bumps",
+    "rate_of_change",
+    "recorded_bump_history",
+    "robust_outlier_bumps",
+    "stuck_sensor_runs",
+    "vibration_spectrum",
+]
 
-def _sql_of(name: str) -> str | None:
+
+def sql_of(name: str) -> str | None:
     if name == "full_flow":
         return storage.RESULT_TABLES_SQL
     return getattr(sys.modules[QUERIES[name].__module__], f"{name.removeprefix('stream_').upper()}_SQL", None)
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if _sql_of(name)])
-def test_query_matches_its_sql(spark, awkward_fleet, name):
-    assert_matches_sql(QUERIES[name](spark, awkward_fleet), _sql_of(name), awkward_fleet)
+def compare_with_sql(spark, folder: str, name: str) -> None:
+    assert_matches_sql(QUERIES[name](spark, folder), sql_of(name), folder)
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if sql_of(name)])
+def test_query_matches_its_sql(request, spark, awkward_fleet, name):
+    run_overlapped(request, partial(compare_with_sql, spark, awkward_fleet))
 
 
 @pytest.mark.parametrize("name", ["rotate_frame", "hardest_bumps", "pooled_outlier_bumps", "gyro_bias_check"])
-def test_results_are_the_same_when_nothing_can_be_broadcast(spark, sample_fleet, without_broadcasts, name):
-    assert_matches_sql(QUERIES[name](spark, sample_fleet), _sql_of(name), sample_fleet)
-
-
-@pytest.mark.parametrize(
-    "name",
-    [
-        "aggregated_state",
-        "bracket_join",
-        "interpolated_attitude",
-        "outlier_bumps",
-        "recorded_bump_history",
-        "robust_outlier_bumps",
-        "vibration_spectrum",
-    ],
-)
-def test_results_are_the_same_by_the_plans_for_crowded_windows(spark, awkward_fleet, name):
+def test_results_are_the_same_when_nothing_can_be_broadcast(request, spark, sample_fleet, without_broadcasts, name):
+    run_overlapped(request, partial(compare_with_sql, spark, sample_fleet))
+
+
+@pytest.mark.parametrize("name", WITH_PLANS_FOR_CROWDS)
+def test_results_are_the_same_when_windows_count_as_crowded(request, spark, awkward_fleet, name):
     with configured(spark, {GROUP_LIMIT_SETTING: "10"}):
-        assert_matches_sql(QUERIES[name](spark, awkward_fleet), _sql_of(name), awkward_fleet)
+        run_overlapped(request, partial(compare_with_sql, spark, awkward_fleet))
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if not sql_of(name)])
+def test_estimates_and_models_accept_empty_tables(request, spark, tmp_path, name):
+    def check(name: str) -> None:
+        assert QUERIES[name](spark, str(tmp_path)).collect() == []
+
+    for table in TABLES:
+        deliver(tmp_path, table, [])
+    run_overlapped(request, check)

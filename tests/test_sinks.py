@@ -12,14 +12,16 @@ from tests.compare import assert_rows
 
 
 @pytest.fixture
-def table(spark, tmp_path):
-    return KeyedTable(spark, str(tmp_path / "table"), ["drone_id", "ts_ms"], "ts_ms")
+def table(spark, tmp_path, request):
+    file_format = getattr(request, "param", "parquet")
+    return KeyedTable(spark, str(tmp_path / "table"), ["drone_id", "ts_ms"], "ts_ms", file_format=file_format)
 
 
 def content(rows):
     return rows.select("ts_ms", "v")
 
 
+@pytest.mark.parametrize("table", ["parquet", "orc"], indirect=True)
 def test_the_highest_version_wins_in_any_order_and_however_often_written(spark, table):
     rows = series(spark, "v", [(0, 1.0), (0, 2.0), (-1, 3.0), (0, None)])
     for part in (rows.where("seq = 3"), rows.where("seq < 3"), rows.where("seq = 1")):

@@ -7,6 +7,7 @@ each third, and its second batch is lost from the commit log, so that it has to
 import random
 from collections.abc import Callable
 from pathlib import Path
+from typing import NamedTuple
 
 import pyarrow.parquet as pq
 import pytest
@@ -22,8 +23,37 @@ from flightlens.streaming.sensors import AlertCooldown, CommandedTilts, LowBatte
 from flightlens.streaming.store import ResultStore
 from tests.builders import deliver
 from tests.compare import assert_matches_sql, assert_rows
+from tests.overlap import run_overlapped
 
-FEED = ("telemetry_lines",)
+
+class Case(NamedTuple):
+    """A job, the SQL for its result over the whole input, and the tables that it streams."""
+
+    job: Callable[..., StreamJob]
+    sql: str
+    tables: tuple[str, ...] = ("telemetry_lines",)
+
+
+KEPT_LINES_SQL = f"SELECT k.*, line FROM ({live.DROP_RESENDS_SQL}) k JOIN telemetry_lines USING (seq)"
+
+CASES = [
+    Case(ResultStore, storage.RESULT_TABLES_SQL),
+    Case(ArrivalTimeAlerts, alerts.ARRIVAL_TIME_BUMP_ALERTS_SQL),
+    Case(NormalizedAlerts, alerts.NORMALIZED_BUMP_ALERTS_SQL),
+    Case(OutlierAlerts, alerts.OUTLIER_BUMP_ALERTS_SQL),
+    Case(BandAlerts, alerts.BAND_BUMP_ALERTS_SQL),
+    Case(LowBattery, live.LOW_BATTERY_SQL, ("battery_samples",)),
+    Case(AlertCooldown, live.ALERT_COOLDOWN_SQL, ("accel_samples",)),
+    Case(CommandedTilts, live.COMMANDED_TILTS_SQL, ("accel_samples", "command_samples")),
+    Case(SlidingVibration, live.SLIDING_VIBRATION_SQL, ("accel_samples",)),
+    Case(Ingest, storage.INGEST_STREAM_SQL),
+    Case(DocumentExport, storage.DOCUMENT_EXPORT_SQL),
+    Case(ResendFilter, KEPT_LINES_SQL),
+    Case(MessageRates, live.MESSAGE_RATES_SQL),
+    Case(LatestState, live.LATEST_STATE_SQL),
+    Case(FlightSessions, live.FLIGHT_SESSIONS_SQL),
+    Case(AttitudeOutages, live.ATTITUDE_OUTAGES_SQL),
+]
 
 
 def forget_last_commit(job: StreamJob) -> None:
@@ -34,63 +64,28 @@ def forget_last_commit(job: StreamJob) -> None:
     last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
 
 
-def run_in_thirds(spark, source: str, scratch: Path, build: Callable[..., StreamJob], tables=FEED) -> StreamJob:
+def run_in_thirds(spark, source: str, scratch: Path, case: Case) -> StreamJob:
     """Feed the tables to a job in three deliveries, restarting it each time."""
     arriving = scratch / "arriving"
+    settings = {"drones": Fleet(spark, source).drones()} if case.job is LowBattery else {}
     for third in range(3):
-        for name in tables:
+        for name in case.tables:
             table = pq.read_table(f"{source}/{name}.parquet")
             order = random.Random(name).sample(range(len(table)), len(table))
             deliver(arriving, name, table.take(order[third::3]))
-        job = build(spark, str(scratch / "output")).catch_up(*map(Fleet(spark, str(arriving)).stream, tables))
+        job = case.job(spark, str(scratch / "output"), **settings)
+        job.catch_up(*map(Fleet(spark, str(arriving)).stream, case.tables))
         if third == 1:
             forget_last_commit(job)
     return job
 
 
-@pytest.mark.parametrize(
-    ("job", "sql"),
-    [
-        pytest.param(BandAlerts, alerts.BAND_BUMP_ALERTS_SQL, id="band"),
-        pytest.param(OutlierAlerts, alerts.OUTLIER_BUMP_ALERTS_SQL, id="outlier"),
-        pytest.param(NormalizedAlerts, alerts.NORMALIZED_BUMP_ALERTS_SQL, id="normalized"),
-        pytest.param(ArrivalTimeAlerts, alerts.ARRIVAL_TIME_BUMP_ALERTS_SQL, id="arrival time"),
-    ],
-)
-def test_alert_table_and_text_feed(spark, awkward_fleet, tmp_path, job, sql):
-    finished = run_in_thirds(spark, awkward_fleet, tmp_path, job)
-    assert_matches_sql(finished.result(), sql, awkward_fleet)
-    assert_rows(finished.feed.standing(), finished.result().select(alert_line()))
-
-
-@pytest.mark.parametrize(
-    ("job", "tables", "sql"),
-    [
-        pytest.param(ResultStore, FEED, storage.RESULT_TABLES_SQL, id="result tables"),
-        pytest.param(Ingest, FEED, storage.INGEST_STREAM_SQL, id="ingest"),
-        pytest.param(DocumentExport, FEED, storage.DOCUMENT_EXPORT_SQL, id="documents"),
-        pytest.param(MessageRates, FEED, live.MESSAGE_RATES_SQL, id="rates"),
-        pytest.param(LatestState, FEED, live.LATEST_STATE_SQL, id="latest state"),
-        pytest.param(FlightSessions, FEED, live.FLIGHT_SESSIONS_SQL, id="sessions"),
-        pytest.param(AttitudeOutages, FEED, live.ATTITUDE_OUTAGES_SQL, id="outages"),
-        pytest.param(SlidingVibration, ["accel_samples"], live.SLIDING_VIBRATION_SQL, id="vibration"),
-        pytest.param(AlertCooldown, ["accel_samples"], live.ALERT_COOLDOWN_SQL, id="cooldown"),
-        pytest.param(CommandedTilts, ["accel_samples", "command_samples"], live.COMMANDED_TILTS_SQL, id="tilts"),
-    ],
-)
-def test_job(spark, awkward_fleet, tmp_path, job, tables, sql):
-    assert_matches_sql(run_in_thirds(spark, awkward_fleet, tmp_path, job, tables).result(), sql, awkward_fleet)
-
-
-def test_low_battery(spark, awkward_fleet, tmp_path):
-    def build(session, output):
-        return LowBattery(session, output, drones=Fleet(spark, awkward_fleet).drones())
-
-    finished = run_in_thirds(spark, awkward_fleet, tmp_path, build, ["battery_samples"])
-    assert_matches_sql(finished.result(), live.LOW_BATTERY_SQL, awkward_fleet)
-
-
-def test_resend_filter(spark, awkward_fleet, tmp_path):
-    kept = run_in_thirds(spark, awkward_fleet, tmp_path, ResendFilter).result()
-    with_lines = f"SELECT k.*, line FROM ({live.DROP_RESENDS_SQL}) k JOIN telemetry_lines USING (seq)"
-    assert_matches_sql(kept, with_lines, awkward_fleet)
+@pytest.mark.parametrize("case", CASES, ids=lambda case: case.job.__name__)
+def test_job_ends_at_the_result_over_the_whole_input(request, spark, awkward_fleet, tmp_path, case):
+    def check(case: Case) -> None:
+        job = run_in_thirds(spark, awkward_fleet, tmp_path / case.job.__name__, case)
+        assert_matches_sql(job.result(), case.sql, awkward_fleet)
+        if hasattr(job, "feed"):
+            assert_rows(job.feed.standing(), job.result().select(alert_line()))
+
+    run_overlapped(request, check)
