@@ -6,6 +6,7 @@ partitioned by drone and window (or time slice), which spreads even one long fli
 """
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -17,9 +18,10 @@ from flightlens.functions.geometry import Vector
 from flightlens.operators.series import latest_per_key
 from flightlens.operators.slices import GUEST, SLICE, in_slices, slice_length
 from flightlens.operators.windows import WINDOW, tumble, value_columns
-from flightlens.plans.crowding import is_crowded
-from flightlens.plans.joins import splittable_join
+from flightlens.plans.crowding import is_crowded, planned_by_group_size
+from flightlens.plans.joins import lookup_join
 from flightlens.plans.shaping import union_all
+from flightlens.plans.staging import materialize
 from flightlens.schemas import ANGLES, SAMPLE_ID
 
 Tail = Literal["nearest", "first"]
@@ -54,14 +56,14 @@ def _ends_of_instants(others: DataFrame, group: str) -> DataFrame:
 def _neighbours(samples: DataFrame, others: DataFrame, group: str, crowded: bool | None = None) -> DataFrame:
     """The samples with their group's ``before``, ``after`` and ``_first`` row of the other series.
 
-    If a group is crowded, only its distinct milliseconds are sorted, and the samples are joined to those.
+    Of a crowded group, only the distinct milliseconds are sorted, and the samples look theirs up.
     """
     if crowded is None:
-        crowded = is_crowded(["drone_id", group], samples, others)
+        return planned_by_group_size(partial(_neighbours, group=group), ["drone_id", group], samples, others)
     if crowded:
         instant = ["drone_id", group, "ts_ms"]
         found = _neighbours(samples.select(instant).distinct(), _ends_of_instants(others, group), group, crowded=False)
-        return splittable_join(samples, found, instant)
+        return lookup_join(samples, materialize(found, "neighbours"), instant)
     ordered = _in_order(group)
     found = {
         "before": _last_other(group),

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
@@ -12,8 +13,8 @@ from flightlens.operators.median import exact_median
 from flightlens.operators.series import axis_series
 from flightlens.operators.slices import BY_DRONE
 from flightlens.operators.windows import DRONE_WINDOW, WINDOW, sample_sd, tumble
-from flightlens.plans.crowding import is_crowded
-from flightlens.plans.joins import salted_join, splittable_join
+from flightlens.plans.crowding import planned_by_group_size
+from flightlens.plans.joins import lookup_join, salted_join
 from flightlens.plans.staging import materialize
 
 
@@ -67,7 +68,7 @@ def _firing_windows(windows: GroupedData, value: str, rule: OutlierRule, *extra:
 def _windowed_outliers(windowed: DataFrame, value: str, rule: OutlierRule, crowded: bool) -> DataFrame:
     if crowded:
         firing = _firing_windows(windowed.groupBy(*DRONE_WINDOW), value, rule)
-        described = splittable_join(windowed, firing, DRONE_WINDOW)
+        described = lookup_join(windowed, materialize(firing, "windows"), DRONE_WINDOW)
     else:
         window = Window.partitionBy(*DRONE_WINDOW)
         described = windowed.withColumns({"mean": F.avg(value).over(window), "sd": F.stddev_samp(value).over(window)})
@@ -76,8 +77,8 @@ def _windowed_outliers(windowed: DataFrame, value: str, rule: OutlierRule, crowd
 
 def outliers(series: DataFrame, value: str = "z", rule: OutlierRule = DEFAULT_RULE) -> DataFrame:
     """The samples that stand out in their drone's window, with its ``window_start``, ``mean`` and ``sd``."""
-    windowed = tumble(series, rule.window_ms)
-    return _windowed_outliers(windowed, value, rule, is_crowded(DRONE_WINDOW, windowed))
+    plan = partial(_windowed_outliers, value=value, rule=rule)
+    return planned_by_group_size(plan, DRONE_WINDOW, tumble(series, rule.window_ms))
 
 
 def pooled_outliers(windowed: DataFrame, value: str = "z", rule: OutlierRule = BUMP_RULE) -> DataFrame:
@@ -95,20 +96,22 @@ def robust_outliers(series: DataFrame, value: str = "z", rule: OutlierRule = BUM
     Unlike mean and deviation, these are not dragged along by the spike itself, so the test works
     from three samples up and beside a larger spike.
     """
-    windowed = tumble(series, rule.window_ms)
-    crowded = is_crowded(DRONE_WINDOW, windowed)
 
-    def with_median(rows: DataFrame, of: str, name: str) -> DataFrame:
+    def with_median(rows: DataFrame, of: str, name: str, crowded: bool) -> DataFrame:
         if crowded:
             medians = exact_median(rows, DRONE_WINDOW, of).withColumnRenamed("median", name)
-            return materialize(splittable_join(rows.drop("n_samples"), medians, DRONE_WINDOW), name)
+            return lookup_join(rows.drop("n_samples"), materialize(medians, name), DRONE_WINDOW)
         window = Window.partitionBy(*DRONE_WINDOW)
         return rows.withColumns({name: F.median(of).over(window), "n_samples": F.count("*").over(window)})
 
-    distance = F.abs(F.col(value) - F.col("median"))
-    described = with_median(with_median(windowed, value, "median").withColumn("distance", distance), "distance", "mad")
-    limit = F.greatest(rule.ratio * F.abs("median"), rule.deviations * MAD_TO_SD * F.col("mad"))
-    return described.where((F.col("n_samples") >= 3) & (distance > limit)).select(*windowed.columns, "median", "mad")
+    def plan(windowed: DataFrame, crowded: bool) -> DataFrame:
+        distance = F.abs(F.col(value) - F.col("median"))
+        limit = F.greatest(rule.ratio * F.abs("median"), rule.deviations * MAD_TO_SD * F.col("mad"))
+        centred = with_median(windowed, value, "median", crowded).withColumn("distance", distance)
+        found = with_median(centred, "distance", "mad", crowded).where((F.col("n_samples") >= 3) & (distance > limit))
+        return found.select(*windowed.columns, "median", "mad")
+
+    return planned_by_group_size(plan, DRONE_WINDOW, tumble(series, rule.window_ms))
 
 
 def upright_peaks(
@@ -118,10 +121,13 @@ def upright_peaks(
 
     Matching attitudes and testing share their windows, and so one shuffle and one sort.
     """
-    windowed = tumble(accelerations, rule.window_ms), tumble(attitudes, rule.window_ms)
-    crowded = is_crowded(DRONE_WINDOW, *windowed)
-    upright = to_earth_frame(*windowed, tail=tail, crowded=crowded)
-    return axis_series(_windowed_outliers(upright, "z", rule, crowded), "z", "axis_accel")
+
+    def plan(*windowed: DataFrame, crowded: bool) -> DataFrame:
+        upright = to_earth_frame(*windowed, tail=tail, crowded=crowded)
+        return axis_series(_windowed_outliers(upright, "z", rule, crowded), "z", "axis_accel")
+
+    sensors = tumble(accelerations, rule.window_ms), tumble(attitudes, rule.window_ms)
+    return planned_by_group_size(plan, DRONE_WINDOW, *sensors)
 
 
 def strongest(value: str, *others: str) -> Column:

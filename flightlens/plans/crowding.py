@@ -2,15 +2,17 @@
 
 A drone's window or time slice normally holds a few dozen to a few thousand rows, and sorting each in
 one task is by far the cheapest plan. A stuck clock or a storm of resends can put any share of all rows
-into one, though. Operators ask here, and then take a slower plan that has no such limit.
+into one, though. Operators ask here, and give such groups a slower plan that has no size limit.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flightlens.plans.joins import join_for
 from flightlens.plans.shaping import union_all
+from flightlens.plans.staging import materialize
 
 GROUP_LIMIT_SETTING = "spark.flightlens.groupLimitRows"
 DEFAULT_GROUP_LIMIT = 2_000_000
@@ -32,15 +34,34 @@ def could_crowd(rows: DataFrame) -> bool:
     return estimated_bytes > _group_limit(rows) * MIN_ROW_BYTES
 
 
-def is_crowded(keys: Sequence[str], *frames: DataFrame) -> bool:
-    """Whether some key has more rows in the frames than one task should take.
+def _crowded_groups(keys: Sequence[str], frames: Sequence[DataFrame]) -> DataFrame | None:
+    """The keys that have more rows in the frames than one task should take; None if there are none.
 
-    The answer only chooses between plans with the same result, so it is estimated from a thin sample
-    of the key columns. An input that is smaller than the limit as a whole is not even scanned.
+    They only decide between plans with the same result, so they are estimated from a thin sample of
+    the key columns. An input that is smaller than the limit as a whole is not even scanned.
     """
     rows = union_all(frame.select(*keys) for frame in frames)
     if not could_crowd(rows):
-        return False
+        return None
     limit = _group_limit(rows)
     share = SIGHTINGS / max(limit, SIGHTINGS)
-    return not rows.sample(share, seed=0).groupBy(*keys).count().where(F.col("count") > share * limit).isEmpty()
+    sizes = rows.sample(share, seed=0).groupBy(*keys).count()
+    groups = materialize(sizes.where(F.col("count") > share * limit).select(*keys), "crowds")
+    return None if groups.isEmpty() else groups
+
+
+def is_crowded(keys: Sequence[str], *frames: DataFrame) -> bool:
+    """Whether some key has more rows in the frames than one task should take."""
+    return _crowded_groups(keys, frames) is not None
+
+
+def planned_by_group_size(plan: Callable[..., DataFrame], keys: Sequence[str], *frames: DataFrame) -> DataFrame:
+    """Apply ``plan(*frames, crowded=...)`` to the crowded groups and to the others separately."""
+    groups = _crowded_groups(keys, frames)
+    if groups is None:
+        return plan(*frames, crowded=False)
+    join = join_for(groups)
+    return union_all(
+        plan(*(join(frame, groups, keys, how) for frame in frames), crowded=crowded)
+        for how, crowded in (("left_anti", False), ("left_semi", True))
+    )

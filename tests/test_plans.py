@@ -8,9 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from flightlens.cli import QUERIES
+from flightlens.operators.detect import outliers
+from flightlens.plans.crowding import GROUP_LIMIT_SETTING
 from flightlens.plans.joins import lookup_join
 from flightlens.plans.shaping import run_together, spread
 from flightlens.plans.staging import materialize, shared_folder
+from tests.builders import configured
 from tests.compare import assert_rows
 
 
@@ -78,3 +81,15 @@ def test_concurrent_actions_all_finish_before_a_failure_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         run_together(spark, [lambda: 1 / 0, lambda: counts.append(spark.range(3).count())])
     assert counts == [3]
+
+
+def test_a_window_with_a_third_of_all_rows_is_noticed_in_a_sample_and_never_shuffled_together(spark):
+    is_copy = F.col("id") % 3 == 0
+    seq = F.when(is_copy, -1).otherwise(F.col("id"))
+    frozen = spark.range(30_000, numPartitions=8).select(
+        seq.alias("seq"), F.lit("a").alias("drone_id"), (50 * seq).alias("ts_ms"), F.lit(-9.8).alias("z")
+    )
+    with configured(spark, {GROUP_LIMIT_SETTING: "2000"}):
+        tasks = outliers(frozen).select("seq", F.spark_partition_id().alias("task")).toPandas()
+    assert len(tasks) == 30_000
+    assert tasks[tasks.seq == -1].task.value_counts().max() <= 2000
