@@ -46,7 +46,7 @@ def _means(points: DataFrame, group: Column, k: int) -> list[Centre]:
 
 
 def learn_centres(points: DataFrame, k: int = 3, tolerance: float = 0.1, max_passes: int = 100) -> list[Centre]:
-    """Lloyd's algorithm, until no centre moves ``tolerance`` degrees. Centres are ordered calmest first.
+    """Lloyd's algorithm, until each centre is within ``tolerance`` of its members' mean. The calmest comes first.
 
     It starts from ``k`` equal groups by total lean rather than at random, so it is repeatable and can
     only improve on that simple grading.
@@ -57,9 +57,10 @@ def learn_centres(points: DataFrame, k: int = 3, tolerance: float = 0.1, max_pas
         return [(0.0, 0.0)] * k
     centres = _means(points, sum_of((lean > cut).cast("int") for cut in cuts), k)
     for _ in range(max_passes):
-        previous, centres = centres, _means(points, _nearest(centres)["regime"], k)
-        if max(map(math.dist, previous, centres)) < tolerance:
+        means = _means(points, _nearest(centres)["regime"], k)
+        if max(map(math.dist, centres, means)) < tolerance:
             break
+        centres = means
     return sorted(centres, key=sum)
 
 

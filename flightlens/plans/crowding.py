@@ -46,7 +46,7 @@ def _crowded_groups(keys: Sequence[str], frames: Sequence[DataFrame]) -> DataFra
     limit = _group_limit(rows)
     share = SIGHTINGS / max(limit, SIGHTINGS)
     sizes = rows.sample(share, seed=0).groupBy(*keys).count()
-    groups = materialize(sizes.where(F.col("count") > share * limit).select(*keys), "crowds")
+    groups = sizes.where(F.col("count") > share * limit).select(*keys)
     return None if groups.isEmpty() else groups
 
 
@@ -60,6 +60,7 @@ def planned_by_group_size(plan: Callable[..., DataFrame], keys: Sequence[str], *
     groups = _crowded_groups(keys, frames)
     if groups is None:
         return plan(*frames, crowded=False)
+    groups = materialize(groups, "crowds")
     join = join_for(groups)
     return union_all(
         plan(*(join(frame, groups, keys, how) for frame in frames), crowded=crowded)

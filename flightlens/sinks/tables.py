@@ -3,6 +3,7 @@
 An upsert appends rows together with a version, and a reader keeps the highest version of each key.
 So a write costs as much as its batch however large the table is, nothing stored is at risk when a
 write fails, and neither repeating a write nor reordering writes changes what readers see.
+As with any of Spark's file tables, only one write to a table may run at a time.
 """
 
 import json
@@ -66,24 +67,30 @@ class PeriodTable:
         dated = rows.withColumn(PERIOD, floor_to(self.time, self.period_ms))
         in_few_files(dated, PERIOD).write.save(self.folder.path, self.file_format, mode="append", partitionBy=PERIOD)
 
+    def periods(self) -> list[int]:
+        """The starts of the periods that hold rows, in order."""
+        return sorted(int(name.partition("=")[2]) for name in self.folder.names(f"{PERIOD}=*[0-9]"))
+
     def scan(self, *, covering: Collection[int] | None = None, since_ms: int | None = None) -> DataFrame:
         """The stored rows: all, or those of the periods that cover some times or reach past one.
 
         Only the folders of those periods are listed, so the cost does not grow with the table.
         """
         schema = self.schema()
+        if since_ms is not None:
+            covering = [start for start in self.periods() if start + self.period_ms > since_ms]
         wanted = "*" if covering is None else ",".join({str(time - time % self.period_ms) for time in covering})
         names = self.folder.names(f"{PERIOD}={{{wanted}}}")
-        if since_ms is not None:
-            starts = {name: name.partition("=")[2] for name in names}
-            names = [n for n, start in starts.items() if start[-1].isdigit() and int(start) + self.period_ms > since_ms]
         if not names:
             return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
         return self.spark.read.schema(schema).load([f"{self.folder.path}/{name}" for name in names], self.file_format)
 
 
 class KeyedTable:
-    """A table with one current row per key. All versions of a key must have the same ``time``."""
+    """A table with one current row per key.
+
+    Reading only some periods is right as long as all versions of a key have the same ``time``.
+    """
 
     def __init__(
         self,

@@ -2,6 +2,7 @@
 
 import datetime
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,9 +50,12 @@ class Ingest(StreamJob):
         sink = in_few_files(self._landed(feed), *folders).writeStream.format("parquet")
         return sink.partitionBy(*folders).option("path", self.path("landed"))
 
+    @cached_property
+    def _schema(self) -> StructType:
+        return self._landed(self.spark.createDataFrame([], FEED)).schema
+
     def _read(self, table: str) -> DataFrame:
-        schema = self._landed(self.spark.createDataFrame([], FEED)).schema
-        return self.spark.read.schema(schema).parquet(self.path("landed")).where(F.col("table") == table)
+        return self.spark.read.schema(self._schema).parquet(self.path("landed")).where(F.col("table") == table)
 
     def entries(self, message: str | None = None, date: datetime.date | None = None) -> DataFrame:
         """The stored entries. Naming a message type or a UTC date reads only their files."""

@@ -13,9 +13,12 @@ from flightlens.operators.readings import accepted_readings, read_lines
 from flightlens.plans.shaping import run_together
 from flightlens.plans.staging import cached, fresh_folder
 from flightlens.schemas import FEED
+from flightlens.sinks.files import Location
 from flightlens.sinks.tables import KeyedTable
 
 DEFAULT_INTERVAL_MS = 250
+CHECKPOINT = "_checkpoint"
+STARTED = "_started"
 
 
 class StreamJob(ABC):
@@ -41,16 +44,22 @@ class StreamJob(ABC):
         """A place in the output folder."""
         return f"{self.output}/{name}"
 
-    def _checkpointed(self, streams: Sequence[DataFrame]) -> DataStreamWriter:
-        return self.writer(*streams).option("checkpointLocation", self.path("_checkpoint"))
+    def _launch(self, streams: Sequence[DataFrame], **trigger) -> StreamingQuery:
+        """Start the query, unless batch numbers would begin anew and lose against what is stored."""
+        folder = Location(self.spark, self.output)
+        if (folder / STARTED).exists() and not (folder / CHECKPOINT).exists():
+            raise FileNotFoundError(f"{self.output} has lost its {CHECKPOINT}; restore it or use a new output folder")
+        query = self.writer(*streams).option("checkpointLocation", self.path(CHECKPOINT)).trigger(**trigger).start()
+        folder.add_once(STARTED, lambda marker: marker.write_text(type(self).__name__))
+        return query
 
     def start(self, *streams: DataFrame, interval_ms: int = DEFAULT_INTERVAL_MS) -> StreamingQuery:
         """Follow the streams in the background, starting a batch at most every ``interval_ms``."""
-        return self._checkpointed(streams).trigger(processingTime=f"{interval_ms} milliseconds").start()
+        return self._launch(streams, processingTime=f"{interval_ms} milliseconds")
 
     def catch_up(self, *streams: DataFrame) -> Self:
         """Process everything that the streams hold now, then stop."""
-        self._checkpointed(streams).trigger(availableNow=True).start().awaitTermination()
+        self._launch(streams, availableNow=True).awaitTermination()
         return self
 
 

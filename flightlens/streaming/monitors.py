@@ -39,15 +39,17 @@ class MessageRates(WindowTotalsJob):
 class LatestState(BatchWritingJob):
     """The fleet board: every drone's newest message of each type and instance, and how many it sent.
 
-    State is one row per key, so it grows with the fleet and not with time.
+    State is one row per key, so it grows with the fleet and not with time. Nor does the cost of reading
+    the board: every ``batches_per_generation`` batches it is carried over whole into a new folder.
     """
 
     output_mode = "update"
     keys = ("drone_id", "message", "instance")
+    batches_per_generation = 100
 
     def __init__(self, spark: SparkSession, output: str | None = None):
         super().__init__(spark, output)
-        self.table = KeyedTable(spark, self.path("board"), self.keys, time=F.lit(0))
+        self.table = KeyedTable(spark, self.path("board"), self.keys, time="generation", period_ms=1)
 
     def plan(self, feed: DataFrame) -> DataFrame:
         return (
@@ -58,10 +60,14 @@ class LatestState(BatchWritingJob):
         )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.upsert(batch, [batch_id])
+        generation, age = divmod(batch_id, self.batches_per_generation)
+        if generation and not age:
+            batch = batch.unionByName(self.table.read(covering=[generation - 1]).drop("generation"))
+        self.table.upsert(batch.withColumn("generation", F.lit(generation)), version=["n_messages"])
 
     def result(self) -> DataFrame:
-        return self.table.read()
+        # The newest generation may be incomplete after a crash, but then the one before is whole.
+        return self.table.read(covering=self.table.versions.periods()[-2:]).drop("generation")
 
 
 class DelayQuantiles(BatchWritingJob):

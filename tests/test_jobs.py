@@ -4,6 +4,7 @@ All lines, the broken ones too, are made up for the tests.
 """
 
 import datetime
+import shutil
 import time
 from pathlib import Path
 
@@ -18,7 +19,7 @@ from flightlens.sources.fleet import Fleet
 from flightlens.sources.logs import tag_drone
 from flightlens.streaming.alerts import BandAlerts, NormalizedAlerts, SettledAlerts
 from flightlens.streaming.ingest import Ingest, ResendFilter
-from flightlens.streaming.monitors import MessageRates
+from flightlens.streaming.monitors import LatestState, MessageRates
 from flightlens.streaming.sensors import AlertCooldown, LowBattery
 from flightlens.streaming.store import ResultStore
 from tests.builders import EPOCH, acceleration, arrow_table, attitude, battery, bumpy_window, deliver, feed_rows
@@ -127,6 +128,24 @@ def test_a_window_total_is_whole_after_its_state_has_expired(spark, receiver):
     assert spark.read.format("statestore").load(job.path("_checkpoint")).count() == 1
 
 
+def test_the_board_is_whole_in_its_last_generations(spark, receiver):
+    job = LatestState(spark)
+    job.batches_per_generation = 1
+    for lines in ([battery(1), attitude(5)], [attitude(9)], [attitude(7)]):
+        job.catch_up(receiver.receive(*lines))
+    board = job.result().select("message", "ts_ms", "n_messages")
+    assert_rows(board, [("FlightBatteryState", 1, 1), ("AttitudeState", 9, 3)])
+    assert not any("=0/" in path for path in board.inputFiles())
+
+
+def test_a_job_refuses_to_start_on_tables_without_their_checkpoint(spark, receiver, tmp_path):
+    feed = receiver.receive(acceleration(1, 0.0))
+    BandAlerts(spark, str(tmp_path / "first")).catch_up(feed)
+    shutil.copytree(tmp_path / "first", tmp_path / "copy", ignore=shutil.ignore_patterns("_checkpoint"))
+    with pytest.raises(FileNotFoundError, match="lost its _checkpoint"):
+        BandAlerts(spark, str(tmp_path / "copy")).catch_up(feed)
+
+
 def test_a_resend_is_recognised_after_a_restart_and_not_written(spark, receiver, tmp_path):
     line, output = attitude(5), str(tmp_path / "kept")
     ResendFilter(spark, output).catch_up(receiver.receive(line, line, attitude(90 * 24 * HOUR)))
