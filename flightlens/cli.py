@@ -112,6 +112,10 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     rows.write.save(args.to, args.format, args.mode, **dict(args.option))
 
 
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    KeyedTable(spark, f"{args.store}/{args.table}").compact_to(args.to)
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     result = QUERIES[args.name](spark, args.tables)
     if args.output:
@@ -169,8 +173,11 @@ def build_parser() -> argparse.ArgumentParser:
         over_logs.add_argument("--output", required=True, help="the job's output folder")
 
     export = command("export", _export, "Write a result table's current rows with any Spark writer.")
-    export.add_argument("table", choices=LAYOUTS)
-    export.add_argument("--store", required=True, help="the store job's output folder")
+    compact = command("compact", _compact, "Copy a result table without its superseded rows, in few files.")
+    for over_table in (export, compact):
+        over_table.add_argument("table", choices=LAYOUTS)
+        over_table.add_argument("--store", required=True, help="the store job's output folder")
+    compact.add_argument("--to", required=True, help="the folder for the copy")
     export.add_argument("--to", help="the path to write to, if the format needs one")
     export.add_argument("--format", default="parquet")
     export.add_argument("--mode", choices=("error", "append"), default="error", help="keyed stores upsert on append")

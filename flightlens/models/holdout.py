@@ -1,4 +1,4 @@
-"""The split between the data that a model learns from and the data that it is judged on."""
+"""The split between the data that a model learns from and the data that it is tested on."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F

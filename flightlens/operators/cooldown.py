@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightlens.functions.clock import elapsed, floor_to
+from flightlens.functions.totals import Total, of_pieces, of_rows, row_count
 from flightlens.operators.carry import carry_across_slices
 from flightlens.operators.slices import SLICE, slice_length
 from flightlens.operators.windows import value_columns
@@ -32,9 +33,12 @@ def cooldown(hits: DataFrame, quiet_ms: int) -> DataFrame:
     def extended(alerts: Column, time: Column) -> Column:
         return F.when(is_due(F.element_at(alerts, -1), time), F.array_append(alerts, time)).otherwise(alerts)
 
-    # A slice has at most as many distinct times as it has milliseconds.
-    sliced = hits.withColumn(SLICE, floor_to("ts_ms", slice_length(quiet_ms)))
-    slices = sliced.groupBy("drone_id", SLICE).agg(F.sort_array(F.collect_set("ts_ms")).alias("times"))
+    # However many hits a slice has, it has at most one instant per millisecond.
+    values = value_columns(hits)
+    totals = {"hit": Total(F.min, F.struct("ts_ms", "seq", *values)), "n_hits": row_count()}
+    instants = hits.groupBy("drone_id", "ts_ms").agg(*of_rows(totals))
+    sliced = instants.withColumn(SLICE, floor_to("ts_ms", slice_length(quiet_ms)))
+    slices = sliced.groupBy("drone_id", SLICE).agg(F.sort_array(F.collect_list("ts_ms")).alias("times"))
 
     n_early = F.size(F.filter("times", lambda time: elapsed(SLICE, time) < quiet_ms))
     outcomes = F.transform(F.slice("times", 1, n_early + 1), outcome).alias("outcomes")
@@ -43,11 +47,11 @@ def cooldown(hits: DataFrame, quiet_ms: int) -> DataFrame:
         "drone_id", SLICE, F.aggregate("times", F.array("earlier_alert"), extended).alias("alerts")
     )
 
-    values = value_columns(hits)
     governing = F.array_max(F.filter("alerts", lambda alert: alert <= F.col("ts_ms")))
     return (
         sliced.join(alerts, ["drone_id", SLICE])
         .groupBy("drone_id", governing.alias("alert_ms"))
-        .agg(F.min(F.struct("ts_ms", "seq", *values)).alias("hit"), (F.count("*") - 1).alias("n_suppressed"))
+        .agg(*of_pieces(totals))
+        .withColumn("n_suppressed", F.col("n_hits") - 1)
         .select("hit.seq", "drone_id", "hit.ts_ms", *(f"hit.{name}" for name in values), "n_suppressed")
     )

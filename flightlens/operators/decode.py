@@ -77,13 +77,9 @@ def _has_sound_fields(line: Column) -> Column:
 
 
 @built_once
-def reject_reason(column: str = "line") -> Column:
-    """Why the line in a column is no well-formed message, or null if it is one.
-
-    Nearly every line has the usual ``layout``, which one pattern match proves well-formed. Only the
-    others pay for a type check of every key.
-    """
-    line = F.col(column)
+def _reject_reason() -> Column:
+    """Why ``line`` is no well-formed message, or null if it is one, by a type check of every key."""
+    line = F.col("line")
 
     def fault(envelope: Column) -> Column:
         typed = {key: has_type(envelope[key], sql_type) for key, (sql_type, _) in _ENVELOPE.items()}
@@ -92,13 +88,22 @@ def reject_reason(column: str = "line") -> Column:
 
     untyped = F.from_json(line, ", ".join(f"{key} VARIANT" for key in _ENVELOPE), _STRICT_JSON)
     return (
-        F.when(line.rlike(layout.message()), F.lit(None).cast("string"))
-        .when(~is_true(line.rlike(r"[^ \t\r\n]")), EMPTY)
+        F.when(~is_true(line.rlike(r"[^ \t\r\n]")), EMPTY)
         .when(~_is_one_object(line), NOT_OBJECT)
         .otherwise(let(untyped, fault))
     )
 
 
+@built_once
+def _usual_envelope() -> Column:
+    """The envelope of a line in the usual layout, which is thereby known to be well-formed; else null."""
+
+    def typed(texts: Column) -> Column:
+        return F.struct(*(texts[i].try_cast(kind).alias(key) for i, (key, (kind, _)) in enumerate(_ENVELOPE.items())))
+
+    return layout.captured(layout.message(), len(_ENVELOPE), typed)
+
+
 def decode_lines(
     lines: DataFrame, *, detail: Detail = Detail.FULL, only: Sequence[str] = (), on_error: OnError = "label"
 ) -> DataFrame:
@@ -113,12 +118,19 @@ def decode_lines(
     if detail is not Detail.NONE:
         schema.append(detail.value)
         columns.append("_entry.fields AS fields")
-    checked = enforce(with_costly_column(lines, "reject_reason", reject_reason()), on_error)
+
+    # Nearly every line has the usual layout. Only the others pay for the full check.
+    reason = F.when(F.col("_envelope").isNull(), _reject_reason())
+    matched = with_costly_column(lines, "_envelope", _usual_envelope())
+    checked = enforce(with_costly_column(matched, "reject_reason", reason), on_error)
+
     wanted = F.col("reject_reason").isNull()
     if only:
-        wanted &= may_be_named(only)
+        wanted &= F.col("_envelope").isNull() | F.col("_envelope.name").isin(*only)
     entry = F.when(wanted, F.from_json("line", ", ".join(schema)))
-    return with_costly_column(checked, "_entry", entry).selectExpr("*", *columns).drop("_entry")
+    if detail is Detail.NONE:
+        entry = F.coalesce("_envelope", entry)
+    return with_costly_column(checked, "_entry", entry).selectExpr("*", *columns).drop("_envelope", "_entry")
 
 
 def may_be_named(names: Sequence[str]) -> Column:

@@ -7,7 +7,12 @@ a line that they do not match is left to the JSON parser.
 
 import re
 import string
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from flightlens.functions.columns import let
 
 # Java tests listed characters against a table, which is much faster than ranges or a negated class.
 _PLAIN = string.ascii_letters + string.digits + re.escape(" %()*+,-./:^_")
@@ -45,6 +50,14 @@ def among_others(fields: Sequence[str], units: Iterable[str]) -> str:
 
 
 def message(name: str = TEXT, fields: str | None = None) -> str:
-    """A whole line. Its time is the last group captured."""
-    envelope = f'"gcs_timestamp_ms":({WHOLE}),"id":{TEXT},"instance":{WHOLE},"name":{name},"setting":(?:true|false)'
-    return rf'\A\{{"fields":\[{fields or _any_number_of(field())}\],{envelope}\}}\z'
+    """A whole line. After any groups of the fields, it captures time, id, instance, name and setting."""
+    text = f'"([{_PLAIN}]*)"'
+    header = f'"gcs_timestamp_ms":({WHOLE}),"id":{text},"instance":({WHOLE}),"name":(?={name}){text}'
+    return rf'\A\{{"fields":\[{fields or _any_number_of(field())}\],{header},"setting":(true|false)\}}\z'
+
+
+def captured(pattern: str, n_groups: int, build: Callable[[Column], Column]) -> Column:
+    """``build`` applied to the texts of the pattern's first groups in ``line``; null if it does not match."""
+    groups = '"'.join(f"${group + 1}" for group in range(n_groups))
+    texts = F.split(F.regexp_replace("line", f"{pattern}|(?s:.+)", groups), '"')
+    return let(texts, lambda found: F.when(found[0] != "", build(found)))

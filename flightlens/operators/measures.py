@@ -114,9 +114,7 @@ class Measure:
 
         fields = layout.among_others([field.pattern(strict_types) for field in self.fields], self.units)
         pattern = layout.message(layout.one_of([self.message]), fields)
-        groups = " ".join(f"${group + 1}" for group in range(len(self.fields) + 1))
-        captured = F.split(F.regexp_replace("line", f"{pattern}|(?s:.+)", groups), " ")
-        found = let(captured, lambda texts: F.when(texts[0] != "", parsed(texts)))
+        found = layout.captured(pattern, len(self.fields) + 1, parsed)
         accepted = let(found, lambda sample: F.when(self.accepts(sample["reading"]), sample))
         return F.when(F.col("line").endswith(f'"{self.message}","setting":false}}'), accepted)
 

@@ -184,8 +184,10 @@ def _without_surplus_twins(points: DataFrame, k: int) -> DataFrame:
 
 def _search_by_cells(points: DataFrame, k: int, slack: float, cell_size: int) -> DataFrame:
     candidates = materialize(_without_surplus_twins(points, k), "candidates")
-    depth = min(MAX_DEPTH, max(0, math.ceil(math.log2(candidates.count() / cell_size))))
-    sample = _matrix(candidates.orderBy(F.xxhash64(*ID)).select("features").limit(SAMPLE_PER_CELL * 2**depth).toArrow())
+    n_candidates = candidates.count()
+    depth = min(MAX_DEPTH, max(0, math.ceil(math.log2(n_candidates / cell_size))))
+    n_wanted = min(n_candidates, SAMPLE_PER_CELL * 2**depth)
+    sample = _matrix(candidates.select("features").sample(n_wanted / n_candidates, 0).limit(2 * n_wanted).toArrow())
     placed = _sent_to_cells(candidates, _Tree.grow(sample, depth).leaves, 1)
     cells = _Cells.measure(placed, sample.shape[1])
 

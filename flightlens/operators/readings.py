@@ -15,10 +15,10 @@ OUT_OF_RANGE = "out_of_range"
 
 
 @built_once
-def _judged(measures: tuple[Measure, ...], strict_types: bool) -> Column:
+def _verdict(measures: tuple[Measure, ...], strict_types: bool) -> Column:
     """What a decoded line amounts to, as a struct of the result's columns; null if it is of no interest."""
 
-    def judge(found: Column) -> Column:
+    def verdict_on(found: Column) -> Column:
         in_range = {measure.message: measure.accepts(found[measure.message]) for measure in measures}
         accepted, complete = any_of(in_range.values()), any_of(found[name].isNotNull() for name in in_range)
         verdict = F.struct(
@@ -33,7 +33,7 @@ def _judged(measures: tuple[Measure, ...], strict_types: bool) -> Column:
         decoded = measure.reading(strict_types=strict_types)
         return F.coalesce(F.col("_usual")[measure.message]["reading"], decoded).alias(measure.message)
 
-    return let(F.struct(*map(reading, measures)), judge)
+    return let(F.struct(*map(reading, measures)), verdict_on)
 
 
 def read_lines(lines: DataFrame, measures: Sequence[Measure], *, strict_types: bool = False) -> DataFrame:
@@ -48,8 +48,8 @@ def read_lines(lines: DataFrame, measures: Sequence[Measure], *, strict_types: b
     is_unusual = all_of(F.col("_usual")[name].isNull() for name in names)
     sifted = with_costly_column(lines, "_usual", F.struct(*usual)).withColumn("line", F.when(is_unusual, F.col("line")))
     decoded = decode_lines(sifted, detail=Detail.VALUES, only=names)
-    judged = with_costly_column(decoded, "_verdict", _judged(tuple(measures), strict_types))
-    return judged.where(F.col("_verdict").isNotNull()).select(*lines.drop("line").columns, "_verdict.*")
+    read = with_costly_column(decoded, "_verdict", _verdict(tuple(measures), strict_types))
+    return read.where(F.col("_verdict").isNotNull()).select(*lines.drop("line").columns, "_verdict.*")
 
 
 def accepted_readings(read: DataFrame) -> DataFrame:

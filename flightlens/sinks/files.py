@@ -1,5 +1,6 @@
 """The few file operations that the sinks need, on any file system that Spark can write to."""
 
+import copy
 import uuid
 from collections.abc import Callable
 
@@ -10,14 +11,15 @@ class Location:
     """A file or folder, reached through the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
         self.path = path.rstrip("/")
         self._jvm = spark._jvm
         self._path = self._jvm.org.apache.hadoop.fs.Path(self.path)
         self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def __truediv__(self, name: str) -> "Location":
-        return Location(self.spark, f"{self.path}/{name}")
+        child = copy.copy(self)
+        child.path, child._path = f"{self.path}/{name}", self._path.suffix(f"/{name}")
+        return child
 
     def exists(self) -> bool:
         """Whether anything is there."""

@@ -51,7 +51,8 @@ class StreamSource:
         """The stream of telemetry lines: ``seq``, ``drone_id``, ``received_at`` and ``line``.
 
         Bare lines carry no offset, so their ``seq`` is a hash of the line and of its file or arrival
-        time. It breaks ties repeatably, though not in order of arrival.
+        time. It breaks ties repeatably, though not in order of arrival, and makes equal lines of one
+        file count once.
         """
         if self.format == "text":
             lines = self._reader(spark).option("recursiveFileLookup", "true").load(self._pattern())

@@ -9,6 +9,7 @@ import math
 from abc import abstractmethod
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +30,7 @@ from flightlens.operators.detect import (
 )
 from flightlens.operators.measures import ACCELERATION, ATTITUDE, Measure
 from flightlens.operators.readings import accepted_readings, read_lines, series_of
-from flightlens.operators.series import axis_series
+from flightlens.operators.series import axis_series, without_copies
 from flightlens.operators.slices import BY_DRONE
 from flightlens.operators.windows import DRONE_WINDOW, WINDOW, tumble
 from flightlens.plans.staging import cached
@@ -59,11 +60,14 @@ class BandAlerts(ReadingsJob):
         self.table = KeyedTable(spark, self.path("bumps"), ["seq"], "ts_ms")
         self.feed = AlertFeed(spark, self.path("alerts"))
 
-    def write_readings(self, readings: DataFrame, batch_id: int) -> None:
+    def detect(self, readings: DataFrame) -> DataFrame:
+        """The alerts that the readings give, each with its line of text."""
         vertical = axis_series(series_of(readings, self.acceleration), "z", "axis_accel")
-        alerts = band_bumps(vertical, "axis_accel", self.band).select(*ALERT_COLUMNS)
-        self.feed.publish(alerts, batch_id)
-        self.table.upsert(alerts.withColumn("alert", alert_line()), [batch_id])
+        hits = without_copies(band_bumps(vertical, "axis_accel", self.band))
+        return hits.select(*ALERT_COLUMNS, alert_line().alias("alert"))
+
+    def write_readings(self, readings: DataFrame, batch_id: int) -> None:
+        Output(self.table, self.detect, self.feed).extend(readings, batch_id)
 
     def result(self) -> DataFrame:
         return self.table.read()
@@ -184,9 +188,9 @@ class ArrivalTimeAlerts(_RevisedAlerts):
 class SettledAlerts(BatchWritingJob):
     """``NormalizedAlerts`` for receivers that cannot take an alert back, such as a pager.
 
-    A window is judged once, when the fleet's clock has passed its end by ``lateness_ms``. Nothing is
-    stored but open windows and alerts. Lines that come later than that are not counted; the
-    query's progress reports them as ``numRowsDroppedByWatermark``.
+    A window is tested once, when the fleet's clock has passed its end by ``lateness_ms``. Lines that
+    come later are not counted; the query's progress reports them as ``numRowsDroppedByWatermark``.
+    Nothing is stored but open windows and alerts, so run ``Ingest`` beside it to keep the bad lines.
     """
 
     def __init__(
@@ -210,9 +214,9 @@ class SettledAlerts(BatchWritingJob):
         return closed_windows(readings, math.lcm(self.rule.window_ms, PEAK_BUCKET_MS), self.lateness_ms)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as readings, cached(_upright_alerts(readings, self.measures, self.rule)) as alerts:
-            self.feed.publish(alerts, batch_id)
-            self.table.upsert(alerts, [batch_id])
+        detect = partial(_upright_alerts, measures=self.measures, rule=self.rule)
+        with cached(batch) as readings:
+            Output(self.table, detect, self.feed).extend(readings, batch_id)
 
     def result(self) -> DataFrame:
         return self.table.read()

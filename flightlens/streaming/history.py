@@ -33,12 +33,16 @@ _SPAN = "_span"
 
 @dataclass(frozen=True)
 class Output:
-    """A table that follows from the history by ``compute``, and optionally a feed of its changes."""
+    """A table that follows from rows by ``compute``, and optionally a feed of its changes."""
 
     table: KeyedTable
     compute: Callable[[DataFrame], DataFrame]
     feed: AlertFeed | None = None
 
+    def extend(self, rows: DataFrame, batch_id: int) -> None:
+        """Store the results of rows that affect no earlier result."""
+        self.replace(None, self.compute(rows), batch_id)
+
     def replace(self, old: DataFrame | None, new: DataFrame, batch_id: int) -> None:
         """Store the new rows in place of the old ones."""
         if self.feed is None:
@@ -67,12 +71,9 @@ class History(ABC):
         if self.rows.exists():
             self.rows.append(new)
             self._revise(new, batch_id)
-            return
-
-        def begin(output: Output) -> None:
-            output.replace(None, output.compute(without_copies(new)), batch_id)
-
-        run_together(self.spark, [partial(self.rows.append, new), *(partial(begin, output) for output in self.outputs)])
+        else:
+            first_results = (partial(output.extend, without_copies(new), batch_id) for output in self.outputs)
+            run_together(self.spark, [partial(self.rows.append, new), *first_results])
 
 
 class SpanHistory(History):

@@ -112,7 +112,7 @@ class DocumentExport(StreamJob):
 class ResendFilter(BatchWritingJob):
     """Keep each well-formed message once, under the lowest ``seq`` among its copies.
 
-    A copy has the message time of its original, however much later it arrives. So a batch only has to
+    All copies have the same message time, however far apart they arrive. So a batch only has to
     look up the hours of its own messages in the table of kept lines, and there is no state to expire.
     """
 

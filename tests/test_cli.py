@@ -32,13 +32,14 @@ def test_bare_lines_take_their_drone_from_the_path_or_the_command_line(tmp_path)
     ]
 
 
-def test_store_backfill_and_export(tmp_path):
+def test_store_backfill_compact_and_export(tmp_path):
     write_log(tmp_path / "feed/flight.jsons", attitude(1, 10.0))
     write_log(tmp_path / "logs/drone=a/flight.jsons", attitude(2, 20.0))
     source = f"--source {tmp_path}/feed/flight.jsons --format text --drone-id a"
     main(f"stream store {source} --output {tmp_path}/out --tables actualattitude --once".split())
     main(f"backfill --logs {tmp_path}/logs --output {tmp_path}/out".split())
-    main(f"export actualattitude --store {tmp_path}/out --format json --to {tmp_path}/exported".split())
+    main(f"compact actualattitude --store {tmp_path}/out --to {tmp_path}/tidy/actualattitude".split())
+    main(f"export actualattitude --store {tmp_path}/tidy --format json --to {tmp_path}/exported".split())
     assert list(map(json.loads, lines_in(tmp_path / "exported", "*.json"))) == [
         {"drone_id": "a", "event_time": 1, "pitch": 0.0, "roll": 10.0, "yaw": 0.0},
         {"drone_id": "a", "event_time": 2, "pitch": 0.0, "roll": 20.0, "yaw": 0.0},

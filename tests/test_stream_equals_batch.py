@@ -1,14 +1,17 @@
 """However its input is cut up and ordered, a streaming job ends at the result over the whole input.
 
-Each table arrives in random thirds, so most rows are late, by up to decades. The job is built anew for
-each third, and its second batch is lost from the commit log, so that it has to be redone.
+Each table arrives in thirds: at random, so that most rows are late by up to decades, or in order of
+time but for a few stragglers. The job is built anew for each third, and its second batch is lost from
+the commit log, so that it has to be redone.
 """
 
-import random
 from collections.abc import Callable
+from functools import partial
 from pathlib import Path
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -36,23 +39,25 @@ class Case(NamedTuple):
 
 KEPT_LINES_SQL = f"SELECT k.*, line FROM ({live.DROP_RESENDS_SQL}) k JOIN telemetry_lines USING (seq)"
 
-CASES = [
+REVISING = [
     Case(ResultStore, storage.RESULT_TABLES_SQL),
-    Case(ArrivalTimeAlerts, alerts.ARRIVAL_TIME_BUMP_ALERTS_SQL),
     Case(NormalizedAlerts, alerts.NORMALIZED_BUMP_ALERTS_SQL),
-    Case(OutlierAlerts, alerts.OUTLIER_BUMP_ALERTS_SQL),
-    Case(BandAlerts, alerts.BAND_BUMP_ALERTS_SQL),
     Case(LowBattery, live.LOW_BATTERY_SQL, ("battery_samples",)),
     Case(AlertCooldown, live.ALERT_COOLDOWN_SQL, ("accel_samples",)),
     Case(CommandedTilts, live.COMMANDED_TILTS_SQL, ("accel_samples", "command_samples")),
+    Case(FlightSessions, live.FLIGHT_SESSIONS_SQL),
+    Case(AttitudeOutages, live.ATTITUDE_OUTAGES_SQL),
+]
+OTHERS = [
+    Case(ArrivalTimeAlerts, alerts.ARRIVAL_TIME_BUMP_ALERTS_SQL),
+    Case(OutlierAlerts, alerts.OUTLIER_BUMP_ALERTS_SQL),
+    Case(BandAlerts, alerts.BAND_BUMP_ALERTS_SQL),
     Case(SlidingVibration, live.SLIDING_VIBRATION_SQL, ("accel_samples",)),
     Case(Ingest, storage.INGEST_STREAM_SQL),
     Case(DocumentExport, storage.DOCUMENT_EXPORT_SQL),
     Case(ResendFilter, KEPT_LINES_SQL),
     Case(MessageRates, live.MESSAGE_RATES_SQL),
     Case(LatestState, live.LATEST_STATE_SQL),
-    Case(FlightSessions, live.FLIGHT_SESSIONS_SQL),
-    Case(AttitudeOutages, live.ATTITUDE_OUTAGES_SQL),
 ]
 
 
@@ -64,28 +69,41 @@ def forget_last_commit(job: StreamJob) -> None:
     last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
 
 
-def run_in_thirds(spark, source: str, scratch: Path, case: Case) -> StreamJob:
-    """Feed the tables to a job in three deliveries, restarting it each time."""
-    arriving = scratch / "arriving"
+def at_random(table: pa.Table) -> np.ndarray:
+    """The third in which each row arrives."""
+    return np.random.default_rng(0).integers(3, size=len(table))
+
+
+def nearly_in_order(table: pa.Table) -> np.ndarray:
+    """The third in which each row arrives, if every tenth is up to two minutes late."""
+    rows, rng = table.to_pandas(), np.random.default_rng(0)
+    sent_ms = rows["ts_ms"] if "ts_ms" in rows else rows["received_at"].astype("int64") // 1000
+    arrival = sent_ms + rng.integers(120_000, size=len(rows)) * (rng.random(len(rows)) < 0.1)
+    return np.ceil(3 * arrival.groupby(rows["drone_id"]).rank(pct=True).to_numpy()) - 1
+
+
+def check_in_thirds(spark, source: str, scratch: Path, thirds: Callable[[pa.Table], np.ndarray], case: Case) -> None:
+    """Feed the tables to a job in three deliveries, restarting it each time, and compare it with its SQL."""
+    arriving, output = (scratch / case.job.__name__ / name for name in ("arriving", "output"))
     settings = {"drones": Fleet(spark, source).drones()} if case.job is LowBattery else {}
     for third in range(3):
         for name in case.tables:
             table = pq.read_table(f"{source}/{name}.parquet")
-            order = random.Random(name).sample(range(len(table)), len(table))
-            deliver(arriving, name, table.take(order[third::3]))
-        job = case.job(spark, str(scratch / "output"), **settings)
+            deliver(arriving, name, table.filter(thirds(table) == third))
+        job = case.job(spark, str(output), **settings)
         job.catch_up(*map(Fleet(spark, str(arriving)).stream, case.tables))
         if third == 1:
             forget_last_commit(job)
-    return job
+    assert_matches_sql(job.result(), case.sql, source)
+    if hasattr(job, "feed"):
+        assert_rows(job.feed.standing(), job.result().select(alert_line()))
+
 
+@pytest.mark.parametrize("case", REVISING + OTHERS, ids=lambda case: case.job.__name__)
+def test_input_in_random_order(request, spark, awkward_fleet, tmp_path, case):
+    run_overlapped(request, partial(check_in_thirds, spark, awkward_fleet, tmp_path, at_random))
 
-@pytest.mark.parametrize("case", CASES, ids=lambda case: case.job.__name__)
-def test_job_ends_at_the_result_over_the_whole_input(request, spark, awkward_fleet, tmp_path, case):
-    def check(case: Case) -> None:
-        job = run_in_thirds(spark, awkward_fleet, tmp_path / case.job.__name__, case)
-        assert_matches_sql(job.result(), case.sql, awkward_fleet)
-        if hasattr(job, "feed"):
-            assert_rows(job.feed.standing(), job.result().select(alert_line()))
 
-    run_overlapped(request, check)
+@pytest.mark.parametrize("case", REVISING, ids=lambda case: case.job.__name__)
+def test_input_nearly_in_order(request, spark, awkward_fleet, tmp_path, case):
+    run_overlapped(request, partial(check_in_thirds, spark, awkward_fleet, tmp_path, nearly_in_order))
