@@ -29,6 +29,19 @@ def _with_twins(windows: DataFrame) -> DataFrame:
     return salted_join(drones, groups, ["record"]).drop("record")
 
 
+def _without_repeated_groups(walks: DataFrame) -> DataFrame:
+    """Drop the ``end`` of the walks from a window whose drones meet again in many other windows.
+
+    Drones are paired per start and end of their walks. For a formation that would give the same pairs
+    over and over, so each window takes whichever grouping gives fewer.
+    """
+    groups = walks.groupBy("top", "end").count()
+    repeats = F.sum(F.pow("count", 2)) > F.pow(F.col("top.degree"), 2)
+    windows = groups.where(F.col("count") > 1).groupBy("top").agg(repeats.alias("repeats"))
+    kept_end = F.when(~F.col("repeats"), F.col("end")).alias("end")
+    return salted_join(walks, windows, ["top"]).select("top", kept_end, "via").distinct()
+
+
 def _sharing_two_windows(bumps: DataFrame) -> DataFrame:
     """The pairs (``drone_id``, ``other_id``) that bump together in two or more windows; the first bumps less.
 
@@ -46,7 +59,7 @@ def _sharing_two_windows(bumps: DataFrame) -> DataFrame:
     walks = materialize(salted_join(steps, uphill, ["via"]).where(F.col("end") < F.col("top")), "walks")
     from_drone = F.col("top.drone_id").isNotNull()
     drone_on_top = walks.where(from_drone).groupBy("top", "end").count().where(F.col("count") >= 2)
-    from_window = walks.where(~from_drone)
+    from_window = _without_repeated_groups(walks.where(~from_drone))
     window_on_top = salted_join(from_window, from_window.withColumnRenamed("via", "other"), ["top", "end"])
     return (
         drone_on_top.select("end.drone_id", F.col("top.drone_id").alias("other_id"))
