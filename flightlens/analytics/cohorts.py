@@ -3,7 +3,7 @@
 Two drones are *linked* if, of the windows in which both fly and at least one bumps, both bump in at
 least two and in at least half. Pairing everybody who bumps in a window would be quadratic in the
 size of a gust, so the search is narrowed twice, both times without losing a link: drones with
-identical records are handled as one, and only drones with two bump windows in common are compared.
+identical records are handled as one, and candidates are sought by two shared windows rather than one.
 """
 
 from pyspark.sql import DataFrame
@@ -42,8 +42,8 @@ def _without_repeated_groups(walks: DataFrame) -> DataFrame:
     return salted_join(walks, windows, ["top"]).select("top", kept_end, "via").distinct()
 
 
-def _sharing_two_windows(bumps: DataFrame) -> DataFrame:
-    """The pairs (``drone_id``, ``other_id``) that bump together in two or more windows; the first bumps less.
+def _candidates(bumps: DataFrame) -> DataFrame:
+    """Pairs (``drone_id``, ``other_id``) that include all who bump together twice. The first bumps less.
 
     Such a pair closes a cycle of four in the graph of drones and windows. Each cycle is found from
     its busiest corner by walking two steps downhill (Chiba and Nishizeki, "Arboricity and Subgraph
@@ -69,7 +69,7 @@ def _sharing_two_windows(bumps: DataFrame) -> DataFrame:
 
 
 def _linked(pairs: DataFrame, windows: DataFrame, window_ms: int) -> DataFrame:
-    """The pairs that bump together in at least half of the windows that count, compared 64 at a time."""
+    """The candidate pairs that are linked, with their windows compared 64 at a time."""
     block = floor_to(WINDOW, WINDOWS_PER_MASK * window_ms)
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), ((F.col(WINDOW) - block) / window_ms).cast("int"))
     masks = windows.groupBy("drone_id", block.alias("block")).agg(
@@ -82,7 +82,7 @@ def _linked(pairs: DataFrame, windows: DataFrame, window_ms: int) -> DataFrame:
         pairs.join(masks, "drone_id")
         .join(others, ["other_id", "block"])
         .groupBy("drone_id", "other_id")
-        .agg((2 * together >= either).alias("is_linked"))
+        .agg(((together >= 2) & (2 * together >= either)).alias("is_linked"))
         .where("is_linked")
         .drop("is_linked")
     )
@@ -94,7 +94,7 @@ def cohorts_of_windows(windows: DataFrame, window_ms: int) -> DataFrame:
     can_link = F.col("n_bumps") >= 2
     leaders = drones.where(can_link & (F.col("drone_id") == F.col("leader")))
     bumps = salted_join(windows.where("bumped"), leaders.select("drone_id", "n_bumps"), ["drone_id"])
-    links = materialize(_linked(_sharing_two_windows(bumps), windows, window_ms), "links")
+    links = materialize(_linked(_candidates(bumps), windows, window_ms), "links")
 
     ends = links.union(links.select("other_id", "drone_id")).toDF("leader", "drone_id")
     reach = ends.join(leaders.select("drone_id", "n_twins"), "drone_id").groupBy("leader")

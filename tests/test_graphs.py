@@ -33,7 +33,8 @@ def test_components_follow_long_chains_and_hubs(spark):
     assert_rows(found, [(node, min(group)) for node, group in groups.items() if node != min(group)])
 
 
-def test_cohorts_equal_the_comparison_of_all_pairs(spark):
+def mixed_fleet() -> dict:
+    """Per drone and flown window, whether it bumps: chance meetings, one gust for all, twins and loners."""
     rng = random.Random(11)
     records = {
         f"d{i:02}": {w: rng.random() < 0.4 for w in rng.sample(range(60, 72), rng.choice((2, 4, 9)))} | {0: True}
@@ -42,7 +43,18 @@ def test_cohorts_equal_the_comparison_of_all_pairs(spark):
     records |= {f"twin{i}": {-1: True, 60: True, 61: False, 62: True} for i in range(4)}
     records |= {f"once{i}": {500: True, 501: False} for i in range(2)}
     records |= {f"restless{i}": {w: (w + i) % 9 > 0 for w in range(-5, 200)} for i in range(2)}
-    records["calm"] = {60: False}
+    return records | {"calm": {60: False}}
+
+
+def formation_with_visitors() -> dict:
+    """A formation that is shaken again and again, and visitors who each share only some of its gusts."""
+    records = {f"f{i:02}": dict.fromkeys(range(8), True) | {100 + i: False} for i in range(20)}
+    return records | {f"v{w}": {0: True, w: True} for w in range(1, 5)}
+
+
+@pytest.mark.parametrize("fleet", [mixed_fleet, formation_with_visitors])
+def test_cohorts_equal_the_comparison_of_all_pairs(spark, fleet):
+    records = fleet()
 
     def linked(one, other):
         shaken = [(one[w], other[w]) for w in one.keys() & other.keys() if one[w] or other[w]]
