@@ -13,6 +13,7 @@ from flightlens.operators import measures
 from flightlens.queries import alerts, bumps, extraction, flights, link, live, logs, sensors, series, storage
 from flightlens.schemas import TABLES
 from flightlens.session import build_session
+from flightlens.sinks.external import ExternalStore
 from flightlens.sinks.results import ACTUAL_ATTITUDE, RESULT_TABLES
 from flightlens.sinks.tables import KeyedTable
 from flightlens.sources.logs import read_log_files, tag_drone
@@ -38,10 +39,10 @@ class JobKind(NamedTuple):
 
 
 STREAM_JOBS = {
-    "store": JobKind(ResultStore, ("tables",)),
+    "store": JobKind(ResultStore, ("tables", "mirror")),
     "ingest": JobKind(Ingest),
     "series": JobKind(SeriesExport, ("measure",)),
-    "documents": JobKind(DocumentExport),
+    "documents": JobKind(DocumentExport, ("index",)),
     "drop-resends": JobKind(ResendFilter),
     "band-alerts": JobKind(BandAlerts, ("acceleration_message",)),
     "outlier-alerts": JobKind(OutlierAlerts, ("acceleration_message",)),
@@ -78,7 +79,10 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
         source = StreamSource(location, args.format, dict(args.option), args.drone_id)
         return source.feed(spark) if table == FEED_TABLE else source.rows(spark, TABLES[table])
 
+    external = args.sink_format and ExternalStore(args.sink_format, dict(args.sink_option))
     settings = {
+        "mirror": external,
+        "index": external,
         "tables": [LAYOUTS[name] for name in args.tables],
         "measure": MEASURES[args.message],
         "acceleration_message": args.message,
@@ -135,7 +139,9 @@ def _listing(described: dict) -> str:
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands."""
+    options = {"type": _option, "action": "append", "default": [], "metavar": "KEY=VALUE"}
     parser = argparse.ArgumentParser(prog="flightlens", description=__doc__)
+    parser.add_argument("--conf", **options, help="a Spark setting, which also overrides the library's defaults")
     commands = parser.add_subparsers(required=True)
 
     def command(name: str, run: Callable, summary: str, epilog: str | None = None) -> argparse.ArgumentParser:
@@ -144,7 +150,6 @@ def build_parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    options = {"type": _option, "action": "append", "default": [], "metavar": "KEY=VALUE"}
     message = {"default": measures.ACCELERATION.message, "choices": MEASURES}
 
     jobs = _listing({name: kind.job for name, kind in STREAM_JOBS.items()})
@@ -160,6 +165,8 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("--drones", help="the fleet register, as Parquet")
     stream.add_argument("--tables", nargs="+", choices=LAYOUTS, default=list(LAYOUTS), help="what store keeps")
     stream.add_argument("--message", **message, help="what series exports, or alert jobs read acceleration from")
+    stream.add_argument("--sink-format", help="a Spark connector that store mirrors to, or documents writes to")
+    stream.add_argument("--sink-option", **options, help="an option for it; {table} stands for the table's name")
     stream.add_argument("--lateness-ms", type=int, default=2000, help="how long settled-alerts waits for stragglers")
 
     reprocess = command("reprocess", _reprocess, "Find the bumps in recorded logs.")
@@ -190,7 +197,7 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command, on the active Spark session if there is one."""
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run one command, on a session of its own unless one is given."""
     args = build_parser().parse_args(argv)
-    args.run(SparkSession.getActiveSession() or build_session(), args)
+    args.run(spark or build_session(settings=dict(args.conf)), args)

@@ -1,7 +1,7 @@
 """Estimate the attitude at every acceleration, also where the attitude sensor is silent.
 
 Integrating the gyroscope tells how far the drone has *turned* between any two instants, so every
-observation of an angle can be carried to the instant of an acceleration. Three are: the last
+observation of an angle can be carried to the instant of an acceleration. There are three: the last
 attitude before it, the first after it, and the direction of gravity in the accelerations around it.
 They are averaged by the inverse of their variances, which for an attitude grows with the time that it
 was carried. This is a complementary filter in closed form, made of window sums with no recursion.
@@ -23,6 +23,7 @@ from flightlens.schemas import ANGLES, AXES, RATES, SAMPLE_ID
 GYRO_DRIFT = 2.0
 BLIND_DRIFT = 40.0
 MAX_GYRO_GAP_MS = 1000
+GYRO_RANGE = 4000.0
 
 # Heading changes slowly enough for its rate to bridge a longer gap. Faster turns than this are glitches.
 MAX_HEADING_GAP_MS = 5000
@@ -55,15 +56,15 @@ def _around(name: str) -> Column:
 def _with_rates(timeline: DataFrame) -> DataFrame:
     """Mark what is known of the rates: all three in ``rates``, and that of yaw in ``heading_rate``.
 
-    A gyroscope sample that repeats the one before comes from a frozen sensor and is left out. Two
-    attitudes in close succession also give a heading rate.
+    A gyroscope sample that repeats the one before comes from a frozen sensor and is left out, like
+    one beyond any sensor's range. Two attitudes in close succession also give a heading rate.
     """
     rates = F.when(F.col("roll_rate").isNotNull(), F.struct(*RATES))
     heading = F.when(F.col("yaw").isNotNull(), F.struct("at", "yaw"))
     earlier = {"earlier_rates": rates, "earlier_heading": heading}
     linked = timeline.withColumns({name: F.last(own, True).over(_so_far(-1)) for name, own in earlier.items()})
 
-    is_live = rates.isNotNull() & ~rates.eqNullSafe(F.col("earlier_rates"))
+    is_live = (F.greatest(*map(F.abs, RATES)) <= GYRO_RANGE) & ~rates.eqNullSafe(F.col("earlier_rates"))
     interval = F.col("at") - F.col("earlier_heading.at")
     swing = F.try_divide(wrap(F.col("yaw") - F.col("earlier_heading.yaw")), interval / SECOND_MS)
     credible = F.when((interval <= MAX_GYRO_GAP_MS) & (F.abs(swing) <= MAX_HEADING_RATE), swing)

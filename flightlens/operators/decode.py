@@ -12,7 +12,7 @@ absent, and is kept as a VARIANT, so that ``1``, ``1.0`` and ``"1"`` stay apart.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from enum import Enum
 
 from pyspark.sql import Column, DataFrame
@@ -66,7 +66,7 @@ def _is_one_object(line: Column) -> Column:
 
 
 def _has_sound_fields(line: Column) -> Column:
-    def each(items: Column, holds) -> Column:
+    def each(items: Column, holds: Callable[[Column], Column]) -> Column:
         return is_true(F.forall(items, holds))
 
     def sound(field: Column) -> Column:

@@ -7,7 +7,7 @@ As with any of Spark's file tables, only one write to a table may run at a time.
 """
 
 import json
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 from flightlens.functions.clock import DAY_MS, floor_to
 from flightlens.functions.columns import ColumnOrName, as_column
 from flightlens.operators.series import latest_per_key
+from flightlens.plans.staging import cached
 from flightlens.sinks.files import Location
 
 PERIOD = "period_start"
@@ -90,6 +91,7 @@ class KeyedTable:
     """A table with one current row per key.
 
     Reading only some periods is right as long as all versions of a key have the same ``time``.
+    ``mirror`` is also given the rows of every write, one per key; a deleted row has null values.
     """
 
     def __init__(
@@ -100,7 +102,9 @@ class KeyedTable:
         time: ColumnOrName = "event_time",
         period_ms: int = DAY_MS,
         file_format: str = "parquet",
+        mirror: Callable[[DataFrame], None] | None = None,
     ):
+        self.mirror = mirror
         self.keys = tuple(keys)
         self.time = time
         self.versions = PeriodTable(spark, path, time, period_ms, file_format)
@@ -115,14 +119,24 @@ class KeyedTable:
         ``version`` lists whole numbers or columns of them, and versions compare part by part.
         """
         marked = rows.select(*(columns or rows.columns), _version(version).alias(VERSION))
-        self.versions.append(marked.withColumn(DELETED, F.lit(False)))
+        self._write(marked.withColumn(DELETED, F.lit(False)))
 
     def replace(self, old: DataFrame | None, new: DataFrame, revision: int) -> None:
         """Delete the ``old`` rows and write the ``new`` ones, which may share keys with them."""
         changes = new.withColumns({VERSION: _version([revision, 1]), DELETED: F.lit(False)})
         if old is not None:
             changes = changes.unionByName(old.withColumns({VERSION: _version([revision, 0]), DELETED: F.lit(True)}))
-        self.versions.append(changes)
+        self._write(changes)
+
+    def _write(self, changes: DataFrame) -> None:
+        if self.mirror is None:
+            self.versions.append(changes)
+            return
+        values = [name for name in changes.columns if name not in (*self.keys, VERSION, DELETED)]
+        emptied = {name: F.when(~F.col(DELETED), F.col(name)) for name in values}
+        with cached(changes) as written:
+            self.mirror(self._current(written).withColumns(emptied).drop(VERSION, DELETED))
+            self.versions.append(written)
 
     def _current(self, versions: DataFrame) -> DataFrame:
         return latest_per_key(versions, self.keys, [VERSION])

@@ -110,9 +110,11 @@ class SpanHistory(History):
         return placed.join(spans, [*self.by, _SPAN], "left_semi").select(*rows.columns)
 
     def _revise(self, new: DataFrame, batch_id: int) -> None:
-        last_ms = self.span_ms - 1
+        last_ms, looks_around = self.span_ms - 1, bool(self.lookback_ms or self.lookahead_ms)
         with cached(self._spans_around(new, self.time, self.lookahead_ms, self.lookback_ms)) as stale:
-            needed = self._spans_around(stale, _SPAN, self.lookback_ms, last_ms + self.lookahead_ms)
+            needed = stale
+            if looks_around:
+                needed = self._spans_around(stale, _SPAN, self.lookback_ms, last_ms + self.lookahead_ms)
             touched = needed.select(F.explode(intervals_around(_SPAN, HOUR_MS, after_ms=last_ms))).distinct()
             hours = [hour for (hour,) in touched.collect()]
             if not hours:
@@ -123,7 +125,8 @@ class SpanHistory(History):
                 table, old = output.table, None
                 if table.exists():
                     old = self._within(table.read(before=[batch_id], covering=hours), table.time, stale)
-                output.replace(old, self._within(output.compute(rows), table.time, stale), batch_id)
+                results = output.compute(rows)
+                output.replace(old, self._within(results, table.time, stale) if looks_around else results, batch_id)
 
             with cached(context) as rows:
                 run_together(self.spark, [partial(revise, output, rows) for output in self.outputs])

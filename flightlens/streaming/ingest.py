@@ -17,6 +17,7 @@ from flightlens.operators.readings import read_series
 from flightlens.plans.staging import cached
 from flightlens.schemas import FEED
 from flightlens.sinks.documents import as_documents, read_documents
+from flightlens.sinks.external import ExternalStore
 from flightlens.sinks.tables import KeyedTable, in_few_files
 from flightlens.streaming.job import BatchWritingJob, StreamJob
 
@@ -97,13 +98,22 @@ class SeriesExport(StreamJob):
 
 
 class DocumentExport(StreamJob):
-    """Publish every line that is not null as a JSON document. The line is carried as text, never parsed."""
+    """Publish every line that is not null as a JSON document. The line is carried as text, never parsed.
+
+    The documents go to the output's folder ``documents``, or else straight to a search ``index``.
+    """
 
     schema = StructType([FEED["seq"], FEED["drone_id"], FEED["line"]])
 
+    def __init__(self, spark: SparkSession, output: str | None = None, *, index: ExternalStore | None = None):
+        super().__init__(spark, output)
+        self.index = index
+
     def writer(self, feed: DataFrame) -> DataStreamWriter:
-        documents = as_documents(feed.where(F.col("line").isNotNull()).select(*self.schema.names))
-        return documents.writeStream.format("text").option("path", self.path("documents"))
+        rows = feed.where(F.col("line").isNotNull()).select(*self.schema.names)
+        if self.index:
+            return self.index.stream_writer("documents", rows)
+        return as_documents(rows).writeStream.format("text").option("path", self.path("documents"))
 
     def result(self) -> DataFrame:
         return read_documents(self.spark, self.path("documents"), self.schema)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from flightlens.functions.columns import any_of
 from flightlens.plans.shaping import run_together
 from flightlens.schemas import SAMPLE_ID
+from flightlens.sinks.external import ExternalStore
 from flightlens.sinks.results import FROM_FEED, RESULT_TABLES, ResultTable, stacked
 from flightlens.sinks.tables import KeyedTable
 from flightlens.streaming.history import Output, SpanHistory
@@ -25,12 +26,22 @@ class ResultStore(ReadingsJob):
     """Keep the result tables, all six by default, each in the output's subfolder of its name.
 
     Tables of single readings are upserted straight from the batch. Peaks and attitude pairs depend on
-    neighbouring readings, so they share one history and are revised when late lines arrive.
+    neighbouring readings, so they share one history and are revised when late lines arrive. With a
+    ``mirror``, each batch's rows also go to an external keyed store, a withdrawn peak with a null value.
     """
 
-    def __init__(self, spark: SparkSession, output: str | None = None, tables: Sequence[ResultTable] = RESULT_TABLES):
+    def __init__(
+        self,
+        spark: SparkSession,
+        output: str | None = None,
+        tables: Sequence[ResultTable] = RESULT_TABLES,
+        mirror: ExternalStore | None = None,
+    ):
         super().__init__(spark, output, [measure for layout in tables for measure in layout.measures])
-        self.tables = {layout: KeyedTable(spark, self.path(layout.name)) for layout in tables}
+        self.tables = {
+            layout: KeyedTable(spark, self.path(layout.name), mirror=mirror and partial(mirror.write, layout.name))
+            for layout in tables
+        }
         self.windowed = [layout for layout in tables if layout.span_ms]
         outputs = [Output(self.tables[layout], layout.rows) for layout in self.windowed]
         span_ms = math.lcm(*(layout.span_ms for layout in self.windowed))

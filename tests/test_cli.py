@@ -8,8 +8,13 @@ from flightlens.cli import QUERIES, STREAM_JOBS, main
 from flightlens.schemas import FEED
 from flightlens.sources.streams import StreamSource
 from tests.builders import acceleration, attitude, bumpy_window
+from tests.overlap import run_overlapped
 
-pytestmark = pytest.mark.usefixtures("spark")
+
+@pytest.fixture
+def flightlens(spark):
+    """Run a command line on the tests' session."""
+    return lambda command: main(command.split(), spark)
 
 
 def write_log(path, *lines):
@@ -21,42 +26,60 @@ def lines_in(folder, pattern="*.txt"):
     return sorted(line for path in folder.rglob(pattern) for line in path.read_text().splitlines())
 
 
-def test_bare_lines_take_their_drone_from_the_path_or_the_command_line(tmp_path):
+def test_bare_lines_take_their_drone_from_the_path_or_the_command_line(flightlens, tmp_path):
     write_log(tmp_path / "feed/drone=uav 7/am/1.jsons", acceleration(6, 1.5, name="AccelState"), acceleration(7, 1.5))
     write_log(tmp_path / "feed/2.jsons", acceleration(8, -2, name="AccelState"))
     command = f"stream band-alerts --source {tmp_path}/feed --format text --output {tmp_path}/out --once"
-    main(f"{command} --drone-id spare --message AccelState --option maxFilesPerTrigger=1".split())
+    flightlens(f"{command} --drone-id spare --message AccelState --option maxFilesPerTrigger=1")
     assert lines_in(tmp_path / "out/alerts") == [
         "spare @ 1970-01-01T00:00:00.008Z:\tBUMP DETECTED:\t-2.0",
         "uav 7 @ 1970-01-01T00:00:00.006Z:\tBUMP DETECTED:\t1.5",
     ]
 
 
-def test_store_backfill_compact_and_export(tmp_path):
+def test_store_backfill_compact_and_export(flightlens, tmp_path):
     write_log(tmp_path / "feed/flight.jsons", attitude(1, 10.0))
     write_log(tmp_path / "logs/drone=a/flight.jsons", attitude(2, 20.0))
     source = f"--source {tmp_path}/feed/flight.jsons --format text --drone-id a"
-    main(f"stream store {source} --output {tmp_path}/out --tables actualattitude --once".split())
-    main(f"backfill --logs {tmp_path}/logs --output {tmp_path}/out".split())
-    main(f"compact actualattitude --store {tmp_path}/out --to {tmp_path}/tidy/actualattitude".split())
-    main(f"export actualattitude --store {tmp_path}/tidy --format json --to {tmp_path}/exported".split())
+    flightlens(f"stream store {source} --output {tmp_path}/out --tables actualattitude --once")
+    flightlens(f"backfill --logs {tmp_path}/logs --output {tmp_path}/out")
+    flightlens(f"compact actualattitude --store {tmp_path}/out --to {tmp_path}/tidy/actualattitude")
+    flightlens(f"export actualattitude --store {tmp_path}/tidy --format json --to {tmp_path}/exported")
     assert list(map(json.loads, lines_in(tmp_path / "exported", "*.json"))) == [
         {"drone_id": "a", "event_time": 1, "pitch": 0.0, "roll": 10.0, "yaw": 0.0},
         {"drone_id": "a", "event_time": 2, "pitch": 0.0, "roll": 20.0, "yaw": 0.0},
     ]
 
 
-def test_reprocess_reads_a_folder_of_log_files(tmp_path):
+def test_documents_can_go_through_another_connector(flightlens, spark, tmp_path):
+    write_log(tmp_path / "feed/drone=a/flight.jsons", attitude(1))
+    sink = f"--sink-format orc --sink-option path={tmp_path}/{{table}}"
+    flightlens(f"stream documents --source {tmp_path}/feed --format text --output {tmp_path}/out --once {sink}")
+    assert spark.read.orc(f"{tmp_path}/documents").select("drone_id", "line").collect() == [("a", attitude(1))]
+
+
+@pytest.mark.parametrize("job", STREAM_JOBS)
+def test_every_job_runs_from_the_command_line(flightlens, request, data_root, tmp_path, job):
+    def run(job: str) -> None:
+        tables = data_root / "sf0.001"
+        sources = " ".join(f"--source {tables}/{table}.parquet" for table in STREAM_JOBS[job].sources)
+        flightlens(f"stream {job} {sources} --drones {tables}/drones.parquet --output {tmp_path}/{job} --once")
+        assert any((tmp_path / job).rglob("part-*"))
+
+    run_overlapped(request, run)
+
+
+def test_reprocess_reads_a_folder_of_log_files(flightlens, tmp_path):
     for name in ("flight.jsons", "copy.jsons"):
         write_log(tmp_path / "logs/drone=a/1970-01-01" / name, *bumpy_window(0, 900, -30.0))
-    main(f"reprocess --logs {tmp_path}/logs --output {tmp_path}/out".split())
+    flightlens(f"reprocess --logs {tmp_path}/logs --output {tmp_path}/out")
     assert lines_in(tmp_path / "out/alerts") == ["a @ 1970-01-01T00:00:00.900Z:\tBUMP DETECTED:\t-30.0"]
 
 
-def test_a_query_is_shown_or_saved(spark, sample_fleet, tmp_path, capsys):
-    main(["query", "history_extent", "--tables", sample_fleet])
+def test_a_query_is_shown_or_saved(flightlens, spark, sample_fleet, tmp_path, capsys):
+    flightlens(f"query history_extent --tables {sample_fleet}")
     assert "n_attitudes" in capsys.readouterr().out
-    main(["query", "history_extent", "--tables", sample_fleet, "--output", str(tmp_path / "extents")])
+    flightlens(f"query history_extent --tables {sample_fleet} --output {tmp_path}/extents")
     assert spark.read.parquet(str(tmp_path / "extents")).count() > 0
 
 
@@ -68,11 +91,11 @@ def test_help_lists_what_can_be_run(command, names, capsys):
     assert all(f"  {name} " in shown for name in names)
 
 
-def test_missing_inputs_are_named(tmp_path):
+def test_missing_inputs_are_named(flightlens, tmp_path):
     with pytest.raises(SystemExit, match="--drones"):
-        main(f"stream low-battery --source {tmp_path} --output {tmp_path}/out".split())
+        flightlens(f"stream low-battery --source {tmp_path} --output {tmp_path}/out")
     with pytest.raises(SystemExit, match="accel_samples, command_samples"):
-        main(f"stream commanded-tilts --source {tmp_path} --output {tmp_path}/out".split())
+        flightlens(f"stream commanded-tilts --source {tmp_path} --output {tmp_path}/out")
 
 
 def test_a_socket_feed_has_the_usual_shape_before_it_connects(spark):

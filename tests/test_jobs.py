@@ -14,6 +14,7 @@ from pyspark.errors import StreamingQueryException
 from flightlens.jobs.backfill import merge_logs, with_outcomes
 from flightlens.jobs.reprocess import LogReprocessor
 from flightlens.operators import measures
+from flightlens.sinks.external import ExternalStore
 from flightlens.sinks.results import ACTUAL_ATTITUDE, BATTERY_POWER, GROUPED_PEAKS, PEAKS
 from flightlens.sources.fleet import Fleet
 from flightlens.sources.logs import tag_drone
@@ -100,6 +101,14 @@ def test_of_two_buckets_on_one_grid_point_the_later_peak_wins_though_weaker_and_
     assert_rows(job.read(GROUPED_PEAKS), [("a", 1500, -30.0)])
 
 
+def test_a_mirror_is_told_of_new_and_withdrawn_peaks(spark, receiver, tmp_path):
+    mirror = ExternalStore("orc", {"path": f"{tmp_path}/mirrored-{{table}}"})
+    job = ResultStore(spark, tables=[PEAKS], mirror=mirror).catch_up(receiver.receive(*bumpy_window(0, 900, -30.0)))
+    job.catch_up(receiver.receive(attitude(900, 70.0)))
+    assert job.read(PEAKS).isEmpty()
+    assert_rows(spark.read.orc(f"{tmp_path}/mirrored-peaks"), [("a", 900, -30.0), ("a", 900, None)])
+
+
 def test_absurd_clocks_stop_nothing(spark, receiver):
     absurd = [make(ts_ms, 1.0) for ts_ms in (-(2**63), 2**63 - 1, 2**62) for make in (acceleration, attitude)]
     job = ResultStore(spark, tables=[PEAKS, ACTUAL_ATTITUDE]).catch_up(receiver.receive(*absurd))
