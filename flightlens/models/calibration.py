@@ -1,16 +1,15 @@
 """Iterative estimates per accelerometer.
 
-The samples are cached where they were read. Each pass joins one small row of state per drone to
-them and aggregates map-side, so a drone with a third of all samples costs no more than the others.
+Each pass joins one small row of state per drone to the cached samples and aggregates map-side, so a
+drone with a third of all samples is spread over as many tasks as any other third.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightlens.functions.geometry import GRAVITY, Vector
-from flightlens.operators.slices import BY_DRONE
 from flightlens.operators.windows import sample_sd
-from flightlens.plans.joins import join_for
+from flightlens.plans.iteration import passes_over
 from flightlens.plans.shaping import union_all
 from flightlens.plans.staging import cached, cut_lineage
 from flightlens.schemas import AXES
@@ -40,11 +39,11 @@ def sigma_clipped_baseline(series: DataFrame, value: str = "z", deviations: floa
     unsettled = is_outlier(F.col("least")) | is_outlier(F.col("greatest"))
     survives = sample.between(F.col("least"), F.col("greatest")) & ~is_outlier(sample)
 
-    with cached(series.select("drone_id", value)) as samples:
+    with cached(series.select("seq", "drone_id", value)) as samples:
         states = [cut_lineage(samples.groupBy("drone_id").agg(*kept))]
-        join = join_for(states[0])
-        while len(states) <= passes and not (active := states[-1].where(unsettled)).isEmpty():
-            states.append(cut_lineage(join(samples, active, BY_DRONE).where(survives).groupBy("drone_id").agg(*kept)))
+        with passes_over(samples, states[0]) as samples_with:
+            while len(states) <= passes and not (active := states[-1].where(unsettled)).isEmpty():
+                states.append(cut_lineage(samples_with(active).where(survives).groupBy("drone_id").agg(*kept)))
 
     last = F.min_by(F.struct("mean", "sd"), "n_kept")
     return union_all(states).groupBy("drone_id").agg(
@@ -64,23 +63,22 @@ def accelerometer_offsets(accelerations: DataFrame, passes: int = 10, min_sample
     """
     biases = [f"bias_{axis}" for axis in AXES]
     centred = Vector.of(*(F.col(axis) - F.col(bias) for axis, bias in zip(AXES, biases, strict=True)))
-    radius = F.col("radius")
+    distance, radius = centred.length(), F.col("radius")
     drawn_in = [
         F.avg(F.col(axis) - F.when(radius > 0, GRAVITY * (part / radius)).otherwise(0.0)).alias(bias)
         for axis, part, bias in zip(AXES, centred, biases, strict=True)
     ]
     n_samples = F.count("*").alias("n_samples")
+    rms_error = F.sqrt(F.avg((radius - GRAVITY) * (radius - GRAVITY))).alias("rms_error")
+    is_calm = Vector.of().length().between(*CALM_LOADS)
 
-    with cached(accelerations.where(Vector.of().length().between(*CALM_LOADS)).select("drone_id", *AXES)) as calm:
+    with cached(accelerations.where(is_calm).select("seq", "drone_id", *AXES)) as calm:
         enough = calm.groupBy("drone_id").agg(n_samples).where(F.col("n_samples") >= min_samples)
         offsets = cut_lineage(enough.select("drone_id", *(F.lit(0.0).alias(bias) for bias in biases)))
-        join = join_for(offsets)
-
-        def around(centres: DataFrame) -> DataFrame:
-            return join(calm, centres, BY_DRONE).withColumn("radius", centred.length())
-
-        for _ in range(passes):
-            offsets = cut_lineage(around(offsets).groupBy("drone_id").agg(*drawn_in))
-        rms_error = F.sqrt(F.avg((radius - GRAVITY) * (radius - GRAVITY))).alias("rms_error")
-        fitted = around(offsets).groupBy("drone_id", *biases).agg(n_samples, rms_error)
-        return cut_lineage(fitted.select("drone_id", "n_samples", *biases, "rms_error"))
+        with passes_over(calm, offsets) as samples_with:
+            for _ in range(passes):
+                around = samples_with(offsets).withColumn("radius", distance)
+                offsets = cut_lineage(around.groupBy("drone_id").agg(*drawn_in))
+            around = samples_with(offsets).withColumn("radius", distance)
+            fitted = around.groupBy("drone_id", *biases).agg(n_samples, rms_error)
+            return cut_lineage(fitted.select("drone_id", "n_samples", *biases, "rms_error"))

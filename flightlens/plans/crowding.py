@@ -24,14 +24,15 @@ SIGHTINGS = 100
 MIN_ROW_BYTES = 4
 
 
-def _group_limit(rows: DataFrame) -> int:
+def group_limit(rows: DataFrame) -> int:
+    """The most rows of one group that a task should take."""
     return int(rows.sparkSession.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
 
 
 def could_crowd(rows: DataFrame) -> bool:
     """Whether all the rows together may exceed the limit, by the optimizer's estimate. Runs no job."""
     estimated_bytes = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return estimated_bytes > _group_limit(rows) * MIN_ROW_BYTES
+    return estimated_bytes > group_limit(rows) * MIN_ROW_BYTES
 
 
 def _crowded_groups(keys: Sequence[str], frames: Sequence[DataFrame]) -> DataFrame | None:
@@ -43,7 +44,7 @@ def _crowded_groups(keys: Sequence[str], frames: Sequence[DataFrame]) -> DataFra
     rows = union_all(frame.select(*keys) for frame in frames)
     if not could_crowd(rows):
         return None
-    limit = _group_limit(rows)
+    limit = group_limit(rows)
     share = SIGHTINGS / max(limit, SIGHTINGS)
     sizes = rows.sample(share, seed=0).groupBy(*keys).count()
     groups = sizes.where(F.col("count") > share * limit).select(*keys)

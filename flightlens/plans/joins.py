@@ -37,8 +37,8 @@ def salted_join(rows: DataFrame, facts: DataFrame, on: Sequence[str], how: str =
     return _join_on(dealt, copies, [*on, "_salt"], how).drop("_salt")
 
 
-def join_for(facts: DataFrame) -> Join:
-    """Measure the facts and return a broadcast join if they are small enough, else a salted one.
+def fits_broadcast(facts: DataFrame) -> bool:
+    """Whether the facts are measured to be small enough for every executor to hold.
 
     Measuring runs a Spark job, so pass a stored table. The size is that of the rows as JSON, which
     is close to their size in memory for any column types.
@@ -46,7 +46,12 @@ def join_for(facts: DataFrame) -> Join:
     limit = int(facts.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
     row_bytes = F.octet_length(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}))
     size = facts.agg(F.sum(row_bytes)).first()[0] or 0
-    return _broadcast_join if size <= limit else salted_join
+    return size <= limit
+
+
+def join_for(facts: DataFrame) -> Join:
+    """The join to use with these facts: a broadcast one if they fit, else a salted one."""
+    return _broadcast_join if fits_broadcast(facts) else salted_join
 
 
 def lookup_join(rows: DataFrame, facts: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:

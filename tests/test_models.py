@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from flightlens.models import classifier, fusion, power, regimes
 from flightlens.models.calibration import sigma_clipped_baseline
 from flightlens.models.holdout import is_held_out
+from flightlens.plans.shaping import union_all
 from flightlens.queries import sensors
 from flightlens.queries.common_sql import ACCEL, ATTITUDE, BATTERY, WINDOWED, floor_sql, one_per_instant_sql
 from flightlens.sources.fleet import Fleet
@@ -40,7 +41,7 @@ def test_sigma_clipping(spark, awkward_fleet):
 
 def test_sigma_clipping_of_odd_drones_without_broadcasts(spark, without_broadcasts):
     drones = {"one": [3.0], "frozen": [0.1] * 7, "endless": [0.0] * 40 + [10.0**power for power in range(14)]}
-    rows = spark.createDataFrame([(d, z) for d, values in drones.items() for z in values], "drone_id STRING, z DOUBLE")
+    rows = union_all(series(spark, "z", list(enumerate(values)), drone) for drone, values in drones.items())
     assert_rows(sigma_clipped_baseline(rows), [(drone, *clipped(np.array(values))) for drone, values in drones.items()])
 
 

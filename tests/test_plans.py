@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from flightlens.cli import QUERIES
 from flightlens.operators.detect import outliers
 from flightlens.plans.crowding import GROUP_LIMIT_SETTING
+from flightlens.plans.iteration import passes_over
 from flightlens.plans.joins import lookup_join
 from flightlens.plans.shaping import run_together, spread
 from flightlens.plans.staging import materialize, shared_folder
@@ -93,3 +94,15 @@ def test_a_window_with_a_third_of_all_rows_is_noticed_in_a_sample_and_never_shuf
         tasks = outliers(frozen).select("seq", F.spark_partition_id().alias("task")).toPandas()
     assert len(tasks) == 30_000
     assert tasks[tasks.seq == -1].task.value_counts().max() <= 2000
+
+
+def test_passes_over_a_large_fleet_move_only_the_state(spark, without_broadcasts):
+    drone = F.when(F.col("id") % 3 == 0, "busy").otherwise((F.col("id") % 50).cast("string"))
+    samples = spark.range(3000).select(F.col("id").alias("seq"), drone.alias("drone_id"))
+    state = materialize(samples.groupBy("drone_id").count(), "state")
+    with configured(spark, {GROUP_LIMIT_SETTING: "100"}), passes_over(samples, state) as samples_with:
+        joined = samples_with(state)
+        above_the_cache = plan_of(joined).partition("InMemoryTableScan")[0]
+        tasks = joined.select("drone_id", F.spark_partition_id().alias("task")).toPandas()
+    assert "Join" in above_the_cache and "Exchange" not in above_the_cache
+    assert len(tasks) == 3000 and tasks[tasks.drone_id == "busy"].task.nunique() > 2
