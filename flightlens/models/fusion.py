@@ -14,8 +14,9 @@ from flightlens.functions.angles import wrap
 from flightlens.functions.clock import SECOND_MS
 from flightlens.functions.columns import sum_of
 from flightlens.functions.geometry import GRAVITY, Vector
-from flightlens.operators.series import without_copies
-from flightlens.operators.slices import GUEST, SLICE, in_slices, slice_length
+from flightlens.operators.series import latest_per_key, without_copies
+from flightlens.operators.slices import GUEST, SLICE, has_crowded_slice, in_slices, slice_length
+from flightlens.plans.joins import salted_join
 from flightlens.plans.shaping import union_all
 from flightlens.schemas import ANGLES, AXES, RATES, SAMPLE_ID
 
@@ -122,17 +123,8 @@ def _gravity_votes() -> dict[str, tuple[Column, Column]]:
     return {angle: (nearby(cos) / count, nearby(sin) / count) for angle, (cos, sin) in votes.items()}
 
 
-def fuse_attitude(
-    accelerations: DataFrame, gyroscope: DataFrame, attitudes: DataFrame, reach_ms: int = 30_000
-) -> DataFrame:
-    """One row per distinct acceleration: ``roll``, ``pitch``, ``yaw``, and itself in the earth's frame.
-
-    ``source`` is ``measured`` beside an attitude sample, ``fused`` up to ``reach_ms`` from one, and
-    ``gravity`` beyond. Gravity says nothing about heading, so there yaw is 0 and ``earth_x`` points
-    where the drone does; ``earth_z``, which the bump detectors use, does not depend on yaw.
-    """
-    sensors = [gyroscope, attitudes, accelerations]
-    samples = without_copies(union_all(rows.withColumn("sensor", F.lit(i)) for i, rows in enumerate(sensors)))
+def _with_attitude(samples: DataFrame, reach_ms: int) -> DataFrame:
+    """The accelerations among the three sensors' samples, each with its angles and their ``source``."""
     sliced = in_slices(samples, slice_length(2 * reach_ms), before_ms=reach_ms, after_ms=reach_ms)
     timeline = _integrated(sliced.withColumn("at", F.col("ts_ms") - F.col(SLICE)))
 
@@ -169,6 +161,24 @@ def fuse_attitude(
     )
     angles = {angle: wrap(F.col(angle)) for angle in ANGLES}
     angles["yaw"] = F.when(F.col("source") == "gravity", 0.0).otherwise(angles["yaw"])
+    return fused.where(~F.col(GUEST)).drop(GUEST).withColumns(angles)
+
+
+def fuse_attitude(
+    accelerations: DataFrame, gyroscope: DataFrame, attitudes: DataFrame, reach_ms: int = 30_000
+) -> DataFrame:
+    """One row per distinct acceleration: ``roll``, ``pitch``, ``yaw``, and itself in the earth's frame.
+
+    ``source`` is ``measured`` beside an attitude sample, ``fused`` up to ``reach_ms`` from one, and
+    ``gravity`` beyond. Gravity says nothing about heading, so there yaw is 0 and ``earth_x`` points
+    where the drone does; ``earth_z``, which the bump detectors use, does not depend on yaw.
+    """
+    sensors = [rows.withColumn("sensor", F.lit(i)) for i, rows in enumerate((gyroscope, attitudes, accelerations))]
+    samples, instant = union_all(sensors), ["drone_id", "ts_ms"]
+    if has_crowded_slice(samples):
+        estimates = _with_attitude(latest_per_key(samples, [*instant, "sensor"]), reach_ms).drop("seq", *AXES)
+        fused = salted_join(without_copies(accelerations), estimates, instant)
+    else:
+        fused = _with_attitude(without_copies(samples), reach_ms)
     earth = Vector.of().rotated(*ANGLES).named("earth_")
-    upright = fused.where(~F.col(GUEST)).withColumns(angles).withColumns(earth)
-    return upright.select(*SAMPLE_ID, *ANGLES, "source", *earth)
+    return fused.withColumns(earth).select(*SAMPLE_ID, *ANGLES, "source", *earth)

@@ -144,19 +144,20 @@ def range_join(samples: DataFrame, others: DataFrame, *, before_ms: int, after_m
     Meant to be aggregated: a sample may also get rows with a null ``other``, so none is lost. The join
     key is the drone and a time bucket as long as the range, which suits sparse samples.
     """
-    bucket_ms = max(1, before_ms + after_ms)
-    seeking = samples.withColumn("_bucket", F.explode(intervals_around("ts_ms", bucket_ms, before_ms, after_ms)))
-    offered = others.select(
-        F.col("drone_id").alias("_other_drone"),
-        floor_to("ts_ms", bucket_ms).alias("_other_bucket"),
-        F.struct("ts_ms", "seq", *value_columns(others)).alias("other"),
-    )
-    matches = (
-        (F.col("drone_id") == F.col("_other_drone"))
-        & (F.col("_bucket") == F.col("_other_bucket"))
-        & elapsed("ts_ms", "other.ts_ms").between(-before_ms, after_ms)
-    )
-    return seeking.join(offered, matches, "left").select(*samples.columns, "other")
+    bucket_ms, keys = max(1, before_ms + after_ms), ["drone_id", "_bucket"]
+
+    def plan(seeking: DataFrame, offered: DataFrame, crowded: bool) -> DataFrame:
+        if crowded:
+            seeking = materialize(seeking, "ranges")
+            return union_all([seeking, lookup_join(offered, seeking, keys)])
+        return seeking.join(offered, keys, "left")
+
+    ranges = samples.withColumn("_bucket", F.explode(intervals_around("ts_ms", bucket_ms, before_ms, after_ms)))
+    other = F.struct("ts_ms", "seq", *value_columns(others)).alias("other")
+    rows = others.select("drone_id", floor_to("ts_ms", bucket_ms).alias("_bucket"), other)
+    in_range = elapsed("ts_ms", "other.ts_ms").between(-before_ms, after_ms)
+    paired = planned_by_group_size(plan, keys, ranges, rows, measured=[rows])
+    return paired.select(*samples.columns, F.when(in_range, F.col("other")).alias("other"))
 
 
 def to_earth_frame(

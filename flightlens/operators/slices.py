@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from flightlens.functions.clock import MINUTE_MS, elapsed, floor_to, intervals_around
 from flightlens.functions.totals import Total, of_rows
-from flightlens.plans.crowding import is_crowded
+from flightlens.plans.crowding import is_crowded, planned_by_group_size
+from flightlens.plans.joins import lookup_join
 from flightlens.plans.shaping import union_all
 from flightlens.plans.staging import materialize
 
@@ -104,10 +105,6 @@ def with_trailing_totals(probes: DataFrame, rows: DataFrame, totals: Mapping[str
     range is the tail of one slice plus the head of the next, and both are running totals.
     """
     merge = {F.sum: lambda a, b: F.coalesce(a + b, a, b), F.min: F.least, F.max: F.greatest}
-    moments = rows.groupBy("drone_id", "ts_ms").agg(*of_rows(totals))
-    timeline = union_all(
-        [in_slices(probes, span_ms).withColumn("_probe", F.lit(True)), in_slices(moments, span_ms, after_ms=span_ms)]
-    )
     in_slice, offset = Window.partitionBy("drone_id", SLICE), F.pmod("ts_ms", F.lit(span_ms))
 
     def trailing(name: str, combine: Callable[[Column], Column]) -> Column:
@@ -115,5 +112,19 @@ def with_trailing_totals(probes: DataFrame, rows: DataFrame, totals: Mapping[str
         head = combine(F.when(~F.col(GUEST), F.col(name))).over(in_slice.orderBy(offset))
         return merge[combine](tail, head)
 
-    found = {name: trailing(name, total.combine) for name, total in totals.items()}
-    return timeline.withColumns(found).where("_probe").select(*probes.columns, *totals)
+    def totalled(asking: DataFrame, instants: DataFrame) -> DataFrame:
+        timeline = union_all([asking.withColumn("_probe", F.lit(True)), instants])
+        found = {name: trailing(name, total.combine) for name, total in totals.items()}
+        return timeline.withColumns(found).where("_probe").select(*asking.columns, *totals)
+
+    def plan(asking: DataFrame, instants: DataFrame, crowded: bool) -> DataFrame:
+        if not crowded:
+            return totalled(asking, instants)
+        instant = ["drone_id", SLICE, "ts_ms"]
+        answers = materialize(totalled(asking.select(instant).distinct(), instants), "totals")
+        return lookup_join(asking, answers, instant)
+
+    per_instant = in_slices(rows.groupBy("drone_id", "ts_ms").agg(*of_rows(totals)), span_ms, after_ms=span_ms)
+    sliced = in_slices(probes, span_ms).drop(GUEST)
+    result = planned_by_group_size(plan, ["drone_id", SLICE], sliced, per_instant, measured=[sliced])
+    return result.select(*probes.columns, *totals)

@@ -56,9 +56,14 @@ def is_crowded(keys: Sequence[str], *frames: DataFrame) -> bool:
     return _crowded_groups(keys, frames) is not None
 
 
-def planned_by_group_size(plan: Callable[..., DataFrame], keys: Sequence[str], *frames: DataFrame) -> DataFrame:
-    """Apply ``plan(*frames, crowded=...)`` to the crowded groups and to the others separately."""
-    groups = _crowded_groups(keys, frames)
+def planned_by_group_size(
+    plan: Callable[..., DataFrame], keys: Sequence[str], *frames: DataFrame, measured: Sequence[DataFrame] = ()
+) -> DataFrame:
+    """Apply ``plan(*frames, crowded=...)`` to the crowded groups and to the others separately.
+
+    Group sizes are taken from all the frames, or only from the ``measured`` ones if any are given.
+    """
+    groups = _crowded_groups(keys, measured or frames)
     if groups is None:
         return plan(*frames, crowded=False)
     groups = materialize(groups, "crowds")

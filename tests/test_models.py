@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from flightlens.models import classifier, fusion, power, regimes
 from flightlens.models.calibration import sigma_clipped_baseline
 from flightlens.models.holdout import is_held_out
+from flightlens.plans.crowding import GROUP_LIMIT_SETTING
 from flightlens.plans.shaping import union_all
 from flightlens.queries import sensors
 from flightlens.queries.common_sql import ACCEL, ATTITUDE, BATTERY, WINDOWED, floor_sql, one_per_instant_sql
 from flightlens.sources.fleet import Fleet
-from tests.builders import arrow_table, series
+from tests.builders import arrow_table, configured, series
 from tests.compare import assert_rows, connect
 
 
@@ -226,8 +227,10 @@ def test_fusion_rebuilds_attitudes_that_were_hidden_from_it(spark, sample_fleet)
         assert fused_error < min(2.0, held_error / 3)
 
 
-def test_fusion_falls_back_on_gravity_alone(spark):
-    leaning = series(spark, "x y z", [(time, 0, -9.81 / 2, -9.81 * math.sqrt(3) / 2) for time in range(0, 500, 50)])
+@pytest.mark.parametrize("group_limit", ["1000", "3"])
+def test_fusion_falls_back_on_gravity_alone(spark, group_limit):
+    leaning = series(spark, "x y z", [(time, 0, -9.81 / 2, -9.81 * math.sqrt(3) / 2) for time in [0, 50] * 5])
     silent = series(spark, "roll_rate pitch_rate yaw_rate", []), series(spark, "roll pitch yaw", [])
-    fused = fusion.fuse_attitude(leaning, *silent)
+    with configured(spark, {GROUP_LIMIT_SETTING: group_limit}):
+        fused = fusion.fuse_attitude(leaning, *silent)
     assert_rows(fused.drop("seq", "drone_id", "ts_ms"), [(30.0, 0.0, 0.0, "gravity", 0.0, 0.0, -9.81)] * 10)

@@ -18,6 +18,7 @@ WITH_PLANS_FOR_CROWDS = [
     "alarm_intervals",
     "altitude_filter",
     "bracket_join",
+    "bump_context",
     "control_lag",
     "flight_energy",
     "heading_unwrap",
@@ -26,6 +27,7 @@ WITH_PLANS_FOR_CROWDS = [
     "rate_of_change",
     "recorded_bump_history",
     "robust_outlier_bumps",
+    "stream_commanded_tilts",
     "stuck_sensor_runs",
     "vibration_spectrum",
 ]
