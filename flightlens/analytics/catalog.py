@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from flightlens.functions.columns import let
 from flightlens.functions.totals import Total, of_pieces, of_rows, row_count
 from flightlens.functions.values import FRACTION, INTEGER, OTHER, TEXT, kind_of
+from flightlens.operators.decode import Detail, decode_lines, may_be_named
 from flightlens.operators.measures import CORE_MEASURES, Measure
 from flightlens.plans.shaping import with_costly_column
 
@@ -42,23 +43,33 @@ def message_catalog(messages: DataFrame) -> DataFrame:
     )
 
 
-def extraction_yield(messages: DataFrame, measures: Sequence[Measure] = CORE_MEASURES) -> DataFrame:
+def extraction_yield(lines: DataFrame, measures: Sequence[Measure] = CORE_MEASURES) -> DataFrame:
     """Per drone and measure: its messages, and how many give a reading, with and without ``strict_types``."""
 
     def outcome(measure: Measure) -> Column:
-        def judged(reading: Column) -> Column:
+        def of_reading(reading: Column) -> Column:
             return F.struct(
-                measure.accepts(reading).alias("n_readings"),
-                (reading.isNotNull() & ~measure.accepts(reading)).alias("n_out_of_range"),
-                let(measure.reading(strict_types=True), measure.accepts).alias("n_strict"),
+                measure.accepts(reading).alias("lenient"),
+                (reading.isNotNull() & ~measure.accepts(reading)).alias("out_of_range"),
+                let(measure.reading(strict_types=True), measure.accepts).alias("strict"),
             )
 
-        return F.when(F.col("message") == measure.message, let(measure.reading(), judged))
+        return F.when(F.col("message") == measure.message, let(measure.reading(), of_reading))
 
-    known = messages.where(F.col("message").isin([measure.message for measure in measures]))
-    counts = (F.count_if(F.col("outcome")[name]).alias(name) for name in ("n_readings", "n_out_of_range", "n_strict"))
+    # A line that gives a usual reading under strict types passes in every respect and need not be decoded.
+    names = [measure.message for measure in measures]
+    flawless = F.coalesce(*(F.when(m.usual_reading(strict_types=True).isNotNull(), m.message) for m in measures))
+    passed = F.col("flawless").isNotNull()
+    sifted = with_costly_column(lines.where(may_be_named(names)), "flawless", flawless)
+    decoded = decode_lines(sifted.withColumn("line", F.when(~passed, F.col("line"))), detail=Detail.VALUES)
     return (
-        with_costly_column(known, "outcome", F.coalesce(*map(outcome, measures)))
-        .groupBy("drone_id", "message")
-        .agg(F.count("*").alias("n_messages"), *counts)
+        with_costly_column(decoded, "outcome", F.coalesce(*map(outcome, measures)))
+        .where(passed | F.col("outcome").isNotNull())
+        .groupBy("drone_id", F.coalesce("flawless", "message").alias("message"))
+        .agg(
+            F.count("*").alias("n_messages"),
+            F.count_if(passed | F.col("outcome.lenient")).alias("n_readings"),
+            F.count_if("outcome.out_of_range").alias("n_out_of_range"),
+            F.count_if(passed | F.col("outcome.strict")).alias("n_strict"),
+        )
     )

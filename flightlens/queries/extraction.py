@@ -7,17 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from flightlens.analytics import catalog
 from flightlens.operators import measures
 from flightlens.operators.decode import Detail, decode_lines, with_typed_values
-from flightlens.operators.measures import CORE_MEASURES, EXTRA_MEASURES, Measure
+from flightlens.operators.measures import EXTRA_MEASURES, Measure
 from flightlens.operators.readings import read_series
 from flightlens.operators.rejects import OnError
 from flightlens.queries.common_sql import FIELDS, MESSAGES, READINGS, last_number_sql, readings_sql
 from flightlens.sources.fleet import Fleet
 
 
-def _entries(spark: SparkSession, folder: str, *wanted: Measure) -> DataFrame:
-    return Fleet(spark, folder).messages(*(measure.message for measure in wanted), detail=Detail.VALUES)
-
-
 def decode_entries(spark: SparkSession, folder: str, on_error: OnError = "label") -> DataFrame:
     """Every line as a typed, nested entry, or with the reason why it is none."""
     entries = decode_lines(Fleet(spark, folder).lines(), on_error=on_error)
@@ -74,7 +70,8 @@ BATTERY_STATE_SQL = f"WITH {READINGS} FROM battery"
 
 def extract_measure(spark: SparkSession, folder: str, specifications: Sequence[Measure] = EXTRA_MEASURES) -> DataFrame:
     """Any measures by their specifications: by default gyroscope, filtered acceleration and barometer."""
-    return measures.extract_many(_entries(spark, folder, *specifications), specifications)
+    entries = Fleet(spark, folder).messages(*(measure.message for measure in specifications), detail=Detail.VALUES)
+    return measures.extract_many(entries, specifications)
 
 
 EXTRACT_MEASURE_SQL = f"""WITH {MESSAGES}, {FIELDS},
@@ -92,7 +89,7 @@ FROM found WHERE COLUMNS(*) IS NOT NULL"""
 
 def extraction_yield(spark: SparkSession, folder: str) -> DataFrame:
     """Per drone, how many messages give a reading, and how many would if integer literals were refused."""
-    return catalog.extraction_yield(_entries(spark, folder, *CORE_MEASURES))
+    return catalog.extraction_yield(Fleet(spark, folder).lines())
 
 
 EXTRACTION_YIELD_SQL = f"""WITH {READINGS}, {readings_sql("strict_", "whole IS NULL")},
