@@ -1,6 +1,12 @@
-"""Rate-limit alerts: after raising one, a drone stays quiet for a while."""
+"""Rate-limit alerts: after raising one, a drone stays quiet for a while.
 
-from pyspark.sql import Column, DataFrame
+Each alert depends on the one before, through a burst of any length. A time slice's alerts, though, are
+fixed by which of its first few hits raises one, and that is all that ``carry`` hands from slice to slice.
+"""
+
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightlens.functions.clock import elapsed, floor_to
@@ -10,46 +16,64 @@ from flightlens.operators.slices import SLICE, slice_length
 from flightlens.operators.windows import value_columns
 
 
-def cooldown(hits: DataFrame, quiet_ms: int) -> DataFrame:
-    """The hits that raise an alert, each with ``n_suppressed``, the hits in its quiet time.
+def _outcomes(slice_ms: int, quiet_ms: int) -> Column:
+    """For each hit that could raise a slice's ``first`` alert, the time of the ``last`` that then follows."""
+    steps = F.col("steps")
 
-    A hit raises an alert if it is the drone's first or comes at least ``quiet_ms`` after its last
-    alert; suppressed hits do not prolong the quiet time. So each alert depends on the one before,
-    through a burst of any length. A slice's alerts, though, are fixed by which of its first few hits
-    raises one, and that is all that has to be handed from slice to slice.
-    """
+    def next_alert(index: Column, _: Column) -> Column:
+        return F.when(steps[index]["next_due"] < F.size(steps), steps[index]["next_due"]).otherwise(index)
 
-    def is_due(last_alert: Column, time: Column) -> Column:
-        return F.coalesce(elapsed(last_alert, time) >= quiet_ms, F.lit(True))
+    def outcome(first: Column, index: Column) -> Column:
+        last = F.aggregate(F.sequence(F.lit(0), F.lit(slice_ms // quiet_ms)), index, next_alert)
+        return F.struct(first["ts_ms"].alias("first"), steps[last]["ts_ms"].alias("last"))
 
-    def outcome(first_alert: Column) -> Column:
-        last = F.aggregate("times", first_alert, lambda alert, time: F.when(is_due(alert, time), time).otherwise(alert))
-        return F.struct(first_alert.alias("first"), last.alias("last"))
+    n_early = F.size(F.filter(steps, lambda step: elapsed(SLICE, step["ts_ms"]) < quiet_ms))
+    return F.transform(F.slice(steps, 1, n_early + 1), outcome)
 
-    def step(last_alert: int | None, summary: dict) -> tuple[dict, int | None]:
-        due = (o["last"] for o in summary["outcomes"] if last_alert is None or o["first"] - last_alert >= quiet_ms)
-        return {"earlier_alert": last_alert}, next(due, last_alert)
 
-    def extended(alerts: Column, time: Column) -> Column:
-        return F.when(is_due(F.element_at(alerts, -1), time), F.array_append(alerts, time)).otherwise(alerts)
+def _enter_slice(last_alert: int | None, summary: dict, quiet_ms: int) -> tuple[dict, int | None]:
+    due = (o["last"] for o in summary["outcomes"] if last_alert is None or o["first"] - last_alert >= quiet_ms)
+    return {"earlier_alert": last_alert}, next(due, last_alert)
 
-    # However many hits a slice has, it has at most one instant per millisecond.
-    values = value_columns(hits)
-    totals = {"hit": Total(F.min, F.struct("ts_ms", "seq", *values)), "n_hits": row_count()}
-    instants = hits.groupBy("drone_id", "ts_ms").agg(*of_rows(totals))
-    sliced = instants.withColumn(SLICE, floor_to("ts_ms", slice_length(quiet_ms)))
-    slices = sliced.groupBy("drone_id", SLICE).agg(F.sort_array(F.collect_list("ts_ms")).alias("times"))
-
-    n_early = F.size(F.filter("times", lambda time: elapsed(SLICE, time) < quiet_ms))
-    outcomes = F.transform(F.slice("times", 1, n_early + 1), outcome).alias("outcomes")
-    entered = carry_across_slices(slices.select("drone_id", SLICE, outcomes), step, "earlier_alert BIGINT")
-    alerts = slices.join(entered, ["drone_id", SLICE]).select(
-        "drone_id", SLICE, F.aggregate("times", F.array("earlier_alert"), extended).alias("alerts")
+
+def _alert_times(sliced: DataFrame, slice_ms: int, quiet_ms: int) -> DataFrame:
+    """Per slice of distinct hit times, the times of its ``alerts``, led by the drone's last one before it."""
+
+    def extended(alerts: Column, step: Column) -> Column:
+        is_quiet = elapsed(F.element_at(alerts, -1), step["ts_ms"]) < quiet_ms
+        return F.when(is_quiet, alerts).otherwise(F.array_append(alerts, step["ts_ms"]))
+
+    # The hits up to the end of a hit's quiet time are as many as the index of the first one after it.
+    by_time = Window.partitionBy("drone_id", SLICE).orderBy(F.col("ts_ms") - F.col(SLICE))
+    next_due = F.count("*").over(by_time.rangeBetween(Window.unboundedPreceding, quiet_ms - 1)).cast("int")
+    slices = (
+        sliced.withColumn("next_due", next_due)
+        .groupBy("drone_id", SLICE)
+        .agg(F.sort_array(F.collect_list(F.struct("ts_ms", "next_due"))).alias("steps"))
     )
+    summaries = slices.select("drone_id", SLICE, _outcomes(slice_ms, quiet_ms).alias("outcomes"))
+    entered = carry_across_slices(summaries, partial(_enter_slice, quiet_ms=quiet_ms), "earlier_alert BIGINT")
+    return slices.join(entered, ["drone_id", SLICE]).select(
+        "drone_id", SLICE, F.aggregate("steps", F.array("earlier_alert"), extended).alias("alerts")
+    )
+
+
+def cooldown(hits: DataFrame, quiet_ms: int) -> DataFrame:
+    """The hits that raise an alert, each with ``n_suppressed``, the hits in its quiet time.
 
+    A hit raises an alert if it is the drone's first or comes at least ``quiet_ms`` after its last
+    alert; suppressed hits do not prolong the quiet time.
+    """
+    if quiet_ms <= 0:
+        raise ValueError(f"the quiet time must last at least 1 ms, not {quiet_ms}")
+    values, slice_ms = value_columns(hits), slice_length(quiet_ms)
+    totals = {"hit": Total(F.min, F.struct("ts_ms", "seq", *values)), "n_hits": row_count()}
+
+    # However many hits a slice has, it has at most one instant per millisecond.
+    instants = hits.groupBy("drone_id", "ts_ms").agg(*of_rows(totals)).withColumn(SLICE, floor_to("ts_ms", slice_ms))
     governing = F.array_max(F.filter("alerts", lambda alert: alert <= F.col("ts_ms")))
     return (
-        sliced.join(alerts, ["drone_id", SLICE])
+        instants.join(_alert_times(instants, slice_ms, quiet_ms), ["drone_id", SLICE])
         .groupBy("drone_id", governing.alias("alert_ms"))
         .agg(*of_pieces(totals))
         .withColumn("n_suppressed", F.col("n_hits") - 1)

@@ -68,17 +68,18 @@ def test_runs_do_not_depend_on_the_slices(spark, slice_ms):
     assert_rows(found.select("first.seq", "n", "following.seq"), expected)
 
 
-def test_cooldown_follows_a_burst_through_many_slices(spark):
+@pytest.mark.parametrize("quiet_ms", [700, 5000])
+def test_cooldown_follows_a_burst_through_many_slices(spark, quiet_ms):
     rng = random.Random(3)
     times = list(itertools.accumulate(rng.choice((0, 1, 333, 700, 2500, 4999)) for _ in range(1500)))
     alerts = []
     for seq, time in enumerate(times):
-        if alerts and time - alerts[-1][2] < 5000:
+        if alerts and time - alerts[-1][2] < quiet_ms:
             alerts[-1][3] += 1
         else:
             alerts.append([seq, "a", time, 0])
     with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "5"}):
-        assert_rows(cooldown(series(spark, "", [(time,) for time in times]), 5000), alerts)
+        assert_rows(cooldown(series(spark, "", [(time,) for time in times]), quiet_ms), alerts)
 
 
 @pytest.mark.parametrize("accuracy", [10, 10_000])
