@@ -44,8 +44,7 @@ def connected_components(pairs: DataFrame) -> DataFrame:
     the alternating star algorithm of Kiveris et al., "Connected Components in MapReduce and Beyond"
     (2014): the edge count never grows, and long chains take logarithmically many passes.
     """
-    edges = _edges(pairs)
-    while True:
+    edges = materialize(_edges(pairs), "components")
+    while not _are_stars(edges):
         edges = materialize(_contract(edges), "components")
-        if _are_stars(edges):
-            return edges.withColumnRenamed("peer", "component")
+    return edges.withColumnRenamed("peer", "component")

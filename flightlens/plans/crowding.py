@@ -10,13 +10,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightlens.plans.joins import join_for
+from flightlens.plans.joins import group_limit, join_for
 from flightlens.plans.shaping import union_all
 from flightlens.plans.staging import materialize
 
-GROUP_LIMIT_SETTING = "spark.flightlens.groupLimitRows"
-DEFAULT_GROUP_LIMIT = 2_000_000
-
 # How many rows of a group at the limit the check expects to see.
 SIGHTINGS = 100
 
@@ -24,11 +21,6 @@ SIGHTINGS = 100
 MIN_ROW_BYTES = 4
 
 
-def group_limit(rows: DataFrame) -> int:
-    """The most rows of one group that a task should take."""
-    return int(rows.sparkSession.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
-
-
 def could_crowd(rows: DataFrame) -> bool:
     """Whether all the rows together may exceed the limit, by the optimizer's estimate. Runs no job."""
     estimated_bytes = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

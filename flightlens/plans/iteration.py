@@ -6,8 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightlens.plans.crowding import group_limit
-from flightlens.plans.joins import fits_broadcast, salted_join
+from flightlens.plans.joins import fits_broadcast, group_limit, salted_join
 from flightlens.plans.staging import cached, cut_lineage
 
 

@@ -9,11 +9,18 @@ from flightlens.functions.columns import all_of
 
 BROADCAST_LIMIT_SETTING = "spark.flightlens.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
+GROUP_LIMIT_SETTING = "spark.flightlens.groupLimitRows"
+DEFAULT_GROUP_LIMIT = 2_000_000
 SALTS = 16
 
 Join = Callable[..., DataFrame]
 
 
+def group_limit(rows: DataFrame) -> int:
+    """The most rows of one group that a task should take."""
+    return int(rows.sparkSession.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
+
+
 def _join_on(rows: DataFrame, facts: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """Join on equal keys, where null is a key like any other."""
     twins = {key: f"_facts_{key}" for key in on}
@@ -25,14 +32,17 @@ def _broadcast_join(rows: DataFrame, facts: DataFrame, on: Sequence[str], how: s
     return _join_on(rows, F.broadcast(facts), on, how)
 
 
+def _hashable(rows: DataFrame) -> list[str]:
+    return [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+
+
 def salted_join(rows: DataFrame, facts: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or left join that deals each key's rows out over several tasks.
 
     The salt is a hash of the row, so a retried task deals the same way. Adaptive execution may
     split a salted partition further, or broadcast the facts if it measures them to be small.
     """
-    hashable = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
-    dealt = rows.withColumn("_salt", F.pmod(F.hash(*hashable), F.lit(SALTS)))
+    dealt = rows.withColumn("_salt", F.pmod(F.hash(*_hashable(rows)), F.lit(SALTS)))
     copies = facts.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     return _join_on(dealt, copies, [*on, "_salt"], how).drop("_salt")
 
@@ -57,3 +67,21 @@ def join_for(facts: DataFrame) -> Join:
 def lookup_join(rows: DataFrame, facts: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join stored facts to the rows by whichever way their measured size allows."""
     return join_for(facts)(rows, facts, on, how)
+
+
+def counted_join(rows: DataFrame, facts: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner or left join to stored facts whose column ``n_rows`` says how many rows have their key.
+
+    A key is dealt out over as many tasks as its rows call for. Only the keys over the group limit
+    have to be looked up for that, and there is at most one of them per limit's worth of rows.
+    """
+    n_parts = F.greatest(F.ceil(F.col("n_rows") / group_limit(rows)), F.lit(1))
+    crowded = facts.where(n_parts > 1).groupBy(*on).agg(F.max(n_parts).alias("_parts"))
+    if crowded.isEmpty():
+        return _join_on(rows, facts, on, how)
+    look_up, parts = join_for(crowded), F.coalesce("_parts", F.lit(1))
+    # Rows may be equal in every column, so the partition that they come from is hashed too.
+    salt = F.pmod(F.xxhash64(*_hashable(rows), "_origin"), parts)
+    dealt = look_up(rows.withColumn("_origin", F.spark_partition_id()), crowded, on, "left").withColumn("_part", salt)
+    copies = look_up(facts, crowded, on, "left").withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1)))
+    return _join_on(dealt.drop("_parts", "_origin"), copies.drop("_parts"), [*on, "_part"], how).drop("_part")

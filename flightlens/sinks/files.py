@@ -48,6 +48,11 @@ class Location:
         finally:
             stream.close()
 
+    def rename(self, target: "Location") -> None:
+        """Give a file or folder a name that nothing has yet."""
+        if not self._files.rename(self._path, target._path):
+            raise OSError(f"could not publish {target.path}")
+
     def add_once(self, name: str, write: Callable[["Location"], None]) -> None:
         """Add a file or folder to this folder, whole or not at all, unless it is there already.
 
@@ -61,5 +66,5 @@ class Location:
         write(draft)
         if self._files.getContentSummary(draft._path).getLength() == 0:
             self._files.delete(draft._path, True)
-        elif not self._files.rename(draft._path, final._path):
-            raise OSError(f"could not publish {final.path}")
+        else:
+            draft.rename(final)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from flightlens.models import classifier, fusion, power, regimes
 from flightlens.models.calibration import sigma_clipped_baseline
 from flightlens.models.holdout import is_held_out
-from flightlens.plans.crowding import GROUP_LIMIT_SETTING
+from flightlens.plans.joins import GROUP_LIMIT_SETTING
 from flightlens.plans.shaping import union_all
 from flightlens.queries import sensors
 from flightlens.queries.common_sql import ACCEL, ATTITUDE, BATTERY, WINDOWED, floor_sql, one_per_instant_sql

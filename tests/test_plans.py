@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from flightlens.cli import QUERIES
 from flightlens.operators.detect import outliers
-from flightlens.plans.crowding import GROUP_LIMIT_SETTING
 from flightlens.plans.iteration import passes_over
-from flightlens.plans.joins import lookup_join
+from flightlens.plans.joins import GROUP_LIMIT_SETTING, lookup_join
 from flightlens.plans.shaping import run_together, spread
 from flightlens.plans.staging import materialize, shared_folder
 from tests.builders import configured

@@ -6,7 +6,7 @@ from functools import partial
 import pytest
 
 from flightlens.cli import QUERIES
-from flightlens.plans.crowding import GROUP_LIMIT_SETTING
+from flightlens.plans.joins import GROUP_LIMIT_SETTING
 from flightlens.queries import storage
 from flightlens.schemas import TABLES
 from tests.builders import configured, deliver
