@@ -1,0 +1,15 @@
+"""Building blocks for expressions over the arrays of one document."""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Evaluate ``value`` once and hand it to ``body``.
+
+    Spark evaluates an expression inside a lambda anew for every element, which makes a look-up in a
+    document's own array of lines quadratic. A lambda's argument is evaluated only once.
+    """
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
