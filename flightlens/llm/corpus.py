@@ -1,9 +1,9 @@
-"""A corpus's tables, stored as ``<folder>/<table>.parquet``, and the steps of preparing it with production settings."""
+"""A corpus's tables, stored as ``<folder>/<table>.parquet``, and steps with production settings."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightlens.llm.importance import fit_importance_model, importance_resample
+from flightlens.llm.importance import estimate_good_rows, fit_importance_model, importance_resample
 from flightlens.llm.packing import cut_into_pieces, pack
 from flightlens.llm.tokenizing import TokenizerFile
 from flightlens.plans.shaping import spread
@@ -22,13 +22,10 @@ def documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def resample_by_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Resample towards the documents whose ``quality`` is 1, keeping the share of them among the labelled ones.
-
-    Without any label there is no ground to reject a document, so all are kept.
-    """
-    is_good = F.col("quality") == 1
-    share = labels.agg(F.coalesce(F.avg(is_good.cast("int")), F.lit(1.0))).first()[0]
-    return importance_resample(docs, fit_importance_model(docs, labels.where(is_good)), share)
+    """Resample towards the documents whose ``quality`` is 1, keeping as many as the labels suggest are good."""
+    verdicts = labels.select("doc_id", (F.col("quality") == 1).alias("is_good"))
+    model = fit_importance_model(docs, verdicts.where("is_good"))
+    return importance_resample(docs, model, lambda scores: estimate_good_rows(scores, verdicts))
 
 
 def packing_plan(docs: DataFrame) -> DataFrame:

@@ -9,7 +9,8 @@ keeps case, digits and punctuation, and tells whether the text is repeating itse
 are recognised in words that no labelled document has.
 """
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,17 +30,20 @@ N_BUCKETS = N_FAMILIES << BUCKET_BITS
 
 MAX_TARGET_DOCS = 200_000
 
-# Both models get this many more expected sightings of every feature, which pulls rare ones to a ratio of 1.
-PRIOR_COUNT = 5.0
+# Both models get this many more sightings of every feature. That pulls the ratios of rare ones towards 1,
+# whose noise would otherwise count against every good document that is not itself a target.
+PRIOR_COUNT = 50.0
 
 # How many ranges one pass splits the keys into while it looks for the k-th largest.
 SEARCH_BINS = 4096
 
-# Each byte's class: "a" for lower-case and non-ASCII letters, "A" for capitals, "0" for digits, else itself.
-BYTE_CLASSES = np.array(
-    [ord("a" if c > "\x7f" or c.islower() else "A" if c.isupper() else "0" if c.isdigit() else c) for c in map(chr, range(256))],
-    np.uint64,
-)
+
+def _byte_class(byte: str) -> str:
+    """Lower-case letters and all that is not ASCII are "a", capitals "A", digits "0", and the rest themselves."""
+    return "a" if byte.islower() or not byte.isascii() else "A" if byte.isupper() else "0" if byte.isdigit() else byte
+
+
+BYTE_CLASSES = np.array([ord(_byte_class(chr(byte))) for byte in range(256)], np.uint64)
 
 
 def _shapes(words: pa.Array, hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -95,7 +99,9 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     yield pa.record_batch({"bucket": seen, "target": target[seen], "raw": raw[seen]})
 
 
-def fit_importance_model(docs: DataFrame, targets: DataFrame, max_target_docs: int = MAX_TARGET_DOCS) -> ImportanceModel:
+def fit_importance_model(
+    docs: DataFrame, targets: DataFrame, max_target_docs: int = MAX_TARGET_DOCS
+) -> ImportanceModel:
     """Count the features of all ``docs`` (the raw model) and of those whose ``doc_id`` is in ``targets``.
 
     The target model is fitted on a random sample of at most ``max_target_docs`` ids. That bounds what is
@@ -133,19 +139,36 @@ def _gumbel_noise(*columns: Column) -> Column:
     return -F.log(-F.log(uniform))
 
 
-def importance_resample(docs: DataFrame, model: ImportanceModel, share: float, seed: int = 0) -> DataFrame:
-    """Add ``log_weight``, ``sample_key`` and ``keep``, which is true for the ``share`` of rows with the top keys.
+def estimate_good_rows(scores: DataFrame, labels: DataFrame) -> int:
+    """How many scored rows are good, going by the ``labels`` (``doc_id``, ``is_good``) that some of them have.
 
-    The noise is a hash of seed, id and text, so retries and partitioning change nothing. Repeated rows
-    tie, and are kept or rejected together; only then can more than the share be kept. A null or blank
-    text has a log weight of 0. Texts are scored twice, for the threshold and for the result, which is
-    cheaper than shuffling them to their scores.
+    Rows are stratified by the sign and binary magnitude of their ``log_weight``, which gives under 130
+    strata. Each counts with the good share of its labelled rows, or else of the nearest stratum that has
+    any. Most strata are all good or all bad, so this is far steadier than the share of all labels.
+    Without labels, every row counts as good.
+    """
+    stratum = (F.signum("log_weight") * F.floor(F.log2(F.abs("log_weight") + 1))).cast("int").alias("stratum")
+    verdicts = labels.groupBy("doc_id").agg(F.avg(F.col("is_good").cast("int")).alias("good"))
+    strata = scores.join(verdicts, "doc_id", "left").groupBy(stratum).agg(F.count("*"), F.avg("good")).collect()
+    shares = {stratum: share for stratum, _, share in strata if share is not None} or {0: 1.0}
+    nearest = {stratum: min(shares, key=lambda other: (abs(other - stratum), -other)) for stratum, _, _ in strata}
+    return round(math.fsum(size * shares[nearest[stratum]] for stratum, size, _ in strata))
+
+
+def importance_resample(
+    docs: DataFrame, model: ImportanceModel, k: int | Callable[[DataFrame], int], seed: int = 0
+) -> DataFrame:
+    """Add ``log_weight``, ``sample_key`` and ``keep``, which is true for the ``k`` rows with the top keys.
+
+    ``k`` may be a function of all rows' ``doc_id`` and ``log_weight``. The noise is a hash of seed, id and
+    text, so retries and partitioning change nothing. Repeated rows tie, and are kept or rejected
+    together; only then can more than ``k`` be kept. A null or blank text has a log weight of 0. Texts are
+    scored twice, for the threshold and for the result, instead of being shuffled to their scores.
     """
-    if not 0 <= share <= 1:
-        raise ValueError("the share to keep must be between 0 and 1")
     log_weight = over_texts(lambda texts: pa.array(model.log_weights(texts)), "double", "row.text")
     scored = boxed(docs).select("row", log_weight.alias("log_weight"))
     key = F.col("log_weight") + _gumbel_noise(F.lit(seed), F.col("row.doc_id"), F.col("row.text"))
-    keys = materialize(scored.select(key.alias("key")), "sample-keys")
-    k = round(share * keys.count())
-    return unboxed(scored, log_weight=F.col("log_weight"), sample_key=key, keep=key >= (kth_largest(keys, k) if k else np.inf))
+    scores = materialize(scored.select("row.doc_id", "log_weight", key.alias("key")), "scores")
+    n_kept = min(k(scores) if callable(k) else k, scores.count())
+    threshold = kth_largest(scores.select("key"), n_kept) if n_kept > 0 else math.inf
+    return unboxed(scored, log_weight=F.col("log_weight"), sample_key=key, keep=key >= threshold)

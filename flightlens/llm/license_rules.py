@@ -10,8 +10,11 @@ from typing import NamedTuple
 # From the fewest conditions to the most.
 CATEGORIES = ("public_domain", "permissive", "weak_copyleft", "copyleft", "restricted", "proprietary")
 
-# Every known sentence has one of these, in lower case, before it is normalised. Texts without any are skipped.
-KEYWORDS = ("licen", "right", "permi", "warrant", "distribut", "misrepresent", "domain", "commons", "cc0", "cc by", "cc-by", "gpl")
+# Only sentences that have one of these, in lower case but not yet normalised, are looked up.
+KEYWORDS = (
+    *("licen", "right", "permi", "warrant", "misrepresent", "unencumbered"),
+    *("apache", "bsd", "commons", "cc0", "cc by", "cc-by", "gpl", " mpl", " epl", "under mit", "under isc"),
+)
 
 
 class Rule(NamedTuple):
@@ -73,10 +76,10 @@ def _cc_notice(terms: str, number: str) -> str:
 SENTENCES = {
     "mit-grant": "permission is hereby granted free of charge to any person obtaining a copy of this software",
     "mit-condition": "the above copyright notice and this permission notice shall be included in all copies",
-    "mit-notice": _notice("mit(?: license|$)"),
-    "isc-grant": "permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee",
+    "mit-notice": _notice("mit(?: license|$)|(?<=identifier )mit"),
+    "isc-grant": "permission to use copy modify and (?:or )?distribute this software for any purpose with or without",
     "isc-condition": "provided that the above copyright notice and this permission notice appear in all copies",
-    "isc-notice": _notice("isc(?: license|$)"),
+    "isc-notice": _notice("isc(?: license|$)|(?<=identifier )isc"),
     "bsd-grant": "redistribution and use in source and binary forms with or without modification are permitted",
     "bsd-source": "redistributions of source code must retain the above copyright notice",
     "bsd-binary": "redistributions in binary form must reproduce the above copyright notice",

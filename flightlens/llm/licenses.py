@@ -7,12 +7,11 @@ ordered rules over that sequence name the licences. ``license_rules`` has the se
 
 import re
 from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flightlens.llm.expressions import let
+from flightlens.functions.columns import any_of, let
 from flightlens.llm.license_rules import ALL_RIGHTS_RESERVED, CATEGORIES, KEYWORDS, RULES, SENTENCES, Rule
 from flightlens.llm.rows import boxed, or_empty, unboxed
 from flightlens.plans.shaping import with_costly_column
@@ -27,7 +26,7 @@ MAX_GAP = 2
 
 
 def _has_keyword(lowered: Column) -> Column:
-    return reduce(or_, (lowered.contains(keyword) for keyword in KEYWORDS))
+    return any_of(lowered.contains(keyword) for keyword in KEYWORDS)
 
 
 def _normalised(sentence: Column) -> Column:

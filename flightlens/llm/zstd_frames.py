@@ -93,12 +93,15 @@ def read_frames(archive: BinaryIO) -> Iterator[Frame]:
     while offset < end:
         archive.seek(offset)
         magic, size = archive.read(4), 8 + int.from_bytes(archive.read(4), "little")
-        if magic not in SKIPPABLE_MAGICS or offset + size > end:
-            yield (frame := _data_frame(archive, offset, decoder))
-            size = frame.size
-        elif offset == 0 and magic == DICTIONARY_MAGIC:
+        is_dictionary = offset == 0 and magic == DICTIONARY_MAGIC
+        if is_dictionary and size > end:
+            yield Frame(offset, end, error="truncated")
+        elif is_dictionary:
             try:
                 decoder = _decoder_for(archive.read(min(size - 8, MAX_DICTIONARY_BYTES + 1)))
             except zstandard.ZstdError:
                 yield Frame(offset, size, error="bad_dictionary")
+        elif magic not in SKIPPABLE_MAGICS or offset + size > end:
+            yield (frame := _data_frame(archive, offset, decoder))
+            size = frame.size
         offset += size
