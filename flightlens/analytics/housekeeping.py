@@ -12,7 +12,7 @@ from flightlens.functions.values import as_integer, as_number, as_text
 from flightlens.operators.measures import numeric_fields
 from flightlens.operators.runs import runs
 from flightlens.operators.slices import with_previous
-from flightlens.plans.crowding import could_crowd
+from flightlens.plans.joins import could_crowd
 from flightlens.plans.staging import materialize
 from flightlens.schemas import FLIGHT_GAP_MS, SAMPLE_ID
 

@@ -9,7 +9,7 @@ from flightlens.analytics.bumps import window_profiles
 from flightlens.functions.columns import sum_of
 from flightlens.operators.slices import BY_DRONE
 from flightlens.operators.windows import DRONE_WINDOW
-from flightlens.plans.joins import lookup_join, salted_join
+from flightlens.plans.joins import lookup_join
 from flightlens.plans.staging import materialize
 
 FEATURES = ("sd_x", "sd_y", "sd_z", "mean_z")
@@ -34,7 +34,7 @@ def learn_normals(points: DataFrame, by: Sequence[str], features: Sequence[str],
 
 def mahalanobis_scores(points: DataFrame, normals: DataFrame, by: Sequence[str], features: Sequence[str]) -> DataFrame:
     """Add ``score``, each point's squared Mahalanobis distance from its key's entry in ``learn_normals``."""
-    whitened = salted_join(points, normals, by)
+    whitened = lookup_join(points, materialize(normals, "normals"), by)
     for i, feature in enumerate(features):
         known = (-F.col(f"l_{i}_{k}") * F.col(f"white_{k}") for k in range(i))
         rest = sum_of([F.col(feature) - F.col(f"mean_{i}"), *known])

@@ -1,5 +1,7 @@
 """Learn from labelled windows to tell real hits from gusts and manoeuvres."""
 
+import sys
+
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -10,15 +12,13 @@ from flightlens.models.holdout import is_held_out
 from flightlens.operators.windows import DRONE_WINDOW, WINDOW
 from flightlens.plans.staging import materialize
 
-# Far beyond any accelerometer's range, in m/s². It keeps a corrupt sample from overflowing a feature.
-LARGEST_SWING = 1e4
 N_FEATURES = 5
 
 
 def _features() -> Column:
     """A hit is short and sharp, a gust long and smooth: compare each window's extremes with its spread.
 
-    On a logarithmic scale, a linear model can learn such ratios.
+    On a logarithmic scale, a linear model can learn such ratios. A size that overflows counts as the largest double.
     """
 
     def swing(axis: str) -> Column:
@@ -26,7 +26,7 @@ def _features() -> Column:
 
     spike = F.greatest(F.col("max_z") - F.col("mean_z"), F.col("mean_z") - F.col("min_z"))
     sizes = [swing("z"), spike, F.col("sd_z"), F.hypot(swing("x"), swing("y")), F.hypot("sd_x", "sd_y")]
-    return F.array(*(F.log1p(F.least(size, F.lit(LARGEST_SWING))) for size in sizes))
+    return F.array(*(F.log1p(F.least(size, F.lit(sys.float_info.max))) for size in sizes))
 
 
 def labelled_windows(accelerations: DataFrame, reviews: DataFrame) -> DataFrame:

@@ -45,23 +45,22 @@ def _means(points: DataFrame, group: Column, k: int) -> list[Centre]:
     return centres
 
 
-def learn_centres(points: DataFrame, k: int = 3, tolerance: float = 0.1, max_passes: int = 100) -> list[Centre]:
+def learn_centres(points: DataFrame, k: int = 3, tolerance: float = 0.1) -> list[Centre]:
     """Lloyd's algorithm, until each centre is within ``tolerance`` of its members' mean. The calmest comes first.
 
     It starts from ``k`` equal groups by total lean rather than at random, so it is repeatable and can
-    only improve on that simple grading.
+    only improve on that simple grading. Every pass that moves a centre lowers the squared error, so it ends.
     """
     lean = F.col("rms_roll") + F.col("rms_pitch")
     cuts = points.agg(F.percentile_approx(lean, [i / k for i in range(1, k + 1)])).first()[0]
     if cuts is None:
         return [(0.0, 0.0)] * k
     centres = _means(points, sum_of((lean > cut).cast("int") for cut in cuts), k)
-    for _ in range(max_passes):
+    while True:
         means = _means(points, _nearest(centres)["regime"], k)
         if max(map(math.dist, centres, means)) < tolerance:
-            break
+            return sorted(centres, key=sum)
         centres = means
-    return sorted(centres, key=sum)
 
 
 def flight_regimes(attitudes: DataFrame, k: int = 3) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightlens.plans.joins import salted_join
+from flightlens.plans.joins import counted_join
 from flightlens.plans.staging import materialize
 
 
@@ -18,23 +18,21 @@ def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.union(edges.select("peer", "node"))
 
 
-def _with_least(edges: DataFrame) -> DataFrame:
-    """Add the least of each node and its peers. A hub may own most edges, hence the salt."""
-    least = edges.groupBy("node").agg(F.least("node", F.min("peer")).alias("least"))
-    return salted_join(edges, least, ["node"])
+def _neighbourhoods(edges: DataFrame) -> DataFrame:
+    """Per node, its number of edges and the least of itself and its peers."""
+    nodes = edges.groupBy("node").agg(F.count("*").alias("n_rows"), F.least("node", F.min("peer")).alias("least"))
+    return materialize(nodes, "components")
 
 
-def _contract(edges: DataFrame) -> DataFrame:
-    """Hand each node's greater peers, and then its lesser ones, over to the least that it knows."""
-    greater = _with_least(_both_ways(edges)).where(F.col("peer") > F.col("node"))
-    lesser = _with_least(_edges(greater.select("peer", "least")))
-    return _edges(lesser.select(F.explode(F.array("node", "peer")), "least"))
-
+def _contract(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Hand each node's greater peers, and then its lesser ones, over to the least that it knows.
 
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether every node that has a lesser peer has no other edge."""
-    nodes = _both_ways(edges).groupBy("node").agg(F.count("*").alias("degree"), F.min("peer").alias("least"))
-    return nodes.where((F.col("least") < F.col("node")) & (F.col("degree") > 1)).isEmpty()
+    A hub may own most edges, and gets as many tasks as they call for.
+    """
+    greater = counted_join(edges.toDF("peer", "node"), nodes, ["node"])
+    halfway = materialize(_edges(greater.select("peer", "least")), "components")
+    lesser = counted_join(halfway, _neighbourhoods(halfway), ["node"])
+    return _edges(lesser.select(F.explode(F.array("node", "peer")), "least"))
 
 
 def connected_components(pairs: DataFrame) -> DataFrame:
@@ -45,6 +43,9 @@ def connected_components(pairs: DataFrame) -> DataFrame:
     (2014): the edge count never grows, and long chains take logarithmically many passes.
     """
     edges = materialize(_edges(pairs), "components")
-    while not _are_stars(edges):
-        edges = materialize(_contract(edges), "components")
-    return edges.withColumnRenamed("peer", "component")
+    while True:
+        nodes = _neighbourhoods(_both_ways(edges))
+        # In a forest of stars, a node that has a lesser peer has no other edge.
+        if nodes.where("least < node AND n_rows > 1").isEmpty():
+            return edges.withColumnRenamed("peer", "component")
+        edges = materialize(_contract(edges, nodes), "components")

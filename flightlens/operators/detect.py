@@ -14,7 +14,7 @@ from flightlens.operators.series import axis_series
 from flightlens.operators.slices import BY_DRONE
 from flightlens.operators.windows import DRONE_WINDOW, WINDOW, sample_sd, tumble
 from flightlens.plans.crowding import planned_by_group_size
-from flightlens.plans.joins import lookup_join, salted_join
+from flightlens.plans.joins import dealt_join, lookup_join
 from flightlens.plans.staging import materialize
 
 
@@ -84,10 +84,10 @@ def outliers(series: DataFrame, value: str = "z", rule: OutlierRule = DEFAULT_RU
 def pooled_outliers(windowed: DataFrame, value: str = "z", rule: OutlierRule = BUMP_RULE) -> DataFrame:
     """The samples of a windowed series that stand out against the whole fleet in their window.
 
-    A window holds every flying drone, so its statistics are aggregated and joined back with a salt.
+    A window holds every flying drone, so its statistics are aggregated and joined back in parts.
     """
     fleet = _firing_windows(windowed.groupBy(WINDOW), value, rule, F.count_distinct("drone_id").alias("n_drones"))
-    return salted_join(windowed, fleet, [WINDOW]).where(rule.flags(F.col(value), F.col("mean"), F.col("sd")))
+    return dealt_join(windowed, fleet, [WINDOW]).where(rule.flags(F.col(value), F.col("mean"), F.col("sd")))
 
 
 def robust_outliers(series: DataFrame, value: str = "z", rule: OutlierRule = BUMP_RULE) -> DataFrame:

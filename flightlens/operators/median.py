@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flightlens.plans.joins import salted_join
+from flightlens.plans.joins import lookup_join
+from flightlens.plans.staging import materialize
 
 
 def exact_median(rows: DataFrame, by: Sequence[str], value: str, accuracy: int = 10_000) -> DataFrame:
@@ -15,12 +16,12 @@ def exact_median(rows: DataFrame, by: Sequence[str], value: str, accuracy: int =
     quantile sketch first brackets the middle; values outside the bracket are only counted, and just
     the distinct values inside, about ``4 / accuracy`` of the group, are sorted.
     """
-    present = rows.select(*by, value).where(F.col(value).isNotNull())
+    present = materialize(rows.select(*by, value).where(F.col(value).isNotNull()), "values")
     margin = 2 / accuracy
     bracket = F.percentile_approx(value, [0.5 - margin, 0.5 + margin], accuracy)
-    brackets = present.groupBy(*by).agg(bracket[0].alias("_low"), bracket[1].alias("_high"))
+    brackets = materialize(present.groupBy(*by).agg(bracket[0].alias("_low"), bracket[1].alias("_high")), "brackets")
     clamped = F.least(F.greatest(value, "_low"), "_high").alias(value)
-    counts = salted_join(present, brackets, by).groupBy(*by, clamped).agg(F.count("*").alias("_count"))
+    counts = lookup_join(present, brackets, by).groupBy(*by, clamped).agg(F.count("*").alias("_count"))
 
     group = Window.partitionBy(*by).orderBy(value)
     ranked = counts.withColumns(

@@ -45,17 +45,26 @@ def has_crowded_slice(rows: DataFrame, slice_ms: int = LONG_SLICE_MS, by: Sequen
 def in_ordered_slices(rows: DataFrame, slice_ms: int, crowded: bool, by: Sequence[str] = BY_DRONE) -> DataFrame:
     """Put each row in a slice, such that a key's slices rise with its rows' time and ``seq``.
 
-    If ``crowded``, the time slices are cut further at the bounds of equally large ranges of all rows.
-    A stored row number decides between copies, so even those are shared out.
+    If ``crowded``, the slices that are too large are cut further, at the bounds of equally large ranges
+    of their rows. A stored row number decides between copies, so even those are shared out.
     """
+    sliced = rows.withColumn(SLICE, floor_to("ts_ms", slice_ms))
     if not crowded:
-        return rows.withColumn(SLICE, floor_to("ts_ms", slice_ms))
-    spark = rows.sparkSession
-    n_ranges = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    numbered = materialize(rows.withColumn("_number", F.monotonically_increasing_id()), "numbered")
-    ranged = numbered.repartitionByRange(n_ranges, *by, "ts_ms", "seq", "_number").drop("_number")
-    part = F.struct(floor_to("ts_ms", slice_ms).alias("start"), F.spark_partition_id().alias("range"))
-    return materialize(ranged.withColumn(SLICE, part), "slices")
+        return sliced
+
+    def with_range(own: DataFrame, number: Column) -> DataFrame:
+        return own.withColumn(SLICE, F.struct(F.col(SLICE).alias("start"), number.alias("range")))
+
+    def plan(own: DataFrame, crowded: bool) -> DataFrame:
+        if not crowded:
+            return with_range(own, F.lit(0))
+        numbered = materialize(own.withColumn("_number", F.monotonically_increasing_id()), "numbered")
+        spark = rows.sparkSession
+        n_ranges = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        ranged = numbered.repartitionByRange(n_ranges, *by, "ts_ms", "seq", "_number").drop("_number")
+        return materialize(with_range(ranged, F.spark_partition_id()), "slices")
+
+    return planned_by_group_size(plan, [*by, SLICE], sliced)
 
 
 def _with_last_of_earlier_slice(sliced: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:

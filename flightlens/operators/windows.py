@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from flightlens.functions.clock import floor_to
 from flightlens.functions.columns import ColumnOrName
 from flightlens.operators.slices import BY_DRONE
+from flightlens.plans.joins import dealt_join
 from flightlens.schemas import SAMPLE_ID
 
 WINDOW = "window_start"
@@ -35,7 +36,7 @@ def attach_history(samples: DataFrame, others: DataFrame) -> DataFrame:
 
     To find only the closest rows, ``align.nearest_join`` is much cheaper.
     """
-    return samples.join(histories(others), list(DRONE_WINDOW)).select(*samples.columns, "history")
+    return dealt_join(samples, histories(others), DRONE_WINDOW).select(*samples.columns, "history")
 
 
 def extents(windowed: DataFrame) -> DataFrame:

@@ -8,39 +8,14 @@ into one, though. Operators ask here, and give such groups a slower plan that ha
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from flightlens.plans.joins import group_limit, join_for
+from flightlens.plans.joins import crowded_keys, join_for
 from flightlens.plans.shaping import union_all
 from flightlens.plans.staging import materialize
 
-# How many rows of a group at the limit the check expects to see.
-SIGHTINGS = 100
-
-# Less than the optimizer reckons for the key columns of a compressed row.
-MIN_ROW_BYTES = 4
-
-
-def could_crowd(rows: DataFrame) -> bool:
-    """Whether all the rows together may exceed the limit, by the optimizer's estimate. Runs no job."""
-    estimated_bytes = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return estimated_bytes > group_limit(rows) * MIN_ROW_BYTES
-
 
 def _crowded_groups(keys: Sequence[str], frames: Sequence[DataFrame]) -> DataFrame | None:
-    """The keys that have more rows in the frames than one task should take; None if there are none.
-
-    They only decide between plans with the same result, so they are estimated from a thin sample of
-    the key columns. An input that is smaller than the limit as a whole is not even scanned.
-    """
-    rows = union_all(frame.select(*keys) for frame in frames)
-    if not could_crowd(rows):
-        return None
-    limit = group_limit(rows)
-    share = SIGHTINGS / max(limit, SIGHTINGS)
-    sizes = rows.sample(share, seed=0).groupBy(*keys).count()
-    groups = sizes.where(F.col("count") > share * limit).select(*keys)
-    return None if groups.isEmpty() else groups
+    return crowded_keys(union_all(frame.select(*keys) for frame in frames))
 
 
 def is_crowded(keys: Sequence[str], *frames: DataFrame) -> bool:
@@ -58,7 +33,7 @@ def planned_by_group_size(
     groups = _crowded_groups(keys, measured or frames)
     if groups is None:
         return plan(*frames, crowded=False)
-    groups = materialize(groups, "crowds")
+    groups = materialize(groups.select(*keys), "crowds")
     join = join_for(groups)
     return union_all(
         plan(*(join(frame, groups, keys, how) for frame in frames), crowded=crowded)

@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightlens.plans.joins import fits_broadcast, group_limit, salted_join
+from flightlens.plans.joins import dealt_join, fits_broadcast, group_limit
 from flightlens.plans.staging import cached, cut_lineage
 
 
@@ -21,10 +21,10 @@ def passes_over(samples: DataFrame, first_state: DataFrame) -> Iterator[Callable
         yield lambda state: samples.join(F.broadcast(state), "drone_id")
         return
 
-    n_parts = F.ceil(F.count("*") / group_limit(samples)).alias("_parts")
+    n_parts = F.ceil(F.count("*") / group_limit(samples)).alias("_n_parts")
     sizes = cut_lineage(samples.groupBy("drone_id").agg(n_parts))
-    parts = sizes.select("drone_id", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_parts") - 1)).alias("_part"))
-    own_part = F.pmod(F.xxhash64(*samples.columns), "_parts").alias("_part")
-    dealt = salted_join(samples, sizes, ["drone_id"]).select(*samples.columns, own_part)
+    parts = sizes.select("drone_id", F.explode(F.sequence(F.lit(0), F.col("_n_parts") - 1)).alias("_part"))
+    own_part = F.pmod(F.xxhash64(*samples.columns), "_n_parts").alias("_part")
+    dealt = dealt_join(samples, sizes, ["drone_id"]).select(*samples.columns, own_part)
     with cached(dealt.repartition("drone_id", "_part")) as laid_out:
         yield lambda state: laid_out.join(parts.join(state, "drone_id").hint("shuffle_hash"), ["drone_id", "_part"])

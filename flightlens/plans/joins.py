@@ -2,10 +2,11 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightlens.functions.columns import all_of
+from flightlens.plans.staging import materialize
 
 BROADCAST_LIMIT_SETTING = "spark.flightlens.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
@@ -13,6 +14,12 @@ GROUP_LIMIT_SETTING = "spark.flightlens.groupLimitRows"
 DEFAULT_GROUP_LIMIT = 2_000_000
 SALTS = 16
 
+# How many rows of a group at the limit a sample is expected to hold.
+SIGHTINGS = 100
+
+# Less than the optimizer reckons for the key columns of a compressed row.
+MIN_ROW_BYTES = 4
+
 Join = Callable[..., DataFrame]
 
 
@@ -21,6 +28,27 @@ def group_limit(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
 
 
+def could_crowd(rows: DataFrame) -> bool:
+    """Whether all the rows together may exceed the limit, by the optimizer's estimate. Runs no job."""
+    estimated_bytes = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return estimated_bytes > group_limit(rows) * MIN_ROW_BYTES
+
+
+def crowded_keys(keys: DataFrame) -> DataFrame | None:
+    """The distinct rows that occur more often than one task should take, with the ``_parts`` that each needs.
+
+    They only decide between plans with the same result, so they are estimated from a thin sample. An
+    input that is smaller than the limit as a whole is not even scanned. None if there is no such key.
+    """
+    if not could_crowd(keys):
+        return None
+    limit = group_limit(keys)
+    share = SIGHTINGS / max(limit, SIGHTINGS)
+    n_parts = F.ceil(F.count("*") / (share * limit)).alias("_parts")
+    crowded = keys.sample(share, seed=0).groupBy(*keys.columns).agg(n_parts).where("_parts > 1")
+    return None if crowded.isEmpty() else crowded
+
+
 def _join_on(rows: DataFrame, facts: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """Join on equal keys, where null is a key like any other."""
     twins = {key: f"_facts_{key}" for key in on}
@@ -32,19 +60,45 @@ def _broadcast_join(rows: DataFrame, facts: DataFrame, on: Sequence[str], how: s
     return _join_on(rows, F.broadcast(facts), on, how)
 
 
-def _hashable(rows: DataFrame) -> list[str]:
-    return [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+def _join_in_parts(rows: DataFrame, facts: DataFrame, on: Sequence[str], how: str, n_parts: Column) -> DataFrame:
+    """The salt is a hash of the row, so a retried task deals the same way."""
+    hashable = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+    dealt = rows.withColumn("_salt", F.pmod(F.hash(*hashable), n_parts)).drop("_parts")
+    copies = facts.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_parts - 1)))
+    return _join_on(dealt, copies, [*on, "_salt"], how).drop("_salt")
 
 
 def salted_join(rows: DataFrame, facts: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner or left join that deals each key's rows out over several tasks.
+    """An inner or left join that deals every key's rows out over a few tasks, for rows that cannot be sampled.
 
-    The salt is a hash of the row, so a retried task deals the same way. Adaptive execution may
-    split a salted partition further, or broadcast the facts if it measures them to be small.
+    Adaptive execution may split a salted partition further, or broadcast the facts if they are small.
     """
-    dealt = rows.withColumn("_salt", F.pmod(F.hash(*_hashable(rows)), F.lit(SALTS)))
-    copies = facts.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return _join_on(dealt, copies, [*on, "_salt"], how).drop("_salt")
+    return _join_in_parts(rows, facts, on, how, F.lit(SALTS))
+
+
+def _split_join(rows: DataFrame, facts: DataFrame, on: Sequence[str], how: str, crowded: DataFrame | None) -> DataFrame:
+    """Deal each crowded key out into its ``_parts``. There is at most one such key per limit's worth of rows."""
+    if crowded is None:
+        return _join_on(rows, facts, on, how)
+    crowded = materialize(crowded, "crowds")
+    look_up = _broadcast_join if fits_broadcast(crowded) else salted_join
+    # Rows may be equal in every column, so the partition that they come from is hashed too.
+    sides = (look_up(side, crowded, on, "left") for side in (rows.withColumn("_origin", F.spark_partition_id()), facts))
+    return _join_in_parts(*sides, on, how, F.coalesce("_parts", F.lit(1))).drop("_origin", "_parts")
+
+
+def dealt_join(rows: DataFrame, facts: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner or left join that gives each key as many tasks as a sample of its rows calls for."""
+    if rows.isStreaming:
+        return salted_join(rows, facts, on, how)
+    return _split_join(rows, facts, on, how, crowded_keys(rows.select(*on)))
+
+
+def counted_join(rows: DataFrame, facts: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Like ``dealt_join``, for stored facts whose column ``n_rows`` already says how many rows have their key."""
+    n_parts = F.ceil(F.max("n_rows") / group_limit(rows)).alias("_parts")
+    crowded = facts.where(F.col("n_rows") > group_limit(rows)).groupBy(*on).agg(n_parts)
+    return _split_join(rows, facts, on, how, None if crowded.isEmpty() else crowded)
 
 
 def fits_broadcast(facts: DataFrame) -> bool:
@@ -60,28 +114,10 @@ def fits_broadcast(facts: DataFrame) -> bool:
 
 
 def join_for(facts: DataFrame) -> Join:
-    """The join to use with these facts: a broadcast one if they fit, else a salted one."""
-    return _broadcast_join if fits_broadcast(facts) else salted_join
+    """The join to use with these facts: a broadcast one if they fit, else a dealt one."""
+    return _broadcast_join if fits_broadcast(facts) else dealt_join
 
 
 def lookup_join(rows: DataFrame, facts: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join stored facts to the rows by whichever way their measured size allows."""
     return join_for(facts)(rows, facts, on, how)
-
-
-def counted_join(rows: DataFrame, facts: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner or left join to stored facts whose column ``n_rows`` says how many rows have their key.
-
-    A key is dealt out over as many tasks as its rows call for. Only the keys over the group limit
-    have to be looked up for that, and there is at most one of them per limit's worth of rows.
-    """
-    n_parts = F.greatest(F.ceil(F.col("n_rows") / group_limit(rows)), F.lit(1))
-    crowded = facts.where(n_parts > 1).groupBy(*on).agg(F.max(n_parts).alias("_parts"))
-    if crowded.isEmpty():
-        return _join_on(rows, facts, on, how)
-    look_up, parts = join_for(crowded), F.coalesce("_parts", F.lit(1))
-    # Rows may be equal in every column, so the partition that they come from is hashed too.
-    salt = F.pmod(F.xxhash64(*_hashable(rows), "_origin"), parts)
-    dealt = look_up(rows.withColumn("_origin", F.spark_partition_id()), crowded, on, "left").withColumn("_part", salt)
-    copies = look_up(facts, crowded, on, "left").withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1)))
-    return _join_on(dealt.drop("_parts", "_origin"), copies.drop("_parts"), [*on, "_part"], how).drop("_part")

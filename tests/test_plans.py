@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from flightlens.cli import QUERIES
 from flightlens.operators.detect import outliers
 from flightlens.plans.iteration import passes_over
-from flightlens.plans.joins import GROUP_LIMIT_SETTING, lookup_join
+from flightlens.plans.joins import GROUP_LIMIT_SETTING, counted_join, dealt_join, lookup_join
 from flightlens.plans.shaping import run_together, spread
 from flightlens.plans.staging import materialize, shared_folder
 from tests.builders import configured
@@ -60,11 +60,31 @@ def test_filters_and_column_choice_reach_the_scan(spark, sample_fleet):
 def test_a_hot_key_is_dealt_out_when_its_facts_are_too_large_to_broadcast(spark, without_broadcasts):
     rows = spark.range(3000).withColumn("key", F.when(F.col("id") % 3 > 0, F.col("id") % 3))
     facts = spark.createDataFrame([(None, "unknown"), (1, "one")], "key BIGINT, fact STRING")
-    joined = lookup_join(rows, facts, ["key"], "left")
+    with configured(spark, {GROUP_LIMIT_SETTING: "100"}):
+        joined = lookup_join(rows, facts, ["key"], "left")
     assert "Broadcast" not in plan_of(joined) and all("_salt" in keys[-1] for keys in shuffle_keys(joined))
     assert_rows(joined.groupBy("key", "fact").count(), [(None, "unknown", 1000), (1, "one", 1000), (2, None, 1000)])
 
 
+@pytest.mark.parametrize("join", [dealt_join, counted_join])
+def test_a_keys_parts_grow_with_its_rows(spark, without_broadcasts, join):
+    sizes = {"cold": 100, "warm": 2000, "hot": 30_000}
+    facts = spark.createDataFrame(list(sizes.items()), "key STRING, n_rows INT")
+    rows = materialize(facts.selectExpr("key", "explode(sequence(1, n_rows)) AS id"), "rows")
+    many_tasks = {"spark.sql.shuffle.partitions": "199", "spark.sql.adaptive.enabled": "false"}
+    with configured(spark, {GROUP_LIMIT_SETTING: "500"}):
+        joined = join(rows, facts, ["key"])
+    with configured(spark, many_tasks):
+        tasks = joined.select("key", F.spark_partition_id().alias("task")).toPandas().groupby("key").task
+    assert joined.columns == ["key", "id", "n_rows"] and tasks.size().to_dict() == sizes
+    assert tasks.nunique().cold == 1 and 3 <= tasks.nunique().warm <= 5 and tasks.nunique().hot > 40
+
+
+@pytest.mark.parametrize("name", ["window_anomaly_scores", "current_draw_model"])
+def test_samples_are_not_shuffled_to_their_models_fit(spark, sample_fleet, name):
+    assert shuffle_keys(QUERIES[name](spark, sample_fleet)) == []
+
+
 def test_a_wide_scan_is_not_shuffled(spark):
     wide = spark.range(100, numPartitions=spark.sparkContext.defaultParallelism)
     assert spread(wide) is wide
