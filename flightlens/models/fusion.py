@@ -5,20 +5,24 @@ observation of an angle can be carried to the instant of an acceleration. There
 attitude before it, the first after it, and the direction of gravity in the accelerations around it.
 They are averaged by the inverse of their variances, which for an attitude grows with the time that it
 was carried. This is a complementary filter in closed form, made of window sums with no recursion.
+
+Samples are averaged per millisecond and sorted by the minute, which bounds what a task holds. Only
+one row per minute is ordered per drone, and those carry the attitudes through a whole flight.
 """
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from flightlens.functions.angles import wrap
-from flightlens.functions.clock import SECOND_MS
-from flightlens.functions.columns import sum_of
+from flightlens.functions.clock import SECOND_MS, elapsed
+from flightlens.functions.columns import is_true
 from flightlens.functions.geometry import GRAVITY, Vector
-from flightlens.operators.series import latest_per_key, without_copies
-from flightlens.operators.slices import GUEST, SLICE, has_crowded_slice, in_slices, slice_length
-from flightlens.plans.joins import salted_join
+from flightlens.operators.series import without_copies
+from flightlens.operators.slices import GUEST, SLICE, in_slices
+from flightlens.plans.joins import dealt_join
 from flightlens.plans.shaping import union_all
-from flightlens.schemas import ANGLES, AXES, RATES, SAMPLE_ID
+from flightlens.plans.staging import materialize
+from flightlens.schemas import ANGLES, AXES, FLIGHT_GAP_MS, RATES, SAMPLE_ID
 
 # How fast a carried angle goes wrong, in degrees per second: with and without gyroscope samples.
 GYRO_DRIFT = 2.0
@@ -37,9 +41,12 @@ GRAVITY_SPAN_MS = 400
 # An acceleration with an attitude this close counts as measured rather than rebuilt.
 MEASURED_WITHIN_MS = 150
 
+# What is integrated over time. An *anchor* is an attitude less these, so adding them back carries it anywhere.
+INTEGRALS = ("doubt", *(f"turned_{angle}" for angle in ANGLES))
+
 
 def _ordered() -> WindowSpec:
-    return Window.partitionBy("drone_id", SLICE).orderBy("at", "sensor", "seq")
+    return Window.partitionBy("drone_id", SLICE).orderBy("at")
 
 
 def _so_far(end: int = 0) -> WindowSpec:
@@ -57,15 +64,15 @@ def _around(name: str) -> Column:
 def _with_rates(timeline: DataFrame) -> DataFrame:
     """Mark what is known of the rates: all three in ``rates``, and that of yaw in ``heading_rate``.
 
-    A gyroscope sample that repeats the one before comes from a frozen sensor and is left out, like
-    one beyond any sensor's range. Two attitudes in close succession also give a heading rate.
+    A gyroscope sample that repeats the one before comes from a frozen sensor and is left out. Two
+    attitudes in close succession also give a heading rate.
     """
     rates = F.when(F.col("roll_rate").isNotNull(), F.struct(*RATES))
     heading = F.when(F.col("yaw").isNotNull(), F.struct("at", "yaw"))
     earlier = {"earlier_rates": rates, "earlier_heading": heading}
     linked = timeline.withColumns({name: F.last(own, True).over(_so_far(-1)) for name, own in earlier.items()})
 
-    is_live = (F.greatest(*map(F.abs, RATES)) <= GYRO_RANGE) & ~rates.eqNullSafe(F.col("earlier_rates"))
+    is_live = rates.isNotNull() & ~rates.eqNullSafe(F.col("earlier_rates"))
     interval = F.col("at") - F.col("earlier_heading.at")
     swing = F.try_divide(wrap(F.col("yaw") - F.col("earlier_heading.yaw")), interval / SECOND_MS)
     credible = F.when((interval <= MAX_GYRO_GAP_MS) & (F.abs(swing) <= MAX_HEADING_RATE), swing)
@@ -119,66 +126,120 @@ def _gravity_votes() -> dict[str, tuple[Column, Column]]:
         return F.sum(value).over(upto) - F.coalesce(F.sum(value).over(before), F.lit(0))
 
     votes = {angle: _votes(value - F.col(f"turned_{angle}"), calm / GRAVITY_ERROR**2) for angle, value in seen.items()}
-    count = nearby(F.lit(1))
+    count = F.nullif(nearby(z.isNotNull().cast("int")), F.lit(0))
     return {angle: (nearby(cos) / count, nearby(sin) / count) for angle, (cos, sin) in votes.items()}
 
 
-def _with_attitude(samples: DataFrame, reach_ms: int) -> DataFrame:
-    """The accelerations among the three sensors' samples, each with its angles and their ``source``."""
-    sliced = in_slices(samples, slice_length(2 * reach_ms), before_ms=reach_ms, after_ms=reach_ms)
-    timeline = _integrated(sliced.withColumn("at", F.col("ts_ms") - F.col(SLICE)))
+def _instants(samples: DataFrame) -> DataFrame:
+    """One row per drone and millisecond, with the mean of each sensor's samples but for impossible rates."""
+
+    def mean_angle(angle: str) -> Column:
+        cos, sin = map(F.sum, _votes(F.col(angle), F.lit(1)))
+        return F.degrees(F.atan2(sin, cos)).alias(angle)
+
+    is_possible = F.greatest(*map(F.abs, RATES)) <= GYRO_RANGE
+    rates = (F.avg(F.when(is_possible, F.col(rate))).alias(rate) for rate in RATES)
+    loads = (F.avg(axis).alias(axis) for axis in AXES)
+    return samples.groupBy("drone_id", "ts_ms").agg(*rates, *map(mean_angle, ANGLES), *loads)
 
+
+def _anchored(instants: DataFrame) -> DataFrame:
+    """Each instant with its slice's integrals, its nearest anchors in the slice, and the votes of gravity."""
+    reach_ms = MAX_HEADING_GAP_MS + MAX_GYRO_GAP_MS
+    sliced = in_slices(instants, FLIGHT_GAP_MS, before_ms=reach_ms, after_ms=reach_ms)
+    timeline = _integrated(sliced.withColumn("at", F.col("ts_ms") - F.col(SLICE)))
     unturned = ((F.col(angle) - F.col(f"turned_{angle}")).alias(angle) for angle in ANGLES)
-    anchored = (
-        timeline.withColumn("anchor", F.when(F.col("roll").isNotNull(), F.struct("at", "doubt", *unturned)))
-        .withColumn("anchor", _around("anchor"))
-        .select("*", "anchor.*")
-        .where(F.col("z").isNotNull())
+    marked = timeline.withColumn("anchor", F.when(F.col("roll").isNotNull(), F.struct("ts_ms", "doubt", *unturned)))
+    state = F.struct("ts_ms", *INTEGRALS)
+    described = marked.select(
+        "drone_id",
+        SLICE,
+        GUEST,
+        state.alias("state"),
+        F.coalesce(F.lead(state).over(_ordered()), state).alias("next_state"),
+        _around("anchor").alias("anchors"),
+        F.col("z").isNotNull().alias("has_load"),
+        *(F.array(*votes).alias(f"gravity_{angle}") for angle, votes in _gravity_votes().items()),
+    )
+    return described.where(~F.col(GUEST))
+
+
+def _moved(anchor: Column, sign: int) -> Column:
+    """An anchor taken from its slice's integrals to its flight's (1), or back (-1)."""
+    angles = ((anchor[angle] - sign * F.col(f"head_start.turned_{angle}")).alias(angle) for angle in ANGLES)
+    doubt = (anchor["doubt"] + sign * F.col("head_start.doubt")).alias("doubt")
+    return F.when(anchor.isNotNull(), F.struct(anchor["ts_ms"].alias("ts_ms"), doubt, *angles))
+
+
+def _from_other_slices(anchored: DataFrame) -> DataFrame:
+    """Per slice: the nearest ``earlier`` and ``later`` anchor of its flight, and the flight's ``head_start``.
+
+    That is how far the integrals over the whole flight are ahead of the slice's own.
+    """
+    slices = anchored.groupBy("drone_id", SLICE).agg(
+        F.min("state").alias("entry"),
+        F.max("next_state").alias("exit"),
+        F.min(F.least("anchors.before", "anchors.after")).alias("first"),
+        F.max("anchors.before").alias("last"),
     )
+    in_drone = Window.partitionBy("drone_id").orderBy(SLICE)
+    in_flight = Window.partitionBy("drone_id", "flight").orderBy(SLICE)
+    pause_ms = elapsed("left.ts_ms", "entry.ts_ms")
+    flies_on = is_true(pause_ms <= FLIGHT_GAP_MS)
+
+    def head_start(name: str) -> Column:
+        unseen = BLIND_DRIFT * pause_ms / SECOND_MS if name == "doubt" else 0
+        step = F.when(flies_on, F.col("left")[name] + unseen).otherwise(0.0) - F.col("entry")[name]
+        return F.sum(step).over(in_flight).alias(name)
+
+    earlier = F.last("last", ignorenulls=True).over(in_flight.rowsBetween(Window.unboundedPreceding, -1))
+    later = F.expr("lead(`first`) IGNORE NULLS").over(in_flight)
+    return (
+        slices.withColumn("left", F.lag("exit").over(in_drone))
+        .withColumn("flight", F.count_if(~flies_on).over(in_drone))
+        .withColumn("head_start", F.struct(*map(head_start, INTEGRALS)))
+        .withColumns({end: _moved(F.col(end), 1) for end in ("first", "last")})
+        .select("drone_id", SLICE, "head_start", earlier.alias("earlier"), later.alias("later"))
+        .withColumns({side: _moved(F.col(side), -1) for side in ("earlier", "later")})
+    )
+
 
-    ages = {side: F.abs(F.col(side)["at"] - F.col("at")) for side in ("before", "after")}
-    gravity = _gravity_votes()
+def _estimates(anchored: DataFrame) -> DataFrame:
+    """The angles and their ``source`` at every instant that has an acceleration."""
+    sides = {"before": F.coalesce("anchors.before", "earlier"), "after": F.coalesce("anchors.after", "later")}
+    loads = anchored.where("has_load").join(_from_other_slices(anchored), ["drone_id", SLICE]).withColumns(sides)
 
     # Between two attitudes, interpolate linearly in the doubt accrued from each. A gyroscope's constant
     # bias then cancels out.
     near_before, near_after = (
-        F.when(age <= reach_ms, 1 / (F.abs(F.col(side)["doubt"] - F.col("doubt")) + 1e-6)).otherwise(0.0)
-        for side, age in ages.items()
+        F.coalesce(1 / (F.abs(F.col(side)["doubt"] - F.col("state.doubt")) + 1e-6), F.lit(0.0)) for side in sides
     )
     nearness = near_before + near_after
 
     def estimate(angle: str) -> Column:
         before, after = F.col("before")[angle], F.col("after")[angle]
         carried = F.coalesce(before + wrap(after - before) * F.try_divide(near_after, nearness), before, after)
-        votes = [_votes(carried, nearness * nearness), *([gravity[angle]] if angle in gravity else [])]
-        cos, sin = (sum_of(F.coalesce(part, F.lit(0.0)) for part in parts) for parts in zip(*votes, strict=True))
-        return F.degrees(F.atan2(sin, cos)) + F.col(f"turned_{angle}")
-
-    nearest_ms = F.least(*ages.values())
-    source = F.when(nearest_ms <= MEASURED_WITHIN_MS, "measured").when(nearest_ms <= reach_ms, "fused")
-    fused = anchored.select(
-        *SAMPLE_ID, *AXES, GUEST, source.otherwise("gravity").alias("source"), *(estimate(a).alias(a) for a in ANGLES)
-    )
-    angles = {angle: wrap(F.col(angle)) for angle in ANGLES}
-    angles["yaw"] = F.when(F.col("source") == "gravity", 0.0).otherwise(angles["yaw"])
-    return fused.where(~F.col(GUEST)).drop(GUEST).withColumns(angles)
+        if angle == "yaw":
+            return F.coalesce(carried, "head_start.turned_yaw") + F.col("state.turned_yaw")
+        votes = enumerate(_votes(carried, nearness * nearness))
+        cos, sin = (F.coalesce(vote, F.lit(0.0)) + F.col(f"gravity_{angle}")[axis] for axis, vote in votes)
+        return F.degrees(F.atan2(sin, cos)) + F.col(f"state.turned_{angle}")
+
+    nearest_ms = F.least(*(F.abs(F.col(side)["ts_ms"] - F.col("state.ts_ms")) for side in sides))
+    source = F.when(nearest_ms.isNull(), "gravity").when(nearest_ms > MEASURED_WITHIN_MS, "fused").otherwise("measured")
+    fused = loads.select("drone_id", "state.ts_ms", source.alias("source"), *(estimate(a).alias(a) for a in ANGLES))
+    return fused.withColumns({angle: wrap(F.col(angle)) for angle in ANGLES})
 
 
-def fuse_attitude(
-    accelerations: DataFrame, gyroscope: DataFrame, attitudes: DataFrame, reach_ms: int = 30_000
-) -> DataFrame:
+def fuse_attitude(accelerations: DataFrame, gyroscope: DataFrame, attitudes: DataFrame) -> DataFrame:
     """One row per distinct acceleration: ``roll``, ``pitch``, ``yaw``, and itself in the earth's frame.
 
-    ``source`` is ``measured`` beside an attitude sample, ``fused`` up to ``reach_ms`` from one, and
-    ``gravity`` beyond. Gravity says nothing about heading, so there yaw is 0 and ``earth_x`` points
-    where the drone does; ``earth_z``, which the bump detectors use, does not depend on yaw.
+    ``source`` is ``measured`` beside an attitude sample and ``fused`` anywhere else in a flight that has
+    one, however far away. A flight without any is ``gravity``. Gravity says nothing about heading, so
+    yaw then counts from 0 at take-off; ``earth_z``, which the bump detectors use, does not depend on it.
     """
-    sensors = [rows.withColumn("sensor", F.lit(i)) for i, rows in enumerate((gyroscope, attitudes, accelerations))]
-    samples, instant = union_all(sensors), ["drone_id", "ts_ms"]
-    if has_crowded_slice(samples):
-        estimates = _with_attitude(latest_per_key(samples, [*instant, "sensor"]), reach_ms).drop("seq", *AXES)
-        fused = salted_join(without_copies(accelerations), estimates, instant)
-    else:
-        fused = _with_attitude(without_copies(samples), reach_ms)
+    instants = _instants(without_copies(union_all([gyroscope, attitudes, accelerations])))
+    estimates = _estimates(materialize(_anchored(instants), "anchored"))
+    fused = dealt_join(without_copies(accelerations), estimates, ["drone_id", "ts_ms"])
     earth = Vector.of().rotated(*ANGLES).named("earth_")
     return fused.withColumns(earth).select(*SAMPLE_ID, *ANGLES, "source", *earth)

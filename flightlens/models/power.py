@@ -1,4 +1,4 @@
-"""Models of the battery and the motors: wear, expected current and remaining flight time."""
+"""Models of the battery and the motors: wear and expected current."""
 
 from collections.abc import Sequence
 
@@ -6,13 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightlens.analytics.battery import cell_voltages
-from flightlens.functions.clock import HOUR_MS, SECOND_MS
-from flightlens.functions.totals import Total, row_count
+from flightlens.functions.clock import SECOND_MS
+from flightlens.functions.columns import is_finite
 from flightlens.models.holdout import is_held_out
 from flightlens.operators.align import surrounding_join
 from flightlens.operators.series import without_copies
-from flightlens.operators.slices import BY_DRONE, with_trailing_totals
-from flightlens.plans.joins import lookup_join, salted_join
+from flightlens.operators.slices import BY_DRONE
+from flightlens.plans.joins import lookup_join
 from flightlens.plans.staging import materialize
 from flightlens.schemas import SAMPLE_ID
 
@@ -61,7 +61,7 @@ def battery_health(battery: DataFrame) -> DataFrame:
     )
 
 
-def _with_thrust_and_airframe(battery: DataFrame, commands: DataFrame, drones: DataFrame) -> DataFrame:
+def with_thrust_and_airframe(battery: DataFrame, commands: DataFrame, drones: DataFrame) -> DataFrame:
     """Distinct battery samples with the last ``thrust`` commanded within a second, and the drone's airframe."""
     found = surrounding_join(without_copies(battery), commands.select(*SAMPLE_ID, "thrust"), SECOND_MS)
     samples = found.select(*battery.columns, "before.thrust")
@@ -70,7 +70,7 @@ def _with_thrust_and_airframe(battery: DataFrame, commands: DataFrame, drones: D
 
 def _effort() -> Column:
     """A rotor's power grows with thrust to the power 1.5. Negative thrust means that the motors are off."""
-    return F.pow(F.least(F.greatest("thrust", F.lit(0.0)), F.lit(10.0)), 1.5)
+    return F.pow(F.greatest("thrust", F.lit(0.0)), 1.5)
 
 
 def _fit_curve(min_samples: int) -> Column:
@@ -84,7 +84,7 @@ def _fit_curve(min_samples: int) -> Column:
             slope.alias("slope"),
             F.lit(on_effort).alias("on_effort"),
         )
-        return F.when((F.count("*") >= min_samples) & (F.min(x) < F.max(x)), fit)
+        return F.when((F.count("*") >= min_samples) & (F.min(x) < F.max(x)) & is_finite(fit["explained"]), fit)
 
     return F.greatest(line(F.col("thrust"), False), line(_effort(), True))
 
@@ -95,13 +95,13 @@ def current_draw(battery: DataFrame, commands: DataFrame, drones: DataFrame) ->
     A curve is fitted per model and battery size. Where that has little data, the model's curve stands
     in, then the fleet's, then the fleet's mean current.
     """
-    currents = _with_thrust_and_airframe(battery.select(*SAMPLE_ID, "instant_current"), commands, drones)
+    currents = with_thrust_and_airframe(battery.select(*SAMPLE_ID, "instant_current"), commands, drones)
     usable = currents.where(F.col("thrust").isNotNull()).withColumn("held_out", is_held_out("ts_ms"))
     samples = materialize(usable, "currents")
     training = samples.where(~F.col("held_out"))
 
-    per_airframe = training.groupBy(*AIRFRAME).agg(_fit_curve(min_samples=30).alias("own"))
-    per_model = training.groupBy("model").agg(_fit_curve(min_samples=2).alias("shared"))
+    per_airframe = materialize(training.groupBy(*AIRFRAME).agg(_fit_curve(min_samples=30).alias("own")), "curves")
+    per_model = materialize(training.groupBy("model").agg(_fit_curve(min_samples=2).alias("shared")), "curves")
     fleet_curve, fleet_mean = training.agg(_fit_curve(min_samples=2), F.avg("instant_current")).first()
 
     def along(intercept: Column, slope: Column, on_effort: Column) -> Column:
@@ -111,64 +111,5 @@ def current_draw(battery: DataFrame, commands: DataFrame, drones: DataFrame) ->
     curve = F.coalesce("own", "shared")
     fallback = along(*(F.lit(fleet_curve[part]) for part in parts)) if fleet_curve else F.lit(fleet_mean or 0.0)
     predicted = F.coalesce(along(*(curve[part] for part in parts)), fallback).alias("predicted_current")
-    fitted = salted_join(salted_join(samples, per_airframe, AIRFRAME, "left"), per_model, ["model"], "left")
+    fitted = lookup_join(lookup_join(samples, per_airframe, AIRFRAME, "left"), per_model, ["model"], "left")
     return fitted.select("seq", "drone_id", "thrust", "instant_current", "held_out", predicted)
-
-
-def _battery_profiles(samples: DataFrame, in_flight: Column) -> DataFrame:
-    """Per drone: its battery's ``capacity`` and the ``usual_current`` that it draws in flight.
-
-    A drone whose capacity is not registered gets one from its voltage: the registered batteries show
-    how cell voltage falls with load and with charge used, both relative to capacity.
-    """
-    registered = F.when(F.col("capacity_mah") > 0, F.col("capacity_mah"))
-    current, consumed = F.col("instant_current"), F.col("consumed_energy")
-    known = samples.where(registered.isNotNull())
-    cell = fit_planes(known, [], F.col("cell_voltage"), current / registered, consumed / registered).first()
-    smallest, fleet_current = samples.agg(F.min(registered), F.avg(F.when(in_flight, current))).first()
-
-    inferred = F.lit(None)
-    if cell["intercept"] is not None:
-        drop = F.avg(F.col("cell_voltage") - cell["intercept"])
-        estimate = F.try_divide(F.avg(cell["slope_u"] * current + cell["slope_v"] * consumed), drop)
-        inferred = F.when(estimate > 0, estimate)
-    return samples.groupBy("drone_id").agg(
-        F.coalesce(F.max(registered), inferred, F.lit(smallest)).cast("double").alias("capacity"),
-        F.coalesce(F.avg(F.when(in_flight, current)), F.lit(fleet_current)).alias("usual_current"),
-    )
-
-
-def remaining_flight_time(
-    battery: DataFrame, commands: DataFrame, drones: DataFrame, reserve: float = 0.2, memory_ms: int = 10_000
-) -> DataFrame:
-    """At each battery sample, the seconds of flight until only ``reserve`` of the capacity is left.
-
-    The usable charge is divided by the ``expected_current``: the mean of what the drone usually draws
-    in flight and what it has drawn over the last ``memory_ms``. On the ground the usual draw alone
-    counts, so an idling drone is not promised hours. Glitched samples give no row, and the result is
-    null only if the whole fleet offers no capacity or no flight to go by.
-    """
-    sound = cell_voltages(battery).where(F.col("consumed_energy") > 0)
-    readings = sound.select(*SAMPLE_ID, "cell_voltage", "instant_current", "consumed_energy")
-    samples = materialize(_with_thrust_and_airframe(readings, commands, drones), "battery")
-
-    # Where no command is known, a draw above one ampere shows that the motors run.
-    current = F.col("instant_current")
-    in_flight = F.coalesce(F.col("thrust") > 0, current > 1) & (current > 0)
-    drawn = {"current_sum": Total(F.sum, current), "n_drawn": row_count()}
-    recent = with_trailing_totals(samples, samples.where(in_flight), drawn, memory_ms).select(
-        *SAMPLE_ID,
-        "consumed_energy",
-        F.when(in_flight, F.col("current_sum") / F.col("n_drawn")).alias("recent_current"),
-    )
-
-    expected = (F.col("usual_current") + F.coalesce("recent_current", "usual_current")) / 2
-    left = (1 - reserve) * F.col("capacity") - F.col("consumed_energy")
-    usable = F.when(left < 0, 0.0).otherwise(left)
-    return salted_join(recent, _battery_profiles(samples, in_flight), BY_DRONE).select(
-        *SAMPLE_ID,
-        F.col("capacity").alias("capacity_mah"),
-        usable.alias("usable_mah"),
-        expected.alias("expected_current"),
-        (usable / 1000 / expected * (HOUR_MS / SECOND_MS)).alias("remaining_seconds"),
-    )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from flightlens.analytics import sensors
-from flightlens.models import anomaly, calibration, classifier, fusion, power, regimes
+from flightlens.models import anomaly, calibration, classifier, endurance, fusion, power, regimes
 from flightlens.plans.staging import fresh_folder
 from flightlens.queries.common_sql import (
     ACCEL,
@@ -135,4 +135,4 @@ def remaining_flight_time(spark: SparkSession, folder: str) -> DataFrame:
     """At each battery sample, how many seconds of safe flight remain."""
     fleet = Fleet(spark, folder)
     battery, commands = fleet.samples("battery_samples"), fleet.samples("command_samples")
-    return power.remaining_flight_time(battery, commands, fleet.drones())
+    return endurance.remaining_flight_time(battery, commands, fleet.drones())

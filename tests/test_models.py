@@ -1,16 +1,16 @@
 """Estimates against NumPy on one machine, and learned models against data that they did not see."""
 
 import math
-import random
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from flightlens.models import classifier, fusion, power, regimes
+from flightlens.models import classifier, endurance, fusion, power, regimes
 from flightlens.models.calibration import sigma_clipped_baseline
 from flightlens.models.holdout import is_held_out
+from flightlens.operators.series import complete_samples
 from flightlens.plans.joins import GROUP_LIMIT_SETTING
 from flightlens.plans.shaping import union_all
 from flightlens.queries import sensors
@@ -176,32 +176,40 @@ def test_held_out_currents_never_reach_the_current_model(spark, awkward_fleet):
     assert_rows(honest, misled)
 
 
-def test_remaining_time_foresees_when_made_up_batteries_reach_their_reserve(spark):
-    rng = random.Random(4)
-    fleet = {"small": (1500, 9.0), "large": (5200, 30.0), "loaned": (2600, 14.0)}
-    battery, commands, truth = [], [], {}
-    for drone, (capacity, cruise) in fleet.items():
-        used, times = 0.1 * capacity, []
-        while used < 0.8 * capacity:
-            time, flying = 1000 * len(times), len(times) >= 5
-            current = rng.gauss(cruise, cruise / 10) if flying else 0.4
-            volts = 3 * (4.2 - 30 * current / capacity - 0.8 * used / capacity)
-            battery.append((len(battery), drone, time, volts, current, cruise, cruise, used, 3))
-            commands.append((len(commands), drone, time, 0.0, 0.0, 0.0, 0.5 if flying else -1.0))
-            used += current / 3.6
-            times.append(time)
-        truth |= {(drone, time): (times[-1] - max(time, 5000)) / 1000 for time in times}
-    register = [(drone, None, None, fleet[drone][0], None, None, None) for drone in ("small", "large")]
-    tables = {"battery_samples": battery, "command_samples": commands, "drones": register}
-    found = power.remaining_flight_time(*(spark.createDataFrame(arrow_table(*table)) for table in tables.items()))
-    predicted = {(row.drone_id, row.ts_ms): row.remaining_seconds for row in found.collect()}
-    assert predicted == pytest.approx(truth, rel=0.12, abs=2)
-
-
-def test_remaining_time_is_known_at_every_sound_sample(spark, awkward_fleet):
-    sql = f"WITH {BATTERY} FROM battery WHERE instant_voltage > 0 AND consumed_energy > 0 AND n_cells > 0"
+def remaining_seconds(spark, *readings) -> list[float]:
+    """The predictions for a 2000 mAh drone at its (seconds, cell volts, amperes, mAh used)."""
+    battery = [(t, "a", 1000 * t, volts, amperes, 1.0, 1.0, used, 1) for t, volts, amperes, used in readings]
+    tables = {"battery_samples": battery, "command_samples": [], "drones": [("a", None, None, 2000, None, None, None)]}
+    found = endurance.remaining_flight_time(*(spark.createDataFrame(arrow_table(*table)) for table in tables.items()))
+    return [row.remaining_seconds for row in found.sort("ts_ms").collect()]
+
+
+def test_later_samples_change_no_prediction_and_a_low_voltage_shortens_it(spark):
+    # At 12 A, the 1200 mAh above the reserve last 360 s, and so do 0.522 V above the warning.
+    early = [(0, 4.1, 12.0, 400.0), (1, 0.0, 12.0, 0.0)]
+    later = [(100, 3.587, 12.0, 400.0), (101, 3.49, 30.0, 400.0), (200, 0.0, 12.0, 0.0)]
+    assert remaining_seconds(spark, *early) == pytest.approx([360, 360])
+    assert remaining_seconds(spark, *early, *later) == pytest.approx([360, 360, 60, 0, 0])
+
+
+def test_remaining_time_foresees_when_long_flights_reach_their_limit(spark, data_root):
+    folder = data_root / "sf0.1"
+    battery, commands = (spark.read.parquet(f"{folder}/endurance_{name}.parquet") for name in ("battery", "command"))
+    drones = Fleet(spark, str(folder)).drones()
+    found = endurance.remaining_flight_time(complete_samples(battery), complete_samples(commands), drones)
+    rows = found.select("seq", "remaining_seconds").join(battery.distinct(), "seq").toPandas()
+    rows = rows.merge(drones.toPandas(), how="left").sort_values(["drone_id", "ts_ms"])
+
+    is_low = (rows.instant_voltage / rows.n_cells).between(1, 3.5) | (rows.consumed_energy > 0.8 * rows.capacity_mah)
+    airborne = ((rows.ts_ms.diff().abs() > 60_000) | (rows.instant_current < 1)).cumsum()
+    truth = (rows.ts_ms.where(is_low).groupby(airborne).transform("min") - rows.ts_ms) / 1000
+    errors = (rows.remaining_seconds / truth - 1).abs()[truth > 60]
+    assert len(errors) > 5000 and errors.groupby(rows.capacity_mah.isna()).median().max() < 0.25
+
+
+def test_remaining_time_is_known_at_every_complete_sample(spark, awkward_fleet):
     rows = sensors.remaining_flight_time(spark, awkward_fleet).toPandas()
-    assert sorted(rows.seq) == sorted(set(frame(awkward_fleet, sql).seq))
+    assert sorted(rows.seq) == sorted(set(frame(awkward_fleet, f"WITH {BATTERY} FROM battery").seq))
     assert (rows.remaining_seconds >= 0).all() and np.isfinite(rows.remaining_seconds).all()
 
 
@@ -234,3 +242,22 @@ def test_fusion_falls_back_on_gravity_alone(spark, group_limit):
     with configured(spark, {GROUP_LIMIT_SETTING: group_limit}):
         fused = fusion.fuse_attitude(leaning, *silent)
     assert_rows(fused.drop("seq", "drone_id", "ts_ms"), [(30.0, 0.0, 0.0, "gravity", 0.0, 0.0, -9.81)] * 10)
+
+
+def test_fusion_gives_the_same_rows_under_any_group_limit(spark, sample_fleet):
+    usual = sensors.attitude_fusion(spark, sample_fleet).collect()
+    with configured(spark, {GROUP_LIMIT_SETTING: "1"}):
+        assert_rows(sensors.attitude_fusion(spark, sample_fleet), usual)
+
+
+@pytest.mark.parametrize("measured_ms", [[0], [0, 300_000], [300_000], []])
+def test_heading_follows_the_gyroscope_through_five_minutes_without_an_attitude(spark, measured_ms):
+    def heading(ts_ms):
+        return (120 * bool(measured_ms) + 2 * ts_ms / 1000 + 180) % 360 - 180
+
+    times = range(0, 300_001, 500)
+    level = series(spark, "x y z", [(time, 0, 0, -9.81) for time in times])
+    turning = series(spark, "roll_rate pitch_rate yaw_rate", [(time, time % 3 * 1e-6, 0, 2) for time in times])
+    attitudes = series(spark, "roll pitch yaw", [(time, 0, 0, heading(time)) for time in [-60_001, *measured_ms]])
+    rows = fusion.fuse_attitude(level, turning, attitudes).toPandas()
+    assert len(rows) == len(times) and ((rows.yaw - heading(rows.ts_ms) + 180) % 360 - 180).abs().max() < 0.01
