@@ -2,10 +2,16 @@
 
 Two drones are *linked* if, of the windows in which both fly and at least one bumps, both bump in at
 least two and in at least half. Pairing everybody who bumps in a window would be quadratic in the
-size of a gust, so the search is narrowed twice, both times without losing a link: drones with
-identical records are handled as one, and candidates are sought by two shared windows rather than one.
+size of a gust, so no pair is ever listed. Drones with identical records are handled as one, and the
+rest are put in *tiles* by their most crowded bump. Tiles that bump together twice are compared by one
+task, which reports only each drone's number of links and enough links to span the cohorts.
 """
 
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,11 +20,15 @@ from flightlens.functions.clock import floor_to
 from flightlens.operators.components import connected_components
 from flightlens.operators.detect import BUMP_RULE, OutlierRule
 from flightlens.operators.windows import DRONE_WINDOW, WINDOW
-from flightlens.plans.joins import salted_join
+from flightlens.plans.joins import counted_join, dealt_join, salted_join
 from flightlens.plans.staging import materialize
 
 WINDOWS_PER_MASK = 64
 
+# About the most drones and masks of a tile. A task holds two tiles.
+TILE_DRONES = 512
+TILE_MASKS = 1_000_000
+
 
 def _with_twins(windows: DataFrame) -> DataFrame:
     """Per drone with a bump: ``n_bumps``, and the ``leader`` and size of its group of identical records."""
@@ -29,80 +39,115 @@ def _with_twins(windows: DataFrame) -> DataFrame:
     return salted_join(drones, groups, ["record"]).drop("record")
 
 
+def _masks(windows: DataFrame, window_ms: int) -> DataFrame:
+    """Per drone and ``block`` of 64 windows, a bit for each in which it ``flew`` and in which it ``bumped``."""
+    block = floor_to(WINDOW, WINDOWS_PER_MASK * window_ms)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), ((F.col(WINDOW) - block) / window_ms).cast("int"))
+    return windows.groupBy("drone_id", block.alias("block")).agg(
+        F.bit_or(bit).alias("flew"), F.bit_or(F.when(F.col("bumped"), bit).otherwise(0)).alias("bumped")
+    )
+
+
+def _tiles(bumps: DataFrame, masks: DataFrame, tile_drones: int) -> DataFrame:
+    """The ``tile`` of each drone that twice bumps in company."""
+    crowds = materialize(bumps.groupBy(WINDOW).agg(F.count("*").alias("n_rows")).where("n_rows >= 2"), "crowds")
+    shared = counted_join(bumps, crowds, [WINDOW]).groupBy("drone_id", "n_twins")
+    homes = shared.agg(F.max(F.struct("n_rows", WINDOW))[WINDOW].alias("home"), F.count("*").alias("n_shared"))
+    drones = materialize(homes.where("n_shared >= 2").join(masks.groupBy("drone_id").count(), "drone_id"), "homes")
+    n_tiles = F.ceil(F.greatest(F.count("*") / tile_drones, F.sum("count") / TILE_MASKS)).alias("n_tiles")
+    tile = F.xxhash64("home", F.pmod(F.xxhash64("drone_id"), "n_tiles")).alias("tile")
+    return dealt_join(drones, drones.groupBy("home").agg(n_tiles), ["home"]).select("drone_id", "n_twins", tile)
+
+
 def _without_repeated_groups(walks: DataFrame) -> DataFrame:
-    """Drop the ``end`` of the walks from a window whose drones meet again in many other windows.
+    """Drop the ``end`` of the walks from a window whose tiles meet again in many other windows.
 
-    Drones are paired per start and end of their walks. For a formation that would give the same pairs
+    Tiles are paired per start and end of their walks. For a formation that would give the same pairs
     over and over, so each window takes whichever grouping gives fewer.
     """
     groups = walks.groupBy("top", "end").count()
     repeats = F.sum(F.pow("count", 2)) > F.pow(F.col("top.degree"), 2)
     windows = groups.where(F.col("count") > 1).groupBy("top").agg(repeats.alias("repeats"))
     kept_end = F.when(~F.col("repeats"), F.col("end")).alias("end")
-    return salted_join(walks, windows, ["top"]).select("top", kept_end, "via").distinct()
+    return dealt_join(walks, windows, ["top"]).select("top", kept_end, "via").distinct()
 
 
-def _candidates(bumps: DataFrame) -> DataFrame:
-    """Pairs (``drone_id``, ``other_id``) that include all who bump together twice. The first bumps less.
+def _meetings(bumps: DataFrame) -> DataFrame:
+    """Arrays of one or two ``tiles`` that include every tile alone, and all that bump together twice.
 
-    Such a pair closes a cycle of four in the graph of drones and windows. Each cycle is found from
+    Such a pair closes a cycle of four in the graph of tiles and windows. Each cycle is found from
     its busiest corner by walking two steps downhill (Chiba and Nishizeki, "Arboricity and Subgraph
-    Listing Algorithms", 1985), so no walk ever fans out through a crowded window or a restless drone.
+    Listing Algorithms", 1985), so no walk ever fans out through a crowded window or a restless tile.
     """
-    crowds = bumps.groupBy(WINDOW).agg(F.count("*").alias("n_drones")).where(F.col("n_drones") >= 2)
-    drone = F.struct(F.col("n_bumps").alias("degree"), "drone_id", F.lit(None).cast("long").alias(WINDOW))
-    window = F.struct(F.col("n_drones").alias("degree"), F.lit(None).cast("string").alias("drone_id"), WINDOW)
-    both_ways = F.array(*(F.struct(a.alias("via"), b.alias("end")) for a, b in ((drone, window), (window, drone))))
-    steps = salted_join(bumps, crowds, [WINDOW]).select(F.inline(both_ways))
+    crowds = bumps.groupBy(WINDOW).agg(F.count("*").alias("n_tiles")).where(F.col("n_tiles") >= 2)
+    tiles = bumps.groupBy("tile").agg(F.count("*").alias("n_bumps"))
+    tile = F.struct(F.col("n_bumps").alias("degree"), "tile", F.lit(None).cast("long").alias(WINDOW))
+    window = F.struct(F.col("n_tiles").alias("degree"), F.lit(None).cast("long").alias("tile"), WINDOW)
+    both_ways = F.array(*(F.struct(a.alias("via"), b.alias("end")) for a, b in ((tile, window), (window, tile))))
+    edges = salted_join(dealt_join(bumps, tiles, ["tile"]), crowds, [WINDOW])
+    steps = materialize(edges.select(F.inline(both_ways)), "steps")
 
     uphill = steps.where(F.col("end") > F.col("via")).withColumnRenamed("end", "top")
-    walks = materialize(salted_join(steps, uphill, ["via"]).where(F.col("end") < F.col("top")), "walks")
-    from_drone = F.col("top.drone_id").isNotNull()
-    drone_on_top = walks.where(from_drone).groupBy("top", "end").count().where(F.col("count") >= 2)
-    from_window = _without_repeated_groups(walks.where(~from_drone))
+    walks = materialize(dealt_join(steps, uphill, ["via"]).where(F.col("end") < F.col("top")), "walks")
+    from_tile = F.col("top.tile").isNotNull()
+    tile_on_top = walks.where(from_tile).groupBy("top", "end").count().where(F.col("count") >= 2)
+    from_window = _without_repeated_groups(walks.where(~from_tile))
     window_on_top = salted_join(from_window, from_window.withColumnRenamed("via", "other"), ["top", "end"])
     return (
-        drone_on_top.select("end.drone_id", F.col("top.drone_id").alias("other_id"))
-        .union(window_on_top.where(F.col("via") < F.col("other")).select("via.drone_id", "other.drone_id"))
+        tile_on_top.select(F.array("end.tile", "top.tile").alias("tiles"))
+        .union(window_on_top.where(F.col("via") < F.col("other")).select(F.array("via.tile", "other.tile")))
+        .union(tiles.select(F.array("tile")))
         .distinct()
     )
 
 
-def _linked(pairs: DataFrame, windows: DataFrame, window_ms: int) -> DataFrame:
-    """The candidate pairs that are linked, with their windows compared 64 at a time."""
-    block = floor_to(WINDOW, WINDOWS_PER_MASK * window_ms)
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), ((F.col(WINDOW) - block) / window_ms).cast("int"))
-    masks = windows.groupBy("drone_id", block.alias("block")).agg(
-        F.bit_or(bit).alias("flew"), F.bit_or(F.when(F.col("bumped"), bit).otherwise(0)).alias("bumped")
-    )
-    others = masks.toDF("other_id", "block", "other_flew", "other_bumped")
-    together = F.sum(F.expr("bit_count(bumped & other_bumped)"))
-    either = F.sum(F.expr("bit_count((bumped | other_bumped) & flew & other_flew)"))
-    return (
-        pairs.join(masks, "drone_id")
-        .join(others, ["other_id", "block"])
-        .groupBy("drone_id", "other_id")
-        .agg(((together >= 2) & (2 * together >= either)).alias("is_linked"))
-        .where("is_linked")
-        .drop("is_linked")
-    )
+def _bits(masks: np.ndarray) -> np.ndarray:
+    return np.unpackbits(masks.view(np.uint8)).reshape(len(masks), WINDOWS_PER_MASK).astype(np.float32)
+
 
+def _compare(masks: pa.Table) -> pa.Table:
+    """Per linked drone of a meeting: how many drones it is linked to, and one ``peer`` that stands for its cohort.
 
-def cohorts_of_windows(windows: DataFrame, window_ms: int) -> DataFrame:
+    A meeting of two tiles looks only at the pairs across them, so every pair is counted exactly once.
+    """
+    masks = masks.sort_by("block")
+    drone_of_row = pc.dictionary_encode(masks["drone_id"].combine_chunks()).indices.to_numpy()
+    drones = masks.take(np.unique(drone_of_row, return_index=True)[1])
+    together, one_sided = np.zeros((2, len(drones), len(drones)))
+    blocks, all_flown, all_bumped = (masks[name].to_numpy() for name in ("block", "flew", "bumped"))
+    for start, stop in pairwise([*np.unique(blocks, return_index=True)[1], len(masks)]):
+        flew, bumped, present = _bits(all_flown[start:stop]), _bits(all_bumped[start:stop]), drone_of_row[start:stop]
+        together[np.ix_(present, present)] += bumped @ bumped.T
+        one_sided[np.ix_(present, present)] += bumped @ (flew - bumped).T
+
+    tiles = drones["tile"].to_numpy()
+    across = tiles[:, None] != tiles
+    is_pair = across if across.any() else ~np.eye(len(drones), dtype=bool)
+    linked = is_pair & (together >= 2) & (together >= one_sided + one_sided.T)
+    peers = np.arange(len(drones))
+    while ((least := np.where(linked, peers, peers[:, None]).min(axis=1)) < peers).any():
+        peers = least[least]
+    n_outside = linked @ drones["n_twins"].to_numpy()
+    found = pa.table({"leader": drones["drone_id"], "peer": drones["drone_id"].take(peers), "n_outside": n_outside})
+    return found.filter(n_outside > 0)
+
+
+def cohorts_of_windows(windows: DataFrame, window_ms: int, tile_drones: int = TILE_DRONES) -> DataFrame:
     """Cohorts from one row per drone and flown window, with ``bumped`` true or false."""
     drones = materialize(_with_twins(windows), "twins")
     can_link = F.col("n_bumps") >= 2
-    leaders = drones.where(can_link & (F.col("drone_id") == F.col("leader")))
-    bumps = salted_join(windows.where("bumped"), leaders.select("drone_id", "n_bumps"), ["drone_id"])
-    links = materialize(_linked(_candidates(bumps), windows, window_ms), "links")
-
-    ends = links.union(links.select("other_id", "drone_id")).toDF("leader", "drone_id")
-    reach = ends.join(leaders.select("drone_id", "n_twins"), "drone_id").groupBy("leader")
-    facts = reach.agg(F.sum("n_twins").alias("n_outside")).join(
-        connected_components(links).withColumnRenamed("node", "leader"), "leader", "left"
-    )
+    leaders = drones.where(can_link & (F.col("drone_id") == F.col("leader"))).select("drone_id", "n_twins")
+    bumps, masks = windows.where("bumped"), _masks(windows, window_ms)
+    tiles = materialize(_tiles(dealt_join(bumps, leaders, ["drone_id"]), masks, tile_drones), "tiles")
+    tile_bumps = materialize(dealt_join(bumps, tiles, ["drone_id"]).select("tile", WINDOW).distinct(), "tile-bumps")
+
+    seats = _meetings(tile_bumps).select("tiles", F.explode("tiles").alias("tile"))
+    meetings = masks.join(tiles, "drone_id").join(seats, "tile").groupBy("tiles")
+    links = materialize(meetings.applyInArrow(_compare, "leader STRING, peer STRING, n_outside BIGINT"), "links")
+    components = connected_components(links.select("leader", "peer")).withColumnRenamed("node", "leader")
+    facts = links.groupBy("leader").agg(F.sum("n_outside").alias("n_outside")).join(components, "leader", "left")
     n_links = F.col("n_twins") - 1 + F.coalesce("n_outside", F.lit(0))
-    members = salted_join(drones, facts, ["leader"], "left").select(
+    members = dealt_join(drones, facts, ["leader"], "left").select(
         "drone_id",
         F.when(can_link, F.coalesce("component", "leader")).otherwise(F.col("drone_id")).alias("cohort_id"),
         F.when(can_link, n_links).otherwise(0).alias("n_links"),

@@ -1,8 +1,8 @@
 """Nearest neighbours among the points of other drones, without comparing all pairs.
 
-Space is cut into cells of about equal population by a k-d tree grown on a bounded sample. Each point
-first searches the nearest cell that is sure to hold enough foreign points, which bounds its
-distances, and then only those other cells whose bounding box lies within that bound.
+Space is cut into cells of about equal population by a k-d tree grown on a sample. Each point
+descends to a near cell that is sure to hold enough foreign points and searches it, which bounds its
+distances. It then descends again, into only those branches whose bounding box lies within that bound.
 """
 
 import math
@@ -15,14 +15,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flightlens.plans.joins import join_for
+from flightlens.plans.joins import lookup_join
 from flightlens.plans.staging import materialize
 
 ID = ("drone_id", "point_id")
 
-# Together these bound what is collected and broadcast: 32,768 cells and about a million sampled points.
-MAX_DEPTH = 15
-SAMPLE_PER_CELL = 32
+# The tree and its sample grow with the square root of the points: ten billion give 65,536 cells.
+MIN_CELL_POINTS = 64
+SAMPLE_PER_CELL = 16
 
 # The most distances that a task holds in memory at once.
 BLOCK = 2_000_000
@@ -69,18 +69,21 @@ class _Tree:
 
 
 @dataclass(frozen=True)
-class _Cells:
-    """Per cell: its bounding box, its main drone, and how many points that drone and the rest have."""
+class _Branches:
+    """Per node of a tree: its bounding box, and how many foreign points its best cell holds at least.
 
-    ids: np.ndarray
+    That is ``for_main`` for the points of the node's ``main_drone``, and ``for_rest`` for all others.
+    """
+
+    depth: int
     lows: np.ndarray
     highs: np.ndarray
     main_drone: np.ndarray
-    n_main: np.ndarray
-    n_rest: np.ndarray
+    for_main: np.ndarray
+    for_rest: np.ndarray
 
     @classmethod
-    def measure(cls, placed: DataFrame, width: int) -> "_Cells":
+    def measure(cls, placed: DataFrame, depth: int, width: int) -> "_Branches":
         def bounds(low: str, high: str) -> list:
             return [
                 F.array(*(F.min(F.col(low)[i]) for i in range(width))).alias("lows"),
@@ -88,28 +91,57 @@ class _Cells:
             ]
 
         shares = placed.groupBy("cell", "drone_id").agg(F.count("*").alias("n"), *bounds("features", "features"))
-        main = [F.max_by("drone_id", "n").alias("drone_id"), F.max("n").alias("n_main")]
-        rest = (F.sum("n") - F.max("n")).alias("n_rest")
-        cells = shares.groupBy("cell").agg(*main, rest, *bounds("lows", "highs")).toArrow()
-        ids, drones, n_main, n_rest = (cells[name].to_numpy() for name in ("cell", "drone_id", "n_main", "n_rest"))
-        return cls(ids, _matrix(cells, "lows"), _matrix(cells, "highs"), drones, n_main, n_rest)
-
-    def _assess(self, rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        """Per point and cell: the distance to its box, and how many foreign points it holds at least."""
-        points = _matrix(rows)[:, None, :]
-        gaps = np.linalg.norm(np.maximum(np.maximum(self.lows - points, points - self.highs), 0), axis=2)
-        is_main = _same_drone(rows["drone_id"].to_numpy(zero_copy_only=False), self.main_drone)
-        return np.nan_to_num(gaps), np.where(is_main, self.n_rest, np.maximum(self.n_main, self.n_rest))
-
-    def nearest_sufficient(self, rows: pa.RecordBatch, k: int) -> tuple[np.ndarray, np.ndarray]:
-        gaps, foreign = self._assess(rows)
-        return np.arange(len(rows)), self.ids[np.where(foreign >= k, gaps, np.inf).argmin(axis=1)]
+        n_rest = F.sum("n") - F.max("n")
+        counts = n_rest.alias("for_main"), F.greatest(F.max("n"), n_rest).alias("for_rest")
+        main = F.max_by("drone_id", "n").alias("main_drone")
+        cells = shares.groupBy("cell").agg(main, *counts, *bounds("lows", "highs")).toArrow()
+
+        def per_node(values: np.ndarray, of_empty: object) -> np.ndarray:
+            nodes = np.full((2 ** (depth + 1), *values.shape[1:]), of_empty, values.dtype)
+            nodes[cells["cell"].to_numpy()] = values
+            return nodes
+
+        boxes = per_node(_matrix(cells, "lows"), np.inf), per_node(_matrix(cells, "highs"), -np.inf)
+        facts = (per_node(cells[name].to_numpy(), 0) for name in ("main_drone", "for_main", "for_rest"))
+        branches = cls(depth, *boxes, *facts)
+        for level in reversed(range(depth)):
+            branches._combine_children(np.arange(2**level, 2 ** (level + 1)))
+        return branches
+
+    def _combine_children(self, nodes: np.ndarray) -> None:
+        left, right = 2 * nodes, 2 * nodes + 1
+        self.lows[nodes] = np.minimum(self.lows[left], self.lows[right])
+        self.highs[nodes] = np.maximum(self.highs[left], self.highs[right])
+        richer = np.where(self.for_rest[left] >= self.for_rest[right], left, right)
+        self.main_drone[nodes], self.for_rest[nodes] = self.main_drone[richer], self.for_rest[richer]
+        self.for_main[nodes] = np.maximum(*(self._foreign(self.main_drone[nodes], child) for child in (left, right)))
+
+    def _foreign(self, drones: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        return np.where(drones == self.main_drone[nodes], self.for_main[nodes], self.for_rest[nodes])
+
+    def _gaps(self, points: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        outside = np.maximum(np.maximum(self.lows[nodes] - points, points - self.highs[nodes]), 0)
+        return np.nan_to_num(np.linalg.norm(outside, axis=1))
+
+    def near_and_sufficient(self, rows: pa.RecordBatch, k: int) -> tuple[np.ndarray, np.ndarray]:
+        points, drones, node = _matrix(rows), rows["drone_id"].to_numpy(zero_copy_only=False), np.ones(len(rows), int)
+        for _ in range(self.depth):
+            left, right = (
+                np.where(self._foreign(drones, child) >= k, self._gaps(points, child), np.inf)
+                for child in (2 * node, 2 * node + 1)
+            )
+            node = 2 * node + (right < left)
+        return np.arange(len(rows)), node
 
     def within_reach(self, rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        gaps, foreign = self._assess(rows)
-        reach, searched = rows["reach"].to_numpy()[:, None], rows["searched"].to_numpy()[:, None]
-        index, cell = np.nonzero((gaps < reach) & (foreign > 0) & (self.ids != searched))
-        return index, self.ids[cell]
+        points, drones = _matrix(rows), rows["drone_id"].to_numpy(zero_copy_only=False)
+        reach, index, node = rows["reach"].to_numpy(), np.arange(len(rows)), np.ones(len(rows), int)
+        for _ in range(self.depth):
+            index, node = np.tile(index, 2), np.concatenate([2 * node, 2 * node + 1])
+            is_open = (self._gaps(points[index], node) < reach[index]) & (self._foreign(drones[index], node) > 0)
+            index, node = index[is_open], node[is_open]
+        is_new = node != rows["searched"].to_numpy()[index]
+        return index[is_new], node[is_new]
 
 
 def _same_drone(these: np.ndarray, those: np.ndarray) -> np.ndarray:
@@ -162,10 +194,9 @@ def _search(seekers: DataFrame, candidates: DataFrame, k: int, *group: str) -> D
 def _search_in_tiles(seekers: DataFrame, candidates: DataFrame, k: int, tile_size: int) -> DataFrame:
     """Search each cell, splitting its seekers over as many tasks as their number calls for."""
     tiles = materialize(seekers.groupBy("cell").agg(F.ceil(F.count("*") / tile_size).alias("n_tiles")), "tiles")
-    join = join_for(tiles)
-    dealt = join(seekers, tiles, ["cell"]).withColumn("tile", F.pmod(F.xxhash64(*ID), "n_tiles"))
+    dealt = lookup_join(seekers, tiles, ["cell"]).withColumn("tile", F.pmod(F.xxhash64(*ID), "n_tiles"))
     every_tile = F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_tiles") - 1))
-    return _search(dealt, join(candidates, tiles, ["cell"]).withColumn("tile", every_tile), k, "cell", "tile")
+    return _search(dealt, lookup_join(candidates, tiles, ["cell"]).withColumn("tile", every_tile), k, "cell", "tile")
 
 
 def _first(rows: DataFrame, n: int, by: list[str], order: list[str]) -> DataFrame:
@@ -185,19 +216,19 @@ def _without_surplus_twins(points: DataFrame, k: int) -> DataFrame:
 def _search_by_cells(points: DataFrame, k: int, slack: float, cell_size: int) -> DataFrame:
     candidates = materialize(_without_surplus_twins(points, k), "candidates")
     n_candidates = candidates.count()
-    depth = min(MAX_DEPTH, max(0, math.ceil(math.log2(n_candidates / cell_size))))
+    depth = max(1, math.ceil(math.log2(n_candidates / cell_size)))
     n_wanted = min(n_candidates, SAMPLE_PER_CELL * 2**depth)
-    sample = _matrix(candidates.select("features").sample(n_wanted / n_candidates, 0).limit(2 * n_wanted).toArrow())
+    sample = _matrix(candidates.select("features").sample(n_wanted / n_candidates, 0).toArrow())
     placed = _sent_to_cells(candidates, _Tree.grow(sample, depth).leaves, 1)
-    cells = _Cells.measure(placed, sample.shape[1])
+    branches = _Branches.measure(placed, depth, sample.shape[1])
 
-    seekers = _sent_to_cells(points, partial(cells.nearest_sufficient, k=k), cells.lows.size)
+    seekers = _sent_to_cells(points, partial(branches.near_and_sufficient, k=k), 1)
     nearby = materialize(_search_in_tiles(seekers, placed, k, cell_size), "nearby")
 
     bounds = nearby.groupBy(*ID).agg(F.when(F.count("*") == k, F.max("distance") / slack).alias("reach"))
     bounded = seekers.withColumnRenamed("cell", "searched").join(bounds, list(ID), "left")
     unsettled = bounded.withColumn("reach", F.coalesce("reach", F.lit(math.inf))).where(F.col("reach") > 0)
-    roaming = _sent_to_cells(unsettled, cells.within_reach, cells.lows.size)
+    roaming = _sent_to_cells(unsettled, branches.within_reach, 2**depth)
     return nearby.unionByName(_search_in_tiles(roaming, placed, k, cell_size))
 
 
@@ -206,15 +237,12 @@ def nearest_foreign_points(points: DataFrame, k: int, slack: float = 1.0, cell_s
 
     Each match has its ``place``, ``other_drone_id``, ``other_point_id`` and true Euclidean ``distance``.
     That is at most ``slack`` times the best possible for its place, so the default is exact. Cells
-    hold about the square root of all points, which balances choosing cells against searching them.
+    hold about the square root of all points, which keeps both the tree and a task small.
     """
     points = materialize(points.select(*ID, "features"), "points")
     n_points = points.count()
-    cell_size = cell_size or max(2048, 2 * math.isqrt(n_points))
-    if n_points <= cell_size:
-        one_cell = points.withColumn("cell", F.lit(0))
-        matches = _search(one_cell, one_cell, k, "cell")
-    else:
-        matches = _search_by_cells(points, k, slack, cell_size)
+    cell_size = cell_size or max(MIN_CELL_POINTS, 2 * math.isqrt(n_points))
+    nothing = points.sparkSession.createDataFrame([], _MATCHES)
+    matches = _search_by_cells(points, k, slack, cell_size) if n_points else nothing
     ranked = _first(matches, k, list(ID), ["distance", "other_drone_id", "other_point_id"])
     return ranked.select(*ID, "place", "other_drone_id", "other_point_id", "distance")

@@ -6,10 +6,12 @@ import random
 import numpy as np
 import pytest
 
+from flightlens.analytics import cohorts
 from flightlens.analytics.bumps import has_bump, window_profiles
 from flightlens.analytics.cohorts import cohorts_of_windows
 from flightlens.operators.components import connected_components
 from flightlens.operators.neighbours import nearest_foreign_points
+from flightlens.plans.staging import materialize
 from flightlens.queries.bumps import similar_bumps
 from flightlens.sources.fleet import Fleet
 from tests.compare import assert_rows
@@ -52,8 +54,8 @@ def formation_with_visitors() -> dict:
     return records | {f"v{w}": {0: True, w: True} for w in range(1, 5)}
 
 
-@pytest.mark.parametrize("fleet", [mixed_fleet, formation_with_visitors])
-def test_cohorts_equal_the_comparison_of_all_pairs(spark, fleet):
+@pytest.mark.parametrize(("fleet", "tile_drones"), [(mixed_fleet, 512), (mixed_fleet, 2), (formation_with_visitors, 1)])
+def test_cohorts_equal_the_comparison_of_all_pairs(spark, fleet, tile_drones):
     records = fleet()
 
     def linked(one, other):
@@ -68,7 +70,22 @@ def test_cohorts_equal_the_comparison_of_all_pairs(spark, fleet):
     ]
     rows = [(drone, 2000 * w, bumped) for drone, record in records.items() for w, bumped in record.items()]
     windows = spark.createDataFrame(rows, "drone_id STRING, window_start BIGINT, bumped BOOLEAN")
-    assert_rows(cohorts_of_windows(windows, 2000), expected)
+    assert_rows(cohorts_of_windows(windows, 2000, tile_drones), expected)
+
+
+def test_a_large_formation_stores_far_fewer_rows_than_it_has_pairs(spark, monkeypatch):
+    sizes = []
+
+    def counting_materialize(rows, purpose):
+        stored = materialize(rows, purpose)
+        sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(cohorts, "materialize", counting_materialize)
+    flown = spark.range(2000).selectExpr("string(id) AS drone_id", "explode(array(0, 1, 2, 3, 10 + id)) AS window")
+    found = cohorts_of_windows(flown.selectExpr("drone_id", "2000 * window window_start", "window < 4 bumped"), 2000)
+    assert_rows(found.groupBy(found.columns[1:]).count(), [("0", 2000, 1999, 2000)])
+    assert max(sizes) <= 10_000
 
 
 def assert_near_enough(matches, points, slack):
