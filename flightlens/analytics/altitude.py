@@ -1,22 +1,21 @@
-"""Smooth and thin barometric altitude traces."""
+"""Smooth barometric altitude traces."""
 
 from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flightlens.functions.clock import MINUTE_MS, SECOND_MS, elapsed, floor_to
-from flightlens.functions.columns import is_true
+from flightlens.functions.clock import SECOND_MS
 from flightlens.operators.carry import carry_across_slices
-from flightlens.operators.series import latest_per_key, without_copies
+from flightlens.operators.series import without_copies
 from flightlens.operators.slices import SLICE, has_crowded_slice, in_ordered_slices
 from flightlens.schemas import FLIGHT_GAP_MS, SAMPLE_ID
 
 
-def _minutes(barometer: DataFrame, crowded: bool = False) -> DataFrame:
+def _minutes(barometer: DataFrame, crowded: bool) -> DataFrame:
     """Each drone's samples as one ordered ``trace`` per minute, within which no flight can end."""
     sliced = in_ordered_slices(barometer, FLIGHT_GAP_MS, crowded).where(F.col(SLICE).isNotNull())
     trace = F.sort_array(F.collect_list(F.struct("ts_ms", "seq", "altitude")))
@@ -99,77 +98,3 @@ def filter_altitude(barometer: DataFrame, noise: float = 0.25, drift: float = 1.
         partial(_filter_minutes, noise=noise, drift=drift),
         "seq BIGINT, drone_id STRING, ts_ms BIGINT, estimate DOUBLE, variance DOUBLE",
     )
-
-
-def _shortcuts(times: np.ndarray, values: np.ndarray, start: int, tolerance: float) -> np.ndarray:
-    """The later points that a straight line from ``start`` reaches within tolerance of all between.
-
-    Each point passed narrows the range of allowed slopes, and the search stops once none is left.
-    """
-    horizon = 64
-    while True:
-        ahead = slice(start + 1, start + 1 + horizon)
-        run, rise = times[ahead] - times[start], values[ahead] - values[start]
-        least = np.maximum.accumulate((rise - tolerance) / run)
-        most = np.minimum.accumulate((rise + tolerance) / run)
-        if least[-1] > most[-1] or ahead.stop >= len(times):
-            slope = rise / run
-            return start + 1 + np.flatnonzero((least <= slope) & (slope <= most))
-        horizon *= 4
-
-
-def _fewest_points(times: np.ndarray, values: np.ndarray, tolerance: float) -> list[int]:
-    """The indices of a shortest chain of shortcuts from the first point to the last, found breadth-first."""
-    last = len(times) - 1
-    came_from = np.full(len(times), -1)
-    came_from[0] = 0
-    queue = [0]
-    for start in queue:
-        if came_from[last] >= 0:
-            break
-        reached = _shortcuts(times, values, start, tolerance)
-        reached = reached[came_from[reached] < 0]
-        came_from[reached] = start
-        queue.extend(reached[::-1].tolist())
-    chain = [last]
-    while chain[-1]:
-        chain.append(came_from[chain[-1]])
-    return chain[::-1]
-
-
-def _thin_legs(batches: Iterator[pa.RecordBatch], tolerance: float) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        samples, lengths = batch["trace"].flatten(), batch["trace"].value_lengths().to_numpy()
-        times, altitudes = samples.field("ts_ms").to_numpy(), samples.field("altitude").to_numpy()
-        kept = np.zeros(len(samples), bool)
-        for end, length in zip(np.cumsum(lengths), lengths, strict=True):
-            leg = slice(end - length, end)
-            kept[leg][_fewest_points(times[leg], altitudes[leg], tolerance)] = True
-        drones = batch["drone_id"].take(np.repeat(np.arange(len(batch)), lengths)[kept])
-        yield pa.record_batch([drones, times[kept], altitudes[kept]], names=["drone_id", "ts_ms", "altitude"])
-
-
-def compress_altitude(barometer: DataFrame, tolerance: float = 0.5, leg_ms: int = 30 * MINUTE_MS) -> DataFrame:
-    """The fewest points of each flight whose connecting lines stay within ``tolerance`` metres of the rest.
-
-    A flight longer than ``leg_ms`` is cut into legs that are thinned separately, each keeping both its
-    ends. With one point per millisecond at most, that bounds what a task holds.
-    """
-    points = latest_per_key(barometer.select(*SAMPLE_ID, "altitude"), ["drone_id", "ts_ms"])
-    minutes = _minutes(points)
-
-    in_drone = Window.partitionBy("drone_id").orderBy(SLICE)
-    flies_on = is_true(elapsed(F.lag("last_ms").over(in_drone), "first_ms") <= FLIGHT_GAP_MS)
-    flight = F.max("took_off").over(in_drone.rowsBetween(Window.unboundedPreceding, 0))
-    legs = (
-        barometer.groupBy("drone_id", floor_to("ts_ms", FLIGHT_GAP_MS).alias(SLICE))
-        .agg(F.min("ts_ms").alias("first_ms"), F.max("ts_ms").alias("last_ms"))
-        .withColumn("took_off", F.when(~flies_on, F.col(SLICE)))
-        .select("drone_id", SLICE, (flight + floor_to(F.col(SLICE) - flight, leg_ms)).alias("leg"))
-    )
-
-    whole_leg = F.sort_array(F.flatten(F.collect_list("trace"))).alias("trace")
-    traces = minutes.join(legs, ["drone_id", SLICE]).groupBy("drone_id", "leg").agg(whole_leg)
-    # The margin keeps a point that lies on the limit from falling outside it by a rounding error.
-    thin = partial(_thin_legs, tolerance=tolerance * (1 - 1e-9))
-    return traces.mapInArrow(thin, "drone_id STRING, ts_ms BIGINT, altitude DOUBLE")

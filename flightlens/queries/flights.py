@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flightlens.analytics import altitude, control, flights
+from flightlens.analytics import altitude, control, flights, thinning
 from flightlens.analytics.bumps import flight_conditions
 from flightlens.queries.common_sql import (
     ACCEL,
@@ -92,7 +92,7 @@ FROM filtered"""
 
 def altitude_compression(spark: SparkSession, folder: str) -> DataFrame:
     """Altitude traces thinned for plotting and storage, staying within half a metre of every sample."""
-    return altitude.compress_altitude(Fleet(spark, folder).samples("baro_samples"))
+    return thinning.compress_altitude(Fleet(spark, folder).samples("baro_samples"))
 
 
 def tracking_error(spark: SparkSession, folder: str) -> DataFrame:
