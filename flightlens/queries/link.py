@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flightlens.analytics import housekeeping, link
+from flightlens.analytics import housekeeping, link, motors
 from flightlens.operators.decode import Detail, may_be_setting, messages
 from flightlens.queries.common_sql import DATE, FIELDS, MESSAGES, SAME_FLIGHT, runs_sql
 from flightlens.sources.fleet import Fleet
@@ -97,3 +97,20 @@ changes AS (
 SELECT *, lead(valid_from) OVER (PARTITION BY drone_id, message, instance, field_name, element
                                  ORDER BY valid_from, seq) AS valid_to
 FROM changes"""
+
+
+def motor_imbalance(spark: SparkSession, folder: str) -> DataFrame:
+    """Day by day, how much harder each motor is driven than the mean of the drone's four."""
+    return motors.motor_imbalance(Fleet(spark, folder).messages(motors.MOTOR_MESSAGE))
+
+
+MOTOR_IMBALANCE_SQL = f"""WITH {MESSAGES},
+commands AS (
+    SELECT drone_id, ts_ms, [f FOR f IN fields IF f.name = 'Channel' AND f.unit = 'us'][-1].values AS items,
+           [[v.number FOR v IN items IF v.name = motor][-1] FOR motor IN ['0', '1', '2', '3']] AS pulses
+    FROM messages WHERE message = 'ActuatorCommand')
+SELECT drone_id, {DATE} AS event_date, motor, count(*) AS n_messages, avg(pulse) AS mean_pulse,
+       max(pulse) AS max_pulse, avg(pulse - list_avg(pulses)) AS mean_excess
+FROM (SELECT *, unnest([0, 1, 2, 3]) AS motor, unnest(pulses) AS pulse
+      FROM commands WHERE len([p FOR p IN pulses IF p > 1050]) = 4)
+GROUP BY ALL"""
