@@ -3,6 +3,7 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,9 @@ from flightlens.sinks.results import ACTUAL_ATTITUDE, RESULT_TABLES
 from flightlens.sinks.tables import KeyedTable
 from flightlens.sources.logs import read_log_files, tag_drone
 from flightlens.sources.streams import UNKNOWN_DRONE, StreamSource
-from flightlens.streaming.alerts import ArrivalTimeAlerts, BandAlerts, NormalizedAlerts, OutlierAlerts, SettledAlerts
+from flightlens.streaming.alerts import ArrivalTimeAlerts, BandAlerts, NormalizedAlerts, OutlierAlerts
+from flightlens.streaming.feed_monitor import FeedMonitor
+from flightlens.streaming.holding import PATIENCE_MS
 from flightlens.streaming.ingest import DocumentExport, Ingest, ResendFilter, SeriesExport
 from flightlens.streaming.job import DEFAULT_INTERVAL_MS, StreamJob
 from flightlens.streaming.monitors import AttitudeOutages, DelayQuantiles, FlightSessions, LatestState, MessageRates
@@ -38,17 +41,18 @@ class JobKind(NamedTuple):
     sources: tuple[str, ...] = (FEED_TABLE,)
 
 
+WINDOWED_ALERT_SETTINGS = ("acceleration_message", "console", "patience_ms")
 STREAM_JOBS = {
     "store": JobKind(ResultStore, ("tables", "mirror")),
     "ingest": JobKind(Ingest),
     "series": JobKind(SeriesExport, ("measure",)),
     "documents": JobKind(DocumentExport, ("index",)),
     "drop-resends": JobKind(ResendFilter),
-    "band-alerts": JobKind(BandAlerts, ("acceleration_message",)),
-    "outlier-alerts": JobKind(OutlierAlerts, ("acceleration_message",)),
-    "normalized-alerts": JobKind(NormalizedAlerts, ("acceleration_message",)),
-    "settled-alerts": JobKind(SettledAlerts, ("acceleration_message", "lateness_ms")),
-    "arrival-time-alerts": JobKind(ArrivalTimeAlerts, ("acceleration_message",)),
+    "band-alerts": JobKind(BandAlerts, ("acceleration_message", "console")),
+    "outlier-alerts": JobKind(OutlierAlerts, WINDOWED_ALERT_SETTINGS),
+    "normalized-alerts": JobKind(NormalizedAlerts, WINDOWED_ALERT_SETTINGS),
+    "arrival-time-alerts": JobKind(ArrivalTimeAlerts, WINDOWED_ALERT_SETTINGS),
+    "monitor": JobKind(FeedMonitor, ("acceleration_message",)),
     "message-rates": JobKind(MessageRates),
     "latest-state": JobKind(LatestState),
     "flight-sessions": JobKind(FlightSessions),
@@ -68,6 +72,10 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
 }
 
 
+def _external(args: argparse.Namespace) -> ExternalStore | None:
+    return args.sink_format and ExternalStore(args.sink_format, dict(args.sink_option))
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     kind = STREAM_JOBS[args.job]
     if len(args.source) != len(kind.sources):
@@ -79,14 +87,14 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
         source = StreamSource(location, args.format, dict(args.option), args.drone_id)
         return source.feed(spark) if table == FEED_TABLE else source.rows(spark, TABLES[table])
 
-    external = args.sink_format and ExternalStore(args.sink_format, dict(args.sink_option))
     settings = {
-        "mirror": external,
-        "index": external,
+        "mirror": _external(args),
+        "index": _external(args),
         "tables": [LAYOUTS[name] for name in args.tables],
         "measure": MEASURES[args.message],
         "acceleration_message": args.message,
-        "lateness_ms": args.lateness_ms,
+        "console": args.console,
+        "patience_ms": args.patience_ms,
         "drones": args.drones and spark.read.schema(TABLES["drones"]).parquet(args.drones),
     }
     job = kind.job(spark, args.output, **{name: settings[name] for name in kind.settings})
@@ -108,7 +116,8 @@ def _reprocess(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
-    merge_logs(KeyedTable(spark, f"{args.output}/{args.table}"), _logs(spark, args), LAYOUTS[args.table])
+    mirror = (external := _external(args)) and partial(external.write, args.table)
+    merge_logs(KeyedTable(spark, f"{args.output}/{args.table}", mirror=mirror), _logs(spark, args), LAYOUTS[args.table])
 
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -165,9 +174,8 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("--drones", help="the fleet register, as Parquet")
     stream.add_argument("--tables", nargs="+", choices=LAYOUTS, default=list(LAYOUTS), help="what store keeps")
     stream.add_argument("--message", **message, help="what series exports, or alert jobs read acceleration from")
-    stream.add_argument("--sink-format", help="a Spark connector that store mirrors to, or documents writes to")
-    stream.add_argument("--sink-option", **options, help="an option for it; {table} stands for the table's name")
-    stream.add_argument("--lateness-ms", type=int, default=2000, help="how long settled-alerts waits for stragglers")
+    stream.add_argument("--console", action="store_true", help="have an alert job print its alerts too")
+    stream.add_argument("--patience-ms", type=int, default=PATIENCE_MS, help="how long alerts wait for a silent drone")
 
     reprocess = command("reprocess", _reprocess, "Find the bumps in recorded logs.")
     reprocess.add_argument("--message", **message, help="the message to read acceleration from")
@@ -178,6 +186,9 @@ def build_parser() -> argparse.ArgumentParser:
         over_logs.add_argument("--logs", required=True, help="a folder of log files, or a table of uploads")
         over_logs.add_argument("--format", default="text", help="text for files (default), or the table's format")
         over_logs.add_argument("--output", required=True, help="the job's output folder")
+    for writing in (stream, backfill):
+        writing.add_argument("--sink-format", help="a Spark connector that tables are mirrored to, or documents go to")
+        writing.add_argument("--sink-option", **options, help="an option for it; {table} stands for the table's name")
 
     export = command("export", _export, "Write a result table's current rows with any Spark writer.")
     compact = command("compact", _compact, "Copy a result table without its superseded rows, in few files.")

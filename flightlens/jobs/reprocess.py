@@ -10,7 +10,7 @@ from flightlens.operators.measures import ACCELERATION, ATTITUDE
 from flightlens.operators.readings import accepted_readings, read_lines, series_of
 from flightlens.plans.shaping import run_together, union_all
 from flightlens.plans.staging import cached, fresh_folder, materialize
-from flightlens.sinks.alerts import AlertFeed
+from flightlens.sinks.alerts import AlertLedger
 from flightlens.sinks.tables import KeyedTable
 from flightlens.sources.logs import log_lines
 
@@ -36,7 +36,7 @@ class LogReprocessor:
         self.output = (output or fresh_folder(spark, "reprocessed")).rstrip("/")
         self.rule = rule
         self.measures = [replace(ACCELERATION, message=acceleration_message), ATTITUDE]
-        self.feed = AlertFeed(spark, f"{self.output}/alerts")
+        self.feed = AlertLedger(spark, f"{self.output}/alerts")
         self.quarantine = KeyedTable(spark, f"{self.output}/quarantine", ["log_id", "line_no"], time=F.lit(0))
 
     def run(self, logs: DataFrame) -> DataFrame:

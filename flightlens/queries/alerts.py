@@ -13,14 +13,18 @@ from flightlens.queries.common_sql import (
     MESSAGES,
     READINGS,
     floor_sql,
+    messages_sql,
     outliers_sql,
     readings_sql,
     strongest_sql,
     upright_peaks_sql,
 )
 from flightlens.sinks.alerts import AlertFeed
+from flightlens.sources.bare_lines import write_bare_files
 from flightlens.sources.fleet import Fleet
+from flightlens.sources.streams import StreamSource
 from flightlens.streaming.alerts import ArrivalTimeAlerts, BandAlerts, NormalizedAlerts, OutlierAlerts
+from flightlens.streaming.feed_monitor import FeedMonitor
 
 
 def band_bump_alerts(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,9 +80,26 @@ SELECT drone_id, ts_ms, seq, axis_accel, window_start FROM peaks {strongest_sql(
 def alert_feed(spark: SparkSession, folder: str) -> DataFrame:
     """The recorder's real bumps, written to a text feed and read back as lines."""
     fleet, feed = Fleet(spark, folder), AlertFeed(spark, fresh_folder(spark, "alerts"))
-    feed.restate(strongest_peaks(upright_peaks(fleet.accelerations(), fleet.attitudes())))
+    feed.publish(strongest_peaks(upright_peaks(fleet.accelerations(), fleet.attitudes())), batch_id=0)
     return feed.lines()
 
 
 ALERT_FEED_SQL = f"""WITH {ACCEL}, {ATTITUDE}, {upright_peaks_sql(5000)}
 SELECT {ALERT_LINE} AS alert FROM peaks {strongest_sql()}"""
+
+
+def bare_feed_monitor(spark: SparkSession, folder: str) -> DataFrame:
+    """Replay the feed as bare text files, show its alerts on the console and keep each message's last version."""
+    files = fresh_folder(spark, "bare-feed")
+    write_bare_files(Fleet(spark, folder).table("telemetry_lines"), files)
+    return FeedMonitor(spark).catch_up(StreamSource(files, "text", drone_id="").feed(spark)).result()
+
+
+BARE_FEED_MONITOR_SQL = f"""WITH bare AS (
+    SELECT seq, drone_id, translate(line, chr(10) || chr(13), '  ') AS line,
+           row_number() OVER (PARTITION BY drone_id ORDER BY seq) AS place
+    FROM telemetry_lines WHERE line IS NOT NULL),
+{messages_sql("bare")}, {FIELDS}, {readings_sql()}
+SELECT drone_id, message, ts_ms, max(place) AS line_no, arg_max(line, place) AS line, count(*) AS n_lines,
+       count(*) FILTER (z BETWEEN -5 AND 5) AS n_alerts
+FROM messages LEFT JOIN accel USING (seq, drone_id, ts_ms) GROUP BY ALL"""

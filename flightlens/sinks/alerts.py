@@ -1,67 +1,139 @@
-"""A text feed of alerts, one line each, for operators and for tools that follow files."""
+"""Alerts as text, one line each, for operators and for tools that follow files."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightlens.functions.clock import iso_utc
+from flightlens.functions.clock import HOUR_MS, floor_to, iso_utc
+from flightlens.functions.columns import built_once
+from flightlens.plans.shaping import union_all
 from flightlens.sinks.files import Location
+from flightlens.sinks.stretches import stretches_of
 from flightlens.sinks.tables import in_few_files
 
 DETECTED = "BUMP DETECTED"
 WITHDRAWN = "BUMP WITHDRAWN"
 
 
-def alert_line(value: str = "axis_accel", label: str = DETECTED) -> Column:
-    """``<drone> @ <UTC time>:<TAB><label>:<TAB><value>``, with a value that reads back exactly."""
-    return F.format_string("%s @ %s:\t%s:\t%s", "drone_id", iso_utc("ts_ms"), F.lit(label), F.col(value).cast("string"))
+@built_once
+def alert_line(value: str = "axis_accel") -> Column:
+    """``<drone> @ <UTC time>:<TAB>BUMP DETECTED:<TAB><value>``, with a value that reads back exactly."""
+    return F.format_string(f"%s @ %s:\t{DETECTED}:\t%s", "drone_id", iso_utc("ts_ms"), F.col(value).cast("string"))
+
+
+def ledger_entries(alerts: DataFrame, *extra: Column | str) -> DataFrame:
+    """Alerts as a ledger takes them: each one's line (``alert``) and the start of its ``hour``."""
+    hour = F.coalesce(floor_to("ts_ms", HOUR_MS), F.lit(0)).alias("hour")
+    return alerts.select(alert_line().alias("alert"), hour, *extra)
+
+
+def _read_lines(spark: SparkSession, folders: list[Location]) -> DataFrame:
+    """The lines under some folders, with the hour that their path names."""
+    if not folders:
+        return spark.range(0).select(F.lit("").alias("alert"), F.col("id").alias("hour"))
+    hour = F.regexp_extract("_metadata.file_path", r"/hour=(-?\d+)/batch=\d+/[^/]*$", 1).try_cast("long")
+    files = spark.read.text([folder.path for folder in folders], recursiveFileLookup=True)
+    return files.select(F.col("value").alias("alert"), hour.alias("hour"))
 
 
 class AlertFeed:
-    """A folder with one subfolder of text files for each batch that had something to say.
+    """A folder with one subfolder of text files for each batch that had something to say. No line ever changes.
 
-    A line is never changed once written. If late data overturns an alert, a later batch repeats its
-    line with the label ``BUMP WITHDRAWN``.
+    With ``console``, every line is also printed in full once it is stored, and again if its batch is redone.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, console: bool = False):
         self.spark = spark
         self.folder = Location(spark, path)
+        self.console = console
 
     def batches(self) -> list[int]:
         """The ids of the batches that have written lines, in order."""
-        return sorted(int(name.removeprefix("batch=")) for name in self.folder.names("batch=*"))
+        return self.folder.numbers("batch")
 
-    def publish(self, alerts: DataFrame, batch_id: int, superseded: DataFrame | None = None) -> None:
-        """Write the lines that turn the ``superseded`` alerts into these. A repeated batch writes nothing."""
-        old = None if superseded is None else superseded.select(alert_line().alias("alert"))
-        self._write(alerts.select(alert_line().alias("alert")), old, batch_id)
+    def publish(self, alerts: DataFrame, batch_id: int) -> None:
+        """Write a line for each alert. A repeated batch writes nothing."""
+        lines = in_few_files(alerts.select(alert_line()))
+        self.folder.add_once(f"batch={batch_id}", lambda draft: lines.write.text(draft.path))
+        self.show(batch_id)
 
-    def restate(self, alerts: DataFrame) -> None:
-        """Make these the only standing alerts. If they already are, nothing is written."""
-        batches = self.batches()
-        old, batch_id = (self.standing(), batches[-1] + 1) if batches else (None, 0)
-        self._write(alerts.select(alert_line().alias("alert")), old, batch_id)
+    def show(self, batch_id: int) -> None:
+        """Print a batch's lines if the console is on, fetching one file's worth at a time."""
+        if self.console and (batch := self.folder / f"batch={batch_id}").exists():
+            for row in _read_lines(self.spark, [batch]).toLocalIterator():
+                print(row.alert, flush=True)
 
     def lines(self) -> DataFrame:
         """Every line written so far, as ``alert``."""
-        if not self.batches():
-            return self.spark.range(0).select(F.lit("").alias("alert"))
-        return self.spark.read.text(self.folder.path).select(F.col("value").alias("alert"))
+        return _read_lines(self.spark, [self.folder] if self.folder.exists() else []).select("alert")
+
+
+class AlertLedger:
+    """A folder of text with exactly one line per alert that holds, under ``hour=<start>/batch=<revision>``.
 
-    def standing(self) -> DataFrame:
-        """The lines of the alerts that have not been withdrawn."""
-        lines = self.lines()
-        is_withdrawal = F.col("alert").rlike(_label_pattern(WITHDRAWN))
-        return lines.where(~is_withdrawal).exceptAll(_relabelled(lines.where(is_withdrawal), WITHDRAWN, DETECTED))
+    New alerts are appended. If one is withdrawn, its hour is written anew without it, and the hour's old
+    files are kept under ``<path>-revisions``. Tools that follow files read ``<path>-changes`` instead, a
+    feed in which a withdrawn alert is repeated with the label ``BUMP WITHDRAWN``.
+    """
 
-    def _write(self, new: DataFrame, old: DataFrame | None, batch_id: int) -> None:
-        lines = new if old is None else new.exceptAll(old).union(_relabelled(old.exceptAll(new), DETECTED, WITHDRAWN))
-        self.folder.add_once(f"batch={batch_id}", lambda draft: in_few_files(lines).write.text(draft.path))
+    def __init__(self, spark: SparkSession, path: str, console: bool = False):
+        self.spark = spark
+        self.folder = Location(spark, path)
+        self.changes = AlertFeed(spark, f"{self.folder.path}-changes", console)
+        self._revisions = Location(spark, f"{self.folder.path}-revisions")
 
+    def lines(self) -> DataFrame:
+        """The lines of the alerts that hold, as ``alert``."""
+        return self._entries().select("alert")
 
-def _label_pattern(label: str) -> str:
-    return rf"{label}(?=:\t[^\t]*\z)"
+    def amend(self, raised: DataFrame, withdrawn: DataFrame | None, revision: int) -> None:
+        """Add some ``ledger_entries`` and take others out. Repeating a revision only finishes it.
 
+        All its files are first written aside as a whole, and then moved into place folder by folder.
+        """
 
-def _relabelled(lines: DataFrame, old: str, new: str) -> DataFrame:
-    return lines.select(F.regexp_replace("alert", _label_pattern(old), new).alias("alert"))
+        def stage(draft: Location) -> None:
+            in_few_files(self._routed(raised, withdrawn), "to").write.partitionBy("to").text(draft.path)
+
+        self._revisions.add_once(f"revision={revision}", stage)
+        self._deliver(revision)
+
+    def restate(self, alerts: DataFrame) -> None:
+        """Make these the only alerts that hold. If they already are, nothing is written."""
+        new, revisions = ledger_entries(alerts), self._revisions.numbers("revision")
+        if not revisions:
+            self.amend(new, None, 0)
+            return
+        self._deliver(revisions[-1])
+        old = self._entries()
+        self.amend(new.exceptAll(old), old.exceptAll(new), revisions[-1] + 1)
+
+    def _entries(self) -> DataFrame:
+        return _read_lines(self.spark, [self.folder] if self.folder.exists() else [])
+
+    def _routed(self, raised: DataFrame, withdrawn: DataFrame | None) -> DataFrame:
+        """A revision's lines, each with the folder that it goes ``to``."""
+
+        def to_hours(entries: DataFrame, purpose: str) -> DataFrame:
+            return entries.select("alert", F.concat(F.lit(f"{purpose}-"), F.col("hour").cast("string")).alias("to"))
+
+        to_changes = F.lit("changes").alias("to")
+        if withdrawn is None:
+            return to_hours(raised, "new").union(raised.select("alert", to_changes))
+        hours = [stretch.periods(HOUR_MS) for stretch in stretches_of(withdrawn, "hour", "hour")]
+        stored = _read_lines(self.spark, [self.folder / f"hour={hour}" for hour in self.folder.numbers("hour", hours)])
+        holding = stored.join(withdrawn, "hour", "left_semi").unionByName(raised).select(*withdrawn.columns)
+        withdrawals = F.regexp_replace("alert", rf"{DETECTED}(?=:\t[^\t]*\z)", WITHDRAWN).alias("alert")
+        changes = raised.select("alert").union(withdrawn.select(withdrawals)).select("alert", to_changes)
+        return union_all([to_hours(holding.exceptAll(withdrawn), "new"), to_hours(withdrawn, "withdrawn"), changes])
+
+    def _deliver(self, revision: int) -> None:
+        staged, batch = self._revisions / f"revision={revision}", f"batch={revision}"
+        for name in staged.names("to=withdrawn-*"):
+            hour = name.replace("to=withdrawn-", "hour=")
+            if not (staged / hour).exists():
+                (self.folder / hour).make_folder().rename(staged / hour)
+        for name in staged.names("to=new-*"):
+            (staged / name).rename((self.folder / name.replace("to=new-", "hour=")).make_folder() / batch)
+        if (changes := staged / "to=changes").exists():
+            changes.rename(self.changes.folder.make_folder() / batch)
+            self.changes.show(revision)

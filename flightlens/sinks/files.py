@@ -2,10 +2,13 @@
 
 import copy
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
+# Up to this many subfolders are looked for one by one, whatever else their folder has grown to hold.
+MAX_PROBES = 256
+
 
 class Location:
     """A file or folder, reached through the session's Hadoop configuration."""
@@ -32,6 +35,23 @@ class Location:
         matching = self._files.listStatus(self._path, self._jvm.org.apache.hadoop.fs.GlobFilter(pattern))
         return [status.getPath().getName() for status in matching]
 
+    def numbers(self, key: str, wanted: Sequence[range] | None = None) -> list[int]:
+        """The numbers of this folder's entries ``<key>=<number>``, in order: all, or those in some ranges."""
+        if wanted is not None and sum(map(len, wanted)) <= MAX_PROBES:
+            return sorted(number for number in set().union(*wanted) if (self / f"{key}={number}").exists())
+        found = sorted(int(name.partition("=")[2]) for name in self.names(f"{key}=*[0-9]"))
+        return [number for number in found if wanted is None or any(number in span for span in wanted)]
+
+    def make_folder(self) -> "Location":
+        """Create this folder unless it is there, and return it."""
+        if not self.exists():
+            self._files.mkdirs(self._path)
+        return self
+
+    def set_modified(self, ts_ms: int) -> None:
+        """Set a file's time of modification, where the file system allows it."""
+        self._files.setTimes(self._path, ts_ms, -1)
+
     def read_text(self) -> str:
         """The content of a small file."""
         stream = self._files.open(self._path)

@@ -29,7 +29,9 @@ FROM_LOGS = 1
 
 @dataclass(frozen=True)
 class ResultTable:
-    """One table. ``derive`` takes one series per measure and returns a series of the table's values.
+    """One table. ``derive`` takes one series per measure, and ``refine`` turns its result into the table's values.
+
+    Tables that have the same ``derive`` share its work.
 
     ``span_ms`` is the length of the epoch-aligned spans within which rows depend on other readings,
     or None if each row is a single reading. ``event_time`` is the sample's time on a grid of ``grid_ms``.
@@ -39,6 +41,7 @@ class ResultTable:
     values: tuple[str, ...]
     measures: tuple[Measure, ...]
     derive: Callable[..., DataFrame] = lambda series: series
+    refine: Callable[[DataFrame], DataFrame] = lambda series: series
     span_ms: int | None = None
     grid_ms: int = 1
 
@@ -47,30 +50,30 @@ class ResultTable:
         """The key, then the values."""
         return (*KEY, *self.values)
 
-    def candidates(self, readings: DataFrame) -> DataFrame:
-        """The rows that the readings give, before those with the same key replace each other."""
-        series = self.derive(*(series_of(readings, measure) for measure in self.measures))
-        return snap_to_grid(series, self.grid_ms, "event_time")
+    def derived(self, readings: DataFrame) -> DataFrame:
+        """The series that ``derive`` makes of mixed readings."""
+        return self.derive(*(series_of(readings, measure) for measure in self.measures))
+
+    def candidates(self, derived: DataFrame) -> DataFrame:
+        """The rows that a derived series gives, before those with the same key replace each other."""
+        return snap_to_grid(self.refine(derived), self.grid_ms, "event_time")
 
-    def rows(self, readings: DataFrame) -> DataFrame:
+    def rows(self, derived: DataFrame) -> DataFrame:
         """The table's content: per key, the row with the latest time, then the highest ``seq``."""
-        return latest_per_key(self.candidates(readings), KEY, ["ts_ms", "seq"]).select(*self.columns)
+        return latest_per_key(self.candidates(derived), KEY, ["ts_ms", "seq"]).select(*self.columns)
 
 
 def _peaks(accelerations: DataFrame, attitudes: DataFrame) -> DataFrame:
     return upright_peaks(accelerations, attitudes, BUMP_RULE)
 
 
-def _grouped_peaks(accelerations: DataFrame, attitudes: DataFrame) -> DataFrame:
-    return strongest_peaks(_peaks(accelerations, attitudes))
-
-
 PEAKS = ResultTable("peaks", ("axis_accel",), (ACCELERATION, ATTITUDE), _peaks, span_ms=BUMP_RULE.window_ms)
 GROUPED_PEAKS = ResultTable(
     "groupedpeaks",
     ("axis_accel",),
     (ACCELERATION, ATTITUDE),
-    _grouped_peaks,
+    _peaks,
+    strongest_peaks,
     span_ms=math.lcm(BUMP_RULE.window_ms, PEAK_BUCKET_MS, PEAK_GRID_MS),
     grid_ms=PEAK_GRID_MS,
 )

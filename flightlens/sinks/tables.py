@@ -7,7 +7,7 @@ As with any of Spark's file tables, only one write to a table may run at a time.
 """
 
 import json
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,12 +18,17 @@ from flightlens.functions.columns import ColumnOrName, as_column
 from flightlens.operators.series import latest_per_key
 from flightlens.plans.staging import cached
 from flightlens.sinks.files import Location
+from flightlens.sinks.stretches import Stretch, is_within, stretches_of
 
 PERIOD = "period_start"
 VERSION = "_version"
 DELETED = "_deleted"
+SIGN = "sign"
 SCHEMA_FILE = "_schema.json"
 
+# Where Spark puts the rows whose time is so early that their period has no start.
+_NO_PERIOD = f"{PERIOD}=__HIVE_DEFAULT_PARTITION__"
+
 Version = Sequence[ColumnOrName | int]
 
 
@@ -33,12 +38,21 @@ def in_few_files(rows: DataFrame, *partition_by: str) -> DataFrame:
     return rows.hint("rebalance", *partition_by) if adaptive else rows
 
 
+def differences(old: DataFrame | None, new: DataFrame) -> DataFrame:
+    """The rows that only ``new`` has, with a ``sign`` of 1, and those that only ``old`` has, with -1."""
+    added = new.withColumn(SIGN, F.lit(1))
+    if old is None:
+        return added
+    both = added.unionByName(old.withColumn(SIGN, F.lit(-1)))
+    return both.groupBy(*new.columns).agg(F.sum(SIGN).cast("int").alias(SIGN)).where(F.col(SIGN) != 0)
+
+
 def _version(parts: Version) -> Column:
     return F.array(*((F.lit(part) if isinstance(part, int) else as_column(part)).cast("long") for part in parts))
 
 
 class PeriodTable:
-    """Rows in one folder per period of ``time``, which is in epoch milliseconds."""
+    """Rows in one folder per period of ``time``, which is in epoch milliseconds. Files are sorted by drone."""
 
     def __init__(
         self, spark: SparkSession, path: str, time: ColumnOrName, period_ms: int = DAY_MS, file_format: str = "parquet"
@@ -66,32 +80,35 @@ class PeriodTable:
         if stored != given:
             raise ValueError(f"{self.folder.path} has the columns {stored}, not {given}")
         dated = rows.withColumn(PERIOD, floor_to(self.time, self.period_ms))
-        in_few_files(dated, PERIOD).write.save(self.folder.path, self.file_format, mode="append", partitionBy=PERIOD)
+        order = [name for name in (PERIOD, "drone_id") if name in dated.columns]
+        laid_out = in_few_files(dated, PERIOD).sortWithinPartitions(*order)
+        laid_out.write.save(self.folder.path, self.file_format, mode="append", partitionBy=PERIOD)
 
     def periods(self) -> list[int]:
         """The starts of the periods that hold rows, in order."""
-        return sorted(int(name.partition("=")[2]) for name in self.folder.names(f"{PERIOD}=*[0-9]"))
+        return self.folder.numbers(PERIOD)
 
-    def scan(self, *, covering: Collection[int] | None = None, since_ms: int | None = None) -> DataFrame:
-        """The stored rows: all, or those of the periods that cover some times or reach past one.
-
-        Only the folders of those periods are listed, so the cost does not grow with the table.
-        """
+    def scan(self, within: Sequence[Stretch] | None = None) -> DataFrame:
+        """The stored rows: all, or those within some stretches, at a cost that does not grow with the table."""
         schema = self.schema()
-        if since_ms is not None:
-            covering = [start for start in self.periods() if start + self.period_ms > since_ms]
-        wanted = "*" if covering is None else ",".join({str(time - time % self.period_ms) for time in covering})
-        names = self.folder.names(f"{PERIOD}={{{wanted}}}")
+        if within is None:
+            names = self.folder.names(f"{PERIOD}=*")
+        else:
+            periods = [stretch.periods(self.period_ms) for stretch in within]
+            names = [f"{PERIOD}={start}" for start in self.folder.numbers(PERIOD, periods)]
+            names += self.folder.names(_NO_PERIOD) if any(own.start < -(2**63) for own in periods) else []
         if not names:
             return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
-        return self.spark.read.schema(schema).load([f"{self.folder.path}/{name}" for name in names], self.file_format)
+        rows = self.spark.read.schema(schema).load([f"{self.folder.path}/{name}" for name in names], self.file_format)
+        return rows if within is None else rows.where(is_within(self.time, within))
 
 
 class KeyedTable:
     """A table with one current row per key.
 
     Reading only some periods is right as long as all versions of a key have the same ``time``.
-    ``mirror`` is also given the rows of every write, one per key; a deleted row has null values.
+    After every write, ``mirror`` is given the stored winner of each key that it touched, so it ends up
+    with the table's rows in whatever order versions come. A deleted row has null values.
     """
 
     def __init__(
@@ -122,11 +139,13 @@ class KeyedTable:
         self._write(marked.withColumn(DELETED, F.lit(False)))
 
     def replace(self, old: DataFrame | None, new: DataFrame, revision: int) -> None:
-        """Delete the ``old`` rows and write the ``new`` ones, which may share keys with them."""
-        changes = new.withColumns({VERSION: _version([revision, 1]), DELETED: F.lit(False)})
-        if old is not None:
-            changes = changes.unionByName(old.withColumns({VERSION: _version([revision, 0]), DELETED: F.lit(True)}))
-        self._write(changes)
+        """Turn the ``old`` rows into the ``new`` ones. A row that both have is not written again."""
+        self.apply(differences(old, new), revision)
+
+    def apply(self, changes: DataFrame, revision: int) -> None:
+        """Write some ``differences``. A key that has both an old and a new row keeps the new one."""
+        is_new = F.col(SIGN) > 0
+        self._write(changes.withColumns({VERSION: _version([revision, is_new]), DELETED: ~is_new}).drop(SIGN))
 
     def _write(self, changes: DataFrame) -> None:
         if self.mirror is None:
@@ -135,21 +154,29 @@ class KeyedTable:
         values = [name for name in changes.columns if name not in (*self.keys, VERSION, DELETED)]
         emptied = {name: F.when(~F.col(DELETED), F.col(name)) for name in values}
         with cached(changes) as written:
-            self.mirror(self._current(written).withColumns(emptied).drop(VERSION, DELETED))
             self.versions.append(written)
+            self.mirror(self._current(self._versions_of(written)).withColumns(emptied).drop(VERSION, DELETED))
+
+    def _versions_of(self, rows: DataFrame) -> DataFrame:
+        stored = self.versions.scan(stretches_of(rows, self.time, self.time))
+        return stored.join(rows, list(self.keys), "left_semi").select(*stored.columns)
 
     def _current(self, versions: DataFrame) -> DataFrame:
         return latest_per_key(versions, self.keys, [VERSION])
 
-    def read(
-        self, *, before: Version | None = None, covering: Collection[int] | None = None, since_ms: int | None = None
-    ) -> DataFrame:
-        """The current rows, or those that were current ``before`` a version. See ``PeriodTable.scan``."""
-        versions = self.versions.scan(covering=covering, since_ms=since_ms)
+    def _live(self, versions: DataFrame, before: Version | None) -> DataFrame:
         if before is not None:
             versions = versions.where(F.col(VERSION) < _version(before))
         return self._current(versions).where(~F.col(DELETED)).drop(VERSION, DELETED)
 
+    def read(self, *, before: Version | None = None, within: Sequence[Stretch] | None = None) -> DataFrame:
+        """The current rows, or those that were current ``before`` a version. See ``PeriodTable.scan``."""
+        return self._live(self.versions.scan(within), before)
+
+    def read_keys(self, rows: DataFrame, *, before: Version | None = None) -> DataFrame:
+        """Like ``read``, for only the keys that some rows have."""
+        return self._live(self._versions_of(rows), before)
+
     def compact_to(self, path: str) -> "KeyedTable":
         """Copy the table without its superseded versions, in few files. This one is left as it is."""
         stored = self.versions

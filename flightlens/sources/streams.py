@@ -13,6 +13,7 @@ from flightlens.schemas import FEED
 from flightlens.sources.logs import drone_of_file
 
 UNKNOWN_DRONE = "unknown"
+ORIGIN = "origin"
 BATCH_BYTES_PER_CORE = 128 * 1024 * 1024
 
 
@@ -50,20 +51,18 @@ class StreamSource:
     def feed(self, spark: SparkSession) -> DataFrame:
         """The stream of telemetry lines: ``seq``, ``drone_id``, ``received_at`` and ``line``.
 
-        Bare lines carry no offset, so their ``seq`` is a hash of the line and of its file or arrival
-        time. It breaks ties repeatably, though not in order of arrival, and makes equal lines of one
-        file count once.
+        The formats ``text`` and ``socket`` give a bare stream, which has an ``origin`` in place of ``seq``.
+        Every job takes that too, and numbers it first: see ``sources.bare_lines``.
         """
         if self.format == "text":
             lines = self._reader(spark).option("recursiveFileLookup", "true").load(self._pattern())
-            origin, received_at = F.col("_metadata.file_path"), F.col("_metadata.file_modification_time")
-            drone_id = F.coalesce(drone_of_file(origin), F.lit(self.drone_id))
+            path, received_at = F.col("_metadata.file_path"), F.col("_metadata.file_modification_time")
+            origin = F.struct(path.alias("path"), F.col("_metadata.file_block_start").alias("offset"))
+            drone_id = F.coalesce(drone_of_file(path), F.lit(self.drone_id))
         elif self.format == "socket":
             host, _, port = self.location.rpartition(":")
-            reader = self._reader(spark).options(host=host, port=port, includeTimestamp="true")
-            lines = reader.load()
-            origin = received_at = F.col("timestamp")
-            drone_id = F.lit(self.drone_id)
+            lines = self._reader(spark).options(host=host, port=port, includeTimestamp="true", numPartitions=1).load()
+            origin, received_at, drone_id = F.lit(self.location), F.col("timestamp"), F.lit(self.drone_id)
         else:
             return self.rows(spark, FEED).select(*FEED.names)
-        return lines.select(F.xxhash64(origin, "value"), drone_id, received_at, "value").toDF(*FEED.names)
+        return lines.select(origin, drone_id, received_at, "value").toDF(ORIGIN, *FEED.names[1:])

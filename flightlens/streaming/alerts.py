@@ -1,6 +1,8 @@
 """From the live feed to bump alerts.
 
-Each job keeps its alerts in the table ``bumps`` and as text lines in the folder ``alerts``.
+Each job keeps its alerts in the table ``bumps``, and as one text line per row in the folder ``alerts``.
+With ``console`` it also prints them. The windowed jobs write a line when its window has ended, when
+its drone has been silent for ``patience_ms``, or at the end of ``catch_up``: see ``streaming.holding``.
 ``acceleration_message`` names the message that carries acceleration: the raw sensor's by default,
 or ``"AccelState"`` for controllers that send only the filtered values.
 """
@@ -10,10 +12,12 @@ from abc import abstractmethod
 from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightlens.functions.clock import floor_to, shifted
 from flightlens.functions.columns import ColumnOrName
 from flightlens.operators.align import to_earth_frame
 from flightlens.operators.detect import (
@@ -29,16 +33,16 @@ from flightlens.operators.detect import (
     upright_peaks,
 )
 from flightlens.operators.measures import ACCELERATION, ATTITUDE, Measure
-from flightlens.operators.readings import accepted_readings, read_lines, series_of
-from flightlens.operators.series import axis_series, without_copies
+from flightlens.operators.readings import series_of
+from flightlens.operators.series import axis_series
 from flightlens.operators.slices import BY_DRONE
 from flightlens.operators.windows import DRONE_WINDOW, WINDOW, tumble
-from flightlens.plans.staging import cached
-from flightlens.sinks.alerts import AlertFeed, alert_line
+from flightlens.plans.shaping import run_together
+from flightlens.sinks.alerts import AlertFeed, AlertLedger, alert_line
 from flightlens.sinks.tables import KeyedTable
 from flightlens.streaming.history import Output, SpanHistory
-from flightlens.streaming.job import BatchWritingJob, ReadingsJob
-from flightlens.streaming.windows import closed_windows
+from flightlens.streaming.holding import PATIENCE_MS, HeldAlerts
+from flightlens.streaming.job import ReadingsJob
 
 ALERT_COLUMNS = ("drone_id", "ts_ms", "seq", "axis_accel")
 
@@ -53,36 +57,41 @@ class BandAlerts(ReadingsJob):
         *,
         band: tuple[float, float] = BAND,
         acceleration_message: str = ACCELERATION.message,
+        console: bool = False,
     ):
         self.acceleration = replace(ACCELERATION, message=acceleration_message)
         super().__init__(spark, output, [self.acceleration])
         self.band = band
         self.table = KeyedTable(spark, self.path("bumps"), ["seq"], "ts_ms")
-        self.feed = AlertFeed(spark, self.path("alerts"))
+        self.feed = AlertFeed(spark, self.path("alerts"), console)
 
     def detect(self, readings: DataFrame) -> DataFrame:
         """The alerts that the readings give, each with its line of text."""
         vertical = axis_series(series_of(readings, self.acceleration), "z", "axis_accel")
-        hits = without_copies(band_bumps(vertical, "axis_accel", self.band))
-        return hits.select(*ALERT_COLUMNS, alert_line().alias("alert"))
+        return band_bumps(vertical, "axis_accel", self.band).select(*ALERT_COLUMNS, alert_line().alias("alert"))
 
     def write_readings(self, readings: DataFrame, batch_id: int) -> None:
-        Output(self.table, self.detect, self.feed).extend(readings, batch_id)
+        alerts = self.detect(readings)
+        writes = partial(self.table.upsert, alerts, [batch_id]), partial(self.feed.publish, alerts, batch_id)
+        run_together(self.spark, writes)
 
     def result(self) -> DataFrame:
         return self.table.read()
 
 
 class _RevisedAlerts(ReadingsJob):
-    """Alerts from windowed statistics, raised at once and revised when a late line changes a window."""
+    """Alerts from windowed statistics, which are revised when a late line changes a window."""
 
     def __init__(
         self,
         spark: SparkSession,
         output: str | None,
         measures: Sequence[Measure],
-        span_ms: int,
+        rule: OutlierRule,
+        console: bool,
+        patience_ms: int,
         *,
+        bucket_ms: int = PEAK_BUCKET_MS,
         strict_types: bool = False,
         by: Sequence[str] = BY_DRONE,
         reading_time: ColumnOrName = "ts_ms",
@@ -90,8 +99,14 @@ class _RevisedAlerts(ReadingsJob):
     ):
         super().__init__(spark, output, measures, strict_types=strict_types)
         self.table = KeyedTable(spark, self.path("bumps"), ["seq"], alert_time)
-        self.feed = AlertFeed(spark, self.path("alerts"))
-        outputs = [Output(self.table, self.detect, self.feed)]
+        self.feed = AlertLedger(spark, self.path("alerts"), console)
+        self.rule = rule
+
+        # An alert is the strongest of its bucket, so it waits for the last window that the bucket reaches into.
+        last_of_bucket = shifted(floor_to(alert_time, bucket_ms), bucket_ms - 1)
+        due_ms = shifted(floor_to(last_of_bucket, rule.window_ms), rule.window_ms)
+        self.held = HeldAlerts(self.feed, self.path("held"), due_ms, by, reading_time, patience_ms)
+        outputs, span_ms = [Output.of(self.table, self.detect, self.held)], math.lcm(rule.window_ms, bucket_ms)
         self.history = SpanHistory(spark, self.path("readings"), outputs, span_ms, by=by, time=reading_time)
 
     @abstractmethod
@@ -101,6 +116,11 @@ class _RevisedAlerts(ReadingsJob):
     def write_readings(self, readings: DataFrame, batch_id: int) -> None:
         self.history.add(readings, batch_id)
 
+    def catch_up(self, *streams: DataFrame) -> Self:
+        super().catch_up(*streams)
+        self.held.flush()
+        return self
+
     def result(self) -> DataFrame:
         return self.table.read()
 
@@ -115,21 +135,17 @@ class OutlierAlerts(_RevisedAlerts):
         *,
         rule: OutlierRule = RAW_ALERT_RULE,
         acceleration_message: str = ACCELERATION.message,
+        console: bool = False,
+        patience_ms: int = PATIENCE_MS,
     ):
-        self.rule = rule
         self.acceleration = replace(ACCELERATION, message=acceleration_message)
-        super().__init__(spark, output, [self.acceleration], math.lcm(rule.window_ms, PEAK_BUCKET_MS))
+        super().__init__(spark, output, [self.acceleration], rule, console, patience_ms)
 
     def detect(self, readings: DataFrame) -> DataFrame:
         vertical = axis_series(series_of(readings, self.acceleration), "z", "axis_accel")
         return strongest_peaks(outliers(vertical, "axis_accel", self.rule)).select(*ALERT_COLUMNS)
 
 
-def _upright_alerts(readings: DataFrame, measures: Sequence[Measure], rule: OutlierRule) -> DataFrame:
-    accelerations, attitudes = (series_of(readings, measure) for measure in measures)
-    return strongest_peaks(upright_peaks(accelerations, attitudes, rule)).select(*ALERT_COLUMNS)
-
-
 class NormalizedAlerts(_RevisedAlerts):
     """An alert for the strongest real bump in every two seconds, once the drone's tilt is accounted for."""
 
@@ -140,13 +156,15 @@ class NormalizedAlerts(_RevisedAlerts):
         *,
         rule: OutlierRule = UPRIGHT_ALERT_RULE,
         acceleration_message: str = ACCELERATION.message,
+        console: bool = False,
+        patience_ms: int = PATIENCE_MS,
     ):
-        self.rule = rule
         measures = [replace(ACCELERATION, message=acceleration_message), ATTITUDE]
-        super().__init__(spark, output, measures, math.lcm(rule.window_ms, PEAK_BUCKET_MS))
+        super().__init__(spark, output, measures, rule, console, patience_ms)
 
     def detect(self, readings: DataFrame) -> DataFrame:
-        return _upright_alerts(readings, self.measures, self.rule)
+        accelerations, attitudes = (series_of(readings, measure) for measure in self.measures)
+        return strongest_peaks(upright_peaks(accelerations, attitudes, self.rule)).select(*ALERT_COLUMNS)
 
 
 class ArrivalTimeAlerts(_RevisedAlerts):
@@ -163,14 +181,18 @@ class ArrivalTimeAlerts(_RevisedAlerts):
         *,
         rule: OutlierRule = UPRIGHT_ALERT_RULE,
         acceleration_message: str = ACCELERATION.message,
+        console: bool = False,
+        patience_ms: int = PATIENCE_MS,
     ):
-        self.rule = rule
         self.arrival = F.unix_millis("received_at")
         super().__init__(
             spark,
             output,
             [replace(ACCELERATION, message=acceleration_message), ATTITUDE],
-            rule.window_ms,
+            rule,
+            console,
+            patience_ms,
+            bucket_ms=rule.window_ms,
             strict_types=True,
             by=(),
             reading_time=self.arrival,
@@ -183,40 +205,3 @@ class ArrivalTimeAlerts(_RevisedAlerts):
         upright = to_earth_frame(accelerations, attitudes, tail="first").drop("x", "y")
         peaks = pooled_outliers(upright.withColumnRenamed("z", "axis_accel"), "axis_accel", self.rule)
         return strongest_peaks(peaks, by=DRONE_WINDOW).select(*ALERT_COLUMNS, WINDOW)
-
-
-class SettledAlerts(BatchWritingJob):
-    """``NormalizedAlerts`` for receivers that cannot take an alert back, such as a pager.
-
-    A window is tested once, when the fleet's clock has passed its end by ``lateness_ms``. Lines that
-    come later are not counted; the query's progress reports them as ``numRowsDroppedByWatermark``.
-    Nothing is stored but open windows and alerts, so run ``Ingest`` beside it to keep the bad lines.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        output: str | None = None,
-        *,
-        lateness_ms: int = 2000,
-        rule: OutlierRule = UPRIGHT_ALERT_RULE,
-        acceleration_message: str = ACCELERATION.message,
-    ):
-        super().__init__(spark, output)
-        self.lateness_ms = lateness_ms
-        self.rule = rule
-        self.measures = [replace(ACCELERATION, message=acceleration_message), ATTITUDE]
-        self.table = KeyedTable(spark, self.path("bumps"), ["seq"], "ts_ms")
-        self.feed = AlertFeed(spark, self.path("alerts"))
-
-    def plan(self, feed: DataFrame) -> DataFrame:
-        readings = accepted_readings(read_lines(feed, self.measures)).drop("received_at")
-        return closed_windows(readings, math.lcm(self.rule.window_ms, PEAK_BUCKET_MS), self.lateness_ms)
-
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        detect = partial(_upright_alerts, measures=self.measures, rule=self.rule)
-        with cached(batch) as readings:
-            Output(self.table, detect, self.feed).extend(readings, batch_id)
-
-    def result(self) -> DataFrame:
-        return self.table.read()

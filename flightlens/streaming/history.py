@@ -1,56 +1,82 @@
 """Exact results from a stream whose rows may come arbitrarily late.
 
 A watermark would drop the late rows, and state without one would grow for ever. So the rows are
-kept in an hourly Parquet table instead. Each batch reads back only what its new rows can affect,
-runs the ordinary batch operator on that, and replaces the results that it had stored for the same
-stretch. The work per batch follows the hours that it touches, not the length of the history.
+kept in a Parquet table instead, by the minute and sorted by drone. Each batch reads back only what
+its new rows can affect, runs the ordinary batch operator on that, and writes the results that differ.
+The work per batch follows the minutes that it touches, not the length of the history.
 
-A batch that is redone sees the results as they were before it, and each row once, so it writes
-the same again.
+Every row is stored with its batch. A batch that is redone therefore sees the same rows as old and as
+new, each once, and writes the same again.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightlens.functions.clock import HOUR_MS, floor_to, intervals_around
+from flightlens.functions.clock import MINUTE_MS, floor_to, intervals_around, shifted
 from flightlens.functions.columns import ColumnOrName
 from flightlens.operators.series import without_copies
 from flightlens.operators.slices import BY_DRONE
 from flightlens.plans.joins import join_for
 from flightlens.plans.shaping import run_together
 from flightlens.plans.staging import cached
-from flightlens.sinks.alerts import AlertFeed
-from flightlens.sinks.tables import KeyedTable, PeriodTable
+from flightlens.sinks.stretches import stretches_of
+from flightlens.sinks.tables import KeyedTable, PeriodTable, differences
+from flightlens.streaming.holding import HeldAlerts
 from flightlens.streaming.job import BatchWritingJob
 
 _SPAN = "_span"
+_BATCH = "_batch"
+
+Step = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
 class Output:
-    """A table that follows from rows by ``compute``, and optionally a feed of its changes."""
+    """Tables that follow from rows by one ``compute`` that they share, and then each by a step of its own.
 
-    table: KeyedTable
-    compute: Callable[[DataFrame], DataFrame]
-    feed: AlertFeed | None = None
+    The changes to a table can also go to a text feed of ``alerts``.
+    """
+
+    compute: Step
+    tables: Mapping[KeyedTable, Step]
+    alerts: HeldAlerts | None = None
 
-    def extend(self, rows: DataFrame, batch_id: int) -> None:
-        """Store the results of rows that affect no earlier result."""
-        self.replace(None, self.compute(rows), batch_id)
+    @classmethod
+    def of(cls, table: KeyedTable, compute: Step, alerts: HeldAlerts | None = None) -> Self:
+        """A single table."""
+        return cls(compute, {table: lambda results: results}, alerts)
 
-    def replace(self, old: DataFrame | None, new: DataFrame, batch_id: int) -> None:
-        """Store the new rows in place of the old ones."""
-        if self.feed is None:
-            self.table.replace(old, new, batch_id)
-            return
-        with cached(new) as alerts:
-            publish = partial(self.feed.publish, alerts, batch_id, superseded=old)
-            run_together(new.sparkSession, [publish, partial(self.table.replace, old, alerts, batch_id)])
+    def revise(
+        self,
+        old: DataFrame | None,
+        new: DataFrame,
+        batch: DataFrame,
+        batch_id: int,
+        trim: Callable[[DataFrame, ColumnOrName], DataFrame] = lambda results, _time: results,
+    ) -> None:
+        """Store how the results of the ``new`` rows differ from those of the ``old``, as far as ``trim`` keeps them."""
+
+        def store(table: KeyedTable, step: Step) -> None:
+            changes = differences(*(side and trim(step(side), table.time) for side in sides))
+            if self.alerts is None:
+                table.apply(changes, batch_id)
+                return
+            with cached(changes) as known:
+                writes = partial(table.apply, known, batch_id), partial(self.alerts.add, known, batch, batch_id)
+                run_together(batch.sparkSession, writes)
+
+        with ExitStack() as caches:
+            sides = [rows and self.compute(rows) for rows in (old, new)]
+            if len(self.tables) > 1:
+                sides = [side and caches.enter_context(cached(side)) for side in sides]
+            run_together(batch.sparkSession, [partial(store, table, step) for table, step in self.tables.items()])
 
 
 class History(ABC):
@@ -60,7 +86,7 @@ class History(ABC):
         self.spark = spark
         self.outputs = outputs
         self.time = time
-        self.rows = PeriodTable(spark, path, time, HOUR_MS)
+        self.rows = PeriodTable(spark, path, time, MINUTE_MS)
 
     @abstractmethod
     def _revise(self, new: DataFrame, batch_id: int) -> None:
@@ -68,12 +94,13 @@ class History(ABC):
 
     def add(self, new: DataFrame, batch_id: int) -> None:
         """Store a batch, which the caller has cached, and bring the outputs up to date."""
+        append = partial(self.rows.append, new.withColumn(_BATCH, F.lit(batch_id).cast("long")))
         if self.rows.exists():
-            self.rows.append(new)
+            append()
             self._revise(new, batch_id)
         else:
-            first_results = (partial(output.extend, without_copies(new), batch_id) for output in self.outputs)
-            run_together(self.spark, [partial(self.rows.append, new), *first_results])
+            firsts = (partial(output.revise, None, without_copies(new), new, batch_id) for output in self.outputs)
+            run_together(self.spark, [append, *firsts])
 
 
 class SpanHistory(History):
@@ -115,21 +142,16 @@ class SpanHistory(History):
             needed = stale
             if looks_around:
                 needed = self._spans_around(stale, _SPAN, self.lookback_ms, last_ms + self.lookahead_ms)
-            touched = needed.select(F.explode(intervals_around(_SPAN, HOUR_MS, after_ms=last_ms))).distinct()
-            hours = [hour for (hour,) in touched.collect()]
-            if not hours:
-                return
-            context = without_copies(self._within(self.rows.scan(covering=hours), self.time, needed))
+            stored = self.rows.scan(stretches_of(needed, _SPAN, shifted(_SPAN, last_ms)))
+            context = self._within(stored, self.time, needed).groupBy(*new.columns).agg(F.min(_BATCH).alias(_BATCH))
 
-            def revise(output: Output, rows: DataFrame) -> None:
-                table, old = output.table, None
-                if table.exists():
-                    old = self._within(table.read(before=[batch_id], covering=hours), table.time, stale)
-                results = output.compute(rows)
-                output.replace(old, self._within(results, table.time, stale) if looks_around else results, batch_id)
+            def trim(results: DataFrame, time: ColumnOrName) -> DataFrame:
+                return self._within(results, time, stale) if looks_around else results
 
+            # The stored results need not be read, as they are what the earlier batches' rows give.
             with cached(context) as rows:
-                run_together(self.spark, [partial(revise, output, rows) for output in self.outputs])
+                sides = rows.where(F.col(_BATCH) < batch_id).drop(_BATCH), rows.drop(_BATCH)
+                run_together(self.spark, [partial(out.revise, *sides, new, batch_id, trim) for out in self.outputs])
 
 
 class ReplayHistory(History):
@@ -143,23 +165,22 @@ class ReplayHistory(History):
 
     def _revise(self, new: DataFrame, batch_id: int) -> None:
         with cached(new.groupBy("drone_id").agg(F.min("ts_ms").alias("_news_ms"))) as news:
-            earliest = news.agg(F.min("_news_ms")).first()[0]
-            if earliest is not None:
-                for output in self.outputs:
-                    self._replay(output, news, earliest, batch_id)
+            for output in self.outputs:
+                (table,) = output.tables
+                self._replay(table, output.compute, news, batch_id)
 
-    def _replay(self, output: Output, news: DataFrame, earliest: int, batch_id: int) -> None:
-        join, table, old = join_for(news), output.table, None
+    def _replay(self, table: KeyedTable, compute: Step, news: DataFrame, batch_id: int) -> None:
+        join, old = join_for(news), None
         starts = news.select("drone_id", F.col("_news_ms").alias("ts_ms"), F.lit(-(2**63)).alias("seq"))
         if table.exists():
-            stored = join(table.read(before=[batch_id], since_ms=earliest), news, BY_DRONE)
+            stored = join(table.read(before=[batch_id], within=stretches_of(news, "_news_ms")), news, BY_DRONE)
             old = stored.where(F.col(table.time) >= F.col("_news_ms")).drop("_news_ms")
             starts = starts.unionByName(old.select(*starts.columns))
         place = F.struct("ts_ms", "seq")
         with cached(starts.groupBy("drone_id").agg(F.min(place).alias("_resume"))) as resume:
-            recent = self.rows.scan(since_ms=resume.agg(F.min("_resume.ts_ms")).first()[0])
-            rows = join(recent, resume, BY_DRONE).where(place >= F.col("_resume")).drop("_resume")
-            output.replace(old, output.compute(without_copies(rows)), batch_id)
+            recent = self.rows.scan(stretches_of(resume, "_resume.ts_ms"))
+            rows = join(recent, resume, BY_DRONE).where(place >= F.col("_resume")).drop("_resume", _BATCH)
+            table.replace(old, compute(without_copies(rows)), batch_id)
 
 
 class HistoryJob(BatchWritingJob):

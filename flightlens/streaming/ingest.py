@@ -9,47 +9,59 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from flightlens.functions.clock import HOUR_MS, floor_to, utc_date
+from flightlens.functions.clock import MINUTE_MS, utc_date
 from flightlens.functions.columns import all_of
 from flightlens.operators.decode import Detail, decode_lines, messages
-from flightlens.operators.measures import Measure
+from flightlens.operators.measures import KNOWN_MEASURES, Measure
 from flightlens.operators.readings import read_series
 from flightlens.plans.staging import cached
 from flightlens.schemas import FEED
 from flightlens.sinks.documents import as_documents, read_documents
 from flightlens.sinks.external import ExternalStore
-from flightlens.sinks.tables import KeyedTable, in_few_files
+from flightlens.sinks.stretches import stretches_of
+from flightlens.sinks.tables import KeyedTable, PeriodTable
 from flightlens.streaming.job import BatchWritingJob, StreamJob
 
+# The message types that the flight controller sends. Each gets a folder, and all other names share one.
+TOPICS = (
+    *(measure.message for measure in KNOWN_MEASURES),
+    *("ActuatorCommand", "FlightTelemetryStats", "ManualControlCommand", "RateDesired", "ReceiverStatus"),
+    *("StabilizationDesired", "SystemAlarms", "TraceDump", "TuningSettings"),
+)
+
+# Dates further than this from the day of arrival share one folder too.
+PLAUSIBLE_DAYS = 7
+
 
 def _topic(message: Column) -> Column:
-    """A folder name for a message name, which the sender may have spelled in any way."""
-    return F.coalesce(F.regexp_substr(F.lower(message), F.lit("[a-z][a-z0-9]{0,63}")), F.lit("other"))
+    return F.when(message.isin(*TOPICS), message).otherwise("other")
 
 
 class Ingest(StreamJob):
     """Store every line exactly once: as a decoded entry, or unchanged in quarantine with a reason.
 
-    Both tables are partitions of one Parquet sink, ``landed/table=.../topic=.../event_date=...``, so
-    a batch commits to both or to neither. The measures in ``operators.measures`` read ``entries``
-    directly, without decoding again.
+    Both tables are partitions of one Parquet sink, ``landed/table=.../topic=.../day=...``, so a batch
+    commits to both or to neither. Nothing is shuffled, and no sender can add to the number of folders.
+    The measures in ``operators.measures`` read ``entries`` directly, without decoding again.
     """
 
     def _landed(self, feed: DataFrame) -> DataFrame:
         rejected = F.col("reject_reason").isNotNull()
+        arrival = utc_date(F.unix_millis("received_at"))
+        date = F.when(rejected, arrival).otherwise(utc_date("ts_ms"))
         return decode_lines(feed).withColumns(
             {
                 "line": F.when(rejected, F.col("line")),
                 "table": F.when(rejected, "quarantine").otherwise("entries"),
                 "topic": _topic(F.col("message")),
-                "event_date": utc_date(F.coalesce("ts_ms", F.unix_millis("received_at"))),
+                "event_date": date,
+                "day": F.when(date.between(arrival - PLAUSIBLE_DAYS, arrival + PLAUSIBLE_DAYS), date),
             }
         )
 
     def writer(self, feed: DataFrame) -> DataStreamWriter:
-        folders = ("table", "topic", "event_date")
-        sink = in_few_files(self._landed(feed), *folders).writeStream.format("parquet")
-        return sink.partitionBy(*folders).option("path", self.path("landed"))
+        sink = self._landed(feed).writeStream.format("parquet")
+        return sink.partitionBy("table", "topic", "day").option("path", self.path("landed"))
 
     @cached_property
     def _schema(self) -> StructType:
@@ -64,8 +76,8 @@ class Ingest(StreamJob):
         if message is not None:
             entries = entries.where((F.col("topic") == _topic(F.lit(message))) & (F.col("message") == message))
         if date is not None:
-            entries = entries.where(F.col("event_date") == date)
-        return entries.drop("table", "topic", "line", "reject_reason")
+            entries = entries.where((F.col("day").isNull() | (F.col("day") == date)) & (F.col("event_date") == date))
+        return entries.drop("table", "topic", "day", "line", "reject_reason")
 
     def quarantined(self) -> DataFrame:
         """The lines that are no well-formed messages, each with its ``reject_reason``."""
@@ -123,28 +135,28 @@ class ResendFilter(BatchWritingJob):
     """Keep each well-formed message once, under the lowest ``seq`` among its copies.
 
     All copies have the same message time, however far apart they arrive. So a batch only has to
-    look up the hours of its own messages in the table of kept lines, and there is no state to expire.
+    look up the minutes of its own messages in a narrow table of digests, and there is no state to expire.
     """
 
     def __init__(self, spark: SparkSession, output: str | None = None):
         super().__init__(spark, output)
-        self.table = KeyedTable(spark, self.path("messages"), ["drone_id", "digest"], "ts_ms", HOUR_MS)
+        self.table = KeyedTable(spark, self.path("messages"), ["drone_id", "digest"], "ts_ms")
+        self.digests = PeriodTable(spark, self.path("digests"), "ts_ms", MINUTE_MS)
 
     def plan(self, feed: DataFrame) -> DataFrame:
         return messages(feed, detail=Detail.NONE).select("seq", "drone_id", "ts_ms", "message", "line")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         firsts = batch.groupBy("drone_id", "ts_ms", "message", "line").agg(F.min("seq").alias("seq"))
-        firsts = firsts.withColumn("digest", F.unhex(F.sha2("line", 256)))
-        lowest_seq_wins = [F.bitwise_not("seq")]
-        if not self.table.exists():
-            self.table.upsert(firsts, lowest_seq_wins)
-            return
-        with cached(firsts) as new:
-            touched = new.select(floor_to("ts_ms", HOUR_MS)).distinct().dropna()
-            kept = self.table.versions.scan(covering=[hour for (hour,) in touched.collect()])
-            is_copy = all_of(new[key] == kept[key] for key in self.table.keys) & (kept["seq"] <= new["seq"])
-            self.table.upsert(new.join(kept, is_copy, "left_anti"), lowest_seq_wins)
+        with cached(firsts.withColumn("digest", F.unhex(F.sha2("line", 256)))) as new:
+            unseen = new
+            if self.digests.exists():
+                kept = self.digests.scan(stretches_of(new, "ts_ms", "ts_ms"))
+                is_copy = all_of(new[key] == kept[key] for key in self.table.keys) & (kept["seq"] <= new["seq"])
+                unseen = new.join(kept, is_copy, "left_anti")
+            # The lowest seq wins. Digests come last, so that a batch redone in between loses no line.
+            self.table.upsert(unseen, [F.bitwise_not("seq")])
+            self.digests.append(unseen.drop("message", "line"))
 
     def result(self) -> DataFrame:
         return self.table.read().select("seq", "drone_id", "ts_ms", "message", "line")

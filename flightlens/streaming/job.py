@@ -2,7 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from typing import Self
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,17 +15,44 @@ from flightlens.plans.staging import cached, fresh_folder
 from flightlens.schemas import FEED
 from flightlens.sinks.files import Location
 from flightlens.sinks.tables import KeyedTable
+from flightlens.sources.bare_lines import NumberedFeed
+from flightlens.sources.streams import ORIGIN
 
 DEFAULT_INTERVAL_MS = 250
 CHECKPOINT = "_checkpoint"
 STARTED = "_started"
 
 
+class Relay(NamedTuple):
+    """A query that numbers bare lines and the job that follows it, to be handled like one query."""
+
+    numbering: StreamingQuery
+    job: StreamingQuery
+
+    def processAllAvailable(self) -> None:
+        """Wait until all lines that have come so far have been through both."""
+        for query in self:
+            query.processAllAvailable()
+
+    def awaitTermination(self) -> None:
+        """Wait until either ends, raising its error if it has one, and stop the other."""
+        try:
+            while not any(query.awaitTermination(1) for query in self):
+                continue
+        finally:
+            self.stop()
+
+    def stop(self) -> None:
+        """Stop both."""
+        for query in self:
+            query.stop()
+
+
 class StreamJob(ABC):
     """A job that keeps its results and its progress under ``output``.
 
     Running it again with the same output resumes where it stopped. Without an output, it gets a new
-    folder below the session's ``spark.checkpoint.dir``.
+    folder below the session's ``spark.checkpoint.dir``. Bare lines are first landed in ``numbered``.
     """
 
     def __init__(self, spark: SparkSession, output: str | None = None):
@@ -53,12 +80,22 @@ class StreamJob(ABC):
         folder.add_once(STARTED, lambda marker: marker.write_text(type(self).__name__))
         return query
 
-    def start(self, *streams: DataFrame, interval_ms: int = DEFAULT_INTERVAL_MS) -> StreamingQuery:
+    def _numbering(self, streams: Sequence[DataFrame]) -> NumberedFeed | None:
+        return NumberedFeed(self.spark, self.path("numbered")) if ORIGIN in streams[0].columns else None
+
+    def start(self, *streams: DataFrame, interval_ms: int = DEFAULT_INTERVAL_MS) -> StreamingQuery | Relay:
         """Follow the streams in the background, starting a batch at most every ``interval_ms``."""
-        return self._launch(streams, processingTime=f"{interval_ms} milliseconds")
+        trigger = {"processingTime": f"{interval_ms} milliseconds"}
+        if (numbered := self._numbering(streams)) is None:
+            return self._launch(streams, **trigger)
+        job = self._launch([numbered.stream()], **trigger)
+        return Relay(numbered.writer(*streams).trigger(**trigger).start(), job)
 
     def catch_up(self, *streams: DataFrame) -> Self:
         """Process everything that the streams hold now, then stop."""
+        if (numbered := self._numbering(streams)) is not None:
+            numbered.writer(*streams).trigger(availableNow=True).start().awaitTermination()
+            streams = [numbered.stream()]
         self._launch(streams, availableNow=True).awaitTermination()
         return self
 

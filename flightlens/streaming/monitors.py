@@ -2,11 +2,11 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flightlens.analytics.link import attitude_outages
-from flightlens.functions.clock import elapsed
+from flightlens.functions.clock import HOUR_MS, MINUTE_MS, elapsed, floor_to, shifted
 from flightlens.functions.totals import Total, row_count
 from flightlens.operators.decode import Detail, messages
 from flightlens.operators.measures import ACCELERATION, ATTITUDE
@@ -16,10 +16,11 @@ from flightlens.operators.windows import tumble
 from flightlens.plans.joins import lookup_join
 from flightlens.plans.staging import cached
 from flightlens.schemas import FLIGHT_GAP_MS, SAMPLE_ID
+from flightlens.sinks.stretches import Stretch, stretches_of
 from flightlens.sinks.tables import KeyedTable
 from flightlens.streaming.history import HistoryJob, Output, SpanHistory
 from flightlens.streaming.job import BatchWritingJob
-from flightlens.streaming.windows import WindowTotalsJob
+from flightlens.streaming.windows import SHIFT, WindowTotalsJob, per_shift
 
 
 class MessageRates(WindowTotalsJob):
@@ -62,58 +63,54 @@ class LatestState(BatchWritingJob):
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         generation, age = divmod(batch_id, self.batches_per_generation)
         if generation and not age:
-            batch = batch.unionByName(self.table.read(covering=[generation - 1]).drop("generation"))
+            board = self.table.read(within=[Stretch(generation - 1, generation - 1)])
+            batch = batch.unionByName(board.drop("generation"))
         self.table.upsert(batch.withColumn("generation", F.lit(generation)), version=["n_messages"])
 
     def result(self) -> DataFrame:
         # The newest generation may be incomplete after a crash, but then the one before is whole.
-        return self.table.read(covering=self.table.versions.periods()[-2:]).drop("generation")
+        return self.table.read(within=list(map(Stretch, self.table.versions.periods()[-2:]))).drop("generation")
 
 
 class DelayQuantiles(BatchWritingJob):
     """Median, 99th percentile and greatest delivery delay per site and hour of arrival.
 
-    State is one quantile sketch per site and hour. With ``retention``, such as ``"2 days"``, a sketch
-    is released once arrivals have moved on that far; set it only if the input is read in arrival order.
+    State is one quantile sketch per site, hour and shift of processing time, and expires with its shift.
+    Each is stored as evenly spaced quantiles, and reading merges those of an hour by their weights.
     """
 
     output_mode = "update"
+    keys = ("site", "hour_start")
+    shift = SHIFT
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        output: str | None = None,
-        *,
-        drones: DataFrame,
-        accuracy: int = 2000,
-        retention: str | None = None,
-    ):
+    def __init__(self, spark: SparkSession, output: str | None = None, *, drones: DataFrame, n_quantiles: int = 500):
         super().__init__(spark, output)
         self.sites = drones.select("drone_id", "site")
-        self.accuracy = accuracy
-        self.retention = retention
-        self.table = KeyedTable(spark, self.path("delays"), ["site", "hour_start"], "hour_start")
+        self.n_quantiles = n_quantiles
+        self.table = KeyedTable(spark, self.path("delays"), [*self.keys, "shift_start"], "hour_start")
 
     def plan(self, feed: DataFrame) -> DataFrame:
-        delay = elapsed("ts_ms", F.unix_millis("received_at")).alias("delay_ms")
-        delays = messages(feed, detail=Detail.NONE).select("drone_id", "received_at", delay)
-        located = lookup_join(delays, self.sites, BY_DRONE, "left")
-        if self.retention:
-            located = located.withWatermark("received_at", self.retention)
-        quantiles = F.percentile_approx("delay_ms", [0.5, 0.99], self.accuracy)
-        hourly = located.groupBy("site", F.window("received_at", "1 hour")).agg(
-            F.count("*").alias("n_messages"),
-            F.max("delay_ms").alias("max_delay_ms"),
-            quantiles[0].alias("p50_ms"),
-            quantiles[1].alias("p99_ms"),
+        arrival = F.unix_millis("received_at")
+        delays = messages(feed, detail=Detail.NONE).select(
+            "drone_id", floor_to(arrival, HOUR_MS).alias("hour_start"), elapsed("ts_ms", arrival).alias("delay_ms")
         )
-        return hourly.withColumn("window", F.unix_millis("window.start")).withColumnRenamed("window", "hour_start")
+        shares = ", ".join(f"{(place + 0.5) / self.n_quantiles}D" for place in range(self.n_quantiles))
+        quantiles = F.percentile_approx("delay_ms", F.expr(f"array({shares})"), 4 * self.n_quantiles)
+        summary = F.count("*").alias("n_rows"), F.max("delay_ms").alias("max_ms"), quantiles.alias("quantiles")
+        return per_shift(lookup_join(delays, self.sites, BY_DRONE, "left"), self.keys, summary, self.shift)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.table.upsert(batch, [batch_id])
 
     def result(self) -> DataFrame:
-        return self.table.read()
+        in_hour, weight = Window.partitionBy(*self.keys), F.sum("n_rows")
+        quantiles = self.table.read().select("*", F.posexplode_outer("quantiles").alias("place", "ms"))
+        ranked = quantiles.withColumn("share", weight.over(in_hour.orderBy("ms")) / weight.over(in_hour))
+        return ranked.groupBy(*self.keys).agg(
+            F.sum(F.when(F.col("place") > 0, 0).otherwise(F.col("n_rows"))).alias("n_messages"),
+            F.max("max_ms").alias("max_delay_ms"),
+            *(F.min(F.when(F.col("share") >= rank / 100, F.col("ms"))).alias(f"p{rank}_ms") for rank in (50, 99)),
+        )
 
 
 class FlightSessions(BatchWritingJob):
@@ -126,7 +123,7 @@ class FlightSessions(BatchWritingJob):
     def __init__(self, spark: SparkSession, output: str | None = None, *, gap_ms: int = FLIGHT_GAP_MS):
         super().__init__(spark, output)
         self.gap_ms = gap_ms
-        self.table = KeyedTable(spark, self.path("flights"), ["drone_id", "end_ms"], "end_ms")
+        self.table = KeyedTable(spark, self.path("flights"), ["drone_id", "end_ms"], "end_ms", MINUTE_MS)
 
     def plan(self, feed: DataFrame) -> DataFrame:
         return messages(feed, detail=Detail.NONE).select("drone_id", "ts_ms", "message")
@@ -139,11 +136,9 @@ class FlightSessions(BatchWritingJob):
             self.table.replace(None, merge_spans(pieces, totals, self.gap_ms), batch_id)
             return
         with cached(pieces) as new:
-            earliest = new.agg(F.min("start_ms")).first()[0]
-            if earliest is None:
-                return
             news = new.groupBy("drone_id").agg(F.min("start_ms").alias("_news_ms"))
-            stored = self.table.read(before=[batch_id], since_ms=earliest - self.gap_ms).join(news, "drone_id")
+            reach = stretches_of(news, F.coalesce(shifted("_news_ms", -self.gap_ms), F.lit(-(2**63))))
+            stored = self.table.read(before=[batch_id], within=reach).join(news, "drone_id")
             old = stored.where(elapsed("end_ms", "_news_ms") <= self.gap_ms).drop("_news_ms")
             self.table.replace(old, merge_spans(new.unionByName(old), totals, self.gap_ms), batch_id)
 
@@ -157,7 +152,7 @@ class AttitudeOutages(HistoryJob):
     def __init__(self, spark: SparkSession, output: str | None = None):
         super().__init__(spark, output)
         self.table = KeyedTable(spark, self.path("outages"), ["drone_id", "last_seen_ms"], "last_seen_ms")
-        outputs = [Output(self.table, attitude_outages)]
+        outputs = [Output.of(self.table, attitude_outages)]
         self.history = SpanHistory(spark, self.path("messages"), outputs, FLIGHT_GAP_MS, lookahead_ms=FLIGHT_GAP_MS)
 
     def plan(self, feed: DataFrame) -> DataFrame:

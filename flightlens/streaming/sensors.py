@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from flightlens.analytics.battery import cell_voltages, low_battery_warnings
 from flightlens.analytics.control import COMMAND_LOOKBACK_MS, commanded_tilts
 from flightlens.functions.angles import COMMAND_AT_MAX_ANGLE, MAX_ANGLE, command_to_degrees, in_range, tilt
-from flightlens.functions.clock import intervals_around, shifted
+from flightlens.functions.clock import MINUTE_MS, intervals_around, shifted
 from flightlens.functions.geometry import GRAVITY, Vector
 from flightlens.functions.totals import Total, row_count
 from flightlens.operators.cooldown import cooldown
@@ -60,8 +60,8 @@ class AlertCooldown(HistoryJob):
     def __init__(self, spark: SparkSession, output: str | None = None, *, quiet_ms: int = 5000):
         super().__init__(spark, output)
         self.quiet_ms = quiet_ms
-        self.table = KeyedTable(spark, self.path("alerts"), ["seq"], "quiet_until_ms")
-        self.history = ReplayHistory(spark, self.path("hits"), [Output(self.table, self._alerts)])
+        self.table = KeyedTable(spark, self.path("alerts"), ["seq"], "quiet_until_ms", MINUTE_MS)
+        self.history = ReplayHistory(spark, self.path("hits"), [Output.of(self.table, self._alerts)])
 
     def _alerts(self, hits: DataFrame) -> DataFrame:
         return cooldown(hits, self.quiet_ms).withColumn("quiet_until_ms", shifted("ts_ms", self.quiet_ms))
@@ -79,8 +79,8 @@ class LowBattery(HistoryJob):
     def __init__(self, spark: SparkSession, output: str | None = None, *, drones: DataFrame):
         super().__init__(spark, output)
         self.sites = drones.select("drone_id", "site")
-        self.table = KeyedTable(spark, self.path("warnings"), ["seq", "open_until_ms"], "open_until_ms")
-        self.history = ReplayHistory(spark, self.path("voltages"), [Output(self.table, self._warnings)])
+        self.table = KeyedTable(spark, self.path("warnings"), ["seq", "open_until_ms"], "open_until_ms", MINUTE_MS)
+        self.history = ReplayHistory(spark, self.path("voltages"), [Output.of(self.table, self._warnings)])
 
     def _warnings(self, voltages: DataFrame) -> DataFrame:
         return lookup_join(low_battery_warnings(voltages), self.sites, BY_DRONE, "left")
@@ -105,7 +105,7 @@ class CommandedTilts(HistoryJob):
         self.history = SpanHistory(
             spark,
             self.path("events"),
-            [Output(self.table, self._alarms)],
+            [Output.of(self.table, self._alarms)],
             span_ms=10 * COMMAND_LOOKBACK_MS,
             lookback_ms=COMMAND_LOOKBACK_MS,
         )

@@ -19,7 +19,7 @@ from flightlens.streaming.job import ReadingsJob
 
 def store_readings(table: KeyedTable, layout: ResultTable, readings: DataFrame) -> None:
     """Upsert a table whose rows are single readings of the feed; per key the highest ``seq`` wins."""
-    table.upsert(layout.candidates(readings), [FROM_FEED, "seq"], layout.columns)
+    table.upsert(layout.candidates(layout.derived(readings)), [FROM_FEED, "seq"], layout.columns)
 
 
 class ResultStore(ReadingsJob):
@@ -43,7 +43,10 @@ class ResultStore(ReadingsJob):
             for layout in tables
         }
         self.windowed = [layout for layout in tables if layout.span_ms]
-        outputs = [Output(self.tables[layout], layout.rows) for layout in self.windowed]
+        outputs = [
+            Output(derived, {self.tables[layout]: layout.rows for layout in self.windowed if layout.derive is derive})
+            for derive, derived in {layout.derive: layout.derived for layout in self.windowed}.items()
+        ]
         span_ms = math.lcm(*(layout.span_ms for layout in self.windowed))
         self.history = SpanHistory(spark, self.path("readings"), outputs, span_ms)
 

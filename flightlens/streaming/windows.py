@@ -3,7 +3,7 @@
 from abc import abstractmethod
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlens.functions.totals import Total, of_pieces, of_rows
@@ -11,23 +11,18 @@ from flightlens.operators.windows import WINDOW
 from flightlens.sinks.tables import KeyedTable
 from flightlens.streaming.job import BatchWritingJob
 
-# The last millisecond of the year 9999; a watermark cannot follow times before 1970 or beyond this.
-LAST_TIMESTAMP_MS = 253_402_300_799_999
+SHIFT = "10 minutes"
 
 
-def closed_windows(series: DataFrame, window_ms: int, lateness_ms: int) -> DataFrame:
-    """Hold a stream's rows back until their drone's tumbling window closes, then release them together.
-
-    A window closes when the latest time in the stream passes its end by ``lateness_ms``, and rows
-    that come after that are dropped. Every micro-batch of the result thus holds whole windows, on
-    which any batch operator can run.
-    """
-    timed = series.where(F.col("ts_ms").between(0, LAST_TIMESTAMP_MS)).withColumn("_at", F.timestamp_millis("ts_ms"))
+def per_shift(stream: DataFrame, keys: Sequence[str], aggregates: Sequence[Column], shift: str) -> DataFrame:
+    """Aggregate a stream per key and ``shift_start`` of processing time. No row is late for that clock."""
     return (
-        timed.withWatermark("_at", f"{lateness_ms} milliseconds")
-        .groupBy("drone_id", F.window("_at", f"{window_ms} milliseconds"))
-        .agg(F.collect_list(F.struct(*series.columns)).alias("_rows"))
-        .select(F.inline("_rows"))
+        stream.withColumn("_processed_at", F.current_timestamp())
+        .withWatermark("_processed_at", shift)
+        .groupBy(*keys, F.window("_processed_at", shift).alias("_shift"))
+        .agg(*aggregates)
+        .withColumn("shift_start", F.unix_millis("_shift.start"))
+        .drop("_shift")
     )
 
 
@@ -40,7 +35,7 @@ class WindowTotalsJob(BatchWritingJob):
     """
 
     output_mode = "update"
-    shift = "10 minutes"
+    shift = SHIFT
 
     def __init__(self, spark: SparkSession, output: str | None, by: Sequence[str]):
         super().__init__(spark, output)
@@ -56,15 +51,7 @@ class WindowTotalsJob(BatchWritingJob):
         """What to total."""
 
     def plan(self, stream: DataFrame) -> DataFrame:
-        return (
-            self.windowed(stream)
-            .withColumn("_processed_at", F.current_timestamp())
-            .withWatermark("_processed_at", self.shift)
-            .groupBy(*self.keys, F.window("_processed_at", self.shift).alias("_shift"))
-            .agg(*of_rows(self.totals()))
-            .withColumn("shift_start", F.unix_millis("_shift.start"))
-            .drop("_shift")
-        )
+        return per_shift(self.windowed(stream), self.keys, of_rows(self.totals()), self.shift)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.table.upsert(batch, [batch_id])

@@ -97,6 +97,19 @@ def deliver(folder: Path, name: str, rows: pa.Table | Iterable[Sequence]) -> Non
     hidden.rename(table / f"{len(list(table.glob('*.parquet'))):04}.parquet")
 
 
+def forget_last_commit(output: Path) -> None:
+    """Leave a job's checkpoint as a crash just after its last batch's writes would."""
+    commits = output / "_checkpoint" / "commits"
+    last = max((path for path in commits.iterdir() if path.name.isdigit()), key=lambda path: int(path.name))
+    last.unlink()
+    last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
+
+
+def lines_in(folder: Path, pattern: str = "*.txt") -> list[str]:
+    """The lines of the text files below a folder, sorted."""
+    return sorted(line for path in folder.rglob(pattern) for line in path.read_text().splitlines())
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""

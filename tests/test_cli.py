@@ -5,9 +5,8 @@ import json
 import pytest
 
 from flightlens.cli import QUERIES, STREAM_JOBS, main
-from flightlens.schemas import FEED
-from flightlens.sources.streams import StreamSource
-from tests.builders import acceleration, attitude, bumpy_window
+from flightlens.sources.streams import ORIGIN, StreamSource
+from tests.builders import acceleration, attitude, bumpy_window, lines_in
 from tests.overlap import run_overlapped
 
 
@@ -22,10 +21,6 @@ def write_log(path, *lines):
     path.write_text("\n".join(lines))
 
 
-def lines_in(folder, pattern="*.txt"):
-    return sorted(line for path in folder.rglob(pattern) for line in path.read_text().splitlines())
-
-
 def test_bare_lines_take_their_drone_from_the_path_or_the_command_line(flightlens, tmp_path):
     write_log(tmp_path / "feed/drone=uav 7/am/1.jsons", acceleration(6, 1.5, name="AccelState"), acceleration(7, 1.5))
     write_log(tmp_path / "feed/2.jsons", acceleration(8, -2, name="AccelState"))
@@ -41,14 +36,16 @@ def test_store_backfill_compact_and_export(flightlens, tmp_path):
     write_log(tmp_path / "feed/flight.jsons", attitude(1, 10.0))
     write_log(tmp_path / "logs/drone=a/flight.jsons", attitude(2, 20.0))
     source = f"--source {tmp_path}/feed/flight.jsons --format text --drone-id a"
-    flightlens(f"stream store {source} --output {tmp_path}/out --tables actualattitude --once")
-    flightlens(f"backfill --logs {tmp_path}/logs --output {tmp_path}/out")
+    mirror = f"--sink-format json --sink-option path={tmp_path}/mirrored"
+    flightlens(f"stream store {source} --output {tmp_path}/out --tables actualattitude --once {mirror}")
+    flightlens(f"backfill --logs {tmp_path}/logs --output {tmp_path}/out {mirror}")
     flightlens(f"compact actualattitude --store {tmp_path}/out --to {tmp_path}/tidy/actualattitude")
     flightlens(f"export actualattitude --store {tmp_path}/tidy --format json --to {tmp_path}/exported")
     assert list(map(json.loads, lines_in(tmp_path / "exported", "*.json"))) == [
         {"drone_id": "a", "event_time": 1, "pitch": 0.0, "roll": 10.0, "yaw": 0.0},
         {"drone_id": "a", "event_time": 2, "pitch": 0.0, "roll": 20.0, "yaw": 0.0},
     ]
+    assert lines_in(tmp_path / "mirrored", "*.json") == lines_in(tmp_path / "exported", "*.json")
 
 
 def test_documents_can_go_through_another_connector(flightlens, spark, tmp_path):
@@ -98,6 +95,6 @@ def test_missing_inputs_are_named(flightlens, tmp_path):
         flightlens(f"stream commanded-tilts --source {tmp_path} --output {tmp_path}/out")
 
 
-def test_a_socket_feed_has_the_usual_shape_before_it_connects(spark):
+def test_a_socket_feed_is_a_bare_stream_before_it_connects(spark):
     feed = StreamSource("ground-station.invalid:7891", "socket", drone_id="a").feed(spark)
-    assert feed.isStreaming and feed.schema.simpleString() == FEED.simpleString()
+    assert feed.isStreaming and feed.columns == [ORIGIN, "drone_id", "received_at", "line"]

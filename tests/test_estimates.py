@@ -1,14 +1,18 @@
 """Approximate and freely chosen results stay within their stated bounds."""
 
 import math
+from functools import partial
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
-from flightlens.analytics.altitude import compress_altitude
+from flightlens.analytics.thinning import compress_altitude
 from flightlens.queries import flights, link, live, sensors
 from flightlens.queries.common_sql import ACCEL, BARO, MESSAGES, SAME_FLIGHT, floor_sql, one_per_instant_sql, runs_sql
-from tests.builders import series
+from flightlens.sources.fleet import Fleet
+from flightlens.streaming.monitors import DelayQuantiles
+from tests.builders import deliver, forget_last_commit, series
 from tests.compare import connect
 
 
@@ -31,12 +35,29 @@ def test_load_quantiles(spark, awkward_fleet):
     assert not loads
 
 
-def test_delay_quantiles(spark, awkward_fleet):
+def delays_across_restarts(spark, folder, scratch):
+    """The feed comes in random thirds, each in a shift of its own, and the second is redone."""
+    lines = pq.read_table(f"{folder}/telemetry_lines.parquet")
+    for third in range(3):
+        deliver(scratch, "telemetry_lines", lines.filter(np.arange(len(lines)) % 3 == third))
+        job = DelayQuantiles(spark, str(scratch / "delays"), drones=Fleet(spark, folder).drones())
+        job.shift = "100 milliseconds"
+        job.catch_up(Fleet(spark, str(scratch)).stream("telemetry_lines"))
+        if third == 1:
+            forget_last_commit(scratch / "delays")
+    state = spark.read.format("statestore").load(job.path("_checkpoint"))
+    assert state.select("key.*").drop(*job.keys).distinct().count() == 1
+    return job.result()
+
+
+@pytest.mark.parametrize("restarts", [False, True])
+def test_delay_quantiles(spark, awkward_fleet, tmp_path, restarts):
     sql = f"""WITH {MESSAGES}
     SELECT site, {floor_sql(3_600_000, "epoch_ms(received_at)")}, list_sort(list(epoch_ms(received_at) - ts_ms))
     FROM messages LEFT JOIN drones USING (drone_id) GROUP BY ALL"""
     delays = {(site, hour): values for site, hour, values in connect(awkward_fleet).sql(sql).fetchall()}
-    for row in live.approx_delay_quantiles(spark, awkward_fleet).collect():
+    query = partial(delays_across_restarts, scratch=tmp_path) if restarts else live.approx_delay_quantiles
+    for row in query(spark, awkward_fleet).collect():
         ordered = delays.pop((row.site, row.hour_start))
         assert (row.n_messages, row.max_delay_ms) == (len(ordered), ordered[-1])
         assert_near_rank(row.p50_ms, ordered, 0.5, 0.005)
@@ -88,7 +109,19 @@ def test_compression_keeps_the_fewest_points_within_half_a_metre(spark, awkward_
     assert not kept
 
 
-def test_a_very_long_flight_is_thinned_leg_by_leg(spark):
-    level = series(spark, "altitude", [(time, 50.0) for time in range(70_000, 400_000, 1000)])
-    kept = sorted(row.ts_ms for row in compress_altitude(level, leg_ms=120_000).collect())
-    assert kept == [70_000, 179_000, 180_000, 299_000, 300_000, 399_000]
+@pytest.mark.parametrize("leg_points", [1, 1000, 250_000])
+def test_a_level_two_hour_flight_keeps_only_its_ends_and_its_glitch(spark, leg_points):
+    level = [(time, 50.0 + time % 3 / 10) for time in range(59_600, 7_260_001, 400)]
+    calm = compress_altitude(series(spark, "altitude", level), leg_points=leg_points)
+    assert sorted(row.ts_ms for row in calm.collect()) == [59_600, 7_260_000]
+    glitched = compress_altitude(series(spark, "altitude", [*level, (3_610_000, 0.0)]), leg_points=leg_points)
+    assert sorted(row.ts_ms for row in glitched.collect()) == [59_600, 3_609_600, 3_610_000, 3_610_400, 7_260_000]
+
+
+def test_stitched_legs_stay_within_half_a_metre_and_twice_the_fewest_points(spark):
+    times = np.arange(0, 1_500_000, 5000)
+    altitudes = 100 + np.random.default_rng(1).normal(0, 0.15, len(times)).cumsum()
+    trace = series(spark, "altitude", zip(times.tolist(), altitudes.tolist(), strict=True))
+    kept = np.array(sorted(row[1:] for row in compress_altitude(trace, leg_points=30).collect()))
+    assert np.abs(np.interp(times, *kept.T) - altitudes).max() <= 0.5
+    assert len(kept) == len(set(kept[:, 0])) <= 2 * fewest_points(times, altitudes)

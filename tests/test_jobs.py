@@ -8,6 +8,7 @@ import shutil
 import time
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -16,14 +17,26 @@ from flightlens.jobs.reprocess import LogReprocessor
 from flightlens.operators import measures
 from flightlens.sinks.external import ExternalStore
 from flightlens.sinks.results import ACTUAL_ATTITUDE, BATTERY_POWER, GROUPED_PEAKS, PEAKS
+from flightlens.sinks.tables import PeriodTable
 from flightlens.sources.fleet import Fleet
 from flightlens.sources.logs import tag_drone
-from flightlens.streaming.alerts import BandAlerts, NormalizedAlerts, SettledAlerts
+from flightlens.streaming.alerts import BandAlerts, NormalizedAlerts, OutlierAlerts
 from flightlens.streaming.ingest import Ingest, ResendFilter
 from flightlens.streaming.monitors import LatestState, MessageRates
 from flightlens.streaming.sensors import AlertCooldown, LowBattery
 from flightlens.streaming.store import ResultStore
-from tests.builders import EPOCH, acceleration, arrow_table, attitude, battery, bumpy_window, deliver, feed_rows
+from tests.builders import (
+    EPOCH,
+    acceleration,
+    arrow_table,
+    at,
+    attitude,
+    battery,
+    bumpy_window,
+    deliver,
+    feed_rows,
+    lines_in,
+)
 from tests.compare import assert_rows
 
 HOUR = 3_600_000
@@ -69,7 +82,8 @@ def test_a_late_line_overturns_an_alert(spark, receiver):
     job.catch_up(receiver.receive(*bumpy_window(0, 900, -30.0), *bumpy_window(HOUR, 5, -31.0)))
     job.catch_up(receiver.receive(attitude(900, 70.0)))
     assert_rows(job.result().select("ts_ms", "axis_accel"), [(HOUR + 5, -31.0)])
-    assert sorted(row.alert for row in job.feed.lines().collect()) == [
+    assert lines_in(Path(job.path("alerts"))) == ["a @ 1970-01-01T01:00:00.005Z:\tBUMP DETECTED:\t-31.0"]
+    assert lines_in(Path(job.path("alerts-changes"))) == [
         "a @ 1970-01-01T00:00:00.900Z:\tBUMP DETECTED:\t-30.0",
         "a @ 1970-01-01T00:00:00.900Z:\tBUMP WITHDRAWN:\t-30.0",
         "a @ 1970-01-01T01:00:00.005Z:\tBUMP DETECTED:\t-31.0",
@@ -117,14 +131,63 @@ def test_absurd_clocks_stop_nothing(spark, receiver):
     assert job.read(ACTUAL_ATTITUDE).where("roll = 1").count() == 3
 
 
-def test_settled_alerts_wait_for_the_watermark_and_are_never_revised(spark, receiver):
-    job = SettledAlerts(spark, lateness_ms=2000)
-    job.catch_up(receiver.receive(*bumpy_window(0, 900, -30.0), attitude(11_999)))
-    assert job.result().isEmpty()
-    job.catch_up(receiver.receive(attitude(12_000)))
-    assert_rows(job.result().select("ts_ms"), [(900,)])
-    job.catch_up(receiver.receive(attitude(900, 70.0), attitude(50_000)))
-    assert job.feed.lines().count() == job.result().count() == 1
+def test_lines_in_order_give_the_text_of_one_batch_with_no_withdrawal(spark, receiver):
+    # Each window first looks as if it held a bump, or a weaker one than it does.
+    values = [-9.8, 9.0, *[-9.8] * 6, -9.8, 12.0, -9.8, -9.8, 60.0, -9.8, -9.8, -9.8, -9.8]
+    lines = [acceleration(250 * piece, z) for piece, z in enumerate(values)]
+    live = OutlierAlerts(spark)
+    query = live.start(feed := receiver.receive(lines[0]))
+    try:
+        for line in lines[1:]:
+            receiver.receive(line)
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    for job in (live, OutlierAlerts(spark).catch_up(feed)):
+        texts = [lines_in(Path(job.path(folder))) for folder in ("alerts", "alerts-changes")]
+        assert texts == [["a @ 1970-01-01T00:00:03.000Z:\tBUMP DETECTED:\t60.0"]] * 2
+
+
+def test_an_alert_waits_for_its_own_drone_or_its_silence_whatever_other_clocks_say(spark, receiver):
+    def hear_other_drone(seq: int, arrival_ms: int) -> list[str]:
+        deliver(receiver.folder, "telemetry_lines", [(seq, "b", at(arrival_ms), attitude(10**15))])
+        query.processAllAvailable()
+        return lines_in(Path(job.path("alerts")))
+
+    job = NormalizedAlerts(spark, patience_ms=3000)
+    query = job.start(receiver.receive())
+    try:
+        hear_other_drone(-1, 0)
+        receiver.receive(*bumpy_window(0, 900, -30.0))
+        assert hear_other_drone(-2, 3000) == []
+        assert hear_other_drone(-3, 3001) == ["a @ 1970-01-01T00:00:00.900Z:\tBUMP DETECTED:\t-30.0"]
+    finally:
+        query.stop()
+
+
+def test_a_batch_reads_and_writes_no_more_as_history_grows_even_with_a_late_line(spark, receiver, monkeypatch):
+    scan, opened = PeriodTable.scan, []
+
+    def counting_scan(table, *args):
+        rows = scan(table, *args)
+        opened[-1] += sum(pq.read_metadata(path).num_rows for path in rows.inputFiles())
+        return rows
+
+    backlog = [line for minute in range(130) for line in bumpy_window(60_000 * minute, 900, -30.0)]
+    job = ResultStore(spark, tables=[PEAKS, GROUPED_PEAKS]).catch_up(receiver.receive(*backlog))
+    monkeypatch.setattr(PeriodTable, "scan", counting_scan)
+    for now in range(130 * 60_000, 133 * 60_000, 60_000):
+        opened.append(0)
+        job.catch_up(receiver.receive(*bumpy_window(now, 900, -30.0), attitude(now - 2 * HOUR)))
+    assert opened == [2 * len(backlog) // 130 + 1] * 3
+    assert job.tables[PEAKS].versions.scan().count() == job.read(PEAKS).count() == 133
+
+
+def test_senders_cannot_add_to_the_folders_of_landed_entries(spark, receiver):
+    invented = [attitude(day * 24 * HOUR).replace("AttitudeState", f"Name{day}") for day in range(8, 40)]
+    job = Ingest(spark).catch_up(receiver.receive(*invented))
+    assert len({path.parent for path in Path(job.path("landed")).rglob("part-*")}) == 1
+    assert_rows(job.entries("Name9", datetime.date(1970, 1, 10)).select("seq"), [(1,)])
 
 
 def test_a_window_total_is_whole_after_its_state_has_expired(spark, receiver):

@@ -1,13 +1,18 @@
 """Keyed tables and alert feeds."""
 
+import contextlib
+import itertools
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from flightlens.functions.clock import DAY_MS
-from flightlens.sinks.alerts import AlertFeed
+from flightlens.sinks.alerts import AlertFeed, AlertLedger
+from flightlens.sinks.files import Location
+from flightlens.sinks.stretches import MAX_STRETCHES, Stretch, is_within, stretches_of
 from flightlens.sinks.tables import KeyedTable
-from tests.builders import series
+from tests.builders import lines_in, series
 from tests.compare import assert_rows
 
 
@@ -62,23 +67,53 @@ def test_replaced_rows_are_gone_but_can_be_read_as_of_before(spark, table, tmp_p
 
 def test_only_the_periods_asked_for_are_opened(spark, table):
     table.upsert(series(spark, "v", [(day * DAY_MS, day) for day in (-1, 0, 1, 2)]), [0])
-    assert_rows(table.read(covering=[-5, DAY_MS + 5, 9 * DAY_MS]).select("v"), [(-1.0,), (1.0,)])
-    assert len(table.read(since_ms=2 * DAY_MS - 1).inputFiles()) == 2
-    assert table.read(covering=[]).isEmpty()
-
-
-def test_a_feed_writes_each_batch_once_and_withdraws_what_no_longer_holds(spark, tmp_path):
-    feed = AlertFeed(spark, str(tmp_path / "alerts"))
-    assert feed.standing().isEmpty()
-    first, second = series(spark, "axis_accel", [(6, -20.5), (7, 1e-7)]), series(spark, "axis_accel", [(6, -20.5)])
-    feed.publish(first, 0)
-    feed.publish(first, 0)
-    feed.publish(first, 1, superseded=first)
-    feed.publish(second, 2, superseded=first)
-    assert feed.batches() == [0, 2]
-    assert sorted(row.alert for row in feed.lines().collect()) == [
-        "a @ 1970-01-01T00:00:00.006Z:\tBUMP DETECTED:\t-20.5",
-        "a @ 1970-01-01T00:00:00.007Z:\tBUMP DETECTED:\t1.0E-7",
-        "a @ 1970-01-01T00:00:00.007Z:\tBUMP WITHDRAWN:\t1.0E-7",
-    ]
-    assert [row.alert for row in feed.standing().collect()] == ["a @ 1970-01-01T00:00:00.006Z:\tBUMP DETECTED:\t-20.5"]
+    stretches = [Stretch(-DAY_MS, -5), Stretch(0, 0, "b", "c"), Stretch(DAY_MS, DAY_MS + 5), Stretch(9 * DAY_MS)]
+    assert_rows(table.read(within=stretches).select("v"), [(-1.0,), (1.0,)])
+    assert len(table.read(within=[Stretch(2 * DAY_MS - 1)]).inputFiles()) == 2
+    assert table.read(within=[]).isEmpty()
+
+
+def test_scattered_times_are_covered_by_few_stretches(spark):
+    rows = spark.range(5000).select(F.xxhash64("id").alias("ts_ms"), F.col("id").cast("string").alias("drone_id"))
+    stretches = stretches_of(rows, "ts_ms", "ts_ms")
+    assert len(stretches) <= MAX_STRETCHES and rows.where(is_within("ts_ms", stretches)).count() == 5000
+
+
+def test_a_mirror_ends_with_the_tables_rows_whatever_order_versions_come_in(spark, table):
+    mirrored = {}
+    table.mirror = lambda rows: mirrored.update({row.ts_ms: row for row in rows.collect()})
+    rows = series(spark, "v", [(0, 1.0), (-(2**63), 2.0), (0, 3.0), (DAY_MS, 4.0)])
+    for part in ("seq = 2", "seq < 2", "seq = 3"):
+        table.upsert(rows.where(part), ["seq"])
+    assert_rows(mirrored.values(), table.read())
+
+
+FIRST = "a @ 1970-01-01T00:00:00.006Z:\tBUMP DETECTED:\t-20.5"
+SECOND = "a @ 1970-01-01T00:00:00.007Z:\tBUMP DETECTED:\t1.0E-7"
+
+
+def test_a_feed_writes_each_batch_once(spark, tmp_path):
+    feed, alerts = AlertFeed(spark, str(tmp_path / "alerts")), series(spark, "axis_accel", [(6, -20.5), (7, 1e-7)])
+    assert feed.lines().isEmpty()
+    for batch_id, rows in ((0, alerts), (0, alerts), (1, alerts.limit(0))):
+        feed.publish(rows, batch_id)
+    assert feed.batches() == [0] and lines_in(tmp_path / "alerts") == [FIRST, SECOND]
+
+
+@pytest.mark.parametrize("failing_move", [None, 1, 2, 3])
+def test_a_ledger_holds_one_line_per_alert_even_after_a_failure(spark, tmp_path, monkeypatch, failing_move):
+    ledger, alerts = AlertLedger(spark, str(tmp_path / "alerts")), series(spark, "axis_accel", [(6, -20.5), (7, 1e-7)])
+    ledger.restate(alerts)
+    rename, moves = Location.rename, itertools.count()
+
+    def failing_rename(source, target):
+        if next(moves) == failing_move:
+            raise OSError("made-up failure")
+        rename(source, target)
+
+    monkeypatch.setattr(Location, "rename", failing_rename)
+    with pytest.raises(OSError) if failing_move else contextlib.nullcontext():
+        ledger.restate(alerts.where("ts_ms = 6"))
+    ledger.restate(alerts.where("ts_ms = 6"))
+    assert lines_in(tmp_path / "alerts") == [FIRST] and ledger.changes.batches() == [0, 1]
+    assert lines_in(tmp_path / "alerts-changes") == [FIRST, SECOND, SECOND.replace("DETECTED", "WITHDRAWN")]

@@ -24,7 +24,7 @@ from flightlens.streaming.job import StreamJob
 from flightlens.streaming.monitors import AttitudeOutages, FlightSessions, LatestState, MessageRates
 from flightlens.streaming.sensors import AlertCooldown, CommandedTilts, LowBattery, SlidingVibration
 from flightlens.streaming.store import ResultStore
-from tests.builders import deliver
+from tests.builders import deliver, forget_last_commit, lines_in
 from tests.compare import assert_matches_sql, assert_rows
 from tests.overlap import run_overlapped
 
@@ -61,14 +61,6 @@ OTHERS = [
 ]
 
 
-def forget_last_commit(job: StreamJob) -> None:
-    """Leave the checkpoint as a crash just after the last batch's writes would."""
-    commits = Path(job.path("_checkpoint"), "commits")
-    last = max((path for path in commits.iterdir() if path.name.isdigit()), key=lambda path: int(path.name))
-    last.unlink()
-    last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
-
-
 def at_random(table: pa.Table) -> np.ndarray:
     """The third in which each row arrives."""
     return np.random.default_rng(0).integers(3, size=len(table))
@@ -93,10 +85,10 @@ def check_in_thirds(spark, source: str, scratch: Path, thirds: Callable[[pa.Tabl
         job = case.job(spark, str(output), **settings)
         job.catch_up(*map(Fleet(spark, str(arriving)).stream, case.tables))
         if third == 1:
-            forget_last_commit(job)
+            forget_last_commit(output)
     assert_matches_sql(job.result(), case.sql, source)
     if hasattr(job, "feed"):
-        assert_rows(job.feed.standing(), job.result().select(alert_line()))
+        assert_rows([(line,) for line in lines_in(output / "alerts")], job.result().select(alert_line()))
 
 
 @pytest.mark.parametrize("case", REVISING + OTHERS, ids=lambda case: case.job.__name__)
