@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 from flightlens.llm.rows import DOCUMENT_KEY, keyed, unboxed
 from flightlens.llm.spans import cut_out, merge_touching, total_length
 from flightlens.llm.words import GOLDEN, mix, owners_of
-from flightlens.llm.workers import list_array, over_texts, utf8_of
+from flightlens.llm.workers import list_array, over_texts, places_in, utf8_of
 from flightlens.plans.joins import counted_join
 from flightlens.plans.staging import materialize
 
-# Chunks are longer than the radius, and twice as long on average.
+# Chunks are about two radii long on average, and under six at most.
 RADIUS_BYTES = 20
 
 # A passage of fifty words takes about 300 bytes, of which its two edges hide some 60, and rarely over 150.
@@ -55,19 +55,26 @@ def _sliding_minima(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def _chunk_starts(data: np.ndarray, bounds: np.ndarray, radius: int) -> np.ndarray:
-    """Where chunks start in the bytes of consecutive texts. Starts of words are preferred."""
+def _forced_cuts(edges: np.ndarray, scores: np.ndarray, radius: int) -> np.ndarray:
+    """Cuts for the overlong chunks of periodic text, in which no score is the lowest: the best every few radii."""
+    step = 3 * radius
+    n_cuts = np.maximum(np.diff(edges) // step - 1, 0)
+    earliest = np.repeat(edges[:-1], n_cuts) + (places_in(n_cuts) + 1) * step
+    return earliest + scores[earliest[:, None] + np.arange(radius)].argmin(axis=1)
+
+
+def _chunk_edges(data: np.ndarray, bounds: np.ndarray, radius: int) -> np.ndarray:
+    """The offsets that bound the chunks in the bytes of consecutive texts. Starts of words are preferred."""
     # Spaces between the texts keep the cuts of each independent of its neighbours in the batch.
-    margin = radius + GEAR_WINDOW
-    padded = np.insert(data, np.repeat(bounds, margin), ord(" "))
-    in_text = np.insert(np.ones(len(data), bool), np.repeat(bounds, margin), False)[1:]
+    gaps = np.repeat(bounds, radius + GEAR_WINDOW)
+    padded, in_text = np.insert(data, gaps, ord(" ")), np.insert(np.ones(len(data), bool), gaps, False)[1:]
     scores = gear_hashes(padded[:-1]).astype(np.int32)
     scores += (padded[:-1] > ord(" ")) * np.int32(INSIDE_WORD)
     scores[((padded[1:] & 0xC0) == 0x80) | ~in_text] = INSIDE_CHARACTER
     minima, inner = _sliding_minima(scores, radius), scores[radius:-radius]
-    cuts = np.flatnonzero((inner < minima[: -radius - 1]) & (inner <= minima[radius + 1 :])) + radius + 1
-    margins_before = np.searchsorted(bounds + margin * np.arange(len(bounds)), cuts, "right")
-    return np.unique(np.concatenate([cuts - margin * margins_before, bounds[bounds < len(data)]]))
+    is_lowest = (inner < minima[: -radius - 1]) & (inner <= minima[radius + 1 :])
+    edges = np.union1d(np.flatnonzero(is_lowest[in_text[radius:-radius]]), bounds)
+    return np.union1d(edges, _forced_cuts(edges, scores[in_text], radius))
 
 
 def gear_chunks(text: Column | str, radius: int = RADIUS_BYTES) -> Column:
@@ -75,7 +82,7 @@ def gear_chunks(text: Column | str, radius: int = RADIUS_BYTES) -> Column:
 
     def chunks_of(texts: pa.Array) -> pa.Array:
         data, bounds = utf8_of(texts)
-        edges = np.append(_chunk_starts(data, bounds, radius), len(data))
+        edges = _chunk_edges(data, bounds, radius)
         sizes, content = np.diff(np.searchsorted(edges, bounds)), data.tobytes()
         digests = np.array([xxhash.xxh3_64_intdigest(content[a:b]) for a, b in pairwise(edges.tolist())], np.uint64)
         owners = owners_of(sizes)

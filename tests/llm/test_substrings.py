@@ -48,6 +48,12 @@ def test_passages_of_over_fifty_words_are_caught_and_common_sentences_stay(spark
     assert [(row.text, row.has_repeats) for row in rows[600:]] == [(text, False) for text in clean]
 
 
+def test_a_passage_of_one_word_many_times_over_is_caught(spark):
+    texts = [f"{prose(n, 9 + n)} {'échō ' * (60 + n)}{prose(f'end {n}', 9)}" for n in range(4)]
+    rows = remove_repeated_passages(numbered(spark, texts)).collect()
+    assert all(row.n_removed_bytes >= MIN_SPAN_BYTES for row in rows)
+
+
 def test_removal_equals_one_pass_with_a_set_of_all_chunks(spark, sample_fleet):
     docs, seen, expected = table(spark, sample_fleet, "documents"), set(), []
 
