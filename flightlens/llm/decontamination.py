@@ -42,20 +42,20 @@ def _normal_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return split_words(pa.Array.from_buffers(pa.large_string(), len(texts), buffers))
 
 
-def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+def _merged(spans: list[tuple[int, int]]) -> list[dict]:
     merged = []
     for start, stop in sorted(spans):
-        if merged and start <= merged[-1][1]:
-            merged[-1] = merged[-1][0], max(stop, merged[-1][1])
+        if merged and start <= merged[-1]["stop"]:
+            merged[-1]["stop"] = max(stop, merged[-1]["stop"])
         else:
-            merged.append((start, stop))
+            merged.append({"start": start, "stop": stop})
     return merged
 
 
-def _in_bytes(text: pa.Array, spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+def _in_bytes(text: pa.Array, spans: list[dict]) -> list[dict]:
     """Spans of words as spans of bytes, from the start of the first word to the end of the last."""
     edges = np.flatnonzero(np.diff(NORMAL_BYTES[utf8_of(text)[0]] != 32, prepend=False, append=False))
-    return [(edges[2 * start], edges[2 * stop - 1]) for start, stop in spans]
+    return [{"start": edges[2 * span["start"]], "stop": edges[2 * span["stop"] - 1]} for span in spans]
 
 
 class LeakFinder:
@@ -135,8 +135,6 @@ class LeakFinder:
                 "item_ids": sorted(item_ids - {None}),
                 "longest": max(longest[text], known["longest"]),
             }
-        for text in (text for text, known in enumerate(leaks) if known and text not in spans):
-            leaks[text] |= {unit: [tuple(span.values()) for span in leaks[text][unit]] for unit in ("words", "bytes")}
         return pa.StructArray.from_arrays([pa.array(sizes), pa.array(leaks, LEAKS)], fields=list(FINDINGS))
 
 

@@ -12,8 +12,23 @@ CATEGORIES = ("public_domain", "permissive", "weak_copyleft", "copyleft", "restr
 
 # Only sentences that have one of these, in lower case but not yet normalised, are looked up.
 KEYWORDS = (
-    *("licen", "right", "permi", "warrant", "misrepresent", "unencumbered"),
-    *("apache", "bsd", "commons", "cc0", "cc by", "cc-by", "gpl", " mpl", " epl", "under mit", "under isc"),
+    "licen",
+    "right",
+    "permi",
+    "warrant",
+    "misrepresent",
+    "unencumbered",
+    "apache",
+    "bsd",
+    "gpl",
+    "commons",
+    "cc0",
+    "cc by",
+    "cc-by",
+    " mpl",
+    " epl",
+    "under mit",
+    "under isc",
 )
 
 

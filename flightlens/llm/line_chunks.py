@@ -4,6 +4,8 @@ Lines are grouped into chunks whose boundaries depend on the nearby lines alone.
 into another document at any line number is therefore cut in the same places, apart from its edges.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,7 +36,7 @@ def _content_cuts(hashes: Column) -> Column:
     return F.filter(F.sequence(F.lit(0), F.size(hashes)), is_cut)
 
 
-def _spans(cuts: Column, each) -> Column:
+def _spans(cuts: Column, each: Callable[[Column, Column], Column]) -> Column:
     """Apply ``each(start, stop)`` to all pairs of consecutive cuts."""
     return let(cuts, lambda at: F.zip_with(F.slice(at, 1, F.size(at) - 1), F.slice(at, 2, F.size(at) - 1), each))
 

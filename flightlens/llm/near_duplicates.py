@@ -140,7 +140,8 @@ def _visits(members: DataFrame, seats: DataFrame) -> DataFrame:
     """The other tiles in which a node shares a band with a member of a larger class."""
     sizes = materialize(seats.groupBy("label").agg(F.count("*").alias("n_rows")), "classes")
     standing, tile = F.struct("n_rows", "label").alias("standing"), F.struct("home", "part").alias("tile")
-    ranked = materialize(members.join(counted_join(seats, sizes, ["label"]).select("node", standing, tile), "node"), "bands")
+    standings = counted_join(seats, sizes, ["label"]).select("node", standing, tile)
+    ranked = materialize(members.join(standings, "node"), "bands")
 
     bands = ranked.groupBy("band").agg(
         F.max("standing").alias("top"), F.min("standing").alias("bottom"), F.count("*").alias("n_rows")
@@ -148,7 +149,8 @@ def _visits(members: DataFrame, seats: DataFrame) -> DataFrame:
     mixed = materialize(bands.where("top != bottom").drop("bottom"), "bands")
     contested = counted_join(ranked, mixed, ["band"])
     hosts = contested.groupBy("band", F.col("tile").alias("host_tile")).agg(F.max("standing").alias("host_standing"))
-    calls = contested.where("standing < top").join(hosts, "band").where("standing < host_standing AND tile != host_tile")
+    outsiders = contested.where("standing < top")
+    calls = outsiders.join(hosts, "band").where("standing < host_standing AND tile != host_tile")
     return materialize(calls.select("node", "n_bytes", "standing.label", "host_tile.*").distinct(), "visits")
 
 
@@ -214,7 +216,7 @@ def near_duplicate_classes(
         class_id.alias("class_id"), class_size.alias("class_size"), F.count("*").alias("n_rows")
     )
     named = counted_join(texts.withColumnRenamed("n_rows", "n_copies"), materialize(classes, "classes"), ["label"])
-    by_text = materialize(named.select("digest", "class_id", "class_size", F.col("n_copies").alias("n_rows")), "classes")
+    by_text = materialize(named.select("digest", "class_id", "class_size", F.col("n_copies").alias("n_rows")), "texts")
     rows = docs.select("doc_id", content_digest("text").alias("digest"))
     return counted_join(rows, by_text, ["digest"]).select("doc_id", "class_id", "class_size")
 

@@ -65,19 +65,20 @@ WITH texts AS (
     SELECT false AS is_item, doc_id AS id, text FROM documents
     UNION ALL SELECT true, item_id, text FROM benchmark
 ), worded AS (
-    SELECT is_item, id, regexp_extract_all(
+    SELECT row_number() OVER () AS row_id, is_item, id, regexp_extract_all(
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
     FROM texts
-), items AS (
-    SELECT id AS item_id, words, least(len(words), 10) AS width FROM worded WHERE is_item AND len(words) > 0
+), phrases AS (
+    SELECT *, list(word) OVER (PARTITION BY row_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS ahead
+    FROM (SELECT row_id, is_item, id, least(len(words), 10) AS width, unnest(words) AS word,
+              generate_subscripts(words, 1) AS place
+          FROM worded)
 ), item_windows AS (
-    SELECT item_id, width, unnest([words[i:i + width - 1] FOR i IN range(1, len(words) - width + 2)]) AS phrase
-    FROM items
+    SELECT id AS item_id, width, ahead AS phrase FROM phrases WHERE is_item AND len(ahead) = width
 ), doc_windows AS (
-    SELECT id, unnest(range(1, len(words) - width + 2)) AS place,
-        unnest([words[i:i + width - 1] FOR i IN range(1, len(words) - width + 2)]) AS phrase
-    FROM worded JOIN (SELECT DISTINCT width FROM items) ON width <= len(words) WHERE NOT is_item
+    SELECT id, place, ahead[1:widths.width] AS phrase
+    FROM phrases JOIN (SELECT DISTINCT width FROM item_windows) widths ON widths.width <= len(ahead) WHERE NOT is_item
 ), hits AS (
     SELECT id, count(DISTINCT word) AS n_hit, list_sort(list_distinct(list(item_id::VARCHAR))) AS item_ids
     FROM (SELECT id, item_id, unnest(range(place, place + width)) AS word
@@ -92,7 +93,8 @@ FROM worded LEFT JOIN hits USING (id) WHERE NOT is_item
 
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the runs of lines that occur earlier in the corpus."""
-    return remove_repeated_lines(table(spark, folder, "documents")).select("doc_id", "n_lines", "n_removed_lines", "text")
+    cleaned = remove_repeated_lines(table(spark, folder, "documents"))
+    return cleaned.select("doc_id", "n_lines", "n_removed_lines", "text")
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -61,7 +61,8 @@ def count_tokens(docs: DataFrame, cache: TokenCountCache) -> DataFrame:
 
     distinct = digests.groupBy("digest").agg(F.count("*").alias("n_rows")).join(stored(), "digest", "left")
     counts = materialize(distinct.withColumn("cache_hit", F.col("n_tokens").isNotNull()), "counts")
-    misses = counts.where(~F.col("cache_hit"))
+    # Being stored, the misses have a size that tells Spark when to broadcast them and shuffle only their texts.
+    misses = materialize(counts.where(~F.col("cache_hit")).select("digest"), "misses")
     if not misses.isEmpty():
         # Copies collapse in the task that reads them, so a text with very many of them crowds no task.
         cache.add(texts.select("digest", "text").dropDuplicates(["digest"]).join(misses, "digest", "left_semi"))

@@ -25,6 +25,7 @@ SUFFIX = ".warc.zst"
 VERSIONS = ("WARC/1.0", "WARC/1.1")
 REQUIRED_HEADERS = ("warc-type", "warc-record-id", "warc-date", "content-length")
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+HTTP_HEADERS = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 BLANK_LINE = b"\r\n\r\n"
 
 HEADER = re.compile(r"([!-9;-~]+):[ \t]*(.*)")
@@ -161,9 +162,7 @@ def page_id_of(record_id: Column) -> Column:
 
 
 def _record(is_revisit: Column, captured_at: datetime) -> Column:
-    http = F.format_string(
-        "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n", F.octet_length("html")
-    )
+    http = F.format_string(HTTP_HEADERS, F.octet_length("html"))
     payload = F.when(is_revisit, "").otherwise(F.col("html"))
     # A line break in an address would end its header.
     address = F.regexp_replace(F.regexp_replace("url", r"\r", "%0D"), r"\n", "%0A")

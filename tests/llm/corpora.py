@@ -5,7 +5,6 @@ import string
 from collections.abc import Iterable
 from pathlib import Path
 
-import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -63,12 +62,3 @@ def stored_rows(folder: str, name: str) -> list[tuple]:
     """The rows of a stored table, in the columns that the tests use."""
     table = pq.read_table(f"{folder}/{name}.parquet", columns=SCHEMAS[name].names)
     return [tuple(row.values()) for row in table.to_pylist()]
-
-
-def sql_rows(folder: str, sql: str) -> list[tuple]:
-    """What DuckDB computes from the corpus's tables in a folder."""
-    with duckdb.connect() as database:
-        for name in SCHEMAS:
-            if (path := Path(folder, f"{name}.parquet")).exists():
-                database.execute(f"CREATE VIEW {name} AS FROM read_parquet('{path}')")
-        return database.sql(sql).fetchall()

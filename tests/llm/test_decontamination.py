@@ -7,8 +7,8 @@ from hypothesis import strategies as st
 from flightlens.llm import queries
 from flightlens.llm.decontamination import remove_benchmark_passages
 from flightlens.llm.suffix_automaton import SuffixAutomaton
-from tests.compare import assert_rows
-from tests.llm.corpora import ODD_TEXTS, by_id, frame, numbered, prose, sql_rows, stored_rows, words, write_corpus
+from tests.compare import assert_matches_sql, assert_rows
+from tests.llm.corpora import ODD_TEXTS, by_id, frame, numbered, prose, stored_rows, words, write_corpus
 
 TOKENS = st.lists(st.integers(0, 2), max_size=15).map(bytes)
 
@@ -30,16 +30,16 @@ def coin_tosses(seed: str, count: int) -> str:
 
 
 def test_the_sample_corpus_matches_a_join_of_all_windows(spark, sample_fleet):
-    expected = sql_rows(sample_fleet, queries.BENCHMARK_CONTAMINATION_SQL)
-    assert any(row[-1] for row in expected)
-    assert_rows(queries.benchmark_contamination(spark, sample_fleet), expected)
+    found = queries.benchmark_contamination(spark, sample_fleet)
+    assert not found.where("contaminated").isEmpty()
+    assert_matches_sql(found, queries.BENCHMARK_CONTAMINATION_SQL, sample_fleet)
 
 
 def test_overlapping_short_and_odd_items_match_a_join_of_all_windows(spark, tmp_path):
     items = [*(coin_tosses(f"item {n}", 6 + n) for n in range(20)), *ODD_TEXTS, "?!", "ÉA", "one", "b c"]
     docs = [*(coin_tosses(f"doc {n}", n) for n in range(80)), *ODD_TEXTS, "éa", "Éa_one@[b`c{", "b", "c"]
     folder = write_corpus(tmp_path, documents=enumerate(docs), benchmark=[*enumerate(items), (3, "one"), (None, "b")])
-    assert_rows(queries.benchmark_contamination(spark, folder), sql_rows(folder, queries.BENCHMARK_CONTAMINATION_SQL))
+    assert_matches_sql(queries.benchmark_contamination(spark, folder), queries.BENCHMARK_CONTAMINATION_SQL, folder)
 
 
 def test_leaked_words_are_cut_out_and_nothing_else(spark):

@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from flightlens.llm.__main__ import main
 from flightlens.plans.staging import materialize
 from tests.llm.corpora import frame, prose, write_corpus
 
@@ -40,3 +41,9 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     packed = corpus_pipeline.run(spark, write_corpus(tmp_path, documents=[], labels=[], benchmark=[]))
     assert packed.collect() == [] and packed.columns[-2:] == ["sequence_id", "offset"]
+
+
+def test_a_query_runs_from_the_command_line(spark, tmp_path):
+    folder = write_corpus(tmp_path, documents=[(1, "one\ntwo"), (2, "one\ntwo")])
+    main(["line_dedup", "--tables", folder, "--output", f"{folder}/cleaned"], spark)
+    assert sorted(spark.read.parquet(f"{folder}/cleaned").collect()) == [(1, 2, 0, "one\ntwo"), (2, 2, 2, "")]

@@ -11,8 +11,8 @@ import zstandard
 from flightlens.llm import queries
 from flightlens.llm.warc import page_id_of, parse_record, read_archives, write_archives
 from flightlens.llm.zstd_frames import DICTIONARY_MAGIC, read_frames, write_frames
-from tests.compare import assert_rows
-from tests.llm.corpora import ODD_TEXTS, frame, prose, sql_rows, stored_rows, write_corpus
+from tests.compare import assert_matches_sql, assert_rows
+from tests.llm.corpora import ODD_TEXTS, frame, prose, stored_rows, write_corpus
 
 HEAD = b"WARC/1.0\r\nWARC-Type: resource\r\nWARC-Record-ID: <urn:test:1>\r\nWARC-Date: 2031-01-02T03:04:05Z\r\n"
 
@@ -33,7 +33,7 @@ def test_the_listing_of_archived_pages_matches_its_sql(spark, sample_fleet, tmp_
     addresses = [None, "", "http://example.org/a\r\nWARC-Type: forged", "http://example.org/é ü"]
     pages = [(-n - 1, addresses[n % 4], html) for n, html in enumerate(odd)] + stored_rows(sample_fleet, "pages")
     folder = write_corpus(tmp_path, pages=pages)
-    assert_rows(queries.archived_pages(spark, folder), sql_rows(folder, queries.ARCHIVED_PAGES_SQL))
+    assert_matches_sql(queries.archived_pages(spark, folder), queries.ARCHIVED_PAGES_SQL, folder)
 
 
 def test_payloads_come_back_whole_whether_files_are_loaded_or_streamed(spark, sample_fleet, tmp_path):
