@@ -148,9 +148,10 @@ def _visits(members: DataFrame, seats: DataFrame) -> DataFrame:
     )
     mixed = materialize(bands.where("top != bottom").drop("bottom"), "bands")
     contested = counted_join(ranked, mixed, ["band"])
-    hosts = contested.groupBy("band", F.col("tile").alias("host_tile")).agg(F.max("standing").alias("host_standing"))
-    outsiders = contested.where("standing < top")
-    calls = outsiders.join(hosts, "band").where("standing < host_standing AND tile != host_tile")
+    by_tile = contested.groupBy("band", "n_rows", F.col("tile").alias("host_tile"))
+    hosts = materialize(by_tile.agg(F.max("standing").alias("host_standing")), "hosts")
+    outsiders = contested.where("standing < top").drop("n_rows")
+    calls = counted_join(outsiders, hosts, ["band"]).where("standing < host_standing AND tile != host_tile")
     return materialize(calls.select("node", "n_bytes", "standing.label", "host_tile.*").distinct(), "visits")
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightlens.llm import fingerprints
 from flightlens.llm.corpus import documents, packing_plan, resample_by_labels, table
 from flightlens.llm.decontamination import remove_benchmark_passages
 from flightlens.llm.licenses import scan_licenses
@@ -42,6 +43,16 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return packing_plan(documents(spark, folder))
 
 
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Give every document a fingerprint to compare it by, and estimate how many distinct shingles it has."""
+    sketches = documents(spark, folder).select("doc_id", fingerprints.sketch("text").alias("sketch"))
+    return sketches.select(
+        "doc_id",
+        fingerprints.to_text(F.col("sketch")).alias("fingerprint"),
+        fingerprints.distinct_shingles(F.col("sketch")).alias("n_shingles"),
+    )
+
+
 def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the passages that occur earlier in the corpus."""
     cleaned = remove_repeated_passages(documents(spark, folder))

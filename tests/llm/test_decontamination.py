@@ -8,7 +8,7 @@ from flightlens.llm import queries
 from flightlens.llm.decontamination import remove_benchmark_passages
 from flightlens.llm.suffix_automaton import SuffixAutomaton
 from tests.compare import assert_matches_sql, assert_rows
-from tests.llm.corpora import ODD_TEXTS, by_id, frame, numbered, prose, stored_rows, words, write_corpus
+from tests.llm.corpora import ODD_TEXTS, by_id, frame, numbered, prose, words, write_corpus
 
 TOKENS = st.lists(st.integers(0, 2), max_size=15).map(bytes)
 

@@ -5,9 +5,9 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from flightlens.llm import fingerprints
+from flightlens.llm import fingerprints, queries
 from flightlens.llm.fingerprints import SKETCH_SIZE, sketch
-from tests.llm.corpora import ODD_TEXTS, by_id, numbered, prose, words
+from tests.llm.corpora import ODD_TEXTS, by_id, numbered, prose, words, write_corpus
 
 
 def shingles(text: str | None) -> set:
@@ -61,7 +61,9 @@ def test_the_sketches_of_overlapping_parts_merge_into_that_of_the_whole(spark):
     assert halves == expected and len(expected) == SKETCH_SIZE
 
 
-def test_a_sketch_survives_being_written_as_text(spark):
-    sketched = numbered(spark, [*ODD_TEXTS, prose(0, 500)]).select(sketch("text").alias("own"))
-    for own, read in sketched.select("own", fingerprints.from_text(fingerprints.to_text(F.col("own")))).collect():
-        assert own == read == sorted(set(own))
+def test_a_sketch_survives_being_written_as_text(spark, tmp_path):
+    texts = [*ODD_TEXTS, prose(0, 500)]
+    written = queries.document_fingerprints(spark, write_corpus(tmp_path, documents=enumerate(texts)))
+    read = by_id(written.select("doc_id", fingerprints.from_text(F.col("fingerprint"))))
+    assert read == by_id(numbered(spark, texts).select("doc_id", sketch("text")))
+    assert all(hashes == sorted(set(hashes)) for _, hashes in read)
