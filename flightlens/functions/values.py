@@ -14,6 +14,21 @@ FRACTION = "fraction"
 TEXT = "text"
 OTHER = "other"
 
+# The key under which ``keeping_number_kinds`` boxes an integer, and the type that such a box has.
+_WIDE = "wide_integer_literal"
+_WIDE_TYPE = f"OBJECT<{_WIDE}: DOUBLE>"
+
+
+def keeping_number_kinds(line: Column) -> Column:
+    """Respell the huge values in a line whose kind a VARIANT would lose.
+
+    It would hold ``10000000000000000000.0`` as a whole decimal, so that gets an exponent. It would hold
+    an integer of over 38 digits as a double, so that is boxed; the views here take it out again.
+    """
+    value, end = r'("value"\s*:\s*)', r"(?=\s*[,}])"
+    marked = F.regexp_replace(line, rf"{value}(-?\d{{19,}}\.0+){end}", "$1$2e0")
+    return F.regexp_replace(marked, rf"{value}(-?\d{{39,308}}){end}", f'$1{{"{_WIDE}":$2}}')
+
 
 def has_type(value: Column, sql_type: str) -> Column:
     """Whether the value was sent as a STRING, a BOOLEAN or a BIGINT. Never null."""
@@ -46,7 +61,7 @@ def kind_of(value: Column) -> Column:
         beyond_64_bits = sent.endswith(",0)") & value.try_cast("bigint").isNull()
         return (
             F.when(sent.startswith("DECIMAL"), F.when(beyond_64_bits, INTEGER).otherwise(FRACTION))
-            .when(sent == "BIGINT", INTEGER)
+            .when(sent.isin("BIGINT", _WIDE_TYPE), INTEGER)
             .when(sent == "STRING", TEXT)
             .when((sent == "DOUBLE") & is_finite(value.try_cast("double")), FRACTION)
             .otherwise(OTHER)
@@ -60,4 +75,5 @@ def as_number(value: Column, *, integers: bool = True) -> Column:
     if not integers:
         return F.when(kind_of(value) == FRACTION, value.try_cast("double"))
     is_number = ~F.schema_of_variant(value).isin("STRING", "BOOLEAN")
-    return F.when(is_number, let(value.try_cast("double"), lambda number: F.when(is_finite(number), number)))
+    read = F.coalesce(value.try_cast("double"), F.try_variant_get(value, f"$.{_WIDE}", "double"))
+    return F.when(is_number, let(read, lambda number: F.when(is_finite(number), number)))

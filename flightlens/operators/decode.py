@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightlens.functions.columns import all_of, built_once, is_true, let
-from flightlens.functions.values import as_flag, as_number, as_text, has_type
+from flightlens.functions.values import as_flag, as_number, as_text, has_type, keeping_number_kinds
 from flightlens.operators import layout
 from flightlens.operators.rejects import OnError, enforce
 from flightlens.plans.shaping import with_costly_column
@@ -127,7 +127,8 @@ def decode_lines(
     wanted = F.col("reject_reason").isNull()
     if only:
         wanted &= F.col("_envelope").isNull() | F.col("_envelope.name").isin(*only)
-    entry = F.when(wanted, F.from_json("line", ", ".join(schema)))
+    text = F.when(F.col("_envelope").isNull(), keeping_number_kinds(F.col("line"))).otherwise(F.col("line"))
+    entry = F.when(wanted, F.from_json(text, ", ".join(schema)))
     if detail is Detail.NONE:
         entry = F.coalesce("_envelope", entry)
     return with_costly_column(checked, "_entry", entry).selectExpr("*", *columns).drop("_envelope", "_entry")

@@ -7,7 +7,9 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
+from flightlens.functions.values import FRACTION, INTEGER, as_number, kind_of
 from flightlens.operators.decode import decode_lines, messages, with_typed_values
 from tests.builders import acceleration, attitude, feed, field, message
 
@@ -162,3 +164,11 @@ def _lines(draw) -> str:
 def test_decoding_agrees_with_a_plain_json_parser(spark, lines):
     decoded = sorted(with_typed_values(decode_lines(feed(spark, *lines))).collect())
     assert [(row.line, row.reject_reason, row.fields) for row in decoded] == [(line, *_model(line)) for line in lines]
+
+
+def test_huge_numbers_are_of_the_kind_that_their_text_shows(spark):
+    kinds = {f"{10**19}.0": FRACTION, str(10**19): INTEGER, str(-(10**39)): INTEGER, f"{10**39}.0": FRACTION}
+    lines = (message("A", 1, field("f", "", "huge")).replace('"huge"', text) for text in kinds)
+    value = F.col("fields")[0]["values"][0]["value"]
+    found = messages(feed(spark, *lines)).sort("seq").select(kind_of(value), as_number(value))
+    assert found.collect() == [(kind, float(text)) for text, kind in kinds.items()]
