@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flightlens.functions.clock import elapsed, shifted
+from flightlens.functions.clock import elapsed
 from flightlens.functions.totals import Total
 from flightlens.operators.runs import runs
 from flightlens.schemas import FLIGHT_GAP_MS
@@ -23,7 +23,7 @@ def low_battery_warnings(voltages: DataFrame, warn_below: float = WARN_BELOW, cl
     """One row per warning, at the sample that opens it, with the ``min_cell_voltage`` while open.
 
     A warning lasts until the flight's next sample at or above ``clear_at`` (``cleared_ms``), or else to
-    the flight's end. ``open_until_ms`` is the last instant at which a sample could still belong to it.
+    the flight's end.
     """
 
     def not_yet_healthy(previous: Column, current: Column) -> Column:
@@ -41,5 +41,4 @@ def low_battery_warnings(voltages: DataFrame, warn_below: float = WARN_BELOW, cl
         "opening.ts_ms",
         cleared.alias("cleared_ms"),
         "min_cell_voltage",
-        F.coalesce(cleared, shifted("last.ts_ms", FLIGHT_GAP_MS)).alias("open_until_ms"),
     )

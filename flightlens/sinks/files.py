@@ -37,7 +37,7 @@ class Location:
 
     def numbers(self, key: str, wanted: Sequence[range] | None = None) -> list[int]:
         """The numbers of this folder's entries ``<key>=<number>``, in order: all, or those in some ranges."""
-        if wanted is not None and sum(map(len, wanted)) <= MAX_PROBES:
+        if wanted is not None and sum(len(span[: MAX_PROBES + 1]) for span in wanted) <= MAX_PROBES:
             return sorted(number for number in set().union(*wanted) if (self / f"{key}={number}").exists())
         found = sorted(int(name.partition("=")[2]) for name in self.names(f"{key}=*[0-9]"))
         return [number for number in found if wanted is None or any(number in span for span in wanted)]

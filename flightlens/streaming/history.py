@@ -9,23 +9,21 @@ Every row is stored with its batch. A batch that is redone therefore sees the sa
 new, each once, and writes the same again.
 """
 
-from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlens.functions.clock import MINUTE_MS, floor_to, intervals_around, shifted
 from flightlens.functions.columns import ColumnOrName
 from flightlens.operators.series import without_copies
 from flightlens.operators.slices import BY_DRONE
-from flightlens.plans.joins import join_for
 from flightlens.plans.shaping import run_together
-from flightlens.plans.staging import cached
+from flightlens.plans.staging import cached, materialize
 from flightlens.sinks.stretches import stretches_of
 from flightlens.sinks.tables import KeyedTable, PeriodTable, differences
 from flightlens.streaming.holding import HeldAlerts
@@ -79,32 +77,8 @@ class Output:
             run_together(batch.sparkSession, [partial(store, table, step) for table, step in self.tables.items()])
 
 
-class History(ABC):
-    """All the rows that a job has seen, and the outputs that are kept in step with them."""
-
-    def __init__(self, spark: SparkSession, path: str, outputs: Sequence[Output], time: ColumnOrName = "ts_ms"):
-        self.spark = spark
-        self.outputs = outputs
-        self.time = time
-        self.rows = PeriodTable(spark, path, time, MINUTE_MS)
-
-    @abstractmethod
-    def _revise(self, new: DataFrame, batch_id: int) -> None:
-        """Recompute what the new rows affect. They are already stored."""
-
-    def add(self, new: DataFrame, batch_id: int) -> None:
-        """Store a batch, which the caller has cached, and bring the outputs up to date."""
-        append = partial(self.rows.append, new.withColumn(_BATCH, F.lit(batch_id).cast("long")))
-        if self.rows.exists():
-            append()
-            self._revise(new, batch_id)
-        else:
-            firsts = (partial(output.revise, None, without_copies(new), new, batch_id) for output in self.outputs)
-            run_together(self.spark, [append, *firsts])
-
-
-class SpanHistory(History):
-    """For results that depend only on nearby rows of the same key.
+class SpanHistory:
+    """All the rows that a job has seen, and outputs that depend only on nearby rows of the same key.
 
     A result at time t (the ``time`` of its table) may depend on the rows of t's epoch-aligned span
     of ``span_ms``, and on those up to ``lookback_ms`` before and ``lookahead_ms`` after t.
@@ -122,71 +96,86 @@ class SpanHistory(History):
         by: Sequence[str] = BY_DRONE,
         time: ColumnOrName = "ts_ms",
     ):
-        super().__init__(spark, path, outputs, time)
+        self.spark = spark
+        self.rows = PeriodTable(spark, path, time, MINUTE_MS)
+        self.outputs = outputs
         self.span_ms = span_ms
         self.lookback_ms = lookback_ms
         self.lookahead_ms = lookahead_ms
         self.by = tuple(by)
+        self.time = time
+
+    def add(self, new: DataFrame, batch_id: int) -> None:
+        """Store a batch, which the caller has cached, and bring the outputs up to date."""
+        append = partial(self.rows.append, new.withColumn(_BATCH, F.lit(batch_id).cast("long")))
+        if self.rows.exists():
+            append()
+            self._revise(new, batch_id)
+        else:
+            firsts = (partial(output.revise, None, without_copies(new), new, batch_id) for output in self.outputs)
+            run_together(self.spark, [append, *firsts])
 
     def _spans_around(self, rows: DataFrame, time: ColumnOrName, before_ms: int, after_ms: int) -> DataFrame:
-        spans = F.explode(intervals_around(time, self.span_ms, before_ms, after_ms)).alias(_SPAN)
-        return rows.select(*self.by, spans).distinct()
+        return rows.select(*self.by, F.explode(intervals_around(time, self.span_ms, before_ms, after_ms)).alias(_SPAN))
 
     def _within(self, rows: DataFrame, time: ColumnOrName, spans: DataFrame) -> DataFrame:
         placed = rows.withColumn(_SPAN, floor_to(time, self.span_ms))
         return placed.join(spans, [*self.by, _SPAN], "left_semi").select(*rows.columns)
 
+    def _read(self, spans: DataFrame) -> DataFrame:
+        stored = self.rows.scan(stretches_of(spans, _SPAN, shifted(_SPAN, self.span_ms - 1)))
+        return self._within(stored, self.time, spans)
+
+    def _context(self, stale: DataFrame, batch_id: int) -> DataFrame:
+        """The stored rows on which the results in the stale spans depend."""
+        return self._read(self._spans_around(stale, _SPAN, self.lookback_ms, self.span_ms - 1 + self.lookahead_ms))
+
     def _revise(self, new: DataFrame, batch_id: int) -> None:
-        last_ms, looks_around = self.span_ms - 1, bool(self.lookback_ms or self.lookahead_ms)
-        with cached(self._spans_around(new, self.time, self.lookahead_ms, self.lookback_ms)) as stale:
-            needed = stale
-            if looks_around:
-                needed = self._spans_around(stale, _SPAN, self.lookback_ms, last_ms + self.lookahead_ms)
-            stored = self.rows.scan(stretches_of(needed, _SPAN, shifted(_SPAN, last_ms)))
-            context = self._within(stored, self.time, needed).groupBy(*new.columns).agg(F.min(_BATCH).alias(_BATCH))
+        """Recompute what the new rows affect. The results so far need no reading: the earlier rows give them."""
+        with cached(self._spans_around(new, self.time, self.lookahead_ms, self.lookback_ms).distinct()) as stale:
 
             def trim(results: DataFrame, time: ColumnOrName) -> DataFrame:
-                return self._within(results, time, stale) if looks_around else results
+                return self._within(results, time, stale) if self.lookback_ms or self.lookahead_ms else results
 
-            # The stored results need not be read, as they are what the earlier batches' rows give.
-            with cached(context) as rows:
+            with cached(self._context(stale, batch_id).groupBy(*new.columns).agg(F.min(_BATCH).alias(_BATCH))) as rows:
                 sides = rows.where(F.col(_BATCH) < batch_id).drop(_BATCH), rows.drop(_BATCH)
                 run_together(self.spark, [partial(out.revise, *sides, new, batch_id, trim) for out in self.outputs])
 
 
-class ReplayHistory(History):
+class ReplayHistory(SpanHistory):
     """For a state machine per drone, whose results are episodes of any length.
 
-    An episode starts at the row that its ``ts_ms`` and ``seq`` name, from the machine's idle state,
-    and its table's ``time`` is the last instant at which a new row could still change it. A batch
-    replays each of its drones from the drone's earliest new row, or from the start of the episode
-    that this row falls into.
+    The machine is idle after a silence of over ``span_ms``, and after any row that ``resets`` it. A batch
+    replays from one such point before its new rows to one after them, however late those rows are.
     """
 
-    def _revise(self, new: DataFrame, batch_id: int) -> None:
-        with cached(new.groupBy("drone_id").agg(F.min("ts_ms").alias("_news_ms"))) as news:
-            for output in self.outputs:
-                (table,) = output.tables
-                self._replay(table, output.compute, news, batch_id)
-
-    def _replay(self, table: KeyedTable, compute: Step, news: DataFrame, batch_id: int) -> None:
-        join, old = join_for(news), None
-        starts = news.select("drone_id", F.col("_news_ms").alias("ts_ms"), F.lit(-(2**63)).alias("seq"))
-        if table.exists():
-            stored = join(table.read(before=[batch_id], within=stretches_of(news, "_news_ms")), news, BY_DRONE)
-            old = stored.where(F.col(table.time) >= F.col("_news_ms")).drop("_news_ms")
-            starts = starts.unionByName(old.select(*starts.columns))
-        place = F.struct("ts_ms", "seq")
-        with cached(starts.groupBy("drone_id").agg(F.min(place).alias("_resume"))) as resume:
-            recent = self.rows.scan(stretches_of(resume, "_resume.ts_ms"))
-            rows = join(recent, resume, BY_DRONE).where(place >= F.col("_resume")).drop("_resume", _BATCH)
-            table.replace(old, compute(without_copies(rows)), batch_id)
+    def __init__(
+        self, spark: SparkSession, path: str, outputs: Sequence[Output], span_ms: int, resets: Column | bool = False
+    ):
+        super().__init__(spark, path, outputs, span_ms)
+        self.resets = resets
+
+    def _context(self, stale: DataFrame, batch_id: int) -> DataFrame:
+        """Widen the spans until each at their rim is empty, or has a reset that earlier batches saw too."""
+        reach_ms, span = self.span_ms, [*self.by, _SPAN]
+        spans = self._spans_around(stale, _SPAN, reach_ms, reach_ms).distinct()
+        while True:
+            rows = self._read(spans)
+            neighbours = self._spans_around(spans, _SPAN, self.span_ms, self.span_ms).groupBy(span).count()
+            filled = rows.withColumn(_SPAN, floor_to(self.time, self.span_ms)).groupBy(span)
+            unbroken = filled.agg(F.count_if((F.col(_BATCH) < batch_id) & self.resets).alias("n")).where("n = 0")
+            open_ends = unbroken.join(neighbours.where("count = 3"), span, "left_anti")
+            if open_ends.isEmpty():
+                return rows
+            reach_ms *= 4
+            further = self._spans_around(open_ends, _SPAN, reach_ms, reach_ms)
+            spans = materialize(spans.union(further).distinct(), "spans")
 
 
 class HistoryJob(BatchWritingJob):
     """A job that adds each batch to its ``history`` and reads its result from one ``table``."""
 
-    history: History
+    history: SpanHistory
     table: KeyedTable
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:

@@ -6,17 +6,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flightlens.analytics.link import attitude_outages
-from flightlens.functions.clock import HOUR_MS, MINUTE_MS, elapsed, floor_to, shifted
-from flightlens.functions.totals import Total, row_count
+from flightlens.functions.clock import HOUR_MS, elapsed, floor_to
+from flightlens.functions.totals import Total, of_pieces, row_count
 from flightlens.operators.decode import Detail, messages
 from flightlens.operators.measures import ACCELERATION, ATTITUDE
 from flightlens.operators.runs import merge_spans, spans
 from flightlens.operators.slices import BY_DRONE
 from flightlens.operators.windows import tumble
 from flightlens.plans.joins import lookup_join
-from flightlens.plans.staging import cached
 from flightlens.schemas import FLIGHT_GAP_MS, SAMPLE_ID
-from flightlens.sinks.stretches import Stretch, stretches_of
+from flightlens.sinks.stretches import Stretch
 from flightlens.sinks.tables import KeyedTable
 from flightlens.streaming.history import HistoryJob, Output, SpanHistory
 from flightlens.streaming.job import BatchWritingJob
@@ -116,34 +115,28 @@ class DelayQuantiles(BatchWritingJob):
 class FlightSessions(BatchWritingJob):
     """Cut the feed into flights, including those still in the air.
 
-    Each batch is merged into the stored flights of its drones, so a late message extends a flight or
-    joins two. Flights are stored by their end, which tells which ones a batch can reach.
+    A batch stores a piece per drone and minute, and reads nothing. The pieces are joined up when the
+    result is read, so a late message extends a flight or joins two.
     """
 
     def __init__(self, spark: SparkSession, output: str | None = None, *, gap_ms: int = FLIGHT_GAP_MS):
         super().__init__(spark, output)
         self.gap_ms = gap_ms
-        self.table = KeyedTable(spark, self.path("flights"), ["drone_id", "end_ms"], "end_ms", MINUTE_MS)
+        self.table = KeyedTable(spark, self.path("pieces"), ["drone_id", "start_ms", "batch"], "start_ms")
+        is_acceleration = (F.col("message") == ACCELERATION.message).cast("int")
+        self.totals = {"n_messages": row_count(), "n_accel": Total(F.sum, is_acceleration)}
 
     def plan(self, feed: DataFrame) -> DataFrame:
         return messages(feed, detail=Detail.NONE).select("drone_id", "ts_ms", "message")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        is_acceleration = (F.col("message") == ACCELERATION.message).cast("int")
-        totals = {"n_messages": row_count(), "n_accel": Total(F.sum, is_acceleration)}
-        pieces = spans(batch, totals, self.gap_ms)
-        if not self.table.exists():
-            self.table.replace(None, merge_spans(pieces, totals, self.gap_ms), batch_id)
-            return
-        with cached(pieces) as new:
-            news = new.groupBy("drone_id").agg(F.min("start_ms").alias("_news_ms"))
-            reach = stretches_of(news, F.coalesce(shifted("_news_ms", -self.gap_ms), F.lit(-(2**63))))
-            stored = self.table.read(before=[batch_id], within=reach).join(news, "drone_id")
-            old = stored.where(elapsed("end_ms", "_news_ms") <= self.gap_ms).drop("_news_ms")
-            self.table.replace(old, merge_spans(new.unionByName(old), totals, self.gap_ms), batch_id)
+        pieces = spans(batch, self.totals, self.gap_ms).withColumn("batch", F.lit(batch_id).cast("long"))
+        self.table.upsert(pieces, [batch_id])
 
     def result(self) -> DataFrame:
-        return self.table.read()
+        minutes = self.table.read().groupBy("drone_id", floor_to("start_ms", self.gap_ms))
+        ends = F.min("start_ms").alias("start_ms"), F.max("end_ms").alias("end_ms")
+        return merge_spans(minutes.agg(*ends, *of_pieces(self.totals)), self.totals, self.gap_ms)
 
 
 class AttitudeOutages(HistoryJob):

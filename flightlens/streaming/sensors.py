@@ -5,10 +5,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightlens.analytics.battery import cell_voltages, low_battery_warnings
+from flightlens.analytics.battery import CLEAR_AT, cell_voltages, low_battery_warnings
 from flightlens.analytics.control import COMMAND_LOOKBACK_MS, commanded_tilts
 from flightlens.functions.angles import COMMAND_AT_MAX_ANGLE, MAX_ANGLE, command_to_degrees, in_range, tilt
-from flightlens.functions.clock import MINUTE_MS, intervals_around, shifted
+from flightlens.functions.clock import intervals_around, shifted
 from flightlens.functions.geometry import GRAVITY, Vector
 from flightlens.functions.totals import Total, row_count
 from flightlens.operators.cooldown import cooldown
@@ -18,7 +18,7 @@ from flightlens.operators.slices import BY_DRONE
 from flightlens.operators.windows import WINDOW
 from flightlens.plans.joins import lookup_join
 from flightlens.plans.shaping import union_all
-from flightlens.schemas import ANGLES, SAMPLE_ID
+from flightlens.schemas import ANGLES, FLIGHT_GAP_MS, SAMPLE_ID
 from flightlens.sinks.tables import KeyedTable
 from flightlens.streaming.history import HistoryJob, Output, ReplayHistory, SpanHistory
 from flightlens.streaming.windows import WindowTotalsJob
@@ -60,18 +60,15 @@ class AlertCooldown(HistoryJob):
     def __init__(self, spark: SparkSession, output: str | None = None, *, quiet_ms: int = 5000):
         super().__init__(spark, output)
         self.quiet_ms = quiet_ms
-        self.table = KeyedTable(spark, self.path("alerts"), ["seq"], "quiet_until_ms", MINUTE_MS)
-        self.history = ReplayHistory(spark, self.path("hits"), [Output.of(self.table, self._alerts)])
+        self.table = KeyedTable(spark, self.path("alerts"), ["seq"], "ts_ms")
+        self.history = ReplayHistory(spark, self.path("hits"), [Output.of(self.table, self._alerts)], quiet_ms)
 
     def _alerts(self, hits: DataFrame) -> DataFrame:
-        return cooldown(hits, self.quiet_ms).withColumn("quiet_until_ms", shifted("ts_ms", self.quiet_ms))
+        return cooldown(hits, self.quiet_ms)
 
     def plan(self, accelerations: DataFrame) -> DataFrame:
         return band_bumps(complete_samples(accelerations)).select(*SAMPLE_ID, "z")
 
-    def result(self) -> DataFrame:
-        return self.table.read().drop("quiet_until_ms")
-
 
 class LowBattery(HistoryJob):
     """Low-battery warnings that do not flap, each with the site that should be told."""
@@ -79,8 +76,9 @@ class LowBattery(HistoryJob):
     def __init__(self, spark: SparkSession, output: str | None = None, *, drones: DataFrame):
         super().__init__(spark, output)
         self.sites = drones.select("drone_id", "site")
-        self.table = KeyedTable(spark, self.path("warnings"), ["seq", "open_until_ms"], "open_until_ms", MINUTE_MS)
-        self.history = ReplayHistory(spark, self.path("voltages"), [Output.of(self.table, self._warnings)])
+        self.table = KeyedTable(spark, self.path("warnings"), ["seq"], "ts_ms")
+        outputs, is_healthy = [Output.of(self.table, self._warnings)], F.col("cell_voltage") >= CLEAR_AT
+        self.history = ReplayHistory(spark, self.path("voltages"), outputs, FLIGHT_GAP_MS, resets=is_healthy)
 
     def _warnings(self, voltages: DataFrame) -> DataFrame:
         return lookup_join(low_battery_warnings(voltages), self.sites, BY_DRONE, "left")

@@ -165,19 +165,35 @@ def test_an_alert_waits_for_its_own_drone_or_its_silence_whatever_other_clocks_s
         query.stop()
 
 
-def test_a_batch_reads_and_writes_no_more_as_history_grows_even_with_a_late_line(spark, receiver, monkeypatch):
-    scan, opened = PeriodTable.scan, []
+@pytest.fixture
+def opened(monkeypatch) -> list[int]:
+    """For every scan of a table, how many rows the files that it opens hold."""
+    scan, counts = PeriodTable.scan, []
 
     def counting_scan(table, *args):
         rows = scan(table, *args)
-        opened[-1] += sum(pq.read_metadata(path).num_rows for path in rows.inputFiles())
+        counts.append(sum(pq.read_metadata(path).num_rows for path in rows.inputFiles()))
         return rows
 
+    monkeypatch.setattr(PeriodTable, "scan", counting_scan)
+    return counts
+
+
+def test_a_late_sample_replays_only_its_own_warning(spark, receiver, opened):
+    def volts(*samples):
+        return receiver.record("battery_samples", *((t, "a", t, v, 1.0, 1.0, 1.0, 1.0, 1) for t, v in samples))
+
+    drones = spark.createDataFrame([("a", "north")], ["drone_id", "site"])
+    flight = [(time, 3.55 if 300_000 <= time < 720_000 else 4.0) for time in range(0, 2 * HOUR, 30_000)]
+    job = LowBattery(spark, drones=drones).catch_up(volts(*flight)).catch_up(volts((310_000, 3.4)))
+    assert max(opened) < len(flight) / 4
+    assert_rows(job.result().select("start_ms", "cleared_ms"), [(310_000, 720_000)])
+
+
+def test_a_batch_reads_and_writes_no_more_as_history_grows_even_with_a_late_line(spark, receiver, opened):
     backlog = [line for minute in range(130) for line in bumpy_window(60_000 * minute, 900, -30.0)]
     job = ResultStore(spark, tables=[PEAKS, GROUPED_PEAKS]).catch_up(receiver.receive(*backlog))
-    monkeypatch.setattr(PeriodTable, "scan", counting_scan)
     for now in range(130 * 60_000, 133 * 60_000, 60_000):
-        opened.append(0)
         job.catch_up(receiver.receive(*bumpy_window(now, 900, -30.0), attitude(now - 2 * HOUR)))
     assert opened == [2 * len(backlog) // 130 + 1] * 3
     assert job.tables[PEAKS].versions.scan().count() == job.read(PEAKS).count() == 133
