@@ -45,8 +45,13 @@ class HeldAlerts:
         elif (earlier := self._read(revision - 2, "held")) is not None:
             merged = held.unionByName(earlier).groupBy("alert", "hour", "clock", "due_ms")
             held = merged.agg(F.max("heard_ms").alias("heard_ms"), F.sum(SIGN).alias(SIGN)).where(F.col(SIGN) != 0)
-        judged = self._judged(held, readings).write.partitionBy("state", SIGN)
-        self.folder.add_once(f"revision={revision}", lambda draft: judged.parquet(draft.path))
+
+        def store(draft: Location) -> None:
+            self._judged(held, readings).write.partitionBy("state", SIGN).parquet(draft.path)
+            # A revision that holds nothing must be there too, or a flush would release the one before it.
+            (draft / "_batch").write_text(str(batch_id))
+
+        self.folder.add_once(f"revision={revision}", store)
         self._release(revision, "due", revision)
 
     def flush(self) -> None:

@@ -20,6 +20,7 @@ from flightlens.sinks.results import ACTUAL_ATTITUDE, BATTERY_POWER, GROUPED_PEA
 from flightlens.sinks.tables import PeriodTable
 from flightlens.sources.fleet import Fleet
 from flightlens.sources.logs import tag_drone
+from flightlens.sources.streams import StreamSource
 from flightlens.streaming.alerts import BandAlerts, NormalizedAlerts, OutlierAlerts
 from flightlens.streaming.ingest import Ingest, ResendFilter
 from flightlens.streaming.monitors import LatestState, MessageRates
@@ -132,8 +133,8 @@ def test_absurd_clocks_stop_nothing(spark, receiver):
 
 
 def test_lines_in_order_give_the_text_of_one_batch_with_no_withdrawal(spark, receiver):
-    # Each window first looks as if it held a bump, or a weaker one than it does.
-    values = [-9.8, 9.0, *[-9.8] * 6, -9.8, 12.0, -9.8, -9.8, 60.0, -9.8, -9.8, -9.8, -9.8]
+    # Half filled, the window looks as if its bump were the second reading.
+    values = [-9.8, 12.0, -9.8, -9.8, 60.0, -9.8, -9.8, -9.8, -9.8]
     lines = [acceleration(250 * piece, z) for piece, z in enumerate(values)]
     live = OutlierAlerts(spark)
     query = live.start(feed := receiver.receive(lines[0]))
@@ -145,7 +146,16 @@ def test_lines_in_order_give_the_text_of_one_batch_with_no_withdrawal(spark, rec
         query.stop()
     for job in (live, OutlierAlerts(spark).catch_up(feed)):
         texts = [lines_in(Path(job.path(folder))) for folder in ("alerts", "alerts-changes")]
-        assert texts == [["a @ 1970-01-01T00:00:03.000Z:\tBUMP DETECTED:\t60.0"]] * 2
+        assert texts == [["a @ 1970-01-01T00:00:01.000Z:\tBUMP DETECTED:\t60.0"]] * 2
+
+
+def test_an_alert_that_the_rest_of_its_window_overturns_is_never_written(spark, receiver):
+    receiver.receive(acceleration(0, -9.8), acceleration(1, 9.0), acceleration(2, 0.0))
+    receiver.receive(*(acceleration(time, -9.8) for time in range(3, 9)))
+    feed = StreamSource(receiver.fleet.path("telemetry_lines"), options={"maxFilesPerTrigger": "1"}).feed(spark)
+    job = OutlierAlerts(spark).catch_up(feed)
+    assert job.table.read(before=[1]).count() == 1 and job.result().isEmpty()
+    assert lines_in(Path(job.output)) == []
 
 
 def test_an_alert_waits_for_its_own_drone_or_its_silence_whatever_other_clocks_say(spark, receiver):
