@@ -9,6 +9,8 @@ DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Decoding JSON costs far more than opening a file, so even a small feed is worth splitting.
     "spark.sql.files.openCostInBytes": "256k",
+    # A small write goes to many folders, and opening their files is worth sharing among the cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # A micro-batch plans dozens of stages; with room for them all, none is compiled twice.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Streaming state goes to the executors' disks instead of their heaps.
