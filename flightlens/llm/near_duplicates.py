@@ -5,15 +5,15 @@ A class is all documents that links connect. Any band may be shared by a large p
 pairs are never listed:
 
 1. Equal texts collapse into one node.
-2. Nodes that share no band, or too few slots, with all the rest together have no partner and drop out.
-   That removes in linear time the many documents that merely quote the same passage.
-3. The others meet in tiles of bounded size, each with the least node that it shares a band with. A
-   task compares its tile's texts and reports only enough links to span its classes.
+2. Nodes that share no band drop out. So do those with too many shingles that no other node has, which
+   removes in linear time the many documents that merely quote the same passage.
+3. The others meet in tiles of bounded size, each with the most typical node that it shares a band with.
+   A task compares its tile's texts and reports only enough links to span its classes.
 4. Where a band still holds several classes, members of the smaller ones visit the other tiles with that
-   band. After this, every pair that shares a band has been verified or is connected anyway.
+   band, unless they share too little to be near anyone there. After this, every pair that shares a band
+   has been verified, is ruled out by an exact bound, or is connected anyway.
 """
 
-import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -47,30 +47,31 @@ class Similarity:
     n_bands: int = 32
     band_slots: int = 4
 
-    @property
-    def n_slots(self) -> int:
-        """The length of a signature."""
-        return self.n_bands * self.band_slots
+    def sketch(self, text: Column | str) -> Column:
+        """The keys of the ``bands`` of a text's signature, and the ``weight`` of its whole bag."""
 
-    def least_shared_slots(self) -> int:
-        """A number of equal slots that a pair at the threshold misses less often than it misses all bands."""
-        n, chance = self.n_slots, self.threshold
-        risk = (1 - chance**self.band_slots) ** self.n_bands
-        for shared in range(n):
-            risk -= math.comb(n, shared) * chance**shared * (1 - chance) ** (n - shared)
-            if risk < 0:
-                return shared
-        return n
+        def sketch_of(texts: pa.Array) -> pa.Array:
+            bags = shingle_bags(texts, self.shingle_words)
+            keys = band_keys(bag_signatures(bags, self.n_bands * self.band_slots), self.n_bands)
+            bands = list_array(np.full(len(keys), self.n_bands), keys.reshape(-1).view(np.int64))
+            return pa.StructArray.from_arrays([bands, bags.totals()], ["bands", "weight"])
 
-    def sketch(self, text: Column | str, banded: bool) -> Column:
-        """A text's signature, or the keys of its bands, as an array of numbers."""
+        return over_texts(sketch_of, "struct<bands: array<long>, weight: long>", text)
 
-        def sketch_of(texts: pa.Array) -> pa.Array:
-            values = bag_signatures(shingle_bags(texts, self.shingle_words), self.n_slots)
-            values = band_keys(values, self.n_bands) if banded else values
-            return list_array(np.full(len(values), values.shape[1]), values.reshape(-1).view(np.int64))
+    def bag(self, text: Column | str) -> Column:
+        """Each distinct ``shingle`` of a text with its ``weight``."""
+
+        def bag_of(texts: pa.Array) -> pa.Array:
+            bags = shingle_bags(texts, self.shingle_words)
+            items = pa.StructArray.from_arrays([bags.elements.view(np.int64), bags.weights], ["shingle", "weight"])
+            return list_array(bags.sizes, items)
+
+        return over_texts(bag_of, "array<struct<shingle: long, weight: long>>", text)
 
-        return over_texts(sketch_of, "array<long>", text)
+    def may_be_near(self, other_weight: str) -> Column:
+        """Whether a node's ``shared`` weight is enough for a bag of at least the other weight to be near it."""
+        union = F.col("weight") + F.greatest(other_weight, "shared") - F.col("shared")
+        return F.coalesce(F.try_divide("shared", union) >= self.threshold, F.lit(True))
 
     def link_tile(self, tile: pa.Table) -> pa.Table:
         """Merge the classes (``label``) of a tile's near copies, and return the labels that changed.
@@ -109,11 +110,18 @@ class Similarity:
 NEAR_COPIES = Similarity()
 
 
-def _lonely(nodes: DataFrame, values: str, most_private: int) -> DataFrame:
-    """The nodes that have more than ``most_private`` values which no other node has."""
-    holders = nodes.select("node", F.explode(values).alias("value")).groupBy("value")
-    private = holders.agg(F.min("node").alias("node"), F.count("*").alias("n_holders")).where("n_holders = 1")
-    return private.groupBy("node").count().where(F.col("count") > most_private).select("node")
+def _private_weights(items: DataFrame, key: str) -> DataFrame:
+    """Per ``node``, the ``private`` total of the ``weight`` of its items whose key no other node has."""
+    holders = items.groupBy(key).agg(F.min("node").alias("node"), F.min("weight").alias("own"), F.count("*").alias("n"))
+    return holders.where("n = 1").groupBy("node").agg(F.sum("own").alias("private"))
+
+
+def _hopeful(candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """The candidates whose weight ``shared`` with all others together allows for a near copy."""
+    shingles = candidates.select("node", similarity.bag("text").alias("bag")).select("node", F.inline("bag"))
+    weighed = candidates.drop("text").join(_private_weights(shingles, "shingle"), "node", "left")
+    shared = F.col("weight") - F.coalesce("private", F.lit(0))
+    return materialize(weighed.withColumn("shared", shared).where(similarity.may_be_near("shared")), "nodes")
 
 
 def _deal(rows: DataFrame, by: list[str], name: str, tile_bytes: int) -> DataFrame:
@@ -124,34 +132,38 @@ def _deal(rows: DataFrame, by: list[str], name: str, tile_bytes: int) -> DataFra
     return materialize(dealt.drop("n_rows", "n_parts"), "tiles")
 
 
-def _shared_bands(candidates: DataFrame) -> DataFrame:
-    """A row for every ``band`` that a node shares, with the least node that has it (``leader``)."""
-    members = candidates.select("node", "n_bytes", F.explode("bands").alias("band"))
-    bands = members.groupBy("band").agg(F.min("node").alias("leader"), F.count("*").alias("n_rows"))
-    shared = materialize(bands.where("n_rows > 1"), "bands")
-    return materialize(counted_join(members, shared, ["band"]).drop("n_rows"), "bands")
+def _shared_bands(nodes: DataFrame) -> DataFrame:
+    """A row for every ``band`` that a node shares, with the band's ``leader``: the node with the least of its own."""
+    members = nodes.select("node", "n_bytes", "weight", "shared", F.explode("bands").alias("band"))
+    leader = F.min(F.struct(F.col("weight") - F.col("shared"), "node")).alias("leader")
+    bands = materialize(members.groupBy("band").agg(leader, F.count("*").alias("n_rows")).where("n_rows > 1"), "bands")
+    return materialize(counted_join(members, bands, ["band"]).drop("n_rows"), "bands")
 
 
 def _labelled(nodes: DataFrame, components: DataFrame) -> DataFrame:
     return nodes.join(components, "node", "left").withColumn("label", F.coalesce("component", "node")).drop("component")
 
 
-def _visits(members: DataFrame, seats: DataFrame) -> DataFrame:
-    """The other tiles in which a node shares a band with a member of a larger class."""
+def _visits(members: DataFrame, seats: DataFrame, similarity: Similarity) -> DataFrame:
+    """The other tiles in which a node shares a band with a member of a larger class, and may be near one."""
     sizes = materialize(seats.groupBy("label").agg(F.count("*").alias("n_rows")), "classes")
     standing, tile = F.struct("n_rows", "label").alias("standing"), F.struct("home", "part").alias("tile")
     standings = counted_join(seats, sizes, ["label"]).select("node", standing, tile)
     ranked = materialize(members.join(standings, "node"), "bands")
 
     bands = ranked.groupBy("band").agg(
-        F.max("standing").alias("top"), F.min("standing").alias("bottom"), F.count("*").alias("n_rows")
+        F.max("standing").alias("top"),
+        F.min("standing").alias("bottom"),
+        F.min("weight").alias("lightest"),
+        F.count("*").alias("n_rows"),
     )
     mixed = materialize(bands.where("top != bottom").drop("bottom"), "bands")
     contested = counted_join(ranked, mixed, ["band"])
     by_tile = contested.groupBy("band", "n_rows", F.col("tile").alias("host_tile"))
-    hosts = materialize(by_tile.agg(F.max("standing").alias("host_standing")), "hosts")
-    outsiders = contested.where("standing < top").drop("n_rows")
-    calls = counted_join(outsiders, hosts, ["band"]).where("standing < host_standing AND tile != host_tile")
+    hosts = by_tile.agg(F.max("standing").alias("host_standing"), F.min("weight").alias("host_weight"))
+    outsiders = contested.where("standing < top").where(similarity.may_be_near("lightest")).drop("n_rows")
+    met = counted_join(outsiders, materialize(hosts, "hosts"), ["band"]).where(similarity.may_be_near("host_weight"))
+    calls = met.where("standing < host_standing AND tile != host_tile")
     return materialize(calls.select("node", "n_bytes", "standing.label", "host_tile.*").distinct(), "visits")
 
 
@@ -162,17 +174,18 @@ def _components(candidates: DataFrame, similarity: Similarity, tile_bytes: int)
         tiles = seated.join(candidates.select("node", "text", "bands"), "node").groupBy(*tile)
         return tiles.applyInArrow(lambda rows: similarity.link_tile(rows), "label long, merged long")
 
-    lonely = _lonely(candidates, "signature", similarity.n_slots - similarity.least_shared_slots())
-    hopeful = materialize(candidates.select("node", "n_bytes", "bands").join(lonely, "node", "left_anti"), "nodes")
-    members = _shared_bands(hopeful)
-    seats = _deal(members.groupBy("node", "n_bytes").agg(F.min("leader").alias("home")), ["home"], "part", tile_bytes)
+    members = _shared_bands(_hopeful(candidates, similarity))
+    homes = members.groupBy("node", "n_bytes").agg(F.min("leader")["node"].alias("home"))
+    seats = _deal(homes, ["home"], "part", tile_bytes)
     is_envoy = (F.pmod(F.xxhash64("node"), F.lit(ENVOY_ODDS)) == 0) & (F.col("part") > 0)
-    seated = seats.union(seats.where(is_envoy).withColumn("part", F.shiftright("part", 1)))
+    envoys = seats.where(is_envoy).select("node", "home", F.shiftright("part", 1))
+    leaders = seats.select(F.col("home").alias("node"), "home", "part")
+    seated = leaders.union(envoys).union(seats.select(*leaders.columns)).distinct()
     at_home = seated.withColumns({"label": F.col("node"), "is_host": F.lit(True)})
     components = connected_components(links(at_home, "home", "part"))
 
     seats = _labelled(seats, components)
-    visits = _visits(members, seats)
+    visits = _visits(members, seats, similarity)
     if visits.isEmpty():
         return components
     visitors = _deal(visits, ["home", "part"], "shift", tile_bytes)
@@ -184,21 +197,19 @@ def _components(candidates: DataFrame, similarity: Similarity, tile_bytes: int)
 def _classified_texts(docs: DataFrame, similarity: Similarity, tile_bytes: int) -> DataFrame:
     """Every distinct text's ``digest``, its class (``label``), its least id (``rank``) and its ``n_rows``."""
     texts = docs.select(id_rank("doc_id").alias("rank"), content_digest("text").alias("digest"), "text")
-    sketched = texts.select("rank", "digest", similarity.sketch("text", banded=True).alias("bands"))
+    sketched = texts.select("rank", "digest", similarity.sketch("text").alias("sketch"))
     distinct = sketched.groupBy("digest").agg(
-        F.min("rank").alias("rank"), F.count("*").alias("n_rows"), F.first("bands").alias("bands")
-    )
-    nodes = materialize(distinct.withColumn("node", F.monotonically_increasing_id()), "nodes")
-
-    colliding = nodes.join(_lonely(nodes, "bands", similarity.n_bands - 1), "node", "left_anti")
-    fetched = texts.join(colliding, ["rank", "digest"]).dropDuplicates(["rank", "digest"])
-    candidates = fetched.select(
-        "node",
-        "bands",
-        valid_text("text").alias("text"),
-        (F.octet_length(valid_text("text")) + ROW_BYTES).alias("n_bytes"),
-        similarity.sketch("text", banded=False).alias("signature"),
+        F.min("rank").alias("rank"), F.count("*").alias("n_rows"), F.first("sketch").alias("sketch")
     )
+    numbered = distinct.select("*", "sketch.*", F.monotonically_increasing_id().alias("node")).drop("sketch")
+    nodes = materialize(numbered, "nodes")
+
+    bands = nodes.select("node", F.explode("bands").alias("band"), F.lit(1).alias("weight"))
+    lonely = _private_weights(bands, "band").where(F.col("private") == similarity.n_bands)
+    fetched = texts.join(nodes.join(lonely, "node", "left_anti"), ["rank", "digest"]).dropDuplicates(["rank", "digest"])
+    text = valid_text("text")
+    n_bytes = (F.octet_length(text) + ROW_BYTES).alias("n_bytes")
+    candidates = fetched.select("node", "bands", "weight", text.alias("text"), n_bytes)
     return _labelled(nodes.drop("bands"), _components(materialize(candidates, "candidates"), similarity, tile_bytes))
 
 
