@@ -28,7 +28,7 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def license_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Name the licences that each document states, and the strictest of them."""
-    scanned = scan_licenses(documents(spark, folder))
+    scanned = scan_licenses(table(spark, folder, "documents"))
     return scanned.select("doc_id", "license", "category", "licenses", "unmatched_sentences")
 
 
