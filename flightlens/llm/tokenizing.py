@@ -115,4 +115,6 @@ class WordMemo:
         new_ids = self._encode(new)
         ids = pa.concat_arrays([self._ids.filter(wanted), new_ids])
         self._words, self._ids = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._ids, new_ids])
+        # Each copy of the memo is larger than the last, so the pool could never reuse their room.
+        pa.default_memory_pool().release_unused()
         return ids.take(pc.index_in(distinct, pa.concat_arrays([known, new])))
