@@ -20,8 +20,8 @@ MAX_LEAKED_SHARE = 0.5
 
 
 def _shielded(docs: DataFrame) -> DataFrame:
-    """The documents with their own columns put away in ``row``, where no operator's result can replace them."""
-    return boxed(docs).select("row", "row.doc_id", "row.text")
+    """``doc_id`` and ``text``, with all else put away in ``row``, where no operator's result can replace it."""
+    return boxed(docs).select(F.col("row").withField("text", F.lit("")).alias("row"), "row.doc_id", "row.text")
 
 
 def _rewritten(cleaned: DataFrame, is_changed: Column) -> DataFrame:
@@ -35,7 +35,8 @@ def _rewritten(cleaned: DataFrame, is_changed: Column) -> DataFrame:
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that importance resampling towards the well-labelled ones selects."""
-    return unboxed(resample_by_labels(_shielded(docs), table(spark, sf_dir, "labels")).where("keep"))
+    sample = resample_by_labels(_shielded(docs), table(spark, sf_dir, "labels"))
+    return unboxed(sample.where("keep"), text=F.col("text"))
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
