@@ -6,6 +6,7 @@ import io
 import re
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
+from functools import partial
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -41,6 +42,9 @@ MIN_REVISIT_BYTES = 100
 MAX_LOADED_BYTES = 128 * 1024 * 1024
 BATCH_BYTES = 4 * 1024 * 1024
 
+# Neither a row of Spark nor a batch of Arrow can hold 2 GiB, and a payload shares them with its headers.
+MAX_BLOCK_BYTES = 2000 * 1024 * 1024
+
 FRAMES = pa.schema([("frame", pa.binary())])
 RECORDS = pa.schema(
     [
@@ -78,7 +82,7 @@ def _digest_holds(declared: str | None, content: bytes) -> bool:
     return value == digest.hex() or value.rstrip("=") == base64.b32encode(digest).decode().lower().rstrip("=")
 
 
-def parse_record(record: bytes) -> dict:
+def parse_record(record: bytes, max_block_bytes: int = MAX_BLOCK_BYTES) -> dict:
     """The columns of one record, or the ``error`` that makes it invalid."""
     head, has_end, rest = record.partition(BLANK_LINE)
     version, *lines = FOLD.sub(" ", head.decode(errors="replace")).split("\r\n")
@@ -97,6 +101,8 @@ def parse_record(record: bytes) -> dict:
     if not DATE.fullmatch(headers["warc-date"]) or not LENGTH.fullmatch(headers["content-length"]):
         return known | {"error": "bad_header"}
     length = int(headers["content-length"])
+    if length > max_block_bytes:
+        return known | {"error": "too_large"}
     if rest[length:] != BLANK_LINE:
         return known | {"error": "bad_length"}
 
@@ -114,6 +120,21 @@ def parse_record(record: bytes) -> dict:
     return known | {"payload": payload, "payload_bytes": len(payload)}
 
 
+def _declared_bytes(start: bytes, max_block_bytes: int) -> int:
+    """The length that a record's start declares for all of it, or 0 if no more of it can make it valid."""
+    parsed = parse_record(start, max_block_bytes)
+    if parsed.get("error") != "bad_length":
+        return 0 if "error" in parsed else len(start)
+    return start.index(BLANK_LINE) + int(dict(parsed["headers"])["content-length"]) + 2 * len(BLANK_LINE)
+
+
+def read_records(archive: BinaryIO, max_block_bytes: int = MAX_BLOCK_BYTES) -> Iterator[dict]:
+    """The columns of every record in one archive. A frame takes no more memory than its headers account for."""
+    for frame in read_frames(archive, partial(_declared_bytes, max_block_bytes=max_block_bytes)):
+        parsed = {"error": frame.error} if frame.error else parse_record(frame.content, max_block_bytes)
+        yield {"offset": frame.offset, "frame_bytes": frame.size} | parsed
+
+
 def _open(uri: str, content: bytes | None) -> BinaryIO:
     if content is not None:
         return io.BytesIO(content)
@@ -121,26 +142,27 @@ def _open(uri: str, content: bytes | None) -> BinaryIO:
     return io.BufferedReader(files.open_input_file(path), BATCH_BYTES)
 
 
-def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read_files(batches: Iterator[pa.RecordBatch], max_block_bytes: int) -> Iterator[pa.RecordBatch]:
     def records() -> Iterator[dict]:
         for batch in batches:
             for path, content in zip(batch["path"].to_pylist(), batch["content"], strict=True):
                 with _open(path, content.as_py()) as archive:
-                    for frame in read_frames(archive):
-                        place = {"path": path, "offset": frame.offset, "frame_bytes": frame.size}
-                        yield place | ({"error": frame.error} if frame.error else parse_record(frame.content))
+                    yield from ({"path": path} | record for record in read_records(archive, max_block_bytes))
 
     return _batches(records(), RECORDS, "payload")
 
 
-def read_archives(spark: SparkSession, path: str, max_loaded_bytes: int = MAX_LOADED_BYTES) -> DataFrame:
+def read_archives(
+    spark: SparkSession, path: str, max_loaded_bytes: int = MAX_LOADED_BYTES, max_block_bytes: int = MAX_BLOCK_BYTES
+) -> DataFrame:
     """One row per record of the ``.warc.zst`` files under a path, with the columns of ``RECORDS``.
 
     ``headers`` has lower-case names, and a repeated header's values joined by commas. A revisit has a
     null ``payload``, and the ``payload_bytes`` that its HTTP headers state. A record that is invalid has
     no payload but an ``error``, and stops nothing: ``bad_dictionary``, ``bad_frame``, ``truncated``,
     ``bad_version``, ``bad_header``, ``missing_header``, ``bad_length`` or ``bad_digest``. A frame must hold
-    exactly one record. Empty files and folders give no rows.
+    exactly one record. One that declares more than ``max_block_bytes``, by default about what a row can
+    hold, is ``too_large``. Empty files and folders give no rows.
 
     Files up to ``max_loaded_bytes`` come through Spark, from any file system that it knows. Larger
     ones are streamed through PyArrow (local, HDFS, S3, GCS or Azure), with the same result.
@@ -149,7 +171,7 @@ def read_archives(spark: SparkSession, path: str, max_loaded_bytes: int = MAX_LO
     uri, is_small = F.col("_metadata.file_path").alias("path"), F.col("length") <= max_loaded_bytes
     streamed = files.where(~is_small).select(uri, F.lit(None).cast("binary").alias("content"))
     archives = files.where(is_small).select(uri, "content").union(streamed)
-    return archives.mapInArrow(_read_files, from_arrow_schema(RECORDS))
+    return archives.mapInArrow(lambda batches: _read_files(batches, max_block_bytes), from_arrow_schema(RECORDS))
 
 
 def _record_id(page_id: Column) -> Column:

@@ -5,8 +5,9 @@ frames may stand between the records and mean nothing. See RFC 8878 and the IIPC
 for WARC Files".
 """
 
+import math
 import struct
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
 from typing import BinaryIO, NamedTuple
 
@@ -26,6 +27,13 @@ DICTIONARY_BYTES = 32 * 1024
 TRAINING_BYTES = 1024 * 1024
 READ_BYTES = 16 * 1024
 
+# A frame may decode to 30,000 times its size. So much of it is held before its start must vouch for the rest.
+TRUSTED_BYTES = 16 * 1024 * 1024
+
+# Lengths of a frame's magic number and descriptor, of a block's header and of the checksum.
+PREFIX_BYTES, BLOCK_HEADER_BYTES, CHECKSUM_BYTES = 5, 3, 4
+RUN_BLOCK = 1
+
 
 class Frame(NamedTuple):
     """A frame's place in its file, and its decoded ``content`` or else the ``error`` that it has."""
@@ -72,23 +80,44 @@ def _next_data_frame(archive: BinaryIO, offset: int) -> int:
         offset += READ_BYTES - len(DATA_MAGIC) + 1
 
 
-def _data_frame(archive: BinaryIO, offset: int, decoder: zstandard.ZstdDecompressor) -> Frame:
+def _frame_parts(archive: BinaryIO, offset: int) -> Iterator[bytes]:
+    """A frame's header, its blocks and what may be its checksum. No part decodes to more than 128 KiB."""
     archive.seek(offset)
-    decoding, parts = decoder.decompressobj(), []
+    prefix, is_last = archive.read(PREFIX_BYTES), False
+    yield prefix + archive.read(zstandard.frame_header_size(prefix.ljust(PREFIX_BYTES)) - PREFIX_BYTES)
+    while not is_last and (header := archive.read(BLOCK_HEADER_BYTES)):
+        fields = int.from_bytes(header, "little")
+        is_last, kind, size = fields & 1, fields >> 1 & 3, fields >> 3
+        yield header + archive.read(1 if kind == RUN_BLOCK else size)
+    yield archive.read(CHECKSUM_BYTES)
+
+
+def _data_frame(
+    archive: BinaryIO, offset: int, decoder: zstandard.ZstdDecompressor, expected_bytes: Callable[[bytes], float]
+) -> Frame:
+    decoding, content, limit = decoder.decompressobj(), bytearray(), None
     try:
-        while not decoding.eof and (block := archive.read(READ_BYTES)):
-            parts.append(decoding.decompress(block))
+        for part in _frame_parts(archive, offset):
+            if limit is None and len(content) > TRUSTED_BYTES:
+                limit = expected_bytes(bytes(content))
+            decoded = decoding.decompress(part)
+            if limit is None or len(content) <= limit:
+                content += decoded
+            if decoding.eof:
+                return Frame(offset, archive.tell() - len(decoding.unused_data) - offset, bytes(content))
     except zstandard.ZstdError:
         error = "bad_frame"
     else:
-        if decoding.eof:
-            return Frame(offset, archive.tell() - len(decoding.unused_data) - offset, b"".join(parts))
         error = "truncated"
     return Frame(offset, _next_data_frame(archive, offset + 1) - offset, error=error)
 
 
-def read_frames(archive: BinaryIO) -> Iterator[Frame]:
-    """Decode a seekable archive one frame at a time. Damage is reported, and reading goes on behind it."""
+def read_frames(archive: BinaryIO, expected_bytes: Callable[[bytes], float] = lambda _: math.inf) -> Iterator[Frame]:
+    """Decode a seekable archive one frame at a time. Damage is reported, and reading goes on behind it.
+
+    ``expected_bytes`` tells from the start of a large frame's content how long it should be. Of one that
+    is longer, only enough is held to show that it is.
+    """
     decoder, offset, end = zstandard.ZstdDecompressor(), 0, archive.seek(0, 2)
     while offset < end:
         archive.seek(offset)
@@ -102,6 +131,6 @@ def read_frames(archive: BinaryIO) -> Iterator[Frame]:
             except zstandard.ZstdError:
                 yield Frame(offset, size, error="bad_dictionary")
         elif magic not in SKIPPABLE_MAGICS or offset + size > end:
-            yield (frame := _data_frame(archive, offset, decoder))
+            yield (frame := _data_frame(archive, offset, decoder, expected_bytes))
             size = frame.size
         offset += size

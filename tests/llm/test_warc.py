@@ -4,13 +4,14 @@ import base64
 import hashlib
 import io
 import struct
+import tracemalloc
 
 import pytest
 import zstandard
 
 from flightlens.llm import queries
-from flightlens.llm.warc import page_id_of, parse_record, read_archives, write_archives
-from flightlens.llm.zstd_frames import DICTIONARY_MAGIC, read_frames, write_frames
+from flightlens.llm.warc import page_id_of, parse_record, read_archives, read_records, write_archives
+from flightlens.llm.zstd_frames import DICTIONARY_MAGIC, TRUSTED_BYTES, read_frames, write_frames
 from tests.compare import assert_matches_sql, assert_rows
 from tests.llm.corpora import ODD_TEXTS, frame, prose, stored_rows, write_corpus
 
@@ -86,6 +87,43 @@ def test_reading_goes_on_behind_damaged_frames():
     assert read(packed[:50]) == ["truncated"]
 
 
+@pytest.mark.parametrize("has_checksum", [False, True])
+def test_a_frame_cut_off_anywhere_is_truncated(has_checksum):
+    whole = zstandard.ZstdCompressor(write_checksum=has_checksum).compress(RECORDS[0])
+    assert read(whole, whole) == [RECORDS[0]] * 2
+    assert all(read(whole, whole[:cut]) == [RECORDS[0], "truncated"] for cut in range(1, len(whole)))
+
+
+@pytest.mark.parametrize(
+    ("start", "error"),
+    [
+        (record(b"body"), "bad_length"),
+        (HEAD, "bad_header"),
+        (HEAD + b"Content-Length: 9999999999\r\n\r\n", "too_large"),
+    ],
+    ids=lambda value: "" if isinstance(value, bytes) else None,
+)
+def test_a_small_frame_that_decodes_to_a_huge_one_takes_little_memory(start, error):
+    packer = zstandard.ZstdCompressor().compressobj()
+    swelling = b"".join(map(packer.compress, [start, *[b"x" * TRUSTED_BYTES] * 32])) + packer.flush()
+    tracemalloc.start()
+    found = list(read_records(io.BytesIO(swelling + zstandard.compress(record(b"next")))))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert [(row.get("error"), row.get("payload")) for row in found] == [(error, None), (None, b"next")]
+    assert peak < 8 * TRUSTED_BYTES
+
+
+@pytest.mark.parametrize("n_bytes", [TRUSTED_BYTES, 2 * TRUSTED_BYTES])
+def test_a_huge_record_that_declares_its_length_comes_back_whole(n_bytes):
+    block = b"x" * n_bytes
+    packer = zstandard.ZstdCompressor(write_checksum=True)
+    archive = packer.compress(record(block)) + packer.compress(record(block) + b"!")
+    whole, overlong = read_records(io.BytesIO(archive))
+    assert whole["payload"] == block and overlong["error"] == "bad_length"
+    assert [row["error"] for row in read_records(io.BytesIO(archive), n_bytes - 1)] == ["too_large"] * 2
+
+
 @pytest.mark.parametrize(
     ("content", "error"),
     [
