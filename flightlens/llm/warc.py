@@ -183,9 +183,9 @@ def page_id_of(record_id: Column) -> Column:
     return F.regexp_extract(record_id, r"^<urn:page:(-?\d+):", 1).try_cast("long")
 
 
-def _record(is_revisit: Column, captured_at: datetime) -> Column:
-    http = F.format_string(HTTP_HEADERS, F.octet_length("html"))
-    payload = F.when(is_revisit, "").otherwise(F.col("html"))
+def _record(captured_at: datetime) -> Column:
+    """A response for a row with ``html``, and a revisit for one that names the ``first`` page with its payload."""
+    is_revisit, http, payload = F.col("first").isNotNull(), F.format_string(HTTP_HEADERS, "n_bytes"), or_empty("html")
     # A line break in an address would end its header.
     address = F.regexp_replace(F.regexp_replace("url", r"\r", "%0D"), r"\n", "%0A")
     headers = {
@@ -208,6 +208,13 @@ def _compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return _batches(({"frame": frame} for frame in frames), FRAMES, "frame")
 
 
+def _revisits(listing: DataFrame) -> DataFrame:
+    """The rows of a stored listing whose ``digest`` a page of a lesser ``rank`` has too, with the ``first`` such."""
+    groups = listing.groupBy("digest").agg(F.min("rank").alias("first"), F.count("*").alias("n_rows"))
+    repeated = counted_join(listing, materialize(groups.where("n_rows > 1"), "payloads"), ["digest"])
+    return materialize(repeated.where(F.col("rank") > F.col("first")).drop("n_rows"), "revisits")
+
+
 def write_archives(
     pages: DataFrame, folder: str, captured_at: datetime | None = None, min_revisit_bytes: int = MIN_REVISIT_BYTES
 ) -> None:
@@ -216,18 +223,18 @@ def write_archives(
     Of equal payloads of at least ``min_revisit_bytes``, the page with the least id is stored as a
     response, and the others as revisits of it. Null ids come last, and rows that tie for the least id
     are all responses. Null html is an empty payload, and a null address is ``about:blank``.
+    Revisits are found from digests alone. Payloads are shuffled at most once, and by id, so the copies
+    of one page never meet in a task.
 
     The frames go through Spark's own writer, so a lost task leaves no partial archive on any file
     system. That writer needs something to put between rows, which is an empty skippable frame.
     """
-    html = or_empty("html")
-    rows = pages.select("page_id", "url", html.alias("html"), F.sha2(html, 256).alias("digest"))
-    groups = rows.groupBy("digest", (F.octet_length("html") >= min_revisit_bytes).alias("is_large")).agg(
-        F.min(id_rank("page_id")).alias("first"), F.count("*").alias("n_rows")
+    rows = pages.select("page_id", "url", or_empty("html").alias("html")).withColumns(
+        {"rank": id_rank("page_id"), "digest": F.sha2("html", 256), "n_bytes": F.octet_length("html")}
     )
-    judged = counted_join(rows, materialize(groups.where("n_rows > 1"), "payloads"), ["digest"], "left")
-    is_revisit = F.coalesce(F.col("is_large") & (id_rank("page_id") > F.col("first")), F.lit(False))
-    records = judged.select(_record(is_revisit, captured_at or datetime.now(UTC)).cast("binary").alias("record"))
+    revisits = _revisits(materialize(rows.where(F.col("n_bytes") >= min_revisit_bytes).drop("html"), "payloads"))
+    judged = rows.join(revisits, ["rank", "digest"], "left_anti").unionByName(revisits, allowMissingColumns=True)
+    records = judged.select(_record(captured_at or datetime.now(UTC)).cast("binary").alias("record"))
     frames = records.mapInArrow(_compress, from_arrow_schema(FRAMES)).select(F.col("frame").cast("string"))
     frames.write.option("maxRecordsPerFile", 0).text(folder, compression="none", lineSep=EMPTY_FRAME.decode())
 

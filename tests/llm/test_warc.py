@@ -12,6 +12,8 @@ import zstandard
 from flightlens.llm import queries
 from flightlens.llm.warc import page_id_of, parse_record, read_archives, read_records, write_archives
 from flightlens.llm.zstd_frames import DICTIONARY_MAGIC, TRUSTED_BYTES, read_frames, write_frames
+from flightlens.plans.joins import GROUP_LIMIT_SETTING
+from tests.builders import configured
 from tests.compare import assert_matches_sql, assert_rows
 from tests.llm.corpora import ODD_TEXTS, frame, prose, stored_rows, write_corpus
 
@@ -63,6 +65,12 @@ def test_ties_are_all_responses_and_null_ids_come_last(spark, tmp_path):
     assert_rows(found, [(None, "revisit", 4), (4, "response", None), (4, "response", None), (5, "revisit", 4)])
 
 
+def test_a_payload_that_most_pages_share_is_stored_once(spark, tmp_path, without_broadcasts):
+    folder = write_corpus(tmp_path, pages=[(n, None, prose(n if n % 10 == 0 else "same", 40)) for n in range(300)])
+    with configured(spark, {GROUP_LIMIT_SETTING: "20"}):
+        assert_matches_sql(queries.archived_pages(spark, folder), queries.ARCHIVED_PAGES_SQL, folder)
+
+
 def test_no_pages_give_no_records(spark, tmp_path):
     assert queries.archived_pages(spark, write_corpus(tmp_path, pages=[])).collect() == []
 
