@@ -3,24 +3,28 @@
 The items go into a generalised suffix automaton. Each document's words are streamed through it, which
 gives the longest match that ends at every word. A match is a leak if it reaches a length limit, or
 covers enough of an item that is too short for that.
+
+A benchmark that is too large for one automaton is split into shards. A Bloom filter of all its windows
+then clears most documents in advance, so that only the suspects are read once per shard.
 """
 
-import math
 from collections import defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from flightlens.llm.bloom import MAX_FILTER_BYTES, fill_filter, passing
 from flightlens.llm.rows import boxed, or_empty, unboxed
 from flightlens.llm.spans import cut_out, total_length
 from flightlens.llm.suffix_automaton import SuffixAutomaton
-from flightlens.llm.words import split_words
-from flightlens.llm.workers import offsets_of, over_texts, per_worker, utf8_of, valid_text
+from flightlens.llm.words import hash_ngrams, hash_words, owners_of, split_words
+from flightlens.llm.workers import list_array, offsets_of, over_texts, per_worker, places_in, utf8_of, valid_text
 from flightlens.plans.staging import materialize
 
 WINDOW_WORDS = 10
@@ -34,6 +38,8 @@ NORMAL_BYTES = np.array([byte if byte > 127 or chr(byte).isalnum() else 32 for b
 SPANS = pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())]))
 LEAKS = pa.struct([("words", SPANS), ("bytes", SPANS), ("item_ids", pa.list_(pa.string())), ("longest", pa.int64())])
 FINDINGS = pa.struct([("n_words", pa.int64()), ("leaks", LEAKS)])
+HASHED_WINDOWS = "struct<width: long, hashes: array<long>>"
+SCREENING = "struct<n_words: long, is_suspect: boolean>"
 
 
 def _normal_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -58,15 +64,38 @@ def _in_bytes(text: pa.Array, spans: list[dict]) -> list[dict]:
     return [{"start": edges[2 * span["start"]], "stop": edges[2 * span["stop"] - 1]} for span in spans]
 
 
+@dataclass(frozen=True)
+class Windows:
+    """How much of an item is a leak: ``n_words`` in a row, or the share ``coverage`` of its words if that is fewer."""
+
+    n_words: int
+    coverage: float
+
+    def widths(self, sizes: np.ndarray) -> np.ndarray:
+        """The words of a window, for items of so many words."""
+        return np.minimum(np.ceil(self.coverage * sizes), self.n_words).astype(np.int64)
+
+    def hashed(self, items: pa.Array) -> pa.Array:
+        """The ``width`` and the ``hashes`` of each item's windows."""
+        words, sizes = _normal_words(items)
+        widths, word_hashes = self.widths(sizes), hash_words(words)
+        hashes, own_widths = np.zeros_like(word_hashes), np.repeat(widths, sizes)
+        for width in np.unique(own_widths).tolist():
+            np.copyto(hashes, hash_ngrams(word_hashes, sizes, width), where=own_widths == width)
+        n_windows = np.minimum(sizes, sizes - widths + 1)
+        whole = hashes[places_in(sizes) < np.repeat(n_windows, sizes)]
+        return pa.StructArray.from_arrays([widths, list_array(n_windows, whole.view(np.int64))], ["width", "hashes"])
+
+
 class LeakFinder:
     """The automaton of some items, whose states are marked with the items' windows that they hold."""
 
-    def __init__(self, items: list[tuple[str | None, str]], window_words: int, item_coverage: float):
+    def __init__(self, items: list[tuple[str | None, str]], windows: Windows):
         words, sizes = _normal_words(pa.array([text for _, text in items], pa.string()))
         coded = words.dictionary_encode()
         tokens = coded.indices.to_numpy()
         sequences = [part.tolist() for part in np.split(tokens, np.cumsum(sizes))[:-1]]
-        widths = [min(window_words, math.ceil(item_coverage * size)) for size in sizes.tolist()]
+        widths = windows.widths(sizes).tolist()
         self._vocabulary, self._pairs = coded.dictionary, pc.unique(self._pair_codes(tokens))
         self._narrowest = min(filter(None, widths), default=1)
         self._automaton = automaton = SuffixAutomaton(sequences)
@@ -138,22 +167,53 @@ class LeakFinder:
         return pa.StructArray.from_arrays([pa.array(sizes), pa.array(leaks, LEAKS)], fields=list(FINDINGS))
 
 
-def _shards(benchmark: DataFrame, shard_bytes: int) -> Iterator[list[tuple[str | None, str]]]:
-    """The distinct items in lists of about ``shard_bytes``, one list at a time."""
+def _screened(rows: DataFrame, benchmark: DataFrame, windows: Windows, filter_bytes: int) -> DataFrame:
+    """Each ``row`` with its ``n_words`` and ``is_suspect``, which is true for every text with a window in it."""
+    items = materialize(benchmark.select(over_texts(windows.hashed, HASHED_WINDOWS, "text").alias("own")), "windows")
+    widths = [width for (width,) in items.select("own.width").where("width > 0").distinct().collect()]
+    cells = per_worker(rows.sparkSession, np.asarray, fill_filter(items.select(F.explode("own.hashes")), filter_bytes))
+
+    def screen(texts: pa.Array) -> pa.Array:
+        words, sizes = _normal_words(texts)
+        hashes, owners, is_suspect = hash_words(words), owners_of(sizes), np.zeros(len(sizes), bool)
+        for width in widths:
+            is_suspect[owners[passing(cells(), hash_ngrams(hashes, sizes, width))]] = True
+        return pa.StructArray.from_arrays([sizes, is_suspect], ["n_words", "is_suspect"])
+
+    return rows.select("row", over_texts(screen, SCREENING, "row.text").alias("seen")).select("row", "seen.*")
+
+
+def _shards(benchmark: DataFrame, n_shards: int) -> Iterator[list[tuple[str | None, str]]]:
+    """The distinct items in so many lists of about equal size, one list at a time."""
     items = benchmark.select(F.col("item_id").cast("string"), valid_text("text").alias("text")).distinct()
-    n_bytes = benchmark.agg(F.sum(F.octet_length(or_empty("text")) + 1)).first()[0] or 0
-    n_shards = n_bytes // shard_bytes + 1
     for shard in range(n_shards):
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_shards)) == shard)
         yield [tuple(item) for item in own.collect()]
 
 
+def _scanned(rows: DataFrame, benchmark: DataFrame, windows: Windows, n_shards: int) -> DataFrame:
+    """Each ``row`` with its ``n_words`` and ``leaks``, after a pass through the automaton of every shard."""
+    kind, shards = from_arrow_type(FINDINGS), _shards(benchmark, n_shards)
+
+    def scan(so_far: DataFrame, items: list) -> DataFrame:
+        finder = per_worker(rows.sparkSession, lambda own: LeakFinder(own, windows), items)
+        found = over_texts(lambda texts, known: finder().scan(texts, known), kind, "row.text", F.col("leaks"))
+        return so_far.select("row", found.alias("found")).select("row", "found.*")
+
+    scanned = scan(rows.select("row", F.lit(None).cast(kind["leaks"].dataType).alias("leaks")), next(shards))
+    for shard in shards:
+        # Storing each pass keeps a worker from holding more than one automaton.
+        scanned = scan(materialize(scanned, "leaks"), shard)
+    return scanned
+
+
 def remove_benchmark_passages(
     docs: DataFrame,
     benchmark: DataFrame,
     window_words: int = WINDOW_WORDS,
     item_coverage: float = 1.0,
     shard_bytes: int = SHARD_BYTES,
+    filter_bytes: int = MAX_FILTER_BYTES,
 ) -> DataFrame:
     """Rewrite ``text`` without the words that lie in a window of a ``benchmark`` item (``item_id``, ``text``).
 
@@ -163,30 +223,27 @@ def remove_benchmark_passages(
 
     Null texts have no words and stay null. Items without words match nothing; an item with a null id
     is removed but not listed. The benchmark is measured before it is broadcast. One of more than
-    ``shard_bytes`` is split, which costs a pass over the corpus per shard and gives the same result.
+    ``shard_bytes`` is split, and gets a filter of at most ``filter_bytes``. The corpus is then read
+    twice, and only its suspects once per shard. Neither size changes the result.
     """
     if window_words < 1 or not 0 < item_coverage <= 1:
         raise ValueError("a window needs at least one word, and a coverage above 0 and at most 1")
-    rows, kind = boxed(docs), from_arrow_type(FINDINGS)
-    earlier = F.lit(None).cast(kind["leaks"].dataType)
-
-    def findings(items: list, leaks: Column) -> Column:
-        finder = per_worker(docs.sparkSession, lambda own: LeakFinder(own, window_words, item_coverage), items)
-        return over_texts(lambda texts, known: finder().scan(texts, known), kind, "row.text", leaks).alias("found")
-
-    shards = _shards(benchmark, shard_bytes)
-    scanned = rows.select("row", findings(next(shards), earlier))
-    for shard in shards:
-        # Storing each pass keeps a worker from holding more than one automaton.
-        scanned = materialize(scanned, "leaks").select("row", findings(shard, F.col("found.leaks")))
-
-    words, spans, item_ids = (F.coalesce(f"found.leaks.{name}", F.array()) for name in ("words", "bytes", "item_ids"))
+    rows, windows = boxed(docs), Windows(window_words, item_coverage)
+    n_shards = (benchmark.agg(F.sum(F.octet_length(or_empty("text")) + 1)).first()[0] or 0) // shard_bytes + 1
+    if n_shards == 1:
+        scanned = _scanned(rows, benchmark, windows, n_shards)
+    else:
+        screened = _screened(rows, benchmark, windows, filter_bytes)
+        suspects = _scanned(screened.where("is_suspect"), benchmark, windows, n_shards)
+        scanned = suspects.unionByName(screened.where("NOT is_suspect"), allowMissingColumns=True)
+
+    words, spans, item_ids = (F.coalesce(f"leaks.{name}", F.array()) for name in ("words", "bytes", "item_ids"))
     return unboxed(
         scanned,
         text=cut_out(F.col("row.text"), spans),
-        n_words=F.col("found.n_words"),
+        n_words=F.col("n_words"),
         n_hit=total_length(words),
-        longest_match=F.coalesce("found.leaks.longest", F.lit(0)),
+        longest_match=F.coalesce("leaks.longest", F.lit(0)),
         item_ids=item_ids,
         removed_spans=spans,
     )

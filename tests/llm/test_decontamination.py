@@ -1,14 +1,18 @@
 """The automaton finds what a search of all windows finds."""
 
+import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from flightlens.llm import queries
+from flightlens.llm import decontamination, queries
+from flightlens.llm.bloom import fill_filter, passing
+from flightlens.llm.corpus import table
 from flightlens.llm.decontamination import remove_benchmark_passages
 from flightlens.llm.suffix_automaton import SuffixAutomaton
+from flightlens.plans.staging import materialize
 from tests.compare import assert_matches_sql, assert_rows
-from tests.llm.corpora import ODD_TEXTS, by_id, frame, numbered, prose, words, write_corpus
+from tests.llm.corpora import ODD_TEXTS, by_id, frame, numbered, prose, stored_rows, words, write_corpus
 
 TOKENS = st.lists(st.integers(0, 2), max_size=15).map(bytes)
 
@@ -62,3 +66,42 @@ def test_a_benchmark_too_large_to_broadcast_at_once_gives_the_same_result(spark)
     benchmark = numbered(spark, [coin_tosses(f"item {n}", 8 + n) for n in range(12)], "benchmark")
     docs = numbered(spark, [*(coin_tosses(f"doc {n}", n) for n in range(60)), None, prose(0, 20)])
     assert_rows(remove_benchmark_passages(docs, benchmark, shard_bytes=400), remove_benchmark_passages(docs, benchmark))
+
+
+@pytest.mark.parametrize(("item_coverage", "filter_bytes"), [(1.0, 4096), (0.6, 4096), (1.0, 8)])
+def test_the_screen_loses_no_short_or_odd_item_however_small_its_filter(spark, item_coverage, filter_bytes):
+    items = [*(prose(f"item {n}", n) for n in range(14)), *ODD_TEXTS]
+    quoting = (f"{prose(n, n % 3)} {item} {prose(-n, n % 2)}".upper() for n, item in enumerate(items))
+    docs, benchmark = numbered(spark, [*items, *quoting, prose("clean", 30)]), numbered(spark, items, "benchmark")
+    split = remove_benchmark_passages(docs, benchmark, 10, item_coverage, shard_bytes=4000, filter_bytes=filter_bytes)
+    assert_rows(split, remove_benchmark_passages(docs, benchmark, 10, item_coverage))
+
+
+def test_a_split_benchmark_without_words_matches_nothing(spark):
+    docs, benchmark = numbered(spark, ["a b", None]), numbered(spark, ["?!", None, "..."], "benchmark")
+    found = remove_benchmark_passages(docs, benchmark, shard_bytes=5)
+    assert_rows(found.select("text", "n_words", "n_hit"), [("a b", 2, 0), (None, 0, 0)])
+
+
+def test_only_leaking_documents_are_stored_between_shards(spark, sample_fleet, monkeypatch):
+    stored = {}
+
+    def recorded(rows, purpose):
+        stored[purpose] = materialize(rows, purpose)
+        return stored[purpose]
+
+    monkeypatch.setattr(decontamination, "materialize", recorded)
+    docs, benchmark = (table(spark, sample_fleet, name) for name in ("documents", "benchmark"))
+    half = sum(len(text) for _, text in stored_rows(sample_fleet, "benchmark")) // 2
+    whole = remove_benchmark_passages(docs, benchmark)
+    assert_rows(remove_benchmark_passages(docs, benchmark, shard_bytes=half), whole)
+    assert_rows(stored["leaks"].select("row.doc_id"), whole.where("n_hit > 0").select("doc_id"))
+
+
+def test_a_bloom_filter_passes_all_its_hashes_and_hardly_any_others(spark):
+    hashes = spark.range(5000).selectExpr("xxhash64(id) AS own")
+    own = hashes.toArrow()["own"].to_numpy().view(np.uint64)
+    strangers = np.random.default_rng(0).integers(2**64, size=1_000_000, dtype=np.uint64)
+    roomy, tight = fill_filter(hashes), fill_filter(hashes, max_bytes=1024)
+    assert len(passing(roomy, own)) == len(passing(tight, own)) == len(own)
+    assert len(passing(roomy, strangers)) <= 2 and tight.nbytes == 1024
