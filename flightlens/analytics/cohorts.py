@@ -20,7 +20,7 @@ from flightlens.functions.clock import floor_to
 from flightlens.operators.components import connected_components
 from flightlens.operators.detect import BUMP_RULE, OutlierRule
 from flightlens.operators.windows import DRONE_WINDOW, WINDOW
-from flightlens.plans.joins import counted_join, dealt_join, salted_join
+from flightlens.plans.joins import counted_join, dealt_join
 from flightlens.plans.staging import materialize
 
 WINDOWS_PER_MASK = 64
@@ -34,9 +34,10 @@ def _with_twins(windows: DataFrame) -> DataFrame:
     """Per drone with a bump: ``n_bumps``, and the ``leader`` and size of its group of identical records."""
     fingerprints = (F.bit_xor(F.xxhash64(F.lit(seed), WINDOW, "bumped")).alias(f"hash_{seed}") for seed in (0, 1))
     record = F.struct(F.count("*").alias("n_windows"), *fingerprints).alias("record")
-    drones = windows.groupBy("drone_id").agg(record, F.count_if("bumped").alias("n_bumps")).where(F.col("n_bumps") > 0)
+    records = windows.groupBy("drone_id").agg(record, F.count_if("bumped").alias("n_bumps"))
+    drones = materialize(records.where(F.col("n_bumps") > 0), "records")
     groups = drones.groupBy("record").agg(F.min("drone_id").alias("leader"), F.count("*").alias("n_twins"))
-    return salted_join(drones, groups, ["record"]).drop("record")
+    return dealt_join(drones, groups, ["record"]).drop("record")
 
 
 def _masks(windows: DataFrame, window_ms: int) -> DataFrame:
@@ -79,20 +80,20 @@ def _meetings(bumps: DataFrame) -> DataFrame:
     its busiest corner by walking two steps downhill (Chiba and Nishizeki, "Arboricity and Subgraph
     Listing Algorithms", 1985), so no walk ever fans out through a crowded window or a restless tile.
     """
-    crowds = bumps.groupBy(WINDOW).agg(F.count("*").alias("n_tiles")).where(F.col("n_tiles") >= 2)
+    crowds = bumps.groupBy(WINDOW).agg(F.count("*").alias("n_rows")).where(F.col("n_rows") >= 2)
     tiles = bumps.groupBy("tile").agg(F.count("*").alias("n_bumps"))
     tile = F.struct(F.col("n_bumps").alias("degree"), "tile", F.lit(None).cast("long").alias(WINDOW))
-    window = F.struct(F.col("n_tiles").alias("degree"), F.lit(None).cast("long").alias("tile"), WINDOW)
+    window = F.struct(F.col("n_rows").alias("degree"), F.lit(None).cast("long").alias("tile"), WINDOW)
     both_ways = F.array(*(F.struct(a.alias("via"), b.alias("end")) for a, b in ((tile, window), (window, tile))))
-    edges = salted_join(dealt_join(bumps, tiles, ["tile"]), crowds, [WINDOW])
+    edges = counted_join(dealt_join(bumps, tiles, ["tile"]), crowds, [WINDOW])
     steps = materialize(edges.select(F.inline(both_ways)), "steps")
 
     uphill = steps.where(F.col("end") > F.col("via")).withColumnRenamed("end", "top")
     walks = materialize(dealt_join(steps, uphill, ["via"]).where(F.col("end") < F.col("top")), "walks")
     from_tile = F.col("top.tile").isNotNull()
     tile_on_top = walks.where(from_tile).groupBy("top", "end").count().where(F.col("count") >= 2)
-    from_window = _without_repeated_groups(walks.where(~from_tile))
-    window_on_top = salted_join(from_window, from_window.withColumnRenamed("via", "other"), ["top", "end"])
+    from_window = materialize(_without_repeated_groups(walks.where(~from_tile)), "walks")
+    window_on_top = dealt_join(from_window, from_window.withColumnRenamed("via", "other"), ["top", "end"])
     return (
         tile_on_top.select(F.array("end.tile", "top.tile").alias("tiles"))
         .union(window_on_top.where(F.col("via") < F.col("other")).select(F.array("via.tile", "other.tile")))
@@ -152,8 +153,9 @@ def cohorts_of_windows(windows: DataFrame, window_ms: int, tile_drones: int = TI
         F.when(can_link, F.coalesce("component", "leader")).otherwise(F.col("drone_id")).alias("cohort_id"),
         F.when(can_link, n_links).otherwise(0).alias("n_links"),
     )
-    sizes = members.groupBy("cohort_id").agg(F.count("*").alias("cohort_size"))
-    return salted_join(members, sizes, ["cohort_id"]).select("drone_id", "cohort_id", "cohort_size", "n_links")
+    stored = materialize(members, "members")
+    sizes = stored.groupBy("cohort_id").agg(F.count("*").alias("cohort_size"))
+    return dealt_join(stored, sizes, ["cohort_id"]).select("drone_id", "cohort_id", "cohort_size", "n_links")
 
 
 def bump_cohorts(accelerations: DataFrame, rule: OutlierRule = BUMP_RULE) -> DataFrame:
