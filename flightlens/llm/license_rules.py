@@ -40,11 +40,20 @@ class Rule(NamedTuple):
     sentences: tuple[str, ...]
 
 
-def _notice(name: str) -> str:
+def _notice(name: str, preposition: str = "under|to") -> str:
     """A statement that a work is under a licence, which a mere mention or a denial is not."""
-    verbs = "licensed|released|distributed|published|available|provided|shared|modify it|subject"
-    grant = rf"(?<!not )(?<!never )(?<!no longer )(?<!n t )(?:{verbs})(?: to you)? (?:under|to)"
-    return rf"(?:{grant}(?: the terms of)?(?: the| an?)?|license identifier|^license) (?:{name})"
+    verbs = "licensed|released|distributed|published|available|provided|shared|modify it|modify this document|subject"
+    grant = rf"(?<!not )(?<!never )(?<!no longer )(?<!n t )(?:{verbs})(?: to you)? (?:{preposition})"
+    article = "(?: the terms of)?(?: either(?: of)?| both)?(?: the| an?)?"
+    return rf"(?:{grant}{article}|license identifier|^license) (?:{name})"
+
+
+_FIRST_WORDS = r"(?:mit|isc|bsd|apache|boost|gnu|mozilla|mpl|eclipse|epl|cc0?|creative|unlicense)\b|[al]?gpl"
+
+# One notice may name several licences. Where a sentence has an offer, each further name is given a notice of its own.
+OFFER = _notice(_FIRST_WORDS, "under")
+FURTHER_NAME = f" (?:or|and)(?: the| an?)? (?={_FIRST_WORDS})"
+FURTHER_NOTICE = " license and license identifier "
 
 
 def _version(number: str) -> str:
@@ -56,16 +65,33 @@ _GNU_NAMES = {
     "AGPL": "gnu affero general public license|(?:gnu )?agpl",
     "LGPL": "gnu (?:lesser|library) general public license|(?:gnu )?lgpl",
     "GPL": "gnu general public license|(?:gnu )?gpl",
+    "GFDL": "gnu free documentation license|gnu fdl|gfdl",
 }
-_GNU_VERSIONS = {"AGPL": ("3.0",), "LGPL": ("2.0", "2.1", "3.0"), "GPL": ("2.0", "3.0")}
-_GNU_NOTICES = {
-    f"{family}-{number}": _notice(
+_GNU_VERSIONS = {
+    "AGPL": ("3.0",),
+    "LGPL": ("2.0", "2.1", "3.0"),
+    "GPL": ("1.0", "2.0", "3.0"),
+    "GFDL": ("1.1", "1.2", "1.3"),
+}
+_GNU_LICENSES = {
+    f"{family}-{number}": (
         f"(?:{_GNU_NAMES[family]})(?: as published by the free software foundation)?(?: either)? ?{_version(number)}"
     )
     for family, numbers in _GNU_VERSIONS.items()
     for number in numbers
 }
 
+
+def _gnu_rules(name: str) -> tuple[Rule, ...]:
+    """Only a notice can allow later versions; the licence's own text does not."""
+    category, key = "weak_copyleft" if name.startswith("LGPL") else "copyleft", name.lower()
+    return (
+        Rule(f"{name}-or-later", category, (f"{key}-notice", "or-later")),
+        Rule(f"{name}-only", category, (f"{key}-notice",)),
+        Rule(f"{name}-only", category, (f"{key}-title", "gnu-verbatim")),
+    )
+
+
 _CC_TERMS = {
     "BY": "by|attribution",
     "NC": "nc|non ?commercial",
@@ -105,8 +131,20 @@ SENTENCES = {
     "zlib-origin": "the origin of this software must not be misrepresented",
     "zlib-altered": "altered source versions must be plainly marked as such",
     "apache-2.0-notice": _notice(f"apache(?: software)?(?: license)? {_version('2.0')}"),
-    "apache-compliance": "you may not use this file except in compliance with the license",
+    "compliance": "you may not use this file except in compliance with the license",
+    "apache-2.0-title": "apache license version 2 0 january 2004",
+    "apache-definition": "license shall mean the terms and conditions for use reproduction and distribution",
+    "boost-grant": "permission is hereby granted free of charge to any person or organization obtaining a copy",
+    "boost-condition": "the copyright notices in the software and this entire statement",
+    "boost-notice": _notice(f"(?:boost software license|bsl) {_version('1.0')}"),
+    "psf-title": "python software foundation license version 2",
+    "psf-parties": "this license agreement is between the python software foundation",
+    "artistic-title": "the artistic license$",
+    "artistic-intent": "the intent of this document is to state the conditions under which a package may be copied",
+    "artistic-2.0-notice": _notice(f"artistic(?: license)? {_version('2.0')}"),
+    "mpl-1.1-notice": _notice(f"(?:mozilla public license|mpl) {_version('1.1')}"),
     "mpl-2.0-notice": _notice(f"(?:mozilla public license|mpl) {_version('2.0')}"),
+    "epl-1.0-notice": _notice(f"(?:eclipse public license|epl) {_version('1.0')}"),
     "epl-2.0-notice": _notice(f"(?:eclipse public license|epl) {_version('2.0')}"),
     "unlicense-grant": "this is free and unencumbered software released into the public domain",
     "unlicense-notice": _notice("unlicense"),
@@ -114,7 +152,9 @@ SENTENCES = {
     "no-warranty": "th(?:e|is) software is provided (?:by .{1,100}? )?as is",
     "or-later": "(?:at your option )?any later version|[0-9] or later",
     "rights-reserved": "all rights reserved",
-    **{f"{name.lower()}-notice": pattern for name, pattern in _GNU_NOTICES.items()},
+    "gnu-verbatim": "everyone is permitted to copy and distribute verbatim copies of this license document",
+    **{f"{name.lower()}-notice": _notice(spelled) for name, spelled in _GNU_LICENSES.items()},
+    **{f"{name.lower()}-title": rf"{spelled}(?: \d+)? [a-z]+ \d{{4}}" for name, spelled in _GNU_LICENSES.items()},
     **{
         f"cc-{terms.lower()}-{number}-notice": _cc_notice(terms, number)
         for terms in _CC_CATEGORIES
@@ -137,17 +177,21 @@ RULES = (
     Rule("BSD-3-Clause", "permissive", ("bsd-3-notice",)),
     Rule("BSD-2-Clause", "permissive", ("bsd-2-notice",)),
     Rule("Zlib", "permissive", ("zlib-grant", "zlib-origin", "zlib-altered")),
-    Rule("Apache-2.0", "permissive", ("apache-2.0-notice", "apache-compliance?")),
+    Rule("Apache-2.0", "permissive", ("apache-2.0-notice", "compliance?")),
+    Rule("Apache-2.0", "permissive", ("apache-2.0-title", "apache-definition")),
+    Rule("BSL-1.0", "permissive", ("boost-grant", "boost-condition", "no-warranty?")),
+    Rule("BSL-1.0", "permissive", ("boost-notice",)),
+    Rule("PSF-2.0", "permissive", ("psf-title", "psf-parties")),
+    Rule("Artistic-1.0", "weak_copyleft", ("artistic-title", "artistic-intent")),
+    Rule("Artistic-2.0", "weak_copyleft", ("artistic-2.0-notice",)),
+    Rule("MPL-1.1", "weak_copyleft", ("mpl-1.1-notice", "compliance?")),
     Rule("MPL-2.0", "weak_copyleft", ("mpl-2.0-notice",)),
+    Rule("EPL-1.0", "weak_copyleft", ("epl-1.0-notice",)),
     Rule("EPL-2.0", "weak_copyleft", ("epl-2.0-notice",)),
     Rule("Unlicense", "public_domain", ("unlicense-grant",)),
     Rule("Unlicense", "public_domain", ("unlicense-notice",)),
     Rule("CC0-1.0", "public_domain", ("cc0-notice",)),
-    *(
-        Rule(f"{name}-{reach}", "weak_copyleft" if name[0] == "L" else "copyleft", (f"{name.lower()}-notice", *more))
-        for name in _GNU_NOTICES
-        for reach, more in (("or-later", ["or-later"]), ("only", []))
-    ),
+    *(rule for name in _GNU_LICENSES for rule in _gnu_rules(name)),
     *(
         Rule(f"CC-{terms}-{number}", category, (f"cc-{terms.lower()}-{number}-notice",))
         for terms, category in _CC_CATEGORIES.items()

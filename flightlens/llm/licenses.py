@@ -12,12 +12,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightlens.functions.columns import any_of, let
-from flightlens.llm.license_rules import ALL_RIGHTS_RESERVED, CATEGORIES, KEYWORDS, RULES, SENTENCES, Rule
+from flightlens.llm.license_rules import (
+    ALL_RIGHTS_RESERVED,
+    CATEGORIES,
+    FURTHER_NAME,
+    FURTHER_NOTICE,
+    KEYWORDS,
+    OFFER,
+    RULES,
+    SENTENCES,
+    Rule,
+)
 from flightlens.llm.rows import boxed, or_empty, unboxed
 from flightlens.plans.shaping import with_costly_column
 
 # A full stop before white space, except in "v. 2.0", or a line without letters and digits.
-SENTENCE_END = r"""[.!?](?<! v\.)["')\]]?\s|\n[^\p{L}\p{N}\n]*+\n"""
+SENTENCE_END = r"""[.!?](?<!\sv\.)["')\]]?\s|\n[^\p{L}\p{N}\n]*+\n"""
 
 UNKNOWN = "?"
 
@@ -33,6 +43,10 @@ def _normalised(sentence: Column) -> Column:
     return F.trim(F.regexp_replace(F.replace(sentence, F.lit("licenc"), F.lit("licens")), r"[^\p{L}\p{N}]+", " "))
 
 
+def _one_notice_per_name(sentence: Column) -> Column:
+    return F.when(sentence.rlike(OFFER), F.regexp_replace(sentence, FURTHER_NAME, FURTHER_NOTICE)).otherwise(sentence)
+
+
 def _identifiers(sentence: Column) -> Column:
     """The known sentences in a normalised one, in order. Notices often lack the full stop between them."""
     places = (
@@ -49,7 +63,7 @@ def sentence_sequence(text: Column | str) -> Column:
     """
 
     def identified(sentence: Column) -> Column:
-        known = F.when(_has_keyword(sentence), let(_normalised(sentence), _identifiers))
+        known = F.when(_has_keyword(sentence), let(let(_normalised(sentence), _one_notice_per_name), _identifiers))
         return let(known, lambda names: F.when(names != "", names).when(sentence.rlike(r"\p{L}"), UNKNOWN))
 
     def sequence(lowered: Column) -> Column:
@@ -76,10 +90,11 @@ def _apply_rules(sequence: Column) -> Column:
 def scan_licenses(docs: DataFrame) -> DataFrame:
     """Add the ``licenses`` that each text states, in its order, and the strictest as ``license`` and ``category``.
 
-    Of equally strict licences the first is named. "All rights reserved" counts only where nothing is
-    granted, as it heads many open licences. ``unmatched_sentences`` lists known sentences that fit no
-    rule, which points to an altered or partial licence. A text without a licence, null and empty ones
-    included, has no ``licenses`` and a null ``license`` and ``category``.
+    Notices, SPDX tags and whole licence texts count. A choice of licences lists them all, and of equally
+    strict ones the first is named. "All rights reserved" counts only where nothing is granted, as it
+    heads many open licences. ``unmatched_sentences`` lists known sentences that fit no rule, which
+    points to an altered or partial licence. A text without a licence, null and empty ones included,
+    has no ``licenses`` and a null ``license`` and ``category``.
     """
     matched = let(sentence_sequence("row.text"), lambda names: F.when(names == "", "").otherwise(_apply_rules(names)))
     rows = with_costly_column(boxed(docs), "matched", matched)

@@ -25,6 +25,22 @@ GNU = """# This program is free software: you can redistribute it and/or modify
 # it under the terms of the GNU {}General Public License as published by
 # the Free Software Foundation, either version {} of the License, or
 # (at your option) any later version."""
+GNU_TEXT = """   GNU {} LICENSE
+      Version {}
+
+ Copyright (C) 2007 Free Software Foundation, Inc.
+ Everyone is permitted to copy and distribute verbatim copies
+ of this license document, but changing it is not allowed."""
+APACHE_TITLE = "   Apache License\n   Version 2.0, January 2004\n"
+APACHE_TERMS = """
+   TERMS AND CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION
+
+   1. Definitions.
+
+      "License" shall mean the terms and conditions for use, reproduction,
+      and distribution as defined by Sections 1 through 9 of this document."""
+OLD_MOZILLA = """The contents of this file are subject to the Mozilla Public License Version 1.1 (the "License");
+you may not use this file except in compliance with the License. All Rights Reserved."""
 
 CASES = {
     "Released under the MIT License.": ["MIT"],
@@ -39,6 +55,19 @@ CASES = {
     "# SPDX-License-Identifier: MIT\nimport os": ["MIT"],
     GNU.format("", 3): ["GPL-3.0-or-later"],
     GNU.format("Lesser ", 2.1): ["LGPL-2.1-or-later"],
+    GNU_TEXT.format("LESSER GENERAL PUBLIC", "3, 29 June 2007"): ["LGPL-3.0-only"],
+    GNU_TEXT.format("LESSER GENERAL PUBLIC", "2.1, February 1999"): ["LGPL-2.1-only"],
+    GNU_TEXT.format("Free Documentation", "1.3, 3 November 2008"): ["GFDL-1.3-only"],
+    APACHE_TITLE + APACHE_TERMS: ["Apache-2.0"],
+    APACHE_TITLE: [],
+    OLD_MOZILLA: ["MPL-1.1"],
+    "It is subject to the terms of the Mozilla Public License,\nv. 2.0.": ["MPL-2.0"],
+    "Distributed under the Boost Software License, Version 1.0.": ["BSL-1.0"],
+    "Licensed under either of Apache License, Version 2.0 or MIT license at your option.": ["Apache-2.0", "MIT"],
+    "Dual licensed under the MIT or GPL Version 2 licenses.": ["MIT", "GPL-2.0-only"],
+    "// SPDX-License-Identifier: (GPL-2.0-or-later OR MIT)\nint x;": ["GPL-2.0-or-later", "MIT"],
+    "It is not licensed under the MIT License or the Apache License 2.0.": [],
+    "The tool was released to MIT and Apache members.": [],
     BSD: ["BSD-2-Clause"],
     BSD + ENDORSEMENT: ["BSD-3-Clause"],
     f"{MIT_GRANT}\n\n{MIT_CONDITION}\n\n{AS_IS}": ["MIT"],
