@@ -247,3 +247,13 @@ def remove_benchmark_passages(
         item_ids=item_ids,
         removed_spans=spans,
     )
+
+
+def drop_rejoined_leaks(cleaned: DataFrame, benchmark: DataFrame, **settings) -> DataFrame:
+    """Keep the rows of ``remove_benchmark_passages``, run with the same ``settings``, whose new text has no window.
+
+    Where one passage was pasted into the middle of another, cutting it out puts the outer one together
+    again. Only the texts that were cut are scanned a second time.
+    """
+    cut_texts = boxed(cleaned).withColumn("text", F.when(F.col("row.n_hit") > 0, F.col("row.text")))
+    return unboxed(remove_benchmark_passages(cut_texts, benchmark, **settings).where(F.col("n_hit") == 0))
