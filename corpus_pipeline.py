@@ -1,15 +1,15 @@
 """Turn raw documents into packed training sequences: filter, deduplicate, decontaminate and pack.
 
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus's tables. All
-but the last return the columns that they were given. ``flightlens.llm`` says what the operators do
-with nulls, repeated rows and extra columns; an empty table stays empty.
+but the last return the columns that they were given, whatever their names, and change only ``text`` and
+``n_chars``. Texts of any length are processed whole, and an empty table stays empty.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlens.llm.corpus import documents, packing_plan, resample_by_labels, table
-from flightlens.llm.decontamination import remove_benchmark_passages
+from flightlens.llm.decontamination import drop_rejoined_leaks, remove_benchmark_passages
 from flightlens.llm.line_chunks import remove_repeated_lines
 from flightlens.llm.near_duplicates import drop_near_duplicates
 from flightlens.llm.rows import boxed, unboxed
@@ -34,30 +34,50 @@ def _rewritten(cleaned: DataFrame, is_changed: Column) -> DataFrame:
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that importance resampling towards the well-labelled ones selects."""
+    """Keep the documents that importance resampling towards the well-labelled ones selects.
+
+    Null and blank texts have a neutral weight. Repeated rows stay or go together, and without any
+    label all rows stay.
+    """
     sample = resample_by_labels(_shielded(docs), table(spark, sf_dir, "labels"))
     return unboxed(sample.where("keep"), text=F.col("text"))
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out runs of lines that occur earlier. A document that consisted of nothing else goes."""
+    """Cut out runs of lines that occur earlier. A document that consisted of nothing else goes.
+
+    Null ids come last. Null, empty and one-line texts stay as they are, and repeated rows take nothing
+    from each other.
+    """
     cleaned = remove_repeated_lines(_shielded(docs)).where(F.col("n_removed_lines") < F.col("n_lines"))
     return _rewritten(cleaned, F.col("n_removed_lines") > 0)
 
 
 def dedup_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of every group of exact and near copies."""
+    """Keep the first document of every group of exact and near copies.
+
+    Null ids come last, and of repeated rows one stays. Null, empty and blank texts are one group.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out the benchmark's passages, and drop documents that consist mostly of them."""
-    cleaned = remove_benchmark_passages(_shielded(docs), table(spark, sf_dir, "benchmark"))
-    return _rewritten(cleaned.where(F.col("n_hit") <= MAX_LEAKED_SHARE * F.col("n_words")), F.col("n_hit") > 0)
+    """Cut out the benchmark's passages, and drop documents that consist mostly of them or would still leak.
+
+    Each row is judged by its text alone. Null and empty texts stay as they are.
+    """
+    benchmark = table(spark, sf_dir, "benchmark")
+    cleaned = remove_benchmark_passages(_shielded(docs), benchmark)
+    mostly_own = cleaned.where(F.col("n_hit") <= MAX_LEAKED_SHARE * F.col("n_words"))
+    return _rewritten(drop_rejoined_leaks(mostly_own, benchmark), F.col("n_hit") > 0)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every document in a sequence of at most 2048 tokens."""
+    """Place every piece of every document in a sequence of at most 2048 tokens.
+
+    A null or empty text is one piece of just the end mark, and a repeated row is packed each time.
+    Of the documents' columns only ``doc_id`` is returned, null or not.
+    """
     return packing_plan(docs)
 
 
