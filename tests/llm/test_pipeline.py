@@ -4,7 +4,9 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from flightlens.llm.__main__ import main
+from flightlens.llm.decontamination import remove_benchmark_passages
 from flightlens.plans.staging import materialize
+from tests.compare import assert_rows
 from tests.llm.corpora import frame, prose, write_corpus
 
 
@@ -38,6 +40,18 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert {row.doc_id for row in corpus_pipeline.pack_sequences(spark, docs, folder).collect()} == texts.keys()
 
 
+def test_no_passage_is_left_where_a_cut_puts_its_halves_together(spark, tmp_path):
+    own, head, tail, inner = prose("own", 80), prose("head", 6), prose("tail", 6), prose("inner", 12)
+    items = [(0, f"{head} {tail}"), (1, inner)]
+    docs = frame(spark, [(0, f"{own} {head} {inner} {tail}"), (1, f"{own} {head} {inner}"), (2, own), (3, None)])
+
+    benchmark = frame(spark, items, "benchmark")
+    cut_twice = remove_benchmark_passages(remove_benchmark_passages(docs, benchmark), benchmark)
+    assert_rows(cut_twice.where("n_hit > 0").select("doc_id", "n_hit"), [(0, 12)])
+    kept = corpus_pipeline.decontaminate(spark, docs, write_corpus(tmp_path, benchmark=items))
+    assert_rows(kept, [(1, f"{own} {head} "), (2, own), (3, None)])
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     packed = corpus_pipeline.run(spark, write_corpus(tmp_path, documents=[], labels=[], benchmark=[]))
     assert packed.collect() == [] and packed.columns[-2:] == ["sequence_id", "offset"]
