@@ -253,7 +253,9 @@ def drop_rejoined_leaks(cleaned: DataFrame, benchmark: DataFrame, **settings) ->
     """Keep the rows of ``remove_benchmark_passages``, run with the same ``settings``, whose new text has no window.
 
     Where one passage was pasted into the middle of another, cutting it out puts the outer one together
-    again. Only the texts that were cut are scanned a second time.
+    again. The texts that were cut are stored and scanned apart, so that no task needs two Python workers.
+    In return, ``cleaned`` is computed twice.
     """
-    cut_texts = boxed(cleaned).withColumn("text", F.when(F.col("row.n_hit") > 0, F.col("row.text")))
-    return unboxed(remove_benchmark_passages(cut_texts, benchmark, **settings).where(F.col("n_hit") == 0))
+    cut = materialize(boxed(cleaned.where("n_hit > 0")), "cut-texts").withColumn("text", F.col("row.text"))
+    sound = unboxed(remove_benchmark_passages(cut, benchmark, **settings).where("n_hit = 0"))
+    return cleaned.where("n_hit = 0").union(sound)
