@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from flightlens.functions.clock import DAY_MS, floor_to
-from flightlens.functions.columns import ColumnOrName, as_column
+from flightlens.functions.columns import ColumnOrName, all_of, as_column
 from flightlens.operators.series import latest_per_key
-from flightlens.plans.staging import cached
+from flightlens.plans.joins import could_crowd, fits_broadcast
+from flightlens.plans.staging import cached, materialize
 from flightlens.sinks.files import Location
 from flightlens.sinks.stretches import Stretch, is_within, stretches_of
 
@@ -73,15 +74,18 @@ class PeriodTable:
             raise FileNotFoundError(f"no table has been written to {self.folder.path}")
         return StructType.fromJson(json.loads((self.folder / SCHEMA_FILE).read_text()))
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows. The first write creates the table, and later ones must have the same columns."""
+    def append(self, rows: DataFrame, *, by_time: bool = False) -> None:
+        """Add rows. The first write creates the table, and later ones must have the same columns.
+
+        Rows that are already partitioned ``by_time`` make few files as they are, and are not shuffled.
+        """
         self.folder.add_once(SCHEMA_FILE, lambda draft: draft.write_text(rows.schema.json()))
         stored, given = (sorted(field.simpleString() for field in schema) for schema in (self.schema(), rows.schema))
         if stored != given:
             raise ValueError(f"{self.folder.path} has the columns {stored}, not {given}")
         dated = rows.withColumn(PERIOD, floor_to(self.time, self.period_ms))
         order = [name for name in (PERIOD, "drone_id") if name in dated.columns]
-        laid_out = in_few_files(dated, PERIOD).sortWithinPartitions(*order)
+        laid_out = (dated if by_time else in_few_files(dated, PERIOD)).sortWithinPartitions(*order)
         laid_out.write.save(self.folder.path, self.file_format, mode="append", partitionBy=PERIOD)
 
     def periods(self) -> list[int]:
@@ -130,13 +134,16 @@ class KeyedTable:
         """Whether a write, even of no rows, has created the table."""
         return self.versions.exists()
 
-    def upsert(self, rows: DataFrame, version: Version, columns: Sequence[str] | None = None) -> None:
+    def upsert(
+        self, rows: DataFrame, version: Version, columns: Sequence[str] | None = None, *, by_time: bool = False
+    ) -> None:
         """Write rows, or just their given ``columns``. Each replaces any lower version of its key.
 
         ``version`` lists whole numbers or columns of them, and versions compare part by part.
+        For ``by_time``, see ``PeriodTable.append``.
         """
         marked = rows.select(*(columns or rows.columns), _version(version).alias(VERSION))
-        self._write(marked.withColumn(DELETED, F.lit(False)))
+        self._write(marked.withColumn(DELETED, F.lit(False)), by_time)
 
     def replace(self, old: DataFrame | None, new: DataFrame, revision: int) -> None:
         """Turn the ``old`` rows into the ``new`` ones. A row that both have is not written again."""
@@ -147,14 +154,14 @@ class KeyedTable:
         is_new = F.col(SIGN) > 0
         self._write(changes.withColumns({VERSION: _version([revision, is_new]), DELETED: ~is_new}).drop(SIGN))
 
-    def _write(self, changes: DataFrame) -> None:
+    def _write(self, changes: DataFrame, by_time: bool = False) -> None:
         if self.mirror is None:
-            self.versions.append(changes)
+            self.versions.append(changes, by_time=by_time)
             return
         values = [name for name in changes.columns if name not in (*self.keys, VERSION, DELETED)]
         emptied = {name: F.when(~F.col(DELETED), F.col(name)) for name in values}
         with cached(changes) as written:
-            self.versions.append(written)
+            self.versions.append(written, by_time=by_time)
             self.mirror(self._current(self._versions_of(written)).withColumns(emptied).drop(VERSION, DELETED))
 
     def _versions_of(self, rows: DataFrame) -> DataFrame:
@@ -173,6 +180,22 @@ class KeyedTable:
         """The current rows, or those that were current ``before`` a version. See ``PeriodTable.scan``."""
         return self._live(self.versions.scan(within), before)
 
+    def read_wide(self) -> DataFrame:
+        """Like ``read``, for values that dwarf their keys: rows whose key was written just once are not shuffled.
+
+        The other keys are found now, from the keys alone. If they are too many to broadcast, this is ``read``.
+        """
+        versions = self.versions.scan()
+        if not could_crowd(versions):
+            return self._live(versions, None)
+        counted = versions.groupBy(*self.keys).agg(F.count("*").alias("_n_versions"))
+        rewritten = materialize(counted.where("_n_versions > 1").select(*self.keys), "rewritten-keys")
+        if not fits_broadcast(rewritten):
+            return self._live(versions, None)
+        same = all_of(versions[key].eqNullSafe(rewritten[key]) for key in self.keys)
+        sole, rivals = (versions.join(F.broadcast(rewritten), same, how) for how in ("left_anti", "left_semi"))
+        return sole.unionByName(self._current(rivals)).where(~F.col(DELETED)).drop(VERSION, DELETED)
+
     def read_keys(self, rows: DataFrame, *, before: Version | None = None) -> DataFrame:
         """Like ``read``, for only the keys that some rows have."""
         return self._live(self._versions_of(rows), before)

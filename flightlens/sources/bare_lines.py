@@ -5,6 +5,7 @@ consecutive lines, such as a split of a file. Spark can tell a line's place in i
 micro-batch, so a query of its own numbers the lines and lands them, and jobs follow what it lands.
 """
 
+import re
 import time
 from urllib.parse import unquote
 
@@ -17,25 +18,36 @@ from flightlens.plans.joins import lookup_join
 from flightlens.plans.staging import cached
 from flightlens.schemas import FEED
 from flightlens.sinks.files import Location
-from flightlens.sources.streams import ORIGIN, StreamSource
+from flightlens.sources.streams import BATCH_BYTES_PER_CORE, ORIGIN, StreamSource
 
 NUMBERED_FEED = StructType([*FEED, StructField("line_no", LongType())])
 _COUNTS = "drone_id STRING, n_lines BIGINT"
 
+# Small row groups let the jobs that follow share a landed file among their tasks.
+_LANDING = {"compression": "zstd", "parquet.block.size": str(16 * 1024 * 1024)}
 
-def write_bare_files(feed: DataFrame, folder: str) -> None:
+
+def _written_order(uri: str) -> tuple[int, str, int]:
+    """The task that wrote a file, the file's folder, and its number among that task's files there."""
+    folder, task, number = re.fullmatch(r"(.*)/part-(\d+)-[^/]*c(\d+)\.txt\.gz", uri).groups()
+    return int(task), folder, int(number)
+
+
+def write_bare_files(feed: DataFrame, folder: str, lines_per_file: int = 250_000) -> None:
     """Lay a stored feed out in a new folder, as text files under ``drone=<id>`` that hold nothing but the lines.
 
     Null lines are left out, and line breaks within a line become spaces. A busy drone gets many files,
     whose names and times of modification both rise with ``seq``, as if they had come in one by one.
+    The files are gzipped, so a reader cannot split them, and none holds more than ``lines_per_file``.
     """
     line = F.replace(F.replace("line", F.lit("\r"), F.lit(" ")), F.lit("\n"), F.lit(" ")).alias("line")
     lines = feed.where(F.col("line").isNotNull()).select(F.col("drone_id").alias("drone"), "seq", line)
     in_order = lines.repartitionByRange("drone", "seq").sortWithinPartitions("drone", "seq")
-    in_order.drop("seq").write.partitionBy("drone").text(folder)
+    writer = in_order.drop("seq").write.partitionBy("drone").option("maxRecordsPerFile", lines_per_file)
+    writer.text(folder, compression="gzip")
 
     spark = feed.sparkSession
-    files = sorted(spark.read.text(folder, recursiveFileLookup=True).inputFiles(), key=lambda uri: (len(uri), uri))
+    files = sorted(spark.read.text(folder, recursiveFileLookup=True).inputFiles(), key=_written_order)
     for modified_ms, uri in enumerate(files, round(1000 * time.time()) - len(files)):
         Location(spark, unquote(uri)).set_modified(modified_ms)
 
@@ -58,8 +70,10 @@ class NumberedFeed:
         return bare.writeStream.foreachBatch(self._land).option("checkpointLocation", checkpoint)
 
     def stream(self) -> DataFrame:
-        """The landed lines as a stream."""
-        source = StreamSource((self.folder / "lines").make_folder().path, options={"recursiveFileLookup": "true"})
+        """The landed lines as a stream. They are packed twice as tightly as usual, so a batch takes half the bytes."""
+        batch_bytes = BATCH_BYTES_PER_CORE // 2 * self.spark.sparkContext.defaultParallelism
+        options = {"recursiveFileLookup": "true", "maxBytesPerTrigger": str(batch_bytes)}
+        source = StreamSource((self.folder / "lines").make_folder().path, options=options)
         return source.rows(self.spark, NUMBERED_FEED)
 
     def _land(self, batch: DataFrame, batch_id: int) -> None:
@@ -71,12 +85,14 @@ class NumberedFeed:
             return F.sum("n_lines").over(in_order) - F.col("n_lines") - F.col("first_row")
 
         sizes = F.count("*").alias("n_lines"), F.min("row").alias("first_row"), F.min("received_at").alias("began_at")
-        with cached(batch.withColumn("row", F.monotonically_increasing_id())) as lines:
-            blocks = lines.groupBy("drone_id", ORIGIN).agg(*sizes).unionByName(sent, allowMissingColumns=True)
-            shifts = blocks.select(ORIGIN, lines_before().alias("to_seq"), lines_before("drone_id").alias("to_line_no"))
-            with cached(shifts.where(F.col(ORIGIN).isNotNull())) as known:
-                numbers = {name: F.col("row") + F.col(f"to_{name}") + 1 for name in ("seq", "line_no")}
-                numbered = lookup_join(lines, known, [ORIGIN]).withColumns(numbers).select(*NUMBERED_FEED.names)
-                counts = blocks.groupBy("drone_id").agg(F.sum("n_lines").alias("n_lines"))
-                (self.folder / "lines").add_once(f"batch={batch_id}", lambda draft: numbered.write.parquet(draft.path))
-                (self.folder / "counts").add_once(f"batch={batch_id}", lambda draft: counts.write.parquet(draft.path))
+        # A batch's splits are fixed, so each reading gives a line the same row, and the texts need not be held.
+        lines = batch.withColumn("row", F.monotonically_increasing_id())
+        sized = lines.groupBy("drone_id", ORIGIN).agg(*sizes).unionByName(sent, allowMissingColumns=True)
+        with cached(sized.withColumns({"to_seq": lines_before(), "to_line_no": lines_before("drone_id")})) as blocks:
+            shifts = blocks.where(F.col(ORIGIN).isNotNull()).select(ORIGIN, "to_seq", "to_line_no")
+            numbers = {name: F.col("row") + F.col(f"to_{name}") + 1 for name in ("seq", "line_no")}
+            numbered = lookup_join(lines, shifts, [ORIGIN]).withColumns(numbers).select(*NUMBERED_FEED.names)
+            landing = numbered.write.options(**_LANDING)
+            counts = blocks.groupBy("drone_id").agg(F.sum("n_lines").alias("n_lines"))
+            (self.folder / "lines").add_once(f"batch={batch_id}", lambda draft: landing.parquet(draft.path))
+            (self.folder / "counts").add_once(f"batch={batch_id}", lambda draft: counts.write.parquet(draft.path))

@@ -1,5 +1,7 @@
 """Watch a radio link: show its bump alerts on the console, and store the last version of every message."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +13,7 @@ from flightlens.operators.detect import band_bumps
 from flightlens.operators.measures import ACCELERATION
 from flightlens.operators.readings import read_series
 from flightlens.operators.series import axis_series
+from flightlens.plans.joins import could_crowd, crowded_keys, fits_broadcast
 from flightlens.plans.shaping import run_together, union_all
 from flightlens.plans.staging import cached
 from flightlens.schemas import FEED
@@ -19,6 +22,9 @@ from flightlens.sinks.tables import KeyedTable
 from flightlens.sources.bare_lines import NUMBERED_FEED
 from flightlens.streaming.job import BatchWritingJob
 
+# A batch is sized by the number of cores, so this bounds the lines that one task sorts.
+PARTS_PER_CORE = 8
+
 
 class FeedMonitor(BatchWritingJob):
     """From bare lines, show band alerts on the console and keep each message's last version.
@@ -28,6 +34,7 @@ class FeedMonitor(BatchWritingJob):
     """
 
     keys = ("drone_id", "message", "ts_ms")
+    settings = {"spark.sql.parquet.compression.codec": "zstd", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m"}
 
     def __init__(
         self, spark: SparkSession, output: str | None = None, *, acceleration_message: str = ACCELERATION.message
@@ -62,11 +69,37 @@ class FeedMonitor(BatchWritingJob):
             messages.select(*self.keys, "line_no", "line", one.alias("n_lines"), F.lit(0).alias("n_alerts")),
             alerts.select("drone_id", message, "ts_ms", one.alias("n_alerts")),
         ]
-        if self.table.exists():
-            parts.append(self.table.read_keys(messages, before=[batch_id]))
+        new = union_all(parts)
+        # A stuck clock puts a flood of lines on one key, which must shrink before it goes to one task.
+        if crowded_keys(messages.select(*self.keys)) is not None:
+            new = self._merged(new)
+        usual_parts = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        n_parts = max(usual_parts, PARTS_PER_CORE * self.spark.sparkContext.defaultParallelism)
+        with self._stored(messages, batch_id) as stored:
+            # One shuffle brings together both the lines of a key and the keys of a minute's folder.
+            in_order = union_all([new, *stored]).repartitionByRange(n_parts, "ts_ms", "drone_id", "message")
+            self.table.upsert(self._merged(in_order), [batch_id], by_time=True)
+
+    def _merged(self, parts: DataFrame) -> DataFrame:
         last, counts = F.max(F.struct("line_no", "line")).alias("last"), ("n_lines", "n_alerts")
-        merged = union_all(parts).groupBy(*self.keys).agg(last, *(F.sum(name).alias(name) for name in counts))
-        self.table.upsert(merged.select(*self.keys, "last.*", *counts), [batch_id])
+        merged = parts.groupBy(*self.keys).agg(last, *(F.sum(name).alias(name) for name in counts))
+        return merged.select(*self.keys, "last.*", *counts)
+
+    @contextmanager
+    def _stored(self, messages: DataFrame, batch_id: int) -> Iterator[list[DataFrame]]:
+        """What earlier batches have stored for the messages' keys, if there were any such batches.
+
+        A large batch first finds out which of its keys are stored, so that no other key's text is shuffled.
+        """
+        if not self.table.exists():
+            yield []
+            return
+        stored = self.table.read_keys(messages, before=[batch_id])
+        if not could_crowd(messages):
+            yield [stored]
+            return
+        with cached(stored.select(*self.keys)) as known:
+            yield [self.table.read_keys(F.broadcast(known) if fits_broadcast(known) else known, before=[batch_id])]
 
     def result(self) -> DataFrame:
-        return self.table.read()
+        return self.table.read_wide()

@@ -1,7 +1,9 @@
 """What all streaming jobs share: an output folder, a checkpoint inside it, and two ways to run."""
 
+import threading
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +24,25 @@ DEFAULT_INTERVAL_MS = 250
 CHECKPOINT = "_checkpoint"
 STARTED = "_started"
 
+_STARTING = threading.Lock()
+
+
+@contextmanager
+def _starting_with(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings while a query starts. It runs on a copy of the session, which keeps them."""
+    with _STARTING:
+        earlier = {key: spark.conf.get(key, None) for key in settings}
+        try:
+            for key, value in settings.items():
+                spark.conf.set(key, value)
+            yield
+        finally:
+            for key, value in earlier.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
+
 
 class Relay(NamedTuple):
     """A query that numbers bare lines and the job that follows it, to be handled like one query."""
@@ -53,8 +74,11 @@ class StreamJob(ABC):
 
     Running it again with the same output resumes where it stopped. Without an output, it gets a new
     folder below the session's ``spark.checkpoint.dir``. Bare lines are first landed in ``numbered``.
+    ``settings`` are Spark settings for the job's own query; no result depends on them.
     """
 
+    settings: Mapping[str, str] = {}
+
     def __init__(self, spark: SparkSession, output: str | None = None):
         self.spark = spark
         self.output = (output or fresh_folder(spark, type(self).__name__)).rstrip("/")
@@ -76,7 +100,9 @@ class StreamJob(ABC):
         folder = Location(self.spark, self.output)
         if (folder / STARTED).exists() and not (folder / CHECKPOINT).exists():
             raise FileNotFoundError(f"{self.output} has lost its {CHECKPOINT}; restore it or use a new output folder")
-        query = self.writer(*streams).option("checkpointLocation", self.path(CHECKPOINT)).trigger(**trigger).start()
+        writer = self.writer(*streams).option("checkpointLocation", self.path(CHECKPOINT)).trigger(**trigger)
+        with _starting_with(streams[0].sparkSession, self.settings):
+            query = writer.start()
         folder.add_once(STARTED, lambda marker: marker.write_text(type(self).__name__))
         return query
 

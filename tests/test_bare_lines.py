@@ -1,14 +1,21 @@
 """Bare lines count one by one and in their order, across files, splits, batches and restarts."""
 
+import gzip
 import os
 from pathlib import Path
 
+import pytest
+from pyspark.sql import DataFrameWriter
+
+from flightlens.plans.joins import BROADCAST_LIMIT_SETTING, GROUP_LIMIT_SETTING
 from flightlens.sinks.results import ACTUAL_ATTITUDE
+from flightlens.sources.bare_lines import write_bare_files
+from flightlens.sources.fleet import Fleet
 from flightlens.sources.streams import StreamSource
 from flightlens.streaming.alerts import BandAlerts
 from flightlens.streaming.feed_monitor import FeedMonitor
 from flightlens.streaming.store import ResultStore
-from tests.builders import acceleration, attitude, configured, forget_last_commit
+from tests.builders import acceleration, attitude, configured, deliver, feed_rows, forget_last_commit
 from tests.compare import assert_rows
 
 
@@ -68,3 +75,55 @@ def test_redone_batches_neither_count_nor_number_a_line_twice(spark, tmp_path):
     )
     assert_rows(job.quarantine.read().select("line_no", "reject_reason"), [(2, "empty"), (3, "not_object")])
     assert job.feed.lines().count() == 3
+
+
+def test_a_replay_stores_less_than_its_text_and_shuffles_a_batch_once(spark, tmp_path, monkeypatch, capsys):
+    job, save = FeedMonitor(spark, str(tmp_path / "replay" / "monitor")), DataFrameWriter.save
+
+    def explain_and_save(writer, path=None, *args, **options):
+        if path == job.path("messages"):
+            writer._df.explain()
+        save(writer, path, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "save", explain_and_save)
+    lines, files = [attitude(time, time / 100) for time in range(5000)], str(tmp_path / "replay" / "feed")
+    deliver(tmp_path, "telemetry_lines", feed_rows(lines))
+    write_bare_files(Fleet(spark, str(tmp_path)).table("telemetry_lines"), files)
+    job.catch_up(StreamSource(files, "text").feed(spark))
+    assert_rows(job.result().select("line_no", "line"), list(enumerate(lines, 1)))
+    assert sum(path.stat().st_size for path in (tmp_path / "replay").rglob("part-*")) < sum(map(len, lines)) / 4
+    assert capsys.readouterr().out.count("Exchange") == 1
+    assert {spark.conf.get(key, None) for key in job.settings} == {None}
+
+
+def test_a_busy_drone_is_laid_out_in_short_files_that_keep_its_order(spark, tmp_path):
+    lines = [attitude(time) for time in range(200)]
+    deliver(tmp_path, "telemetry_lines", reversed(feed_rows(lines)))
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        write_bare_files(Fleet(spark, str(tmp_path)).table("telemetry_lines"), str(tmp_path / "feed"), 10)
+    paths = sorted((tmp_path / "feed").rglob("part-*"), key=lambda path: path.stat().st_mtime_ns)
+    files = [gzip.decompress(path.read_bytes()).decode().splitlines() for path in paths]
+    assert max(map(len, files)) == 10
+    assert [line for file in files for line in file] == lines
+
+
+@pytest.mark.parametrize(
+    "limits",
+    [{}, {GROUP_LIMIT_SETTING: "2"}, {GROUP_LIMIT_SETTING: "2", BROADCAST_LIMIT_SETTING: "0"}],
+    ids=["small", "crowded", "crowded without broadcasts"],
+)
+def test_the_highest_line_wins_whichever_batch_and_plan_bring_it(spark, tmp_path, limits):
+    job, bump, calm = FeedMonitor(spark), acceleration(6, 1.5), acceleration(6, -9.8)
+    batches = feed_rows([*[bump] * 20, calm, attitude(6)], 100), feed_rows([bump] * 20), feed_rows([attitude(7)], 200)
+    with configured(spark, limits):
+        for rows in batches:
+            deliver(tmp_path, "telemetry_lines", rows)
+            job.catch_up(Fleet(spark, str(tmp_path)).stream("telemetry_lines"))
+        assert_rows(
+            job.result(),
+            [
+                ("a", "AccelSensor", 6, 120, calm, 41, 40),
+                ("a", "AttitudeState", 6, 121, attitude(6), 1, 0),
+                ("a", "AttitudeState", 7, 200, attitude(7), 1, 0),
+            ],
+        )
