@@ -19,7 +19,7 @@ from flightlens.schemas import FEED
 from flightlens.sinks.documents import as_documents, read_documents
 from flightlens.sinks.external import ExternalStore
 from flightlens.sinks.stretches import stretches_of
-from flightlens.sinks.tables import KeyedTable, PeriodTable
+from flightlens.sinks.tables import KeyedTable, PeriodTable, in_few_files
 from flightlens.streaming.job import BatchWritingJob, StreamJob
 
 # The message types that the flight controller sends. Each gets a folder, and all other names share one.
@@ -41,10 +41,15 @@ class Ingest(StreamJob):
     """Store every line exactly once: as a decoded entry, or unchanged in quarantine with a reason.
 
     Both tables are partitions of one Parquet sink, ``landed/table=.../topic=.../day=...``, so a batch
-    commits to both or to neither. Nothing is shuffled, and no sender can add to the number of folders.
+    commits to both or to neither. No sender can add to the number of folders.
     The measures in ``operators.measures`` read ``entries`` directly, without decoding again.
+
+    A task sorts all its entries by folder, and they take some twenty times the room of the compressed lines.
+    So the lines are dealt out in small parts before they are decoded, however large the feed's files are.
     """
 
+    settings = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m"}
+
     def _landed(self, feed: DataFrame) -> DataFrame:
         rejected = F.col("reject_reason").isNotNull()
         arrival = utc_date(F.unix_millis("received_at"))
@@ -60,7 +65,7 @@ class Ingest(StreamJob):
         )
 
     def writer(self, feed: DataFrame) -> DataStreamWriter:
-        sink = self._landed(feed).writeStream.format("parquet")
+        sink = self._landed(in_few_files(feed, "seq")).writeStream.format("parquet")
         return sink.partitionBy("table", "topic", "day").option("path", self.path("landed"))
 
     @cached_property

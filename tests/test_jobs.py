@@ -34,6 +34,7 @@ from tests.builders import (
     attitude,
     battery,
     bumpy_window,
+    configured,
     deliver,
     feed_rows,
     lines_in,
@@ -216,6 +217,22 @@ def test_senders_cannot_add_to_the_folders_of_landed_entries(spark, receiver):
     assert_rows(job.entries("Name9", datetime.date(1970, 1, 10)).select("seq"), [(1,)])
 
 
+@pytest.mark.parametrize("n_lines", [4000, 16_000])
+def test_a_task_lands_no_more_entries_when_the_feed_comes_in_a_larger_file(spark, receiver, n_lines):
+    job = Ingest(spark)
+    job.settings = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k"}
+    by_size = {
+        "spark.sql.shuffle.partitions": "64",
+        "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    }
+    with configured(spark, by_size):
+        job.catch_up(receiver.receive(*(attitude(ts_ms, ts_ms / 100) for ts_ms in range(n_lines))))
+    per_task = [pq.read_metadata(path).num_rows for path in Path(job.path("landed")).rglob("part-*")]
+    assert max(per_task) < 3000
+    assert_rows(job.result().select("n_lines", "first_seq", "last_seq"), [(n_lines, 0, n_lines - 1)])
+
+
 def test_a_window_total_is_whole_after_its_state_has_expired(spark, receiver):
     job = MessageRates(spark)
     job.shift = "100 milliseconds"
